@@ -1,0 +1,248 @@
+"""The command line: one subcommand per job, with one option per parameter of its function."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kickstand import plans
+from kickstand.feeds.decode import decode_info, decode_status, decode_weather
+from kickstand.jobs import export, forecast, publish, quarantine, upserts, usage
+from kickstand.jobs.history import StatusHistory
+from kickstand.session import build_session
+from kickstand.sources.dataset import Landings
+from kickstand.sources.schemas import FEEDS, INFO, STATUS, Feed
+from kickstand.sources.topics import Topic, Topics, open_topic, stream_parquet
+from kickstand.streaming import alerts, ingest, joins, scoring, totals
+from kickstand.streaming.runner import wait_for
+
+_FEEDS = dict(zip(Topics._fields, FEEDS))
+_TOPIC = "topic: a Parquet folder or kafka://host:port/name, optionally with ?batch_size=N"
+_OPTIONS = {
+    "status": {"type": open_topic, "help": f"the status {_TOPIC}"},
+    "info": {"type": open_topic, "help": f"the station information {_TOPIC}"},
+    "weather": {"type": open_topic, "help": f"the weather {_TOPIC}"},
+    "topic": {"type": open_topic, "help": f"the target {_TOPIC}"},
+    "feed": {"choices": _FEEDS, "help": "the feed to which the responses belong"},
+    "responses": {"help": "the Parquet folder in which the HTTP answers land"},
+    "landings": {"nargs": 3, "metavar": tuple(_FEEDS), "help": "the three response folders"},
+    "archive": {"help": "a Parquet table of decoded older messages"},
+    "model": {"help": "the folder of a saved model"},
+    "data": {"help": "a folder with the tables <feed>_<archive|topic|responses>.parquet"},
+    "name": {"choices": plans.catalog(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "statement": {"help": f"Spark SQL over the views {', '.join(usage.VIEWS)}"},
+    "output": {"help": "the folder under which results and checkpoints are kept"},
+    "every": {"help": 'keep running at this interval, such as "30 seconds"'},
+}
+_COMMANDS: dict[str, Callable] = {}
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the subcommand that the arguments name."""
+    options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("kickstand").setLevel(logging.INFO)
+    _COMMANDS[options.pop("command")](spark or build_session(), **options)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("kickstand")
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, run in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        _, *parameters = inspect.signature(run).parameters.values()
+        for parameter in parameters:
+            required = parameter.default is parameter.empty
+            command.add_argument(f"--{parameter.name}", required=required, **_OPTIONS[parameter.name])
+    return parser
+
+
+def _command(run: Callable) -> Callable:
+    _COMMANDS[run.__name__.strip("_").replace("_", "-")] = run
+    return run
+
+
+def _archive(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    return spark.read.schema(feed.archive).parquet(path)
+
+
+def _fixed(spark: SparkSession, info: Topic, weather: Topic) -> tuple[DataFrame, DataFrame]:
+    return decode_info(info.read(spark)), decode_weather(weather.read(spark))
+
+
+@_command
+def _publish(spark, feed, responses, topic, output, every=None):
+    """Send one feed's landed responses to its topic."""
+    wait_for([publish.start_publisher(spark, _FEEDS[feed], responses, topic, output, every)])
+
+
+@_command
+def _usage(spark, status, info, weather, output):
+    """Replace the joined, system utilization and hourly usage tables."""
+    for table in usage.run_usage_report(spark, Topics(status, info, weather), output).values():
+        table.show(truncate=False)
+
+
+@_command
+def _publish_and_report(spark, landings, output):
+    """Publish all three feeds, then run the usage job on them."""
+    publish.publish_and_report(spark, Landings(*landings), output)
+
+
+@_command
+def _export(spark, status, info, weather, output):
+    """Copy every raw message, tagged with its feed, into one CSV folder."""
+    export.export_raw_feeds(spark, Topics(status, info, weather), output)
+
+
+@_command
+def _validate(spark, status, info, weather, output):
+    """Sort the messages into typed tables and a quarantine."""
+    bad = quarantine.validate_topics(spark, Topics(status, info, weather), output)
+    bad.groupBy("source", "reason").count().show()
+
+
+@_command
+def _forecast(spark, status, info, weather, output):
+    """Train the daily model; write it with its predictions, importances and run record."""
+    forecast.run_forecast(spark, Topics(status, info, weather), output).preview().show(truncate=False)
+
+
+@_command
+def _score(spark, status, info, weather, model, output):
+    """Forecast every station's next reading with a saved model."""
+    forecasts = forecast.forecast_stations(spark, Topics(status, info, weather), model)
+    forecasts.write.parquet(f"{output}/station_forecasts", mode="overwrite")
+
+
+@_command
+def _load_history(spark, archive, status, output, every=None):
+    """Append new status messages to the stored history."""
+    history = StatusHistory(spark, output)
+    history.seed(_archive(spark, STATUS, archive))
+    history.start_load(status.stream(spark), every).wait()
+
+
+@_command
+def _merge_reports(spark, archive, status, output):
+    """Merge status messages into the table with one row per report."""
+    reports = upserts.ReportTable(spark, output)
+    reports.seed(_archive(spark, STATUS, archive))
+    reports.apply(decode_status(status.read(spark)))
+
+
+@_command
+def _upsert_directory(spark, archive, info, output):
+    """Upsert information messages into the station directory."""
+    directory = upserts.StationDirectory(spark, output)
+    directory.seed(_archive(spark, INFO, archive))
+    directory.apply(decode_info(info.read(spark)))
+
+
+@_command
+def _refresh_daily(spark, archive, status, output):
+    """Refresh the dates of the daily utilization summary that status messages touch."""
+    summary = upserts.DailyUtilization(spark, output)
+    summary.seed(_archive(spark, STATUS, archive))
+    summary.apply(decode_status(status.read(spark)))
+
+
+@_command
+def _stream_export(spark, status, info, weather, output, every=None):
+    """Keep a lasting copy of the three raw topics."""
+    streams = (topic.stream(spark) for topic in (status, info, weather))
+    ingest.start_raw_export(*streams, output, every).wait()
+
+
+@_command
+def _stream_ingest(spark, status, output, every=None):
+    """Decode status messages into a table by date."""
+    ingest.start_ingest(status.stream(spark), output, every).wait()
+
+
+@_command
+def _stream_first_arrivals(spark, status, output, every=None):
+    """Store each report once, as it first arrived."""
+    ingest.start_first_arrivals(status.stream(spark), output, every).wait()
+
+
+@_command
+def _stream_latest(spark, status, output, every=None):
+    """Keep each station's newest status."""
+    totals.start_latest_status(status.stream(spark), output, every).wait()
+
+
+@_command
+def _stream_hourly(spark, status, weather, output, every=None):
+    """Keep the hourly usage summary current."""
+    conditions = decode_weather(weather.read(spark))
+    totals.start_hourly_usage(status.stream(spark), conditions, output, every).wait()
+
+
+@_command
+def _stream_closed_hours(spark, status, output, every=None):
+    """Publish each hour's totals once, ten minutes after it ends."""
+    totals.start_closed_hours(status.stream(spark), output, every).wait()
+
+
+@_command
+def _stream_sliding(spark, status, output, every=None):
+    """Keep the last hour's utilization, moving every 15 minutes."""
+    totals.start_sliding_utilization(status.stream(spark), output, every).wait()
+
+
+@_command
+def _stream_sessions(spark, archive, output, every=None):
+    """Keep each station's unbroken spells of reporting."""
+    totals.start_sessions(stream_parquet(spark, archive, STATUS.archive), output, every).wait()
+
+
+@_command
+def _stream_enrich(spark, status, info, weather, output, every=None):
+    """Add station and weather to each status message."""
+    joins.start_enrichment(status.stream(spark), *_fixed(spark, info, weather), output, every).wait()
+
+
+@_command
+def _stream_weather_join(spark, status, weather, output, every=None):
+    """Join the live status and weather topics by quarter hour."""
+    joins.start_weather_join(status.stream(spark), weather.stream(spark), output, every).wait()
+
+
+@_command
+def _stream_alerts(spark, status, output, every=None):
+    """Raise and clear alerts for empty stations."""
+    alerts.start_empty_alerts(status.stream(spark), output, every).wait()
+
+
+@_command
+def _stream_score(spark, status, info, weather, model, output, every=None):
+    """Score each status message with a saved model."""
+    fixed = _fixed(spark, info, weather)
+    scoring.start_scoring(status.stream(spark), *fixed, model, output, every).wait()
+
+
+@_command
+def _stream_refresh(spark, status, info, weather, output, every=None):
+    """Score each status message with a model that is retrained when it drifts."""
+    fixed = _fixed(spark, info, weather)
+    scoring.start_refreshing_scoring(status.stream(spark), *fixed, output, every).wait()
+
+
+@_command
+def _sql(spark, status, info, weather, statement):
+    """Show the first rows of a SQL statement over the decoded topics."""
+    usage.register_feeds(spark, Topics(status, info, weather))
+    spark.sql(statement).show(truncate=False)
+
+
+@_command
+def _query(spark, name, data, output=None):
+    """Run a named query; write it to <output>/<name> as Parquet, or else show its first rows."""
+    rows = plans.catalog()[name](spark, data)
+    if output:
+        rows.write.parquet(f"{output}/{name}", mode="overwrite")
+    else:
+        rows.show(truncate=False)

@@ -26,6 +26,7 @@ PREVIEW_ROWS = 20
 
 _EXAMPLE_KEY = ("station_id", "status_date", "info_offset")
 _LABEL = "utilization_rate"
+_SHOWN = ("features", _LABEL, "prediction", "station_id", "name")
 
 log = logging.getLogger(__name__)
 
@@ -55,19 +56,21 @@ class ForecastRun:
         scored = self.model.score(self.examples.where(is_complete(DAILY_FEATURES)))
         return scored.select(*_EXAMPLE_KEY, "name", feature_array(), _LABEL, "is_test", "prediction")
 
+    def preview(self) -> DataFrame:
+        """A few distinct rows of a sample of the test predictions, for a quick look."""
+        drawn = draws.uniform(*_EXAMPLE_KEY, seed=draws.SEED + 1) < PREVIEW_SHARE
+        sample = self.predictions().where(F.col("is_test") & drawn).select(*_SHOWN).distinct()
+        return sample.orderBy(draws.uniform(*_SHOWN)).limit(PREVIEW_ROWS)
+
     def save_model(self, output: str) -> None:
         """Replace <output>/model."""
         self.model.save(model_path(output))
 
     def save_predictions(self, output: str) -> None:
-        """Replace the CSV of the test rows, and the short preview of a sample of them."""
-        tested = self.predictions().where("is_test")
-        shown = [F.to_json("features").alias("features"), _LABEL, "prediction", "station_id", "name"]
-        write_csv(tested.select(*shown), f"{output}/predictions")
-        sample = tested.where(draws.uniform(*_EXAMPLE_KEY, seed=draws.SEED + 1) < PREVIEW_SHARE)
-        sample = sample.select(*shown).distinct()
-        preview = sample.orderBy(draws.uniform(*sample.columns)).limit(PREVIEW_ROWS)
-        write_csv(preview, f"{output}/predictions_preview")
+        """Replace the CSV of the test rows and that of their preview."""
+        tested = self.predictions().where("is_test").select(*_SHOWN)
+        for name, rows in (("predictions", tested), ("predictions_preview", self.preview())):
+            write_csv(rows.withColumn("features", F.to_json("features")), f"{output}/{name}")
 
     def save_importances(self, output: str) -> DataFrame:
         """Replace the CSV of the feature importances, and return them."""

@@ -23,7 +23,7 @@ def join_recent(
     spans = spans.withColumn("_until", F.least(superseded, F.col(since) + width))
     in_force = (F.col(time) >= F.col(since)) & (F.col(time) < F.col("_until"))
     bucketed = facts.withColumn("bucket", clock.floor_to(time, width))
-    joined = Lookup(spans, "bucket").join(bucketed, "left", spread_by=[spread_by], where=in_force)
+    joined = Lookup(spans, "bucket").join(bucketed, "left", spread_by=spread_by, where=in_force)
     return joined.drop("bucket", "_until")
 
 

@@ -65,7 +65,7 @@ def nearest(seekers: DataFrame, targets: DataFrame, count: int, reach_m: int) ->
     contenders = targets.withColumn("_tie", F.row_number().over(same_spot))
     contenders = contenders.where(F.col("_tie") <= wanted).drop("_tie")
     grid = Grid(reach_m + _TIE_M)
-    pairs = _candidates(grid, seekers, materialize(contenders, "targets"), wanted, ["seeker"])
+    pairs = candidates(grid, seekers, materialize(contenders, "targets"), wanted, ["seeker"])
     ranking = Window.partitionBy("seeker").orderBy("distance_m", "target")
     return (
         pairs.withColumn("distance_m", F.round("distance_m").cast("int"))
@@ -81,14 +81,14 @@ def linked_cells(grid: Grid, points: DataFrame) -> DataFrame:
     seekers = spots.withColumnRenamed("point", "from_point")
     targets = spots.withColumnRenamed("point", "to_point")
     own_cell = grid.cell("from_point")
-    pairs = _candidates(
+    pairs = candidates(
         grid, seekers, targets, 1, ["from_point", "cell"], only=own_cell < F.col("cell")
     )
     close = pairs.where(F.col("distance_m") <= grid.reach_m)
     return close.select(own_cell.alias("one"), F.col("cell").alias("other")).distinct()
 
 
-def _candidates(
+def candidates(
     grid: Grid,
     seekers: DataFrame,
     targets: DataFrame,

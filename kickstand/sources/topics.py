@@ -129,8 +129,13 @@ class Topics(NamedTuple):
     weather: Topic
 
 
-def open_topic(location: str, batch_size: int | None = None) -> Topic:
-    """The topic at kafka://host:port[,host:port]/name, or in the folder at any other location."""
+def open_topic(location: str) -> Topic:
+    """The topic at kafka://host:port[,host:port]/name, or in the folder at any other location.
+
+    Either may end in ?batch_size=N.
+    """
+    location, _, size = location.partition("?batch_size=")
+    batch_size = int(size) if size else None
     if not location.startswith(KAFKA_SCHEME):
         return FolderTopic(location, batch_size)
     servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")

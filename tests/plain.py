@@ -1,11 +1,13 @@
-"""Comparing a query's result with its plain SQL statement, run by DuckDB."""
+"""Making small DataFrames, and comparing results with plain SQL statements run by DuckDB."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kickstand.plans import plain_sql
 
@@ -16,6 +18,12 @@ TABLES = [
 ]
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
