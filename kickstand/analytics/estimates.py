@@ -18,7 +18,7 @@ _QUANTILE_ACCURACY = 1_000
 
 def daily_station_sketches(status: DataFrame) -> DataFrame:
     """Per date, the readings and a theta sketch of the stations, which repeats cannot change."""
-    dates = grains.usable(status).groupBy(clock.utc_date("last_reported").alias("status_date"))
+    dates = grains.dated(grains.usable(status)).groupBy("status_date")
     # Sketches pass over empty text, which is a station id like any other, so they get its hash.
     sketch = F.theta_sketch_agg(F.xxhash64("station_id"), _SKETCH_BITS)
     return dates.agg(F.count("*").alias("readings"), sketch.alias("stations"))
@@ -49,12 +49,12 @@ def utilization_quantiles(status: DataFrame) -> DataFrame:
     rates = status.where(clock.is_time("last_reported")).select(
         clock.hour_start("last_reported").alias("hour_start"), utilization().alias("rate")
     )
-    percents = (10, 50, 90)
-    estimates = F.percentile_approx("rate", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    estimates = F.percentile_approx("rate", list(shares.values()), _QUANTILE_ACCURACY)
     hours = rates.where(F.col("rate").isNotNull()).groupBy("hour_start")
     return hours.agg(
         F.count("*").alias("readings"),
-        *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+        *(estimates[index].alias(name) for index, name in enumerate(shares)),
     )
 
 

@@ -12,10 +12,6 @@ from kickstand.functions.measures import (
     weighted_mean,
     weighted_stddev,
 )
-from kickstand.operators.timeline import REPORTS, with_report_slices
-
-# How many characters of yyyy-MM-dd HH:mm:ss name a period.
-_LABEL_LENGTHS = {"month": 7, "day": 10, "hour": 13}
 
 
 def hourly_snapshot(status: DataFrame, weather: DataFrame) -> DataFrame:
@@ -78,57 +74,81 @@ def daily_trend(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataF
 def usage_rollup(status: DataFrame) -> DataFrame:
     """Reports, distinct stations and utilization per hour, day, month and overall.
 
-    The levels are rolled up from one row per station and hour, not from the reports.
+    The levels are rolled up from one row per station and hour. An hour has as many stations as
+    such rows, so only the coarser levels carry the station through another shuffle.
     """
-    reports = grains.rated_reports(status)
-    hours = reports.groupBy("station_id", clock.floor_to("last_reported", clock.HOUR).alias("start"))
-    hours = hours.agg(
+    rate, hour = "utilization_rate", clock.floor_to("last_reported", clock.HOUR).alias("hour")
+    station_hours = grains.rated_reports(status).groupBy("station_id", hour)
+    station_hours = station_hours.agg(
         F.count("*").alias("reports"),
-        F.count("utilization_rate").alias("rated"),
-        F.sum("utilization_rate").alias("rate_sum"),
-        F.min("utilization_rate").alias("rate_min"),
-        F.max("utilization_rate").alias("rate_max"),
-    ).withColumn("start", clock.utc_text("start"))
-    labels = {grain: F.substring("start", 1, length) for grain, length in _LABEL_LENGTHS.items()}
-    finest_first = list(reversed(labels))
-    grain = [F.when(F.col(name).isNotNull(), name) for name in finest_first]
-    figures = {
-        "reports": F.sum("reports"),
-        "active_stations": F.count_distinct("station_id"),
-        "avg_utilization": F.try_divide(F.sum("rate_sum"), F.sum("rated")),
-        "min_utilization": F.min("rate_min"),
-        "max_utilization": F.max("rate_max"),
+        F.count(rate).alias("rated"),
+        F.sum(rate).alias("rate_sum"),
+        F.min(rate).alias("min_utilization"),
+        F.max(rate).alias("max_utilization"),
+    )
+    combined = [
+        *(F.sum(name).alias(name) for name in ("reports", "rated", "rate_sum")),
+        F.min("min_utilization").alias("min_utilization"),
+        F.max("max_utilization").alias("max_utilization"),
+    ]
+    day = clock.utc_date("hour")
+    levels = [["hour"], ["day", "station_id"], ["month", "station_id"], ["station_id"]]
+    members = (
+        station_hours.withColumns({"day": day, "month": F.trunc(day, "month")})
+        .groupingSets(levels, "hour", "day", "month", "station_id")
+        .agg(F.count("*").alias("station_hours"), *combined)
+    )
+    stations = F.when(F.col("hour").isNotNull(), F.col("station_hours")).otherwise(1)
+    labels = {
+        "hour": F.substring_index(clock.utc_text("hour"), ":", 1),
+        "day": F.col("day").cast("string"),
+        "month": F.substring_index(F.col("month").cast("string"), "-", 2),
     }
-    periods = hours.withColumns(labels).rollup(*labels)
-    return periods.agg(*(figure.alias(name) for name, figure in figures.items())).select(
+    grain = [F.when(F.col(name).isNotNull(), name) for name in labels]
+    periods = members.groupBy(*labels).agg(F.sum(stations).alias("active_stations"), *combined)
+    return periods.select(
         F.coalesce(*grain, F.lit("all")).alias("grain"),
-        F.coalesce(*finest_first, F.lit("all")).alias("period_label"),
-        *figures,
+        F.coalesce(*labels.values(), F.lit("all")).alias("period_label"),
+        "reports",
+        "active_stations",
+        F.try_divide("rate_sum", "rated").alias("avg_utilization"),
+        "min_utilization",
+        "max_utilization",
     )
 
 
-def bike_steps(status: DataFrame) -> DataFrame:
-    """The `change` in bikes and the `gap_seconds` from each counted report to the one before."""
-    counted = grains.reports(status, BIKES).where(F.col(BIKES).isNotNull())
-    pairs = REPORTS.with_previous(with_report_slices(counted), "last_reported", BIKES)
-    return pairs.where(F.col("previous").isNotNull()).select(
-        "station_id",
-        "last_reported",
-        "status_date",
-        (F.col(BIKES).cast("bigint") - F.col("previous")[BIKES]).alias("change"),
-        (F.col("last_reported") - F.col("previous.last_reported")).alias("gap_seconds"),
+def bike_steps(status: DataFrame, *other_counts: str) -> DataFrame:
+    """Each counted report but a station's first, with the `previous` one's time and counts.
+
+    `change` is the difference in bikes between the two and `gap_seconds` that in time. A report
+    is counted if it has bikes and all the other counts.
+    """
+    counts = [BIKES, *other_counts]
+    counted = grains.dated(grains.reports(status, *counts).dropna(subset=counts))
+    pairs = grains.REPORTS.with_previous(counted, "last_reported", *counts)
+    return pairs.where(F.col("previous").isNotNull()).withColumns(
+        {
+            "change": F.col(BIKES).cast("bigint") - F.col("previous")[BIKES],
+            "gap_seconds": F.col("last_reported") - F.col("previous.last_reported"),
+        }
     )
 
 
 def bike_flows(status: DataFrame, max_gap_seconds: int = 2 * clock.HOUR) -> DataFrame:
     """Hourly returns and pickups, estimated from changes between reports close in time."""
     steps = bike_steps(status).where(F.col("gap_seconds") <= max_gap_seconds)
-    return steps.groupBy(clock.hour_start("last_reported").alias("hour_start")).agg(
+    hour = clock.hour_start("last_reported").alias("hour_start")
+    station_hours = steps.groupBy("station_id", "status_date", hour).agg(
         F.count("*").alias("steps"),
-        F.count_distinct("station_id").alias("stations"),
-        F.sum(F.greatest("change", F.lit(0))).alias("bikes_in"),
-        F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("bikes_out"),
-        F.sum("change").alias("net_flow"),
+        F.sum(F.greatest("change", F.lit(0))).alias("rises"),
+        F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("falls"),
+    )
+    return station_hours.groupBy("hour_start").agg(
+        F.sum("steps").alias("steps"),
+        F.count("*").alias("stations"),
+        F.sum("rises").alias("bikes_in"),
+        F.sum("falls").alias("bikes_out"),
+        (F.sum("rises") - F.sum("falls")).alias("net_flow"),
     )
 
 
@@ -137,6 +157,7 @@ def busiest_stations(status: DataFrame, info: DataFrame, places: int = 10) -> Da
     days = bike_steps(status).groupBy("station_id", "status_date")
     turnover = days.agg(F.sum(F.abs("change")).alias("turnover"))
     ranking = Window.partitionBy("status_date").orderBy(F.desc("turnover"), "station_id")
-    best = turnover.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    ranked = turnover.withColumn("place", F.row_number().over(ranking))
+    best = ranked.where(F.col("place") <= places)
     named = best.join(grains.directory(info, "name"), "station_id", "left")
     return named.select("status_date", "place", "station_id", "name", "turnover")

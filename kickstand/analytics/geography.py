@@ -7,20 +7,22 @@ from kickstand.feeds import grains
 from kickstand.functions import geo
 from kickstand.functions.measures import BIKES, DOCKS, utilization
 from kickstand.operators import components, proximity
-from kickstand.operators.latest import latest
 from kickstand.operators.lookup import Lookup
 from kickstand.sources.scratch import materialize
 
 
-def cell_utilization(status: DataFrame, info: DataFrame, cells_per_degree: int = 100) -> DataFrame:
-    """Bikes, docks and utilization per date and map cell, from each station's last reading."""
+def station_cells(info: DataFrame, cells_per_degree: int) -> DataFrame:
+    """The map cell (cell_lat, cell_lon) of each station that has a real position."""
+    return grains.positioned(info).select(
+        "station_id",
+        geo.map_cell("lat", cells_per_degree).alias("cell_lat"),
+        geo.map_cell("lon", cells_per_degree).alias("cell_lon"),
+    )
 
-    def cell(degrees: str):
-        return F.floor(F.col(degrees).cast("double") * cells_per_degree).cast("int")
 
-    cells = grains.positioned(info).select(
-        "station_id", cell("lat").alias("cell_lat"), cell("lon").alias("cell_lon")
-    )
+def cell_utilization(status: DataFrame, info: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Bikes, docks and utilization per date and map cell, from each station's last reading."""
+    cells = station_cells(info, cells_per_degree)
     days = grains.station_days(status).dropna(subset=[BIKES, DOCKS]).join(cells, "station_id")
     supply = days.groupBy("status_date", "cell_lat", "cell_lon").agg(
         F.count("*").alias("stations"), F.sum(BIKES).alias("bikes"), F.sum(DOCKS).alias("docks")
@@ -33,10 +35,14 @@ def nearest_with_bikes(
 ) -> DataFrame:
     """For every station, the closest other stations that now have bikes to rent."""
     stations = grains.positioned(info).select("station_id", geo.point().alias("point"))
-    newest = latest(grains.usable(status), ["station_id"], grains.NEWEST_REPORT, [BIKES, "is_renting"])
-    stocked = newest.where((F.col("is_renting") == 1) & (F.col(BIKES) > 0)).drop("is_renting")
-    seekers = stations.toDF("seeker", "from_point")
-    targets = stations.join(stocked, "station_id").toDF("target", "to_point", "neighbor_bikes")
+    newest = grains.newest_status(grains.usable(status), BIKES, "is_renting")
+    stocked = newest.where((F.col("is_renting") == 1) & (F.col(BIKES) > 0))
+    seekers = stations.withColumnsRenamed({"station_id": "seeker", "point": "from_point"})
+    targets = stations.join(stocked, "station_id").select(
+        F.col("station_id").alias("target"),
+        F.col("point").alias("to_point"),
+        F.col(BIKES).alias("neighbor_bikes"),
+    )
     return proximity.nearest(seekers, targets, places, reach_m).select(
         F.col("seeker").alias("station_id"),
         "place",
@@ -63,5 +69,5 @@ def neighborhoods(info: DataFrame, walk_m: float = 500) -> DataFrame:
         F.count("*").alias("stations"),
         F.sum(F.ifnull("capacity", F.lit(0))).alias("total_capacity"),
     )
-    named = Lookup(islands, "island").join(placed, spread_by="station_id")
+    named = Lookup(islands, "island").join(placed)
     return named.select("station_id", "neighborhood_id", "stations", "total_capacity")

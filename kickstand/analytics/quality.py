@@ -1,24 +1,27 @@
 """Audits of the feeds: what fails, drifts, comes late or does not add up."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
 from kickstand.feeds.decode import tag_and_combine
 from kickstand.feeds.responses import succeeded, with_station_list, with_weather_body
-from kickstand.functions import clock, strict_json
+from kickstand.functions import clock, strict_json, tagged_json
 from kickstand.functions.measures import BIKES, DOCKS
 from kickstand.operators import quantiles
 from kickstand.operators.asof import join_known
 from kickstand.operators.latest import earliest, latest
-from kickstand.operators.timeline import MESSAGES, REPORTS, with_even_slices, with_report_slices
+from kickstand.operators.timeline import Timeline, with_even_slices
 from kickstand.sources.schemas import FEEDS
 
+# How long each feed may stay silent, in seconds. Station lists are sent far less often.
+USUAL_SILENCES = (2 * clock.HOUR, 3 * clock.DAY, 2 * clock.HOUR)
+
 
 def join_loss(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataFrame:
     """Per date, the readings that a three-way join would drop and the rows it would give."""
-    timed = status.where(clock.is_time("last_reported"))
-    days = timed.groupBy("station_id", clock.utc_date("last_reported").alias("status_date")).count()
+    timed = grains.dated(status.where(clock.is_time("last_reported")))
+    days = timed.groupBy("station_id", "status_date").count()
     described = info.groupBy("station_id").agg(F.count("*").alias("info_rows"))
     polls = grains.timed_weather(weather).groupBy(F.col("weather_date").alias("status_date"))
     polls = polls.agg(F.count("*").alias("weather_rows"))
@@ -43,8 +46,8 @@ def capacity_mismatches(status: DataFrame, info: DataFrame) -> DataFrame:
     counts = (BIKES, DOCKS, "num_bikes_disabled", "num_docks_disabled")
     totalled = status.withColumn("slots", sum(F.col(name).cast("bigint") for name in counts))
     arrival = F.unix_seconds("received_at")
-    first_whole_second = arrival + (F.timestamp_seconds(arrival) < F.col("received_at")).cast("int")
-    news = grains.identified(info).withColumn("known_from", first_whole_second)
+    has_fraction = F.timestamp_seconds(arrival) < F.col("received_at")
+    news = grains.identified(info).withColumn("known_from", arrival + has_fraction.cast("int"))
     news = latest(news, ["station_id", "known_from"], ["received_at", "msg_offset"], ["capacity"])
     reports = grains.reports(totalled, "slots")
     checked = join_known(reports, "last_reported", news, "known_from", "station_id", "capacity")
@@ -62,21 +65,22 @@ def field_profile(status: DataFrame, info: DataFrame, weather: DataFrame) -> Dat
     """Which top-level fields and JSON types the raw messages really carry, and since when."""
     text = F.col("value").cast("string")
     objects = tag_and_combine(status, info, weather).where(strict_json.is_object(text))
-    objects = objects.withColumn("fields", strict_json.read_tagged(text, "map<string,string>"))
+    objects = objects.withColumn("fields", tagged_json.parse(text, "map<string,string>"))
     fields = objects.select("source", "received_at", F.inline(_last_per_key(F.col("fields"))))
-    kinds = fields.groupBy("source", "key", strict_json.tagged_type(F.col("value")).alias("json_type"))
-    profile = kinds.agg(
+    json_type = tagged_json.json_type(F.col("value")).alias("json_type")
+    profile = fields.groupBy("source", "key", json_type).agg(
         F.count("*").alias("messages"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
-    name = strict_json.tagged_string(F.col("key"))
-    declared = [F.when(F.col("source") == feed.source, name.isin(feed.record.names)) for feed in FEEDS]
+    name, source = tagged_json.as_string(F.col("key")), F.col("source")
+    declared = [F.when(source == feed.source, name.isin(feed.record.names)) for feed in FEEDS]
     named = profile.withColumns({"key": name, "declared": F.coalesce(*declared)})
     return named.withColumnRenamed("key", "field_name")
 
 
 def _last_per_key(fields: Column) -> Column:
+    """A parsed object's entries, without those whose key comes again later."""
     keys, entries = F.map_keys(fields), F.map_entries(fields)
 
     def is_last(entry: Column, index: Column) -> Column:
@@ -106,6 +110,33 @@ def poll_health(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataF
     )
 
 
+def outages(
+    status: DataFrame,
+    info: DataFrame,
+    weather: DataFrame,
+    silences: tuple[int, int, int] = USUAL_SILENCES,
+) -> DataFrame:
+    """Every spell in which a feed delivered nothing at all for longer than its usual silence.
+
+    No such gap fits inside a span of that length, so only the spans' ends are put in order.
+    """
+    feeds = zip((status, info, weather), silences)
+    arrival = F.unix_seconds("received_at").alias("arrival")
+    arrivals = tag_and_combine(
+        *(rows.select(arrival, F.lit(usual).alias("usual")) for rows, usual in feeds)
+    )
+    spans = arrivals.groupBy("source", "usual", F.floor(F.col("arrival") / F.col("usual")))
+    spans = spans.agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+    before = F.lag("last").over(Window.partitionBy("source").orderBy("first"))
+    gaps = spans.withColumn("silent_seconds", F.col("first") - before)
+    return gaps.where(F.col("silent_seconds") > F.col("usual")).select(
+        "source",
+        F.timestamp_seconds(F.col("first") - F.col("silent_seconds")).alias("started_at"),
+        F.timestamp_seconds("first").alias("ended_at"),
+        "silent_seconds",
+    )
+
+
 def feed_lag(status: DataFrame) -> DataFrame:
     """Per hour of arrival: how late readings come, and how many repeat or were overtaken."""
     rows = grains.usable(status).select(*grains.REPORT_KEY, "msg_offset", "received_at")
@@ -113,14 +144,16 @@ def feed_lag(status: DataFrame) -> DataFrame:
     hour = clock.hour_start(arrival).alias("hour_start")
 
     messages = with_even_slices(rows, "msg_offset")
-    once = MESSAGES.with_running(messages.distinct(), "newest", F.max, "last_reported", messages)
+    by_offset = Timeline("station_id", "msg_offset", "slice")
+    once = by_offset.with_running(messages.distinct(), "newest", F.max, "last_reported", messages)
     lags = once.select(
         hour,
         (arrival - F.col("last_reported")).alias("lag"),
         (F.col("newest") > F.col("last_reported")).alias("overtaken"),
     )
-    lags = quantiles.histogram(lags, ["hour_start"], "lag", F.count_if("overtaken").alias("overtaken"))
-    hours = lags.groupBy("hour_start").agg(
+    overtaken = F.count_if("overtaken").alias("overtaken")
+    hours = quantiles.histogram(lags, ["hour_start"], "lag", overtaken).groupBy("hour_start")
+    hours = hours.agg(
         F.sum("frequency").alias("readings"),
         F.sum("overtaken").alias("out_of_order"),
         quantiles.percentile("lag", 50).alias("median_lag"),
@@ -128,10 +161,16 @@ def feed_lag(status: DataFrame) -> DataFrame:
         F.max("lag").alias("max_lag"),
     )
     # Whatever is not the first arrival of a report repeats one.
-    firsts = earliest(rows, grains.REPORT_KEY, ["msg_offset"], ["received_at"]).groupBy(hour).count()
+    firsts = earliest(rows, grains.REPORT_KEY, ["msg_offset"], ["received_at"])
     repeated = F.col("readings") - F.ifnull("count", F.lit(0))
-    return hours.join(firsts, "hour_start", "left").select(
-        "hour_start", "readings", repeated.alias("repeated"), *hours.columns[2:]
+    return hours.join(firsts.groupBy(hour).count(), "hour_start", "left").select(
+        "hour_start",
+        "readings",
+        repeated.alias("repeated"),
+        "out_of_order",
+        "median_lag",
+        "p95_lag",
+        "max_lag",
     )
 
 
@@ -141,14 +180,14 @@ def station_health(status: DataFrame, patience_seconds: int = clock.DAY) -> Data
     The newest arrival stands for now, so the answer does not depend on when it is asked.
     """
     now = F.lit(status.agg(F.unix_seconds(F.max("received_at"))).first()[0]).cast("bigint")
-    time = F.col("last_reported")
+    rows, time = grains.identified(status), F.col("last_reported")
     past = clock.is_time(time) & (time <= now)
-    seen = grains.identified(status).groupBy("station_id").agg(
+    seen = rows.groupBy("station_id").agg(
         F.unix_seconds(F.max("received_at")).alias("last_seen"),
         F.max(F.when(past, time)).alias("last_reported"),
     )
-    times = grains.identified(status).where(past & (time > 0)).select(*grains.REPORT_KEY).distinct()
-    steps = REPORTS.with_previous(with_report_slices(times), "last_reported")
+    times = rows.where(past & (time > 0)).select(*grains.REPORT_KEY).distinct()
+    steps = grains.REPORTS.with_previous(grains.dated(times), "last_reported")
     longest = F.max(time - F.col("previous.last_reported")).alias("longest_gap_seconds")
     health = (
         F.when(now - F.col("last_seen") > patience_seconds, "gone")

@@ -1,6 +1,6 @@
 """Each station's reports as a time series."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
@@ -11,14 +11,13 @@ from kickstand.operators.latest import latest
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.rolling import trailing_stats
 from kickstand.operators.smoothing import with_smoothed
-from kickstand.operators.timeline import REPORTS, with_report_slices
 from kickstand.sources.scratch import materialize
 
 
 def state_changes(status: DataFrame) -> DataFrame:
     """The history shrunk to one row per run of reports in which a station's state stood still."""
     state = [BIKES, DOCKS, "is_renting", "is_returning"]
-    return REPORTS.runs(with_report_slices(grains.reports(status, *state)), state).select(
+    return grains.REPORTS.runs(grains.dated(grains.reports(status, *state)), state).select(
         "station_id",
         F.col("run_first").alias("first_reported"),
         F.col("run_last").alias("last_reported"),
@@ -36,7 +35,7 @@ def episodes(status: DataFrame) -> DataFrame:
     )
     complete = grains.reports(status, "is_renting", BIKES, DOCKS).dropna()
     labelled = complete.select(*grains.REPORT_KEY, condition.alias("episode_type"))
-    spells = REPORTS.runs(with_report_slices(labelled), ["episode_type"])
+    spells = grains.REPORTS.runs(grains.dated(labelled), ["episode_type"])
     return spells.where(F.col("episode_type").isNotNull()).select(
         "station_id",
         F.timestamp_seconds("run_first").alias("started_at"),
@@ -80,7 +79,7 @@ def service_levels(status: DataFrame, hold_seconds: int = 2 * clock.HOUR) -> Dat
     end = F.least(next_report, time + hold_seconds, midnight + clock.DAY)
     spans = copies.withColumns({"seconds": end - F.greatest(time, midnight), "rate": utilization()})
 
-    def seconds_at_zero(column: str):
+    def seconds_at_zero(column: str) -> Column:
         return F.sum(F.when(F.col(column) == 0, F.col("seconds")).otherwise(0))
 
     levels = (
@@ -126,21 +125,25 @@ def smoothed_utilization(status: DataFrame, alpha: float = 0.3) -> DataFrame:
 
 
 def unusual_readings(status: DataFrame, fence: float = 1.5) -> DataFrame:
-    """Reports whose bike count lies beyond Tukey's fences for their station and hour of day."""
+    """Reports whose bike count lies beyond Tukey's fences for their station and hour of day.
+
+    Only the groups whose extremes lie beyond the fences are joined back to the reports.
+    """
     group = ["station_id", "hour_of_day"]
-    counted = grains.reports(status, BIKES).where(F.col(BIKES).isNotNull())
-    counted = materialize(counted, "reports").withColumn("hour_of_day", clock.utc_hour("last_reported"))
+    counted = materialize(grains.reports(status, BIKES).dropna(subset=BIKES), "reports")
+    counted = counted.withColumn("hour_of_day", clock.utc_hour("last_reported"))
     margin = fence * (F.col("q3").cast("double") - F.col("q1"))
 
-    def beyond(low: str, high: str):
+    def beyond(low: str, high: str) -> Column:
         return (F.col(low) < F.col("q1") - margin) | (F.col(high) > F.col("q3") + margin)
 
-    quartiles = quantiles.histogram(counted, group, BIKES).groupBy(*group).agg(
+    counts = quantiles.histogram(counted, group, BIKES)
+    quartiles = counts.groupBy(*group).agg(
         quantiles.percentile(BIKES, 25).alias("q1"),
         quantiles.percentile(BIKES, 75).alias("q3"),
         F.min(BIKES).alias("fewest"),
         F.max(BIKES).alias("most"),
     )
-    suspects = Lookup(quartiles.where(beyond("fewest", "most")).select(*group, "q1", "q3"), *group)
-    flagged = suspects.join(counted, spread_by="last_reported", where=beyond(BIKES, BIKES))
+    suspects = quartiles.where(beyond("fewest", "most")).select(*group, "q1", "q3")
+    flagged = Lookup(suspects, *group).join(counted, where=beyond(BIKES, BIKES))
     return flagged.select(*grains.REPORT_KEY, "hour_of_day", BIKES, "q1", "q3")

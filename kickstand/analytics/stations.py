@@ -9,7 +9,6 @@ from kickstand.feeds.responses import succeeded, with_station_list
 from kickstand.functions import clock
 from kickstand.functions.measures import BIKES, DOCKS, utilization, weighted_mean, weighted_stddev
 from kickstand.operators import quantiles
-from kickstand.operators.latest import latest
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.timeline import Timeline, with_even_slices
 from kickstand.sources.schemas import STATUS
@@ -25,9 +24,10 @@ def latest_status_per_day(status: DataFrame) -> DataFrame:
 
 def station_day_facts(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataFrame:
     """Each station's last reading of a date, with its newest description and the mean weather."""
-    days = grains.station_days(status).join(grains.directory(info, *grains.DESCRIPTION), "station_id")
+    described = grains.directory(info, *grains.DESCRIPTION)
+    days = grains.station_days(status).join(described, "station_id")
     conditions = Lookup(grains.daily_conditions(weather), "status_date")
-    return conditions.join(days, spread_by="station_id").select(
+    return conditions.join(days).select(
         "station_id",
         "status_date",
         F.col("name").alias("station_name"),
@@ -45,9 +45,7 @@ def station_day_facts(status: DataFrame, info: DataFrame, weather: DataFrame) ->
 
 def current_board(status: DataFrame, info: DataFrame) -> DataFrame:
     """Every station that either feed knows, with its newest status and description."""
-    timed = grains.identified(status).withColumn("last_reported", clock.time_or_null("last_reported"))
-    shown = ["last_reported", BIKES, DOCKS, "is_renting"]
-    newest = latest(timed, ["station_id"], grains.NEWEST_REPORT, shown)
+    newest = grains.newest_status(status, BIKES, DOCKS, "is_renting")
     described = grains.directory(info, *grains.DESCRIPTION).withColumn("in_info", F.lit(True))
     board = described.join(newest.withColumn("in_status", F.lit(True)), "station_id", "full")
     known_from = (
@@ -113,22 +111,11 @@ def list_changes(info_responses: DataFrame) -> DataFrame:
 
     Failed and empty responses are no lists, so an outage never removes a station.
     """
-    lists = with_station_list(info_responses.where(succeeded())).where(F.size("stations") > 0)
-    elements = lists.select("area_id", "poll_id", F.posexplode("stations").alias("place", "value"))
-    description = F.struct(*grains.DESCRIPTION).alias("description")
-    listed = decode_info(elements).select("area_id", "poll_id", "place", "station_id", description)
-    listed = materialize(listed, "station-lists")
-
-    polls = with_even_slices(listed.where(F.col("place") == 0).select("area_id", "poll_id"), "poll_id")
-    pairs = Timeline("area_id", "poll_id", "slice").with_previous(polls, "poll_id")
-    sides = pairs.where(F.col("previous").isNotNull()).select(
-        F.col("poll_id").alias("later_poll"),
-        F.explode(F.array("previous.poll_id", "poll_id")).alias("poll_id"),
-    )
+    listed = materialize(_listed_stations(info_responses), "station-lists")
     is_later = F.col("poll_id") == F.col("later_poll")
     compared = (
         grains.identified(listed)
-        .join(sides, "poll_id")
+        .join(_comparisons(listed), "poll_id")
         .groupBy("later_poll", "station_id", "area_id")
         .agg(
             F.max_by("description", F.when(~is_later, F.col("place"))).alias("old"),
@@ -145,3 +132,21 @@ def list_changes(info_responses: DataFrame) -> DataFrame:
         old["capacity"].alias("old_capacity"),
         new["capacity"].alias("new_capacity"),
     )
+
+
+def _listed_stations(info_responses: DataFrame) -> DataFrame:
+    lists = with_station_list(info_responses.where(succeeded()))
+    elements = lists.select("area_id", "poll_id", F.posexplode("stations").alias("place", "value"))
+    description = F.struct(*grains.DESCRIPTION).alias("description")
+    return decode_info(elements).select("area_id", "poll_id", "place", "station_id", description)
+
+
+def _comparisons(listed: DataFrame) -> DataFrame:
+    """For every list but an area's first (`later_poll`), its own poll_id and its predecessor's."""
+    polls = listed.where(F.col("place") == 0).select("area_id", "poll_id")
+    timeline = Timeline("area_id", "poll_id", "slice")
+    pairs = timeline.with_previous(with_even_slices(polls, "poll_id"), "poll_id")
+    return pairs.where(F.col("previous").isNotNull()).select(
+        F.col("poll_id").alias("later_poll"),
+        F.explode(F.array("previous.poll_id", "poll_id")).alias("poll_id"),
+    )

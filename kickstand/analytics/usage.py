@@ -5,7 +5,7 @@ the number of weather polls. The pairs are never formed: each side is reduced fi
 side's row count becomes a weight. `fleet.hourly_snapshot` gives figures without this weighting.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
@@ -42,8 +42,8 @@ def joined_data(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataF
     )
     # Adaptive execution would size the tasks by their input, which the joins multiply.
     rows = readings.repartition(shuffle_partitions(status.sparkSession))
-    rows = Lookup(descriptions.distinct(), "station_id").join(rows, spread_by="last_updated")
-    rows = Lookup(conditions.distinct(), "status_date").join(rows, spread_by="last_updated")
+    rows = Lookup(descriptions.distinct(), "station_id").join(rows)
+    rows = Lookup(conditions.distinct(), "status_date").join(rows)
     return rows.select(
         *descriptions.columns,
         "available_bikes",
@@ -65,7 +65,7 @@ def system_utilization(status: DataFrame, weather: DataFrame) -> DataFrame:
         F.min(rate).alias("rate_min"),
     )
 
-    def mean_over_pairs(name: str, partners: str):
+    def mean_over_pairs(name: str, partners: str) -> Column:
         weight = F.col(partners).cast("double")
         total, count = F.col(f"{name}_sum"), F.col(f"{name}_count")
         return F.try_divide(F.sum(total * weight), F.sum(count * weight))

@@ -23,25 +23,36 @@ def daily_summary(weather: DataFrame) -> DataFrame:
 
 
 def hourly_outlook(weather_responses: DataFrame) -> DataFrame:
-    """The newest precipitation and cloudiness that any response gave for each place and hour."""
-    key, values = ["location_name", "hour_start"], ["poll_id", "precipitation", "cloudiness"]
-    entries = hourly_entries(weather_responses)
-    newest = latest(entries, key, ["poll_id", "list_index"], values, F.count("*").alias("entries"))
-    return newest.select(*key, "entries", *values)
+    """The newest precipitation and cloudiness that any response gave for each place and hour.
+
+    Polls repeat the same hours in the same places of their lists. Those are combined first, so
+    that only a few entries have their time checked and are sorted.
+    """
+    values = ["poll_id", "precipitation", "cloudiness"]
+    places = latest(
+        hourly_entries(weather_responses),
+        ["location_name", "time", "list_index"],
+        ["poll_id"],
+        values,
+        F.count("*").alias("entries"),
+    )
+    newest = latest(
+        places.withColumn("hour_start", F.timestamp_seconds(clock.parse_minute("time"))),
+        ["location_name", "time"],
+        ["poll_id", "list_index"],
+        ["hour_start", *values],
+        F.sum("entries").alias("entries"),
+    )
+    timed = newest.where(F.col("hour_start").isNotNull())
+    return timed.select("location_name", "hour_start", "entries", *values)
 
 
 def reports_with_weather(
     status: DataFrame, weather: DataFrame, max_age_seconds: int = clock.HOUR
 ) -> DataFrame:
     """Each report with the weather observed last before it, if that is recent enough."""
-    joined = join_recent(
-        grains.rated_reports(status),
-        "last_reported",
-        grains.observations(weather),
-        "observed",
-        max_age_seconds,
-        spread_by="station_id",
-    )
+    reports, observations = grains.rated_reports(status), grains.observations(weather)
+    joined = join_recent(reports, "last_reported", observations, "observed", max_age_seconds)
     return joined.select(
         *grains.REPORT_KEY,
         "utilization_rate",
@@ -54,8 +65,9 @@ def reports_with_weather(
 def utilization_by_weather(status: DataFrame, weather: DataFrame, band: int = 5) -> DataFrame:
     """Utilization and the share of empty stations per temperature band, dry or wet."""
     hours = _rated_hours_with(status, weather, "temperature", "precipitation")
+    lower_bound = F.floor(F.col("temperature") / band) * float(band)
     bands = hours.groupBy(
-        (F.floor(F.col("temperature") / band) * float(band)).try_cast("int").alias("temperature_band"),
+        lower_bound.try_cast("int").alias("temperature_band"),
         (F.col("precipitation") > 0).alias("is_wet"),
     )
     return bands.agg(
@@ -86,4 +98,4 @@ def _rated_hours_with(status: DataFrame, weather: DataFrame, *needed: str) -> Da
     timed = grains.timed_weather(weather).withColumn("hour", clock.floor_to("observed", clock.HOUR))
     last = latest(timed, ["hour"], ["observed", "msg_offset"], needed).dropna()
     rated = grains.station_hours(status).where(F.col("utilization_rate").isNotNull())
-    return Lookup(last, "hour").join(rated, spread_by="station_id")
+    return Lookup(last, "hour").join(rated)

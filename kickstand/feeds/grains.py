@@ -5,18 +5,27 @@ rows before the shuffle, and they bound what a station can weigh afterwards: how
 sends, it has at most one report a second, 24 station-hours a date and one station-day a date.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions import clock, geo
 from kickstand.functions.measures import BIKES, DOCKS, utilization
 from kickstand.operators.latest import latest
+from kickstand.operators.timeline import Timeline
 
 REPORT_KEY = ["station_id", "last_reported"]
 NEWEST_REPORT = ["last_reported", "msg_offset"]
 DESCRIPTION = ["name", "lat", "lon", "capacity"]
 CONDITIONS = ["temperature", "wind_speed", "cloudiness"]
 
+# A station's reports in time order. Times are whole seconds, so a slice has at most 86,400 rows.
+REPORTS = Timeline("station_id", "last_reported", "status_date")
+
+# What a positive bigint has left beside the 17 bits of a second of the day.
+_PACKED_OFFSET_BITS = 46
+
 
 def identified(rows: DataFrame) -> DataFrame:
     """The rows that name a station."""
@@ -28,6 +37,11 @@ def usable(status: DataFrame) -> DataFrame:
     return identified(status).where(clock.is_time("last_reported"))
 
 
+def dated(status: DataFrame) -> DataFrame:
+    """Add the status_date of last_reported, by which `REPORTS` slices and tables are split."""
+    return status.withColumn("status_date", clock.utc_date("last_reported"))
+
+
 def reports(status: DataFrame, *columns: str) -> DataFrame:
     """One row per station and report time. A later message corrects an earlier one."""
     return latest(usable(status), REPORT_KEY, ["msg_offset"], columns)
@@ -48,12 +62,38 @@ def station_hours(status: DataFrame) -> DataFrame:
 
 def station_days(status: DataFrame, *columns: str) -> DataFrame:
     """Each station's last time, counts, utilization_rate and other columns per status_date."""
-    rows = usable(status).withColumn("status_date", clock.utc_date("last_reported"))
     kept = ["last_reported", BIKES, DOCKS, *columns]
-    last = latest(rows, ["station_id", "status_date"], NEWEST_REPORT, kept)
+    finalists = _daily_finalists(usable(status), kept)
+    last = latest(finalists, ["station_id", "status_date"], NEWEST_REPORT, kept)
     return last.withColumn("utilization_rate", utilization())
 
 
+def newest_status(status: DataFrame, *columns: str) -> DataFrame:
+    """The time and other columns of each station's newest row. One without a time is oldest."""
+    timed = identified(status).withColumn("last_reported", clock.time_or_null("last_reported"))
+    kept = ["last_reported", *columns]
+    return latest(_daily_finalists(timed, kept), ["station_id"], NEWEST_REPORT, kept)
+
+
+def _daily_finalists(status: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per station and date, a few rows, nearly always one, among which is the newest.
+
+    Choosing by time and offset would make Spark sort every row. Packed into one number, the two
+    fit a hash aggregate, which is twice as fast. Offset bits that find no room join the key.
+    """
+    offset = F.col("msg_offset")
+    second = F.ifnull(F.pmod("last_reported", F.lit(clock.DAY)), F.lit(0))
+    low_bits = offset.bitwiseAND(2**_PACKED_OFFSET_BITS - 1)
+    packed = dated(status).withColumns(
+        {
+            "_high_bits": F.shiftright(offset, _PACKED_OFFSET_BITS),
+            "_rank": F.shiftleft(second, _PACKED_OFFSET_BITS) + low_bits,
+        }
+    )
+    key = ["station_id", "status_date", "_high_bits"]
+    return latest(packed, key, ["_rank"], [*NEWEST_REPORT, *columns])
+
+
 def directory(info: DataFrame, *columns: str) -> DataFrame:
     """The columns of each station's newest information message."""
     return latest(identified(info), ["station_id"], ["msg_offset"], columns)

@@ -2,17 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
-
-from kickstand.functions import clock
-from kickstand.functions.strict_json import (
-    read_tagged,
-    tag_strings,
-    tagged_number,
-    tagged_string,
-    tagged_type,
-    with_object,
-)
+from pyspark.sql.types import ArrayType, StringType
+
+from kickstand.functions import tagged_json
+from kickstand.functions.strict_json import with_object
+from kickstand.functions.tagged_json import as_number, as_string, field
 from kickstand.sources.schemas import struct
 
 FIRST_ERROR_STATUS = 400
@@ -23,18 +17,13 @@ WEATHER_MESSAGE = (
     "wind_speed double, precipitation double, cloudiness int, timestamp string"
 )
 
-
-def _tagged(**fields: DataType) -> StructType:
-    return struct(**{f" {name}": data_type for name, data_type in fields.items()})
-
-
 _TEXT = StringType()
 _LIST = ArrayType(_TEXT)
 _STATION_BODY = struct(data=struct(stations=_LIST))
-_TAGGED_STATION_BODY = _tagged(data=_tagged(stations=_LIST))
-_TAGGED_WEATHER_BODY = _tagged(
-    current_weather=_tagged(time=_TEXT, temperature=_TEXT, windspeed=_TEXT),
-    hourly=_tagged(time=_LIST, precipitation=_LIST, cloudcover=_LIST),
+_TAGGED_STATION_BODY = tagged_json.schema(data=tagged_json.schema(stations=_LIST))
+_TAGGED_WEATHER_BODY = tagged_json.schema(
+    current_weather=tagged_json.schema(time=_TEXT, temperature=_TEXT, windspeed=_TEXT),
+    hourly=tagged_json.schema(time=_LIST, precipitation=_LIST, cloudcover=_LIST),
 )
 
 
@@ -45,24 +34,18 @@ def succeeded() -> Column:
 
 def with_station_list(responses: DataFrame) -> DataFrame:
     """Add `stations`: the elements of data.stations as JSON texts, or null without that list."""
-    body = F.col("body")
-    elements = F.col("_body.data.stations")
+    body, elements = F.col("body"), F.col("_body.data.stations")
     # Spark hands over objects as JSON but strings bare. The rare list that may hold a string is
     # read a second time to learn which elements need their quotes back.
-    only_objects = F.forall(elements, lambda element: element.startswith("{"))
-    only_objects &= ~body.contains('"{') & ~body.contains('"\\u007')
-    tagged = read_tagged(body, _TAGGED_STATION_BODY)[" data"][" stations"]
-    stations = F.when(only_objects, elements).otherwise(F.zip_with(elements, tagged, _as_json))
+    all_look_like_objects = F.forall(elements, lambda element: element.startswith("{"))
+    a_string_may_look_like_one = body.contains('"{') | body.contains('"\\u007')
+    tagged = field(tagged_json.parse(body, _TAGGED_STATION_BODY), "data", "stations")
+    stations = F.when(all_look_like_objects & ~a_string_may_look_like_one, elements)
+    stations = stations.otherwise(F.zip_with(elements, tagged, _as_json))
     parsed = with_object(responses, "_body", body, _STATION_BODY)
     return parsed.withColumn("stations", stations).drop("_body")
 
 
-def _as_json(element: Column, tagged: Column) -> Column:
-    in_brackets = F.to_json(F.array(element))
-    quoted = F.substr(in_brackets, F.lit(2), F.length(in_brackets) - 2)
-    return F.when(tagged_type(tagged) == "string", quoted).otherwise(F.ifnull(element, F.lit("null")))
-
-
 def station_messages(responses: DataFrame) -> DataFrame:
     """One message per listed station of each successful response, with all its fields."""
     listed = with_station_list(responses.where(succeeded()))
@@ -73,10 +56,10 @@ def station_messages(responses: DataFrame) -> DataFrame:
 
 
 def with_weather_body(responses: DataFrame) -> DataFrame:
-    """Add `current` and `hourly`, the body's two objects with tagged keys and values."""
-    parsed = with_object(responses, "_body", tag_strings(F.col("body")), _TAGGED_WEATHER_BODY)
+    """Add `current` and `hourly`, the body's two objects, to be read with `tagged_json`."""
+    parsed = with_object(responses, "_body", tagged_json.tag(F.col("body")), _TAGGED_WEATHER_BODY)
     body = F.col("_body")
-    parts = {"current": body[" current_weather"], "hourly": body[" hourly"]}
+    parts = {"current": field(body, "current_weather"), "hourly": field(body, "hourly")}
     return parsed.withColumns(parts).drop("_body")
 
 
@@ -87,17 +70,17 @@ def weather_messages(responses: DataFrame) -> DataFrame:
     no precipitation; no cloud list means that cloudiness is unknown.
     """
     current, hourly = F.col("current"), F.col("hourly")
-    rain = hourly[" precipitation"]
-    precipitation = F.when(F.size(rain) > 0, tagged_number(F.get(rain, 0), "double")).otherwise(0.0)
+    rain, clouds = field(hourly, "precipitation"), field(hourly, "cloudcover")
+    precipitation = F.when(F.size(rain) > 0, as_number(F.get(rain, 0), "double")).otherwise(0.0)
     record = F.struct(
         "location_name",
         "latitude",
         "longitude",
-        tagged_number(current[" temperature"], "double").alias("temperature"),
-        tagged_number(current[" windspeed"], "double").alias("wind_speed"),
+        as_number(field(current, "temperature"), "double").alias("temperature"),
+        as_number(field(current, "windspeed"), "double").alias("wind_speed"),
         precipitation.alias("precipitation"),
-        tagged_number(F.get(hourly[" cloudcover"], 0), "int").alias("cloudiness"),
-        tagged_string(current[" time"]).alias("timestamp"),
+        as_number(F.get(clouds, 0), "int").alias("cloudiness"),
+        as_string(field(current, "time")).alias("timestamp"),
     )
     usable = with_weather_body(responses.where(succeeded())).where(current.isNotNull())
     message = F.to_json(record, {"ignoreNullFields": "false"})
@@ -105,25 +88,29 @@ def weather_messages(responses: DataFrame) -> DataFrame:
 
 
 def hourly_entries(responses: DataFrame) -> DataFrame:
-    """One row per validly timed place in the hourly lists of each successful weather response."""
-    hourly = F.col("hourly")
+    """One row per place in the hourly lists of each successful response; `time` is unchecked."""
     lists = [
-        F.ifnull(hourly[f" {name}"], F.array()).alias(name)
+        F.ifnull(field(F.col("hourly"), name), F.array()).alias(name)
         for name in ("time", "precipitation", "cloudcover")
     ]
-    bodies = with_weather_body(responses.where(succeeded()))
-    entries = bodies.select(
+    entries = with_weather_body(responses.where(succeeded())).select(
         "location_name", "poll_id", F.posexplode(F.arrays_zip(*lists)).alias("list_index", "entry")
     )
-    hour = F.timestamp_seconds(clock.parse_minute(tagged_string(F.col("entry.time"))))
     return entries.select(
         "location_name",
         "poll_id",
         "list_index",
-        hour.alias("hour_start"),
-        tagged_number(F.col("entry.precipitation"), "double").alias("precipitation"),
-        tagged_number(F.col("entry.cloudcover"), "int").alias("cloudiness"),
-    ).where(F.col("hour_start").isNotNull())
+        as_string(F.col("entry.time")).alias("time"),
+        as_number(F.col("entry.precipitation"), "double").alias("precipitation"),
+        as_number(F.col("entry.cloudcover"), "int").alias("cloudiness"),
+    )
+
+
+def _as_json(element: Column, tagged: Column) -> Column:
+    in_brackets = F.to_json(F.array(element))
+    quoted = F.substr(in_brackets, F.lit(2), F.length(in_brackets) - 2)
+    is_string = tagged_json.json_type(tagged) == "string"
+    return F.when(is_string, quoted).otherwise(F.ifnull(element, F.lit("null")))
 
 
 def _as_published(rows: DataFrame) -> DataFrame:

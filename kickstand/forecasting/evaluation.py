@@ -1,31 +1,25 @@
-"""How good forecasts are: the no-change yardstick, backtests and cross-validation."""
+"""How good forecasts are: the no-change yardstick, backtests and errors by segment."""
 
-import math
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
-from kickstand.forecasting.examples import DAILY_FEATURES, HOURLY_FEATURES, with_next
-from kickstand.forecasting.model import Forecaster, forest, is_complete
+from kickstand.forecasting.examples import HOURLY_FEATURES, with_next
+from kickstand.forecasting.model import forest, is_complete, training_set
 from kickstand.functions import clock
 from kickstand.functions.measures import mean_absolute, root_mean_square
 from kickstand.parallel import in_parallel
 from kickstand.sources.frames import literal_rows
 from kickstand.sources.scratch import materialize
 
+_LABEL = "next_utilization"
 _BACKTEST = (
     "test_date date, train_count bigint, test_count bigint, persistence_rmse double, "
     "mean_rmse double, rmse double, mae double"
 )
-_TUNING = (
-    "num_trees int, max_depth int, example_count bigint, mean_rmse double, cv_rmse double, "
-    "is_best boolean"
-)
 
 
 def persistence_error(status: DataFrame) -> DataFrame:
@@ -42,82 +36,54 @@ def persistence_error(status: DataFrame) -> DataFrame:
 
 def backtest(hourly_examples: DataFrame, days: int = 3) -> DataFrame:
     """Replay daily retraining: test each of the latest dates on a forest of all earlier ones."""
-    spark, label = hourly_examples.sparkSession, "next_utilization"
-    label_date = clock.utc_date(F.unix_seconds("hour_start") + clock.HOUR).alias("label_date")
-    examples = hourly_examples.where(is_complete(HOURLY_FEATURES))
-    examples = materialize(examples.select(*HOURLY_FEATURES, label, label_date), "examples")
-
-    def replay(test_date: date) -> tuple:
-        training = examples.where(F.col("label_date") < test_date)
-        train_count, mean_label = training.agg(F.count("*"), F.avg(label)).first()
-        model = Forecaster.fit(training, HOURLY_FEATURES, label, forest())
-        error = F.col("prediction") - F.col(label)
-        figures = model.score(examples.where(F.col("label_date") == test_date)).agg(
-            F.count("*"),
-            root_mean_square(F.col("current_utilization") - F.col(label)),
-            root_mean_square(mean_label - F.col(label)),
-            root_mean_square(error),
-            mean_absolute(error),
-        )
-        return test_date, train_count, *figures.first()
-
+    spark = hourly_examples.sparkSession
+    label_date = clock.utc_date(F.unix_seconds("hour_start") + clock.HOUR)
+    complete = hourly_examples.where(is_complete(HOURLY_FEATURES))
+    examples = materialize(complete.withColumn("label_date", label_date), "examples")
     # The earliest of these dates is either one too many or has nothing to train on.
     latest_dates = examples.select("label_date").distinct().orderBy(F.desc("label_date"))
     test_dates = sorted(row.label_date for row in latest_dates.take(days + 1))[1:]
-    rows = in_parallel(spark, (partial(replay, test_date) for test_date in test_dates))
+    rows = in_parallel(spark, (partial(_replay, examples, day) for day in test_dates))
     return literal_rows(spark, rows, _BACKTEST)
 
 
-def tune_forest(
-    daily_examples: DataFrame,
-    tree_counts: Sequence[int] = (10, 20),
-    depths: Sequence[int] = (3, 5, 8),
-    folds: int = 3,
-) -> tuple[DataFrame, Forecaster]:
-    """Cross-validate forest sizes; return their errors and the best one refitted on all rows.
-
-    Folds are made of whole label dates. All stations share a date's weather, so a split by row
-    would let a forest recognise the date instead of learning from the weather.
-    """
-    spark = daily_examples.sparkSession
-    fold = F.pmod(F.unix_date("label_date"), F.lit(folds)).alias("fold")
-    examples = daily_examples.where(is_complete(DAILY_FEATURES))
-    examples = materialize(examples.select(*DAILY_FEATURES, "label", fold), "examples")
-    summaries = examples.groupBy("fold").agg(
-        F.count("*").alias("rows"), F.avg("label").alias("mean"), F.var_pop("label").alias("variance")
+def _replay(examples: DataFrame, test_date: date) -> tuple:
+    known = examples.where(F.col("label_date") < test_date)
+    with training_set(known, HOURLY_FEATURES, _LABEL) as training:
+        (mean_label,) = training.rows.agg(F.avg(_LABEL)).first()
+        model = training.fit(forest())
+    label = F.col(_LABEL)
+    figures = model.score(examples.where(F.col("label_date") == test_date)).agg(
+        F.count("*"),
+        root_mean_square(F.col("current_utilization") - label),
+        root_mean_square(mean_label - label),
+        root_mean_square(F.col("prediction") - label),
+        mean_absolute(F.col("prediction") - label),
     )
-    summaries = summaries.take(folds)
-    count = sum(summary.rows for summary in summaries)
-
-    def cross_validate(max_depth: int, num_trees: int) -> float:
-        squares = 0.0
-        for held_out in range(folds):
-            training = examples.where(F.col("fold") != held_out)
-            model = Forecaster.fit(training, DAILY_FEATURES, "label", forest(num_trees, max_depth))
-            error = F.col("prediction") - F.col("label")
-            tested = model.score(examples.where(F.col("fold") == held_out))
-            squares += tested.agg(F.sum(error * error)).first()[0]
-        return math.sqrt(squares / count)
+    return test_date, training.count, *figures.first()
 
-    simplest_first = sorted(product(depths, tree_counts))
-    mean_rmse, errors, best = None, [None] * len(simplest_first), simplest_first[0]
-    if len(summaries) == folds:
-        mean_rmse = _rmse_of_other_folds_mean(summaries)
-        errors = in_parallel(spark, (partial(cross_validate, *size) for size in simplest_first))
-        _, best = min(zip(errors, simplest_first))
-    rows = [
-        (num_trees, max_depth, count, mean_rmse, error, (max_depth, num_trees) == best)
-        for (max_depth, num_trees), error in zip(simplest_first, errors)
-    ]
-    winner = forest(num_trees=best[1], max_depth=best[0])
-    return literal_rows(spark, rows, _TUNING), Forecaster.fit(examples, DAILY_FEATURES, "label", winner)
 
+def errors_by_segment(predictions: DataFrame) -> DataFrame:
+    """Where next-hour predictions go wrong on the test rows, and where no model would do as well.
 
-def _rmse_of_other_folds_mean(folds: Sequence) -> float:
-    rows = sum(fold.rows for fold in folds)
-    total = sum(fold.rows * fold.mean for fold in folds)
-    squares = 0.0
-    for fold in folds:
-        others_mean = (total - fold.rows * fold.mean) / (rows - fold.rows)
-        squares += fold.rows * (fold.variance + (fold.mean - others_mean) ** 2)
-    return math.sqrt(squares / rows)
+    Rows are segmented by hour of the day, by tens of docks and by tens of percent full. `segment`
+    is the lower bound; `bias` is positive where the forecasts are too high.
+    """
+    segments = {
+        "hour_of_day": F.col("hour_of_day").cast("bigint"),
+        "capacity": F.floor(F.col("capacity") / 10) * 10,
+        "percent_full": F.floor(F.col("current_utilization") * 10) * 10,
+    }
+    errors = {
+        "error": F.col("prediction") - F.col(_LABEL),
+        "persistence_error": F.col("current_utilization") - F.col(_LABEL),
+    }
+    tested = predictions.where("is_test").withColumns({**segments, **errors})
+    stacked = tested.unpivot(list(errors), list(segments), "dimension", "segment")
+    return stacked.groupBy("dimension", "segment").agg(
+        F.count("*").alias("examples"),
+        F.avg("error").alias("bias"),
+        mean_absolute(F.col("error")).alias("mae"),
+        root_mean_square(F.col("error")).alias("rmse"),
+        root_mean_square(F.col("persistence_error")).alias("persistence_rmse"),
+    )

@@ -54,8 +54,9 @@ def next_row_examples(status: DataFrame, info: DataFrame, weather: DataFrame) ->
         *target,
         *(F.col("next")[name].alias(f"next_{name}") for name in target),
     )
-    messages = info.select("station_id", F.col("msg_offset").alias("info_offset"), "name", "capacity")
-    rows = Lookup(days, "station_id").join(messages, spread_by="info_offset")
+    info_offset = F.col("msg_offset").alias("info_offset")
+    messages = grains.identified(info).select("station_id", info_offset, "name", "capacity")
+    rows = Lookup(days, "station_id").join(messages)
 
     def of_next_row(name: str) -> Column:
         looks_ahead = F.col("info_offset") == F.col("last_offset")
@@ -102,7 +103,7 @@ def next_hour_examples(status: DataFrame, info: DataFrame, weather: DataFrame) -
     pairs = pairs.join(grains.directory(info, "capacity"), "station_id", "left")
     conditions = grains.hourly_conditions(grains.timed_weather(weather))
     conditions = Lookup(conditions.withColumnRenamed("hour", "next_hour"), "next_hour")
-    return conditions.join(pairs, "left", spread_by="station_id").select(
+    return conditions.join(pairs, "left").select(
         "station_id",
         F.timestamp_seconds("hour").alias("hour_start"),
         clock.utc_hour("hour").alias("hour_of_day"),
@@ -115,20 +116,21 @@ def next_hour_examples(status: DataFrame, info: DataFrame, weather: DataFrame) -
     )
 
 
-def with_daily_features(readings: DataFrame, info: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add the daily features to readings, batch or streaming; what is unknown stays null."""
-    rows = readings.withColumns(
-        {
-            "status_date": clock.utc_date("last_reported"),
-            "hour_of_day": clock.utc_hour("last_reported"),
-        }
+class DailyFeatures:
+    """What the daily model must know about dates and stations, reduced once for many joins."""
+
+    SCHEMA = (
+        "temperature double, wind_speed double, cloudiness double, hour_of_day int, capacity int"
     )
-    for lookup in (
-        Lookup(grains.daily_conditions(weather), "status_date"),
-        Lookup(grains.directory(info, "capacity"), "station_id"),
-    ):
-        rows = lookup.join(rows, "left", spread_by="msg_offset")
-    return rows
+
+    def __init__(self, info: DataFrame, weather: DataFrame):
+        self._capacities = Lookup(grains.directory(info, "capacity"), "station_id")
+        self._conditions = Lookup(grains.daily_conditions(weather), "status_date")
+
+    def add_to(self, readings: DataFrame) -> DataFrame:
+        """Add status_date and the features to readings; what is unknown stays null."""
+        rows = grains.dated(readings).withColumn("hour_of_day", clock.utc_hour("last_reported"))
+        return self._conditions.join(self._capacities.join(rows, "left"), "left")
 
 
 def stable_split(status: DataFrame) -> DataFrame:
@@ -140,4 +142,4 @@ def stable_split(status: DataFrame) -> DataFrame:
 
 def _days_with_weather(status: DataFrame, weather: DataFrame) -> DataFrame:
     conditions = Lookup(grains.daily_conditions(weather), "status_date")
-    return conditions.join(grains.station_days(status), spread_by="station_id")
+    return conditions.join(grains.station_days(status))

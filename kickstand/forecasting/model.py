@@ -1,25 +1,31 @@
-"""A fitted spark.ml pipeline that knows its features and copes with missing ones."""
+"""Random forests that know their features and cope with missing ones."""
 
+import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.draws import SEED
+from kickstand.sources.frames import cached
 
 # Below this many rows a bootstrap sample may come out empty, and its tree would predict 0.
 _FEWEST_TO_BOOTSTRAP = 30
 
+# Training rows per task: fewer are not worth a task, more do not fit its memory once bagged.
+_FEWEST_PER_TASK = 20_000
+_MOST_PER_TASK = 1_000_000
+
 
 def forest(num_trees: int = 20, max_depth: int = 5) -> RandomForestRegressor:
-    """The regression forest of all daily forecasts."""
+    """The regression forest of all forecasts."""
     return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, maxBins=32, seed=SEED)
 
 
@@ -40,21 +46,13 @@ class Forecaster:
         assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
         return cls(PipelineModel([assembler]))
 
-    @classmethod
+    @staticmethod
     def fit(
-        cls, examples: DataFrame, features: Sequence[str], label: str, estimator: Estimator
+        examples: DataFrame, features: Sequence[str], label: str, estimator: RandomForestRegressor
     ) -> "Forecaster":
-        """Fit to the examples that have all features. They are read often, so store them first."""
-        blank = cls.untrained(features)
-        training = examples.where(is_complete(features)).select(*features, label)
-        rows = training.count()
-        if not rows:
-            return blank
-        estimator = estimator.copy()
-        estimator.setParams(featuresCol="_features", labelCol=label, predictionCol="_prediction")
-        if estimator.hasParam("bootstrap"):
-            estimator.setBootstrap(rows >= _FEWEST_TO_BOOTSTRAP)
-        return cls(Pipeline(stages=[*blank.pipeline.stages, estimator]).fit(training))
+        """Fit one model; see `training_set`."""
+        with training_set(examples, features, label) as training:
+            return training.fit(estimator)
 
     @classmethod
     def load(cls, path: str) -> "Forecaster":
@@ -81,12 +79,57 @@ class Forecaster:
         return dict(zip(self.features, shares))
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the prediction, or a classifier's chance of 1; null where a feature is missing."""
+        """Add the prediction; null where a feature is missing."""
         if not self.is_trained:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        model, value = self.pipeline.stages[-1], F.col("_prediction")
-        if model.hasParam("probabilityCol"):
-            chances = vector_to_array(F.col(model.getProbabilityCol()))
-            value = F.ifnull(F.get(chances, 1), F.lit(0.0))
-        known = F.when(is_complete(self.features), value)
+        known = F.when(is_complete(self.features), F.col("_prediction"))
         return self.pipeline.transform(rows).select(*rows.columns, known.alias(name))
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Examples that are ready for any number of fits."""
+
+    rows: DataFrame
+    count: int
+    features: Sequence[str]
+    label: str
+
+    def fit(self, estimator: RandomForestRegressor) -> Forecaster:
+        """Fit a copy of the estimator; without rows, the forecaster stays untrained."""
+        blank = Forecaster.untrained(self.features)
+        if not self.count:
+            return blank
+        estimator = estimator.copy().setParams(
+            featuresCol="_features",
+            labelCol=self.label,
+            weightCol="_weight",
+            predictionCol="_prediction",
+            bootstrap=self.count >= _FEWEST_TO_BOOTSTRAP,
+        )
+        return Forecaster(Pipeline(stages=[*blank.pipeline.stages, estimator]).fit(self.rows))
+
+
+@contextmanager
+def training_set(
+    examples: DataFrame, features: Sequence[str], label: str, weight: Column | None = None
+) -> Iterator[TrainingSet]:
+    """Prepare the examples that have all features. They are read twice, so store them first.
+
+    Features compress so well that tasks sized by file would run out of memory; they are sized by
+    row count instead. A forest draws its samples by a row's position, so position is made to
+    follow content: a rerun, or a task that replaces a lost one, then grows the same trees.
+    """
+    complete = examples.where(is_complete(features))
+    count = complete.count()
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, count // _FEWEST_PER_TASK), math.ceil(count / _MOST_PER_TASK))
+    placed = complete.select(
+        *features,
+        label,
+        (F.lit(1.0) if weight is None else weight).alias("_weight"),
+        F.xxhash64(*examples.columns).alias("_position"),
+    )
+    rows = placed.repartition(tasks, "_position").sortWithinPartitions("_position")
+    with cached(rows.drop("_position")) as ready:
+        yield TrainingSet(ready, count, features, label)

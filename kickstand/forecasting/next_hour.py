@@ -2,14 +2,12 @@
 
 import math
 
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.forecasting.examples import HOURLY_FEATURES
 from kickstand.forecasting.model import Forecaster, forest, is_complete
 from kickstand.functions import clock
-from kickstand.functions.draws import SEED
 from kickstand.functions.measures import mean_absolute, root_mean_square
 from kickstand.sources.scratch import materialize
 
@@ -20,8 +18,9 @@ def split_by_date(hourly_examples: DataFrame) -> DataFrame:
     """Store the complete examples and mark those on the latest fifth of the dates `is_test`."""
     examples = materialize(hourly_examples.where(is_complete(HOURLY_FEATURES)), "examples")
     day = clock.utc_date(F.unix_seconds("hour_start"))
-    dates = sorted(value for (value,) in examples.select(day).distinct().collect())
-    first_test_date = dates[-math.ceil(len(dates) / _ONE_DATE_IN)] if dates else None
+    dates = examples.select(day.alias("day")).distinct()
+    test_dates = dates.orderBy(F.desc("day")).limit(math.ceil(dates.count() / _ONE_DATE_IN))
+    (first_test_date,) = test_dates.agg(F.min("day")).first()
     return examples.withColumn("is_test", day >= F.lit(first_test_date))
 
 
@@ -47,24 +46,29 @@ def compare_with_simple_forecasts(predictions: DataFrame) -> DataFrame:
     label = F.col("next_utilization")
     training = predictions.where(~F.col("is_test"))
     train_count, mean_label = training.agg(F.count("*"), F.avg(label)).first()
-    forecasts = {
-        "model": F.col("prediction"),
-        "persistence": F.col("current_utilization"),
-        "mean": F.lit(mean_label).cast("double"),
+    errors = {
+        "model": F.col("prediction") - label,
+        "persistence": F.col("current_utilization") - label,
+        "mean": F.lit(mean_label).cast("double") - label,
     }
     return predictions.where("is_test").agg(
         F.lit(train_count).cast("bigint").alias("train_count"),
         F.count("*").alias("test_count"),
-        *(root_mean_square(value - label).alias(f"{name}_rmse") for name, value in forecasts.items()),
-        *(mean_absolute(value - label).alias(f"{name}_mae") for name, value in forecasts.items()),
+        *(root_mean_square(error).alias(f"{name}_rmse") for name, error in errors.items()),
+        *(mean_absolute(error).alias(f"{name}_mae") for name, error in errors.items()),
     )
 
 
 def empty_risk(hourly_examples: DataFrame) -> DataFrame:
-    """For the test dates, the chance that a station has no bikes in the next hour."""
+    """For the test dates, the chance that a station has no bikes in the next hour.
+
+    The classifier is a probability forest: on a label of 0 or 1, regression trees make the same
+    splits as Gini trees, and a leaf's mean is its share of empty outcomes.
+    """
     examples = split_by_date(hourly_examples)
-    training = examples.where(~F.col("is_test")).withColumn("empty", F.col("next_empty").cast("int"))
-    classifier = RandomForestClassifier(featureSubsetStrategy="all", seed=SEED)
+    label = F.col("next_empty").cast("int")
+    training = examples.where(~F.col("is_test")).withColumn("empty", label)
+    classifier = forest().setFeatureSubsetStrategy("all")
     model = Forecaster.fit(training, HOURLY_FEATURES, "empty", classifier)
     risks = model.score(examples.where("is_test"), "risk")
     return risks.select("station_id", "hour_start", "next_empty", "risk")

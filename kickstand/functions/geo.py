@@ -14,6 +14,11 @@ def is_position(lat: str = "lat", lon: str = "lon") -> Column:
     return in_range & ((F.col(lat) != 0) | (F.col(lon) != 0))
 
 
+def map_cell(degrees: str, cells_per_degree: int) -> Column:
+    """The row or column of a map grid in which a latitude or longitude falls."""
+    return F.floor(F.col(degrees).cast("double") * cells_per_degree).cast("int")
+
+
 def point(lat: str = "lat", lon: str = "lon") -> Column:
     """The position as x, y, z metres from the Earth's centre, which has no poles or date line."""
     north, east = F.radians(lat), F.radians(lon)

@@ -1,35 +1,26 @@
-"""Strict JSON reading on top of `from_json`.
+"""Reading a text as exactly one JSON object.
 
 Left to itself, `from_json` accepts single quotes and NaN, ignores whatever follows the first
 value, and cannot tell a broken text from an object with one wrongly typed field. Here an end
 marker is written in front of the text's last brace. The parser meets it at the top level only if
-the whole text is one object.
+the whole text is one object:
+
+    {"a": 1}          becomes  {"a": 1,"<end>":true}          marker found
+    {"a": 1}{"b": 2}  becomes  {"a": 1}{"b": 2,"<end>":true}  the parser stops before it
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _END = "__end_of_object"
 _REJECTED = "__rejected_text"
+_MARKER = f'"{_END}":true'
 _SPACE = r"[ \t\r\n]*"
-_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _REJECTED,
-}
-
-
-def _parse(text: Column, schema: StructType) -> Column:
-    marked = F.when(text.rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"), f'{{"{_END}":true}}')
-    marked = marked.otherwise(F.regexp_replace(text, rf"\}}{_SPACE}\z", f',"{_END}":true}}'))
-    extras = [StructField(_END, BooleanType()), StructField(_REJECTED, StringType())]
-    return F.from_json(marked, StructType(schema.fields + extras), _OPTIONS)
-
-
-def _evaluated_once(value: Column) -> Column:
-    """Catalyst copies a projected expression into each later filter, but not a generated one."""
-    return F.explode(F.array(value))
+_EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
+_LAST_BRACE = rf"\}}{_SPACE}\z"
 
 
 def is_object(text: Column) -> Column:
@@ -53,37 +44,23 @@ def has_wrong_type(parsed: Column) -> Column:
     return parsed[_REJECTED].isNotNull()
 
 
-def tag_strings(text: Column) -> Column:
-    """Rewrite JSON text so that its values can be read as strings and still show their type.
-
-    A space goes after every quote. Behind a closing quote it is plain white space; behind an
-    opening one it marks the value as a string, so "12" stays apart from 12. Keys gain it too.
-    """
-    return F.replace(text, F.lit('"'), F.lit('" '))
-
-
-def read_tagged(text: Column, schema: StructType | str) -> Column:
-    """Parse text that is known to be JSON into tagged values; see `tag_strings`."""
-    return F.from_json(tag_strings(text), schema, _OPTIONS)
+def _parse(text: Column, schema: StructType) -> Column:
+    extras = [StructField(_END, BooleanType()), StructField(_REJECTED, StringType())]
+    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": _REJECTED}
+    return F.from_json(_marked(text), StructType([*schema, *extras]), options)
 
 
-def tagged_type(value: Column) -> Column:
-    """The JSON type of a tagged value."""
+def _marked(text: Column) -> Column:
+    """Nearly all texts take the first branch, a plain copy that is far cheaper than a pattern."""
+    ending = f",{_MARKER}}}"
+    all_but_last = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(" "), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .otherwise("number")
+        F.when(text.startswith('{"') & text.endswith("}"), F.concat(all_but_last, F.lit(ending)))
+        .when(text.rlike(_EMPTY_OBJECT), f"{{{_MARKER}}}")
+        .otherwise(F.regexp_replace(text, _LAST_BRACE, ending))
     )
 
 
-def tagged_string(value: Column) -> Column:
-    """The text of a tagged string or key; null for any other type."""
-    return F.when(value.startswith(" "), F.replace(F.substr(value, F.lit(2)), F.lit('" '), F.lit('"')))
-
-
-def tagged_number(value: Column, data_type: str) -> Column:
-    """A tagged number as the given type; null if it is no number or does not fit."""
-    return F.when(~value.startswith(" "), value.try_cast(data_type))
+def _evaluated_once(value: Column) -> Column:
+    """Catalyst copies a projected expression into each later filter, but not a generated one."""
+    return F.explode(F.array(value))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
 from kickstand.feeds.decode import READING, decode_topics
-from kickstand.forecasting import evaluation, examples, next_hour
+from kickstand.forecasting import examples, next_hour, tuning
 from kickstand.forecasting.examples import DAILY_FEATURES, FEATURE_TITLES, feature_array
 from kickstand.forecasting.model import Forecaster, forest, is_complete
 from kickstand.functions import draws
@@ -54,7 +54,9 @@ class ForecastRun:
     def predictions(self) -> DataFrame:
         """Every example that has all features, with its side of the split and its prediction."""
         scored = self.model.score(self.examples.where(is_complete(DAILY_FEATURES)))
-        return scored.select(*_EXAMPLE_KEY, "name", feature_array(), _LABEL, "is_test", "prediction")
+        return scored.select(
+            *_EXAMPLE_KEY, "name", feature_array(), _LABEL, "is_test", "prediction"
+        )
 
     def preview(self) -> DataFrame:
         """A few distinct rows of a sample of the test predictions, for a quick look."""
@@ -99,7 +101,8 @@ class ForecastRun:
         path = f"{output}/run_metadata"
         write_json(record, path)
         stored = record.sparkSession.read.schema(record.schema).json(path)
-        return stored.select(*(f"{name}.*" if name == "data_points" else name for name in stored.columns))
+        flat = ["data_points.*" if name == "data_points" else name for name in stored.columns]
+        return stored.select(flat)
 
     def _titled_importances(self) -> dict[str, float]:
         return {FEATURE_TITLES[name]: share for name, share in self.model.importances().items()}
@@ -121,9 +124,9 @@ def run_forecast(spark: SparkSession, topics: Topics, output: str) -> ForecastRu
 def forecast_stations(spark: SparkSession, topics: Topics, saved_model: str) -> DataFrame:
     """Forecast from each station's newest report with a saved model. Nothing is trained."""
     status, info, weather = decode_topics(spark, topics, grains.REPORT_KEY)
-    newest = grains.usable(status).groupBy("station_id")
-    newest = newest.agg(*(F.max(name).alias(name) for name in ("last_reported", "msg_offset")))
-    rows = examples.with_daily_features(newest, info, weather)
+    stations = grains.usable(status).groupBy("station_id")
+    newest = stations.agg(F.max("last_reported").alias("last_reported"))
+    rows = examples.DailyFeatures(info, weather).add_to(newest)
     return Forecaster.load(saved_model).score(rows.select(*grains.REPORT_KEY, *DAILY_FEATURES))
 
 
@@ -138,9 +141,15 @@ def build_feature_vectors(daily_examples: DataFrame, output: str) -> DataFrame:
     return pairs.where(complete).select(*key, feature_array(), "label")
 
 
+def train_next_day_model(daily_examples: DataFrame, output: str) -> None:
+    """Fit the standard forest to all the examples and save it as <output>/model."""
+    stored = materialize(daily_examples, "examples")
+    Forecaster.fit(stored, DAILY_FEATURES, "label", forest()).save(model_path(output))
+
+
 def run_tuning(daily_examples: DataFrame, output: str) -> DataFrame:
     """Cross-validate forest sizes, save the best one as <output>/model and return the errors."""
-    errors, best = evaluation.tune_forest(daily_examples)
+    errors, best = tuning.tune_forest(daily_examples)
     best.save(model_path(output))
     return errors
 
@@ -155,7 +164,6 @@ def run_next_hour_forecast(hourly_examples: DataFrame, output: str) -> DataFrame
         errors = next_hour.compare_with_simple_forecasts(predictions)
         write_json(errors, f"{output}/next_hour_errors")
 
-    in_parallel(rows.sparkSession, [partial(model.save, f"{output}/next_hour_model"), record_errors])
-    return predictions.select(
-        "station_id", "hour_start", "is_test", "current_utilization", "next_utilization", "prediction"
-    )
+    save_model = partial(model.save, f"{output}/next_hour_model")
+    in_parallel(rows.sparkSession, [save_model, record_errors])
+    return predictions

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.feeds import grains
 from kickstand.feeds.decode import UNREADABLE, decode_status
 from kickstand.functions import clock
+from kickstand.sources.files import run_once
 from kickstand.sources.frames import extended, literal_rows
 from kickstand.sources.schemas import STATUS
 from kickstand.sources.table import BATCH, Table
-from kickstand.streaming.runner import StreamJob, start
+from kickstand.streaming.runner import StreamJob, start_batches
 
 _ARCHIVE_BATCH = -1
 _LOAD = "first_offset bigint, last_offset bigint"
@@ -32,16 +34,15 @@ class StatusHistory:
         """Start the history from the archive, with copies of a row stored once."""
 
         def fill() -> None:
-            rows = archive.distinct().withColumn("last_reported", clock.time_or_null("last_reported"))
-            rows = rows.withColumn("status_date", clock.utc_date("last_reported"))
-            self._store(rows, _ARCHIVE_BATCH, _offset_range(archive))
+            timed = archive.withColumn("last_reported", clock.time_or_null("last_reported"))
+            self._store(grains.dated(timed.distinct()), _ARCHIVE_BATCH, _offset_range(archive))
 
-        self.table.seed(fill)
+        run_once(self.spark, f"{self.table.path}.seeded", fill)
 
     def start_load(self, messages: DataFrame, every: str | None = None) -> StreamJob:
         """Append a stream of raw messages, continuing where the last load stopped."""
-        writer = messages.writeStream.foreachBatch(self._load)
-        return StreamJob(self.table, [start(writer, self.output, "status_history", every)])
+        query = start_batches(messages, self._load, self.output, "status_history", every)
+        return StreamJob(self.table, [query])
 
     def summary(self) -> DataFrame:
         """What is stored per date, and how much of it came from the topic."""
@@ -57,14 +58,14 @@ class StatusHistory:
 
     def _load(self, messages: DataFrame, batch_id: int) -> None:
         first, last = _offset_range(messages)
-        rows = decode_status(messages).where(F.col("fault").isNull() | ~F.col("fault").isin(*UNREADABLE))
-        overlapping = self.loads.read_batches().where(
-            (F.col(BATCH) < batch_id) & (F.col("first_offset") <= last) & (F.col("last_offset") >= first)
-        )
+        fault, batch = F.col("fault"), F.col(BATCH)
+        rows = decode_status(messages).where(fault.isNull() | ~fault.isin(*UNREADABLE))
+        overlaps = (F.col("first_offset") <= last) & (F.col("last_offset") >= first)
+        overlapping = self.loads.read_batches().where((batch < batch_id) & overlaps)
         (oldest,) = overlapping.agg(F.min(BATCH)).first()
         if oldest is not None:
-            suspects = F.col(BATCH).between(oldest, batch_id - 1) & F.col("msg_offset").between(first, last)
-            stored = self.table.read_batches().where(suspects).select("msg_offset")
+            suspects = self.table.read_batches().where(batch.between(oldest, batch_id - 1))
+            stored = suspects.select("msg_offset").where(F.col("msg_offset").between(first, last))
             rows = rows.join(stored, "msg_offset", "left_anti")
         self._store(rows, batch_id, (first, last))
 

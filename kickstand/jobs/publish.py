@@ -16,7 +16,12 @@ from kickstand.streaming.runner import start, wait_for
 
 
 def start_publisher(
-    spark: SparkSession, feed: Feed, landing: str, topic: Topic, output: str, every: str | None = None
+    spark: SparkSession,
+    feed: Feed,
+    landing: str,
+    topic: Topic,
+    output: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Send the responses not yet sent, skipping the failed and the unusable ones."""
     responses = stream_parquet(spark, landing, feed.response)

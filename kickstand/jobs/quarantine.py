@@ -26,8 +26,8 @@ def validate_topics(spark: SparkSession, topics: Topics, output: str) -> DataFra
     is_bad = F.col("fault").isNotNull()
 
     def sort_out(feed: Feed, decoded: DataFrame) -> DataFrame:
-        kept = decoded.select(*feed.archive.names, "fault", F.when(is_bad, F.col("value")).alias("value"))
-        judged = materialize(kept, "judged")
+        bad_bytes = F.when(is_bad, F.col("value")).alias("value")
+        judged = materialize(decoded.select(*feed.archive.names, "fault", bad_bytes), "judged")
         accepted_table(spark, feed, output).replace(judged.where(~is_bad))
         return rejected(judged.where(is_bad))
 

@@ -1,18 +1,24 @@
 """Tables that start from an archive and take in new messages by upsert.
 
-Each rewrites only the partitions that the messages touch. The same messages may be applied again,
-after a stop or by mistake, and in any order.
+Those that grow over time rewrite only the dates that the messages touch. The same messages may be
+applied again, after a stop or by mistake, and in any order. Seeding a second time does nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
-from kickstand.functions import clock
 from kickstand.functions.measures import BIKES, DOCKS
 from kickstand.operators.latest import latest
+from kickstand.sources.files import run_once
 from kickstand.sources.scratch import materialize
-from kickstand.sources.table import Table
+from kickstand.sources.table import Snapshot, Table
+
+
+def _seed(table: Table | Snapshot, fill: Callable[[], None]) -> None:
+    run_once(table.spark, f"{table.path}.seeded", fill)
 
 
 class ReportTable:
@@ -32,7 +38,7 @@ class ReportTable:
 
     def seed(self, archive: DataFrame) -> None:
         """Start the table from the status archive."""
-        self.table.seed(lambda: self.table.replace(self._reports(archive, "kept")))
+        _seed(self.table, lambda: self.table.replace(self._reports(archive, "kept")))
 
     def apply(self, status: DataFrame) -> None:
         """Merge decoded status messages into the table."""
@@ -43,8 +49,8 @@ class ReportTable:
         return self.table.read().drop("status_date")
 
     def _reports(self, status: DataFrame, outcome: str) -> DataFrame:
-        added = {"outcome": F.lit(outcome), "status_date": clock.utc_date("last_reported")}
-        return grains.reports(status, *self._VALUES).withColumns(added)
+        reports = grains.dated(grains.reports(status, *self._VALUES))
+        return reports.withColumn("outcome", F.lit(outcome))
 
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         pairs = stored.alias("old").join(changes.alias("new"), grains.REPORT_KEY, "full")
@@ -53,12 +59,13 @@ class ReportTable:
         is_later = F.col("new.msg_offset") > F.col("old.msg_offset")
         change_wins = ~is_untouched & (is_new | from_archive | is_later)
         outcome = F.when(from_archive & ~is_untouched, "replaced")
+        winning_values = [
+            F.when(change_wins, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+            for name in (*self._VALUES, "status_date")
+        ]
         return pairs.select(
             *grains.REPORT_KEY,
-            *(
-                F.when(change_wins, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
-                for name in (*self._VALUES, "status_date")
-            ),
+            *winning_values,
             F.coalesce(outcome, "old.outcome", "new.outcome").alias("outcome"),
         )
 
@@ -77,18 +84,18 @@ class StationDirectory:
     )
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = Table(spark, f"{output}/station_directory", self._SCHEMA)
+        self.table = Snapshot(spark, f"{output}/station_directory", self._SCHEMA)
 
     def seed(self, archive: DataFrame) -> None:
         """Start the directory from the information archive."""
         added = {"from_topic": F.lit(False), "archived": F.struct(*grains.DESCRIPTION)}
         rows = grains.directory(archive, *self._VALUES).withColumns(added)
-        self.table.seed(lambda: self.table.replace(rows))
+        _seed(self.table, lambda: self.table.replace(rows))
 
     def apply(self, info: DataFrame) -> None:
         """Upsert decoded information messages."""
         changes = grains.directory(info, *self._VALUES).withColumn("from_topic", F.lit(True))
-        self.table.upsert(changes, self._merge)
+        self.table.replace(self._merge(self.table.read(), changes))
 
     def read(self) -> DataFrame:
         """The stored descriptions."""
@@ -133,14 +140,13 @@ class DailyUtilization:
             self.days.replace(self._station_days(archive, from_topic=False))
             self.table.replace(self._summarize(self.days.read()))
 
-        self.table.seed(fill)
+        _seed(self.table, fill)
 
     def apply(self, status: DataFrame) -> None:
         """Refresh the dates on which decoded status messages fall."""
         changes = materialize(self._station_days(status, from_topic=True), "station-days")
         self.days.upsert(changes, self._merge)
-        touched = self.days.read().where(self.days.in_partitions_of(changes))
-        self.table.replace_partitions(self._summarize(touched))
+        self.table.replace_partitions(self._summarize(self.days.read(touched_by=changes)))
 
     def read(self) -> DataFrame:
         """The stored summary."""

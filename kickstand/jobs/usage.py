@@ -1,5 +1,6 @@
 """The usage job: from the three topics to the detail, headline and hourly tables."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickstand.analytics import usage
 from kickstand.feeds.decode import decode_topics
 from kickstand.parallel import in_parallel
-from kickstand.sources.handover import replace_named_table, write_csv
+from kickstand.sources.handover import Database, replace_named_table, write_csv
 from kickstand.sources.schemas import MESSAGE
 from kickstand.sources.scratch import materialize
 from kickstand.sources.topics import Topics
@@ -18,6 +19,8 @@ JOINED_DATA = "joined_data"
 SYSTEM_UTILIZATION = "system_utilization"
 HOURLY_USAGE_SUMMARY = "hourly_usage_summary"
 
+log = logging.getLogger(__name__)
+
 
 def register_feeds(spark: SparkSession, topics: Topics) -> list[DataFrame]:
     """Decode each topic once and offer the three feeds to SQL under the names in `VIEWS`.
@@ -31,8 +34,13 @@ def register_feeds(spark: SparkSession, topics: Topics) -> list[DataFrame]:
     return feeds
 
 
-def run_usage_report(spark: SparkSession, topics: Topics, output: str) -> dict[str, DataFrame]:
-    """Replace the three named tables and their copies under <output>/csv; return the tables."""
+def run_usage_report(
+    spark: SparkSession, topics: Topics, output: str, database: Database | None = None
+) -> dict[str, DataFrame]:
+    """Replace the three named tables and return them.
+
+    Each is copied to <output>/csv and, if one is given, to the database.
+    """
     status, info, weather = register_feeds(spark, topics)
     builders = {
         JOINED_DATA: partial(usage.joined_data, status, info, weather),
@@ -45,6 +53,9 @@ def run_usage_report(spark: SparkSession, topics: Topics, output: str) -> dict[s
         is_hourly = name == HOURLY_USAGE_SUMMARY
         rows = table.orderBy("status_date", "status_hour") if is_hourly else table
         write_csv(rows, f"{output}/csv/{name}")
+        if database:
+            database.replace_table(table, name)
+        log.info("Replaced the table %s and its copies.", name)
         return table
 
     return dict(zip(builders, in_parallel(spark, (partial(store, name) for name in builders))))

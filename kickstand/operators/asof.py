@@ -9,7 +9,7 @@ from kickstand.operators.timeline import Timeline
 
 
 def join_recent(
-    facts: DataFrame, time: str, series: DataFrame, since: str, max_age: int, *, spread_by: str
+    facts: DataFrame, time: str, series: DataFrame, since: str, max_age: int
 ) -> DataFrame:
     """Left-join each fact to the latest row of one shared series, at most `max_age` older.
 
@@ -23,8 +23,7 @@ def join_recent(
     spans = spans.withColumn("_until", F.least(superseded, F.col(since) + width))
     in_force = (F.col(time) >= F.col(since)) & (F.col(time) < F.col("_until"))
     bucketed = facts.withColumn("bucket", clock.floor_to(time, width))
-    joined = Lookup(spans, "bucket").join(bucketed, "left", spread_by=spread_by, where=in_force)
-    return joined.drop("bucket", "_until")
+    return Lookup(spans, "bucket").join(bucketed, "left", in_force).drop("bucket", "_until")
 
 
 def join_known(
@@ -35,6 +34,7 @@ def join_known(
     Both sides are unique in key and epoch seconds. They are interleaved on one timeline per key,
     sliced by date, so a key with many facts and many changes never forms their pairs.
     """
+    # Even and odd places put a change just before a fact of the same second.
     known = changes.select(
         key,
         (2 * F.col(since)).alias("_order"),

@@ -1,19 +1,16 @@
 """Joining many facts, possibly on a hot key, to a table with few rows per key."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from kickstand.session import shuffle_partitions
+from kickstand.operators.salting import SALT, salt
 from kickstand.sources.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+# The session setting for the greatest table that may be broadcast, and its default.
+BROADCAST_LIMIT = "spark.kickstand.broadcastLimitBytes"
+_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-_COPIED_BYTES_PER_PARTITION = 16 * 2**20
-_FEWEST_SALTS = 4
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 
@@ -21,48 +18,45 @@ _FIELD_BYTES = 8
 class Lookup:
     """A flat table that is computed once, measured and then joined without overloading a task.
 
-    Up to `BROADCAST_LIMIT_BYTES` it is broadcast, and the facts are not shuffled at all. Beyond
-    that the join is salted: each key's facts are spread over as many copies of the table as the
-    shuffle can afford, and adaptive execution splits whatever skew is left.
+    Up to `BROADCAST_LIMIT` it is broadcast, and the facts are not shuffled at all. Beyond that,
+    both sides are shuffled and the keys that are hot among the facts are salted.
     """
 
     def __init__(self, rows: DataFrame, *key: str, stored: bool = False):
-        """`stored` says that the rows are already read straight from a table."""
+        """`stored` says that the rows come straight from a table and need not be stored again."""
         self.key = key
         self.rows = rows if stored else materialize(rows, "lookup")
-        self.size_in_bytes = _measure(self.rows)
-
-    def join(
-        self, facts: DataFrame, how: str = "inner", *, spread_by: str, where: Column | None = None
-    ) -> DataFrame:
-        """Join facts, batch or streaming, on the key and an optional further condition.
-
-        `how` is "inner" or "left". `spread_by` names a fact column that varies within a key.
-        """
-        aliases = {name: f"_{name}" for name in self.key}
-        table = self.rows.withColumnsRenamed(aliases)
+        self.size_in_bytes = _size_in_memory(self.rows)
+
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough to send to every executor."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT))
+        return self.size_in_bytes <= int(limit)
+
+    def join(self, facts: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
+        """Join distinct facts on the key and an optional condition; `how` is "inner" or "left"."""
+        if how not in ("inner", "left"):
+            raise ValueError(f"A lookup joins 'inner' or 'left', not {how!r}.")
+        for name in self.key:
+            if facts.schema[name].dataType != self.rows.schema[name].dataType:
+                raise TypeError(f"The key {name} must have the same type on both sides.")
+        if self.is_broadcast:
+            table, key = F.broadcast(self.rows), self.key
+        else:
+            facts, table = salt(facts, self.rows, self.key)
+            table, key = table.hint("merge"), (*self.key, SALT)
+        aliases = {name: f"_table_{name}" for name in key}
         conditions = [F.col(name) == F.col(alias) for name, alias in aliases.items()]
         if where is not None:
             conditions.append(where)
-        if self.size_in_bytes <= BROADCAST_LIMIT_BYTES:
-            table = F.broadcast(table)
-        else:
-            salts = self._salts()
-            facts = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-            table = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-            table = table.hint("merge")
-            conditions.append(F.col("_salt") == F.col("_copy"))
-        joined = facts.join(table, reduce(operator.and_, conditions), how)
-        return joined.drop("_salt", "_copy", *aliases.values())
-
-    def _salts(self) -> int:
-        partitions = shuffle_partitions(self.rows.sparkSession)
-        affordable = partitions * _COPIED_BYTES_PER_PARTITION // self.size_in_bytes
-        return max(_FEWEST_SALTS, min(partitions, affordable))
+        joined = facts.join(table.withColumnsRenamed(aliases), conditions, how)
+        return joined.drop(SALT, *aliases.values())
 
 
-def _measure(rows: DataFrame) -> int:
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
+def _size_in_memory(rows: DataFrame) -> int:
+    """The rows' uncompressed size, of which their Parquet size may be a tiny fraction."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
             size += F.ifnull(F.octet_length(field.name), F.lit(0))

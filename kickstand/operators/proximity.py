@@ -29,6 +29,7 @@ _SIZES = range(_CELL, -1, -2)
 
 # Distances are ranked in whole metres, so a point a metre farther may still tie.
 _TIE_M = 1.001
+_ROUNDING_M = 1e-6
 
 
 @dataclass(frozen=True)
@@ -100,9 +101,8 @@ def candidates(
 
     A search is named by seeker columns, plus `cell` to search each target cell by itself.
     """
-    frontier = seekers.withColumns(
-        {"parent": grid.cube("from_point", _BLOCK), "limit": F.lit(geo.chord_m(grid.reach_m) + 1e-6)}
-    )
+    reach = F.lit(geo.chord_m(grid.reach_m) + _ROUNDING_M)
+    frontier = seekers.withColumns({"parent": grid.cube("from_point", _BLOCK), "limit": reach})
     carried = [*seekers.columns, "cell"]
     found = []
     for size in _SIZES:
@@ -129,9 +129,11 @@ def candidates(
 
 
 def _summaries(grid: Grid, targets: DataFrame, size: int) -> DataFrame:
+    """Each occupied cube of that size with its parent, its count and its bounding box."""
     parent_size = _BLOCK if size == _CELL else size - _SIZES.step
     cubes = targets.groupBy(
-        grid.cube("to_point", parent_size).alias("parent"), grid.cube("to_point", size).alias("cube")
+        grid.cube("to_point", parent_size).alias("parent"),
+        grid.cube("to_point", size).alias("cube"),
     )
     return cubes.agg(
         F.count("*").alias("points"),
@@ -141,6 +143,7 @@ def _summaries(grid: Grid, targets: DataFrame, size: int) -> DataFrame:
 
 
 def _offered_to_neighbours(cells: DataFrame) -> DataFrame:
+    """Each cell under its own block and the 26 around it, from any of which it may be in reach."""
     steps = ", ".join(f"array{step}" for step in product((-1, 0, 1), repeat=3))
     block, step = F.col("parent"), F.col("_step")
     moved = F.struct(*((block[axis] + step[n]).alias(axis) for n, axis in enumerate("xyz")))

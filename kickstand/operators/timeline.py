@@ -11,11 +11,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kickstand.functions import clock
+from kickstand.operators.latest import latest
 from kickstand.session import shuffle_partitions
 
 _SLICES_PER_SHUFFLE_PARTITION = 4
 
+_BEFORE = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -28,28 +31,18 @@ class Timeline:
     order: str
     slice: str
 
-    @property
-    def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(self.key, self.slice).orderBy(self.order)
-
-    @property
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(self.key).orderBy(self.order)
-
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add the struct `previous` with those columns of the key's row before; null at first."""
-        before = F.lag(F.struct(*columns))
-        local = rows.withColumns(
-            {
-                "previous": before.over(self._in_slice),
-                "_closes": F.lead(self.order).over(self._in_slice).isNull(),
-            }
+        """Add the struct `previous` with those columns of the key's row before; null at first.
+
+        The result can be grouped by key and slice, or more finely, without another shuffle.
+        """
+        row = F.struct(*columns)
+        slice_ends = latest(rows, [self.key, self.slice], [self.order], columns)
+        carried = slice_ends.select(
+            self.key, self.slice, F.lag(row).over(self._across_slices()).alias("_row")
         )
-        opens = F.col("previous").isNull()
-        edges = local.where(opens | F.col("_closes"))
-        carried = edges.withColumn("_carried", before.over(self._across_slices)).where(opens)
-        carried = carried.withColumn("previous", F.col("_carried")).drop("_carried")
-        return local.where(~opens).unionByName(carried).drop("_closes")
+        previous = F.lag("_row").over(self._in_slice())
+        return self._after(carried, rows.withColumn("_row", row), "previous", previous).drop("_row")
 
     def with_running(
         self,
@@ -58,23 +51,18 @@ class Timeline:
         aggregate: Callable[[str], Column],
         value: str,
         outline: DataFrame | None = None,
+        backwards: bool = False,
     ) -> DataFrame:
         """Add the sum, min or max of `value` over the key's rows up to and including each row.
 
         `outline` may offer cheaper rows that have the same slices and the same total in each.
+        `backwards` starts from the key's last row.
         """
         outline = rows if outline is None else outline
-        earlier_slices = Window.partitionBy(self.key).orderBy(self.slice)
-        earlier_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, -1)
         totals = outline.groupBy(self.key, self.slice).agg(aggregate(value).alias(value))
-        # What earlier slices add up to enters each slice as an extra row, first by its null order.
-        carried = totals.withColumn(value, aggregate(value).over(earlier_slices))
-        so_far = self._in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            rows.unionByName(carried, allowMissingColumns=True)
-            .withColumn(name, aggregate(value).over(so_far))
-            .where(F.col(self.order).isNotNull())
-        )
+        carried = aggregate(value).over(self._across_slices(backwards).rowsBetween(*_BEFORE))
+        running = aggregate(value).over(self._in_slice(backwards).rowsBetween(*_SO_FAR))
+        return self._after(totals.withColumn(value, carried), rows, name, running)
 
     def runs(self, rows: DataFrame, state: Sequence[str]) -> DataFrame:
         """One row per longest run of consecutive rows with equal state, nulls being equal.
@@ -82,6 +70,25 @@ class Timeline:
         Gives the key, the state, the slice where the run starts, its `run_rows`, and the order
         values `run_first`, `run_last` and `run_next` (where the next run starts, if any).
         """
+        pieces = self._runs_inside_slices(rows, state)
+        at_edge = F.col("_opens_slice") | F.col("run_next").isNull()
+        finished = pieces.where(~at_edge).drop("_opens_slice")
+        return finished.unionByName(self._runs_across_slices(pieces.where(at_edge), state))
+
+    def _in_slice(self, backwards: bool = False) -> WindowSpec:
+        direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+        return Window.partitionBy(self.key, self.slice).orderBy(direction(self.order))
+
+    def _across_slices(self, backwards: bool = False) -> WindowSpec:
+        direction = F.desc if backwards else F.asc
+        return Window.partitionBy(self.key).orderBy(direction(self.slice))
+
+    def _after(self, carried: DataFrame, rows: DataFrame, name: str, window: Column) -> DataFrame:
+        """Add a window column, with one carried row, first by its null order, in every slice."""
+        both = rows.unionByName(carried, allowMissingColumns=True)
+        return both.withColumn(name, window).where(F.col(self.order).isNotNull())
+
+    def _runs_inside_slices(self, rows: DataFrame, state: Sequence[str]) -> DataFrame:
         single_rows = rows.select(
             self.key,
             self.slice,
@@ -90,67 +97,51 @@ class Timeline:
             F.col(self.order).alias("run_last"),
             F.lit(1).cast("bigint").alias("run_rows"),
         )
+        pieces = _join_pieces(single_rows, state, [self.key, self.slice], F.lit(True))
         in_slice = Window.partitionBy(self.key, self.slice).orderBy("run_first")
-        pieces = self._join_pieces(single_rows, state, [self.key, self.slice], F.lit(True))
-        pieces = pieces.withColumns(
+        return pieces.withColumns(
             {
                 "run_next": F.lead("run_first").over(in_slice),
-                "_opens": F.lag("run_first").over(in_slice).isNull(),
+                "_opens_slice": F.lag("run_first").over(in_slice).isNull(),
             }
         )
-        closes = F.col("run_next").isNull()
-        at_edge = F.col("_opens") | closes
-        in_key = Window.partitionBy(self.key).orderBy("run_first")
-        edges = pieces.where(at_edge).withColumn(
-            "run_next", F.coalesce("run_next", F.lead("run_first").over(in_key))
-        )
-        joined = self._join_pieces(
-            edges,
+
+    def _runs_across_slices(self, edges: DataFrame, state: Sequence[str]) -> DataFrame:
+        next_slice = F.lead("run_first").over(Window.partitionBy(self.key).orderBy("run_first"))
+        return _join_pieces(
+            edges.withColumn("run_next", F.coalesce("run_next", next_slice)),
             state,
             [self.key],
-            F.col("_opens"),
+            F.col("_opens_slice"),
             F.min(self.slice).alias(self.slice),
             F.max_by("run_next", "run_first").alias("run_next"),
         )
-        return pieces.where(~at_edge).drop("_opens").unionByName(joined)
-
-    @staticmethod
-    def _join_pieces(
-        pieces: DataFrame,
-        state: Sequence[str],
-        group: Sequence[str],
-        adjoins_previous: Column,
-        *aggregates: Column,
-    ) -> DataFrame:
-        ordered = Window.partitionBy(*group).orderBy("run_first")
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        continues = adjoins_previous
-        for name in state:
-            continues &= F.col(name).eqNullSafe(F.lag(name).over(ordered))
-        numbered = pieces.withColumn("_starts", ~continues)
-        numbered = numbered.withColumn("_run", F.count_if("_starts").over(so_far))
-        return (
-            numbered.groupBy(*group, "_run", *state)
-            .agg(
-                F.min("run_first").alias("run_first"),
-                F.max("run_last").alias("run_last"),
-                F.sum("run_rows").alias("run_rows"),
-                *aggregates,
-            )
-            .drop("_run")
-        )
-
-
-# A station's reports. Report times are whole seconds, so a slice has at most 86,400 rows.
-REPORTS = Timeline("station_id", "last_reported", "status_date")
 
-# A station's messages, in the slices that `with_even_slices` adds.
-MESSAGES = Timeline("station_id", "msg_offset", "slice")
 
-
-def with_report_slices(reports: DataFrame) -> DataFrame:
-    """Add the status_date by which `REPORTS` slices."""
-    return reports.withColumn("status_date", clock.utc_date("last_reported"))
+def _join_pieces(
+    pieces: DataFrame,
+    state: Sequence[str],
+    group: Sequence[str],
+    adjoins_previous: Column,
+    *aggregates: Column,
+) -> DataFrame:
+    """Within each group, join the pieces of runs that adjoin and have the same state."""
+    ordered = Window.partitionBy(*group).orderBy("run_first")
+    continues = adjoins_previous
+    for name in state:
+        continues &= F.col(name).eqNullSafe(F.lag(name).over(ordered))
+    return (
+        pieces.withColumn("_starts", ~continues)
+        .withColumn("_run", F.count_if("_starts").over(ordered.rowsBetween(*_SO_FAR)))
+        .groupBy(*group, "_run", *state)
+        .agg(
+            F.min("run_first").alias("run_first"),
+            F.max("run_last").alias("run_last"),
+            F.sum("run_rows").alias("run_rows"),
+            *aggregates,
+        )
+        .drop("_run")
+    )
 
 
 def with_even_slices(rows: DataFrame, order: str, slices: int | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Query]:
     """Every query by name: the public functions of this package's modules."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = [import_module(module.name) for module in found]
     return {
         name: function
         for module in modules

@@ -28,6 +28,11 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.poll_health(data.status_responses, data.info_responses, data.weather_responses)
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a whole feed was silent for longer than is usual for it."""
+    return quality.outages(*Dataset(spark, data_dir).archives)
+
+
 def feed_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late, repeated and out of order status readings arrive in each hour."""
     return quality.feed_lag(Dataset(spark, data_dir).status_archive)

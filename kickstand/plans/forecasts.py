@@ -39,6 +39,11 @@ def forecast_feature_importances(spark: SparkSession, data_dir: str) -> DataFram
     return run.save_importances(new_folder(spark, "forecast"))
 
 
+def forecast_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most 20 distinct rows of a 10% sample of the forecast job's test predictions."""
+    return forecast.ForecastRun.train(spark, Dataset(spark, data_dir).topics).preview()
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's forecast from a model that was saved and loaded, and from it before that."""
     topics, output = Dataset(spark, data_dir).topics, new_folder(spark, "forecast")
@@ -78,7 +83,16 @@ def next_hour_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour utilization, learnt from earlier dates and tested on the latest fifth."""
     rows = next_hour_examples(spark, data_dir)
-    return forecast.run_next_hour_forecast(rows, new_folder(spark, "next-hour"))
+    predictions = forecast.run_next_hour_forecast(rows, new_folder(spark, "next-hour"))
+    levels = ["current_utilization", "next_utilization", "prediction"]
+    return predictions.select("station_id", "hour_start", "is_test", *levels)
+
+
+def forecast_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next-hour model's test errors by hour of the day, station size and fill level."""
+    rows = next_hour.split_by_date(next_hour_examples(spark, data_dir))
+    predictions = next_hour.predict_utilization(next_hour.fit_change_model(rows), rows)
+    return evaluation.errors_by_segment(predictions)
 
 
 def empty_station_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Queries about the network as a whole: over time, on the map and in the weather."""
+"""Queries about the network as a whole: over time and on the map."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.analytics import estimates, fleet, geography, weather
+from kickstand.analytics import estimates, fleet, geography
 from kickstand.jobs.rebuilds import rebuild_station_sketches
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.scratch import new_folder
@@ -62,31 +62,3 @@ def nearest_stations_with_bikes(spark: SparkSession, data_dir: str) -> DataFrame
 def station_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped into neighbourhoods by chains of walks of at most 500 metres."""
     return geography.neighborhoods(Dataset(spark, data_dir).info_archive)
-
-
-def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weather polls summarized per date."""
-    return weather.daily_summary(Dataset(spark, data_dir).weather_archive)
-
-
-def hourly_weather_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest precipitation and cloudiness for each hour in the responses' hourly lists."""
-    return weather.hourly_outlook(Dataset(spark, data_dir).weather_responses)
-
-
-def status_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report with the weather observed last before it, at most an hour earlier."""
-    data = Dataset(spark, data_dir)
-    return weather.reports_with_weather(data.status_archive, data.weather_archive)
-
-
-def utilization_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Utilization per band of five degrees, in dry and in wet hours."""
-    data = Dataset(spark, data_dir)
-    return weather.utilization_by_weather(data.status_archive, data.weather_archive)
-
-
-def station_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each station's utilization follows the temperature."""
-    data = Dataset(spark, data_dir)
-    return weather.temperature_sensitivity(data.status_archive, data.weather_archive)

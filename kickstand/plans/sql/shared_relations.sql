@@ -125,6 +125,17 @@ bike_steps AS (
     WINDOW station AS (PARTITION BY station_id ORDER BY last_reported)
     QUALIFY change IS NOT NULL
 ),
+-- What has moved is the middle one of no change, the rise in bikes and the fall in docks.
+movements AS (
+    SELECT *, list_sort([0, bikes::BIGINT - bikes_before, docks_before::BIGINT - docks])[2] AS moved,
+           abs(moved) >= 8 AND abs(moved) * 100 >= (bikes::BIGINT + docks) * 30 AS by_truck
+    FROM (
+        SELECT *, lag(bikes) OVER station AS bikes_before, lag(docks) OVER station AS docks_before,
+               last_reported - lag(last_reported) OVER station AS gap_seconds
+        FROM reports WHERE bikes IS NOT NULL AND docks IS NOT NULL
+        WINDOW station AS (PARTITION BY station_id ORDER BY last_reported))
+    WHERE gap_seconds <= 7200
+),
 directory AS (
     SELECT station_id, msg_offset, name, lat, lon, capacity
     FROM info_archive WHERE station_id IS NOT NULL

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.feeds.decode import decode_info, decode_weather
-from kickstand.forecasting.examples import DAILY_FEATURES, next_day_examples
-from kickstand.forecasting.model import Forecaster, forest
-from kickstand.jobs.forecast import model_path
+from kickstand.forecasting.examples import next_day_examples
+from kickstand.jobs.forecast import model_path, train_next_day_model
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.schemas import STATUS
-from kickstand.sources.scratch import materialize, new_folder
+from kickstand.sources.scratch import new_folder
 from kickstand.sources.topics import stream_parquet
-from kickstand.streaming import alerts, ingest, joins, scoring, totals
+from kickstand.streaming import alerts, ingest, joins, refresh, scoring, sessions, totals
 from kickstand.streaming.replay import AT_ONCE, replay
+from kickstand.streaming.runner import StreamJob
 
 _REPLAY_STEPS = 3
 
@@ -41,7 +41,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly usage summary kept current, with sums not multiplied by the weather polls."""
     status, weather = _status(spark, data_dir), _weather(spark, data_dir)
-    return totals.start_hourly_usage(status, weather, _output(spark)).wait().drop("last_batch")
+    return totals.start_hourly_usage(status, weather, _output(spark)).wait()
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_sliding_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's spells of reporting, broken by silences of more than two hours."""
     rows = stream_parquet(spark, Dataset(spark, data_dir).path("status_archive"), STATUS.archive)
-    return totals.start_sessions(rows, _output(spark)).wait()
+    return sessions.start_sessions(rows, _output(spark)).wait()
 
 
 def stream_enrich_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,18 +80,20 @@ def stream_empty_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving status message scored by a model trained on the archives and saved."""
     data, output = Dataset(spark, data_dir), _output(spark)
-    examples = materialize(next_day_examples(*data.archives), "examples")
-    Forecaster.fit(examples, DAILY_FEATURES, "label", forest()).save(model_path(output))
+    train_next_day_model(next_day_examples(*data.archives), output)
     sources = _status(spark, data_dir), data.info_archive, _weather(spark, data_dir)
     return scoring.start_scoring(*sources, model_path(output), output).wait()
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdicts of a scoring stream that retrains on drift, as the topic is replayed to it."""
-    fixed = _info(spark, data_dir), _weather(spark, data_dir), _output(spark), AT_ONCE
+    info, weather = _info(spark, data_dir), _weather(spark, data_dir)
+
+    def start(live: DataFrame) -> StreamJob:
+        return refresh.start_refreshing_scoring(live, info, weather, _output(spark), AT_ONCE)
+
     messages = Dataset(spark, data_dir).topics.status.read(spark)
-    job = replay(messages, _REPLAY_STEPS, lambda live: scoring.start_refreshing_scoring(live, *fixed))
-    return job.table.read_batches()
+    return replay(messages, _REPLAY_STEPS, start).table.read_batches()
 
 
 def _status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Spark sessions for the command line, for tests and for notebooks.
 
 Results never depend on these settings, nor on the session's time zone or ANSI mode. They only
-make the jobs cope better with skewed keys and large streaming state.
+make the jobs faster and help them cope with skewed keys and large streaming state.
 """
 
 from collections.abc import Iterator, Mapping
@@ -9,19 +9,32 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark otherwise reports average block sizes, which hide any skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine, compiling code and renaming checkpoint files cost more than the data does.
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master spark-submit chose."""
@@ -31,15 +44,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A quiet single-machine session with one shuffle partition per core."""
-    spark = build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            **(settings or {}),
-        }
-    )
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    spark = build_session({**_LOCAL_SETTINGS, **sizing, **(settings or {})})
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -52,11 +58,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while. A stream started meanwhile keeps them for good."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,9 +1,12 @@
 """Small marker files and folders on any file system that Spark can reach."""
 
+from collections.abc import Callable
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -49,3 +52,10 @@ def flag_is_raised(spark: SparkSession, path: str) -> bool:
     """Read a flag; one that was never set is down."""
     system, location = locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).getLen() > 0
+
+
+def run_once(spark: SparkSession, done_flag: str, action: Callable[[], None]) -> None:
+    """Run an action, such as a table's first load, unless an earlier run got to its end."""
+    if not flag_is_raised(spark, done_flag):
+        action()
+        set_flag(spark, done_flag, True)

@@ -1,6 +1,7 @@
-"""Handing results to other tools: lossless CSV, JSON records and named tables."""
+"""Handing results to other tools: lossless CSV, JSON records, named tables and databases."""
 
 import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -42,3 +44,16 @@ def replace_named_table(rows: DataFrame, name: str, output: str) -> DataFrame:
     writer = rows.write.mode("overwrite").format("parquet")
     writer.option("path", f"{output}/tables/{name}").saveAsTable(name)
     return rows.sparkSession.table(name)
+
+
+@dataclass(frozen=True)
+class Database:
+    """A JDBC database that takes at most `connections` writers at once."""
+
+    url: str = field(repr=False)
+    connections: int = 8
+
+    def replace_table(self, rows: DataFrame, name: str) -> None:
+        """Replace a table, written by the executors."""
+        limit = {"numPartitions": str(self.connections)}
+        rows.write.jdbc(self.url, name, mode="overwrite", properties=limit)

@@ -1,9 +1,13 @@
-"""Plain Parquet tables with writes that are safe to repeat after a stop."""
+"""Plain Parquet tables with writes that are safe to repeat after a stop.
+
+`Table` suits data that grows: it is appended to by batch or rewritten by partition. `Snapshot`
+suits data that is rewritten whole, such as one row per station. Either has one writer at a time.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -13,49 +17,46 @@ from kickstand.sources.frames import as_schema, cached, extended, no_rows
 
 BATCH = "batch_id"
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+# What Spark calls the folder of rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a declared schema, one writer and at most one partition column."""
+    """A Parquet folder with a declared schema, optionally partitioned by a date or a number."""
 
     spark: SparkSession
     path: str
     schema: StructType | str
     partition_by: str | None = None
 
-    def read(self) -> DataFrame:
-        """The stored rows; none if nothing was written yet."""
-        return self._scan(as_schema(self.schema))
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The stored rows; none if nothing was written yet.
+
+        With `touched_by`, only the partitions in which those rows fall are listed and read.
+        """
+        return self._scan(as_schema(self.schema), touched_by)
 
-    def read_batches(self) -> DataFrame:
-        """The rows that `append_batch` stored, each with its batch_id."""
-        return self._scan(extended(self.schema, f"{BATCH} bigint"))
+    def read_batches(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """Like `read`, with the batch_id under which `append_batch` stored each row."""
+        return self._scan(extended(self.schema, f"{BATCH} bigint"), touched_by)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """One batch of a table without a partition column, found without listing the others."""
         return self._batch(batch_id).read()
 
-    def seed(self, fill: Callable[[], None]) -> None:
-        """Run the table's first load, unless an earlier run got to its end."""
-        if not files.flag_is_raised(self.spark, f"{self.path}.seeded"):
-            fill()
-            files.set_flag(self.spark, f"{self.path}.seeded", True)
-
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(rows, "static").parquet(self.path)
+        self._write(self._gathered(rows), "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall and leave the others alone."""
-        self._writer(rows, "dynamic").parquet(self.path)
+        self._write(self._gathered(rows), "dynamic")
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a numbered batch. Writing the same batch again replaces it."""
         if self.partition_by:
-            numbered = rows.withColumn(BATCH, F.lit(batch_id))
-            self._writer(numbered, "dynamic", BATCH).parquet(self.path)
+            self._write(self._gathered(rows).withColumn(BATCH, F.lit(batch_id)), "dynamic", BATCH)
         else:
             self._batch(batch_id).replace(rows)
 
@@ -64,7 +65,9 @@ class Table:
         writer = stream.writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
-    def upsert(self, changes: DataFrame, merge: Merge) -> None:
+    def upsert(
+        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
         """Replace the partitions that the changes touch with `merge(stored, changes)`.
 
         The merged rows are staged beside the table and copied in under a raised flag. A stop
@@ -73,22 +76,11 @@ class Table:
         """
         if files.flag_is_raised(self.spark, self._copying_flag):
             self._copy_staged()
-        if not files.exists(self.spark, self.path):
-            self.replace_partitions(merge(self.read(), changes))
-            return
         with cached(changes):
-            touched = self.read().where(self.in_partitions_of(changes))
-            self._staged.replace(merge(touched, changes))
+            self._staged.replace(merge(self.read(touched_by=changes), changes))
         files.set_flag(self.spark, self._copying_flag, True)
         self._copy_staged()
 
-    def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions in which the rows fall. It fetches one value per folder."""
-        if not self.partition_by:
-            return F.lit(True)
-        folders = rows.select(self.partition_by).distinct().collect()
-        return F.col(self.partition_by).isin([value for (value,) in folders])
-
     def _batch(self, batch_id: int) -> "Table":
         return replace(self, path=f"{self.path}/{BATCH}={batch_id}")
 
@@ -101,30 +93,84 @@ class Table:
         return f"{self.path}.copying"
 
     def _copy_staged(self) -> None:
-        self.replace_partitions(self._staged.read())
+        self._write(self._staged.read(), "dynamic")
         files.set_flag(self.spark, self._copying_flag, False)
 
-    def _scan(self, schema: StructType) -> DataFrame:
+    def _scan(self, schema: StructType, touched_by: DataFrame | None) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str, *below: str) -> DataFrameWriter:
-        rows = rows.select(*as_schema(self.schema).names, *below)
-        if not self.partition_by:
-            return rows.write.mode("overwrite")
-        # Rebalancing gathers small partitions into few files, but only adaptive execution, which
-        # stateful streams switch off, also splits a large partition over many tasks.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", self.partition_by)
+        reader, folders = self.spark.read.schema(schema), [self.path]
+        if self.partition_by and touched_by is not None:
+            reader, folders = reader.option("basePath", self.path), self._folders_of(touched_by)
+        if not folders:
+            return no_rows(self.spark, schema)
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """The stored partitions in which the rows fall. It fetches one value per folder."""
+        name = F.ifnull(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        values = rows.select(name).distinct().collect()
+        folders = [f"{self.path}/{self.partition_by}={value}" for (value,) in values]
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, shuffled so that each partition gets few files of a good size."""
+        rows = rows.select(*as_schema(self.schema).names)
+        # Only adaptive execution splits a large partition again; without it one task would get all.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        if self.partition_by and is_adaptive:
+            return rows.hint("rebalance", self.partition_by)
+        return rows
+
+    def _write(self, rows: DataFrame, overwrite_mode: str, *below: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(self.partition_by, *below)
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by, *below)
+        writer.parquet(self.path)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table that is replaced whole while its last version stays readable.
+
+    Two folders take turns. A new version is written to the spare one and then made current by a
+    flag, so it may be computed from the old one, and a stop halfway leaves the old one in force.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+
+    def read(self) -> DataFrame:
+        """The current rows; none if nothing was written yet."""
+        return Table(self.spark, current_version(self.spark, self.path), self.schema).read()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the current version."""
+        self._publish(rows, _current_slot(self.spark, self.path) + 1)
+
+    def before_batch(self, batch_id: int) -> DataFrame:
+        """The rows that a stream's previous batch left, even if this batch is being repeated."""
+        if batch_id == 0:
+            return no_rows(self.spark, self.schema)
+        return self._slot(batch_id).read()
+
+    def replace_in_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Like `replace`, for a stream that calls it in every batch."""
+        self._publish(rows, batch_id + 1)
+
+    def _publish(self, rows: DataFrame, version: int) -> None:
+        self._slot(version).replace(rows)
+        files.set_flag(self.spark, f"{self.path}/_current", version % 2 == 1)
+
+    def _slot(self, version: int) -> Table:
+        return Table(self.spark, f"{self.path}/{version % 2}", self.schema)
 
 
-def replace_by_key(*key: str) -> Merge:
-    """The merge in which a change replaces the stored row with the same non-null key."""
+def current_version(spark: SparkSession, snapshot_path: str) -> str:
+    """The Parquet folder that holds the current rows of a `Snapshot`."""
+    return f"{snapshot_path}/{_current_slot(spark, snapshot_path)}"
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, list(key), "left_anti").unionByName(changes)
 
-    return merge
+def _current_slot(spark: SparkSession, snapshot_path: str) -> int:
+    return int(files.flag_is_raised(spark, f"{snapshot_path}/_current"))

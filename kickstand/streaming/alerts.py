@@ -1,29 +1,29 @@
 """Alerts when a station runs out of bikes and when bikes are back.
 
 A per-key state function would pass all of a busy station's messages through one task. Here a
-station's state is two of its own messages, the last accepted and the last alerting one. Put in
-front of the next batch, they let the sliced batch logic carry on where it stopped.
+station's state is two of its own reports, the first and the last of its current spell with or
+without bikes. Put in front of the next batch, they let sliced batch logic carry on where it
+stopped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
 from kickstand.feeds.decode import decode_status
-from kickstand.functions import clock
 from kickstand.functions.measures import BIKES
-from kickstand.operators.latest import earliest, latest
-from kickstand.operators.timeline import REPORTS, Timeline, with_report_slices
+from kickstand.operators.latest import earliest
+from kickstand.operators.timeline import Timeline
+from kickstand.sources.frames import cached
 from kickstand.sources.scratch import temporarily
-from kickstand.sources.table import Table
-from kickstand.streaming.runner import StreamJob, start
+from kickstand.sources.table import Snapshot, Table
+from kickstand.streaming.runner import StreamJob, start_batches
 
 _STATE = "station_id string, last_reported bigint, is_empty boolean"
 _ALERTS = (
     "msg_offset bigint, station_id string, last_reported bigint, alert string, empty_seconds bigint"
 )
 _BEFORE_ALL_OFFSETS = -(2**63)
-_NEWEST_FIRST = Timeline("station_id", "age", "age_slice")
 
 
 def start_empty_alerts(status: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -31,50 +31,52 @@ def start_empty_alerts(status: DataFrame, output: str, every: str | None = None)
 
     A message counts only if its report is newer than all that came before it from its station.
     """
-    spark = status.sparkSession
-    counted = grains.usable(decode_status(status, [*grains.REPORT_KEY, BIKES])).dropna(subset=BIKES)
-    messages = counted.select("msg_offset", *grains.REPORT_KEY, (F.col(BIKES) == 0).alias("is_empty"))
-    alerts = Table(spark, f"{output}/alerts", _ALERTS)
-
-    def state_after(batch_id: int) -> Table:
-        # Two tables take turns, so a repeated batch still finds the state it started from.
-        return Table(spark, f"{output}/alert_state/{batch_id % 2}", _STATE)
+    alerts = Table(status.sparkSession, f"{output}/alerts", _ALERTS)
+    state = Snapshot(status.sparkSession, f"{output}/alert_state", _STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        carried = state_after(batch_id - 1).read().withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS))
+        carried = state.before_batch(batch_id).withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS))
         kept = ["msg_offset", "is_empty"]
         reports = earliest(batch.unionByName(carried), grains.REPORT_KEY, ["msg_offset"], kept)
-        with temporarily(reports) as firsts, temporarily(_with_turns(_accepted(firsts))) as accepted:
-            turns = accepted.where("turns")
-            raised = _alerts(turns).where(F.col("msg_offset") != _BEFORE_ALL_OFFSETS)
-            alerts.append_batch(raised, batch_id)
-            last = ["last_reported", "is_empty"]
-            state = latest(accepted, ["station_id", "turns"], ["last_reported"], last)
-            state_after(batch_id).replace(state)
+        with cached(reports), temporarily(_spells(_accepted(reports))) as spells:
+            alerts.append_batch(_alerts(spells), batch_id)
+            state.replace_in_batch(_ends_of_current(spells), batch_id)
 
-    writer = messages.writeStream.foreachBatch(process)
-    return StreamJob(alerts, [start(writer, output, "alerts", every)])
+    counted = grains.usable(decode_status(status, [*grains.REPORT_KEY, BIKES])).dropna(subset=BIKES)
+    is_empty = (F.col(BIKES) == 0).alias("is_empty")
+    messages = counted.select("msg_offset", *grains.REPORT_KEY, is_empty)
+    return StreamJob(alerts, [start_batches(messages, process, output, "alerts", every)])
 
 
 def _accepted(reports: DataFrame) -> DataFrame:
     """The reports that arrived before every newer report of their station."""
-    aged = reports.withColumn("age", -F.col("last_reported"))
-    aged = aged.withColumn("age_slice", clock.floor_to("age", clock.DAY))
-    ranked = _NEWEST_FIRST.with_running(aged, "first_offset", F.min, "msg_offset")
-    return ranked.where(F.col("msg_offset") == F.col("first_offset")).select(*reports.columns)
+    compared = grains.REPORTS.with_running(
+        grains.dated(reports), "first_offset", F.min, "msg_offset", backwards=True
+    )
+    return compared.where(F.col("msg_offset") == F.col("first_offset"))
 
 
-def _with_turns(accepted: DataFrame) -> DataFrame:
-    pairs = REPORTS.with_previous(with_report_slices(accepted), "is_empty")
-    was_empty = F.ifnull("previous.is_empty", F.lit(False))
-    return pairs.withColumn("turns", F.col("is_empty") != was_empty).drop("previous")
+def _spells(accepted: DataFrame) -> DataFrame:
+    reports = accepted.withColumn("report", F.struct("last_reported", "msg_offset"))
+    return Timeline("station_id", "report", "status_date").runs(reports, ["is_empty"])
 
 
-def _alerts(turns: DataFrame) -> DataFrame:
-    duration = F.col("last_reported") - F.col("previous.last_reported")
-    return REPORTS.with_previous(turns, "last_reported").withColumns(
-        {
-            "alert": F.when(F.col("is_empty"), "empty").otherwise("refilled"),
-            "empty_seconds": F.when(~F.col("is_empty"), duration),
-        }
+def _alerts(spells: DataFrame) -> DataFrame:
+    """The start and the end of each empty spell, as far as a message of this batch marks them."""
+
+    def alert(kind: str, report: Column, seconds: Column) -> Column:
+        return report.withField("alert", F.lit(kind)).withField("empty_seconds", seconds)
+
+    start, end = F.col("run_first"), F.col("run_next")
+    both = F.array(
+        alert("empty", start, F.lit(None).cast("bigint")),
+        alert("refilled", end, end["last_reported"] - start["last_reported"]),
     )
+    raised = spells.where("is_empty").select("station_id", F.inline(both))
+    return raised.where(F.col("msg_offset") > _BEFORE_ALL_OFFSETS)
+
+
+def _ends_of_current(spells: DataFrame) -> DataFrame:
+    times = F.array_distinct(F.array("run_first.last_reported", "run_last.last_reported"))
+    current = spells.where(F.col("run_next").isNull())
+    return current.select("station_id", F.explode(times).alias("last_reported"), "is_empty")

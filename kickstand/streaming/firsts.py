@@ -1,20 +1,36 @@
-"""Telling, inside a streaming aggregation, which groups are seen for the first time.
+"""Remembering what a stream has seen, for good, without a state store that grows for good."""
 
-`dropDuplicates` would shuffle every copy to one task and keep an arbitrary one. An aggregation
-combines copies before the shuffle and chooses its row, but in update mode it emits a group again
-whenever a copy arrives. Comparing the times of the group's first and last batch filters those
-out. Spark records a batch's time in the checkpoint, so a repeated batch decides the same.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kickstand.sources.table import BATCH, Snapshot, Table
+
+
+class FirstSeen:
+    """A table by status_date that takes each station and `time` once, however late they recur.
 
+    The table itself is the memory. Nearly every row is settled by its station's newest stored
+    time: a later one is new, and the same one is a repeat, even from a station that has sent it
+    for weeks. Only earlier times are looked up, and only in their own dates.
+    """
 
-def with_batch_time(stream: DataFrame) -> DataFrame:
-    """Prepare a stream for `is_first_batch`."""
-    return stream.withColumn("_batch_time", F.current_timestamp())
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, time: str):
+        self.table = Table(spark, path, schema, "status_date")
+        self._newest = Snapshot(spark, f"{path}.newest", "station_id string, newest bigint")
+        self._time = time
 
+    def append_new(self, rows: DataFrame, batch_id: int) -> None:
+        """Append the rows not seen before. They must be unique in station and time, and cached."""
+        known = self._newest.before_batch(batch_id)
+        time, newest = F.col(self._time), F.col("newest")
+        compared = rows.join(known, "station_id", "left")
+        ahead = compared.where(newest.isNull() | (time > newest))
+        behind = compared.where(time < newest)
+        stored = self.table.read_batches(touched_by=behind).where(F.col(BATCH) < batch_id)
+        missed = behind.join(stored, ["station_id", self._time], "left_anti")
+        self.table.append_batch(ahead.unionByName(missed), batch_id)
 
-def is_first_batch() -> Column:
-    """An aggregate that is true while all of a group's rows came in the current batch."""
-    return F.min("_batch_time") == F.max("_batch_time")
+        times = rows.select("station_id", time.alias("newest")).unionByName(known)
+        now_known = times.groupBy("station_id").agg(F.max(newest).alias("newest"))
+        self._newest.replace_in_batch(now_known, batch_id)

@@ -10,19 +10,8 @@ from kickstand.functions.measures import BIKES, DOCKS, utilization
 from kickstand.operators.latest import earliest
 from kickstand.sources.frames import cached
 from kickstand.sources.table import Table
-from kickstand.streaming.firsts import is_first_batch, with_batch_time
-from kickstand.streaming.runner import StreamJob, append_to, start
-
-_READINGS = (
-    "msg_offset",
-    "received_at",
-    "station_id",
-    "last_reported",
-    "status_date",
-    "status_hour",
-    BIKES,
-    DOCKS,
-)
+from kickstand.streaming.firsts import FirstSeen
+from kickstand.streaming.runner import StreamJob, append_to, start_batches
 
 
 def start_raw_export(
@@ -52,36 +41,41 @@ def unusable_messages(spark: SparkSession, output: str) -> Table:
 
 def start_ingest(status: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Decode status messages into a table by date, and set the unusable ones aside."""
+    spark = status.sparkSession
     unusable = F.col("station_id").isNull() | F.col("last_reported").isNull()
     decoded = decode_status(status, READING).select(
-        *_READINGS,
+        "msg_offset",
+        "received_at",
+        *grains.REPORT_KEY,
+        "status_date",
+        "status_hour",
+        BIKES,
+        DOCKS,
         utilization().alias("utilization_rate"),
         "fault",
         F.when(unusable, F.col("value")).alias("value"),
     )
-    spark = status.sparkSession
-    readings = Table(spark, f"{output}/readings", decoded.drop("fault", "value").schema, "status_date")
+    schema = decoded.drop("fault", "value").schema
+    readings = Table(spark, f"{output}/readings", schema, "status_date")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             readings.append_batch(batch.where(~unusable), batch_id)
             unusable_messages(spark, output).append_batch(rejected(batch.where(unusable)), batch_id)
 
-    writer = decoded.writeStream.foreachBatch(store)
-    return StreamJob(readings, [start(writer, output, "readings", every)])
+    return StreamJob(readings, [start_batches(decoded, store, output, "readings", every)])
 
 
 def start_first_arrivals(status: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Store each report as it first arrived, however often and however late it is sent again.
-
-    Dead stations repeat one report for weeks, so reports are remembered without a time limit.
-    """
-    messages = with_batch_time(grains.usable(decode_status(status, READING)))
+    """Store each report as it first arrived, however often and however late it is sent again."""
+    messages = grains.usable(decode_status(status, READING))
     kept = ["msg_offset", BIKES, DOCKS]
-    is_new = is_first_batch().alias("is_new")
-    reports = earliest(messages, grains.REPORT_KEY, ["msg_offset"], kept, is_new)
-    firsts = reports.where("is_new").drop("is_new")
-    firsts = firsts.withColumn("status_date", clock.utc_date("last_reported"))
-    table = Table(status.sparkSession, f"{output}/first_arrivals", firsts.schema, "status_date")
-    writer = firsts.writeStream.outputMode("update").foreachBatch(table.append_batch)
-    return StreamJob(table, [start(writer, output, "first_arrivals", every)])
+    messages = messages.select(*grains.REPORT_KEY, *kept)
+    schema = grains.dated(messages).schema
+    seen = FirstSeen(status.sparkSession, f"{output}/first_arrivals", schema, "last_reported")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(earliest(batch, grains.REPORT_KEY, ["msg_offset"], kept)) as reports:
+            seen.append_new(grains.dated(reports), batch_id)
+
+    return StreamJob(seen.table, [start_batches(messages, store, output, "first_arrivals", every)])

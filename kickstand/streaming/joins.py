@@ -1,6 +1,6 @@
 """Streams that join status messages to stations and to the weather."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
@@ -10,93 +10,113 @@ from kickstand.functions.measures import BIKES, utilization
 from kickstand.operators.latest import earliest
 from kickstand.operators.lookup import Lookup
 from kickstand.sources.frames import cached
-from kickstand.sources.scratch import temporarily
-from kickstand.sources.table import BATCH, Table
-from kickstand.streaming.runner import StreamJob, append_to, start
+from kickstand.sources.table import BATCH, Snapshot, Table
+from kickstand.streaming.runner import StreamJob, start_batches
 
 OBSERVATION_SECONDS = 900
 
+_ENRICHED = (
+    "msg_offset bigint, station_id string, last_reported bigint, station_name string, "
+    "capacity int, utilization_rate double, temperature double, wind_speed double, "
+    "cloudiness double"
+)
+_READING = "station_id string, last_reported bigint, num_bikes_available int"
+_OBSERVED = "temperature float, wind_speed float, cloudiness int"
+
 
 def start_enrichment(
     status: DataFrame, info: DataFrame, weather: DataFrame, output: str, every: str | None = None
 ) -> StreamJob:
     """Add the station's description and the date's mean weather to each arriving message.
 
-    `info` and `weather` are decoded tables, which are reduced once at the start.
+    `info` and `weather` are decoded tables, which are reduced once at the start. The joins run
+    batch by batch, so that a station that floods one batch is salted in that batch.
     """
-    rows = grains.usable(decode_status(status, READING))
-    for lookup in (
-        Lookup(grains.directory(info, "name", "capacity"), "station_id"),
-        Lookup(grains.daily_conditions(weather), "status_date"),
-    ):
-        rows = lookup.join(rows, spread_by="msg_offset")
-    enriched = rows.select(
-        "msg_offset",
-        *grains.REPORT_KEY,
-        F.col("name").alias("station_name"),
-        "capacity",
-        utilization().alias("utilization_rate"),
-        *grains.CONDITIONS,
+    directory = grains.directory(info, "name", "capacity").withColumnRenamed("name", "station_name")
+    descriptions = Lookup(directory, "station_id")
+    conditions = Lookup(grains.daily_conditions(weather), "status_date")
+    table = Table(status.sparkSession, f"{output}/enriched_status", _ENRICHED)
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            table.append_batch(conditions.join(descriptions.join(batch)), batch_id)
+
+    readings = grains.usable(decode_status(status, READING)).select(
+        "msg_offset", *grains.REPORT_KEY, "status_date", utilization().alias("utilization_rate")
     )
-    return append_to(enriched, output, "enriched_status", every)
+    return StreamJob(table, [start_batches(readings, enrich, output, "enriched_status", every)])
 
 
 def start_weather_join(
     status: DataFrame, weather: DataFrame, output: str, every: str | None = None
 ) -> StreamJob:
-    """Join two live topics, giving each reading the observations of the quarter hour before it.
+    """Join two live topics, giving each reading the observations of the quarter hour before it."""
+    readings = grains.usable(decode_status(status, [*grains.REPORT_KEY, BIKES]))
+    polls = grains.timed_weather(decode_weather(weather))
+    both = readings.select("msg_offset", *grains.REPORT_KEY, BIKES, "status_date").unionByName(
+        polls.select("msg_offset", "observed", *grains.CONDITIONS), allowMissingColumns=True
+    )
+    join = _WeatherJoin(status.sparkSession, output)
+    return StreamJob(join.pairs, [start_batches(both, join.add, output, "status_weather", every)])
+
 
-    Either side may come first, by any margin, so both must be kept for good. They are kept as
-    Parquet by date, which holds far more than a state store. A pair is emitted by the batch that
-    brings its second half.
+class _WeatherJoin:
+    """Both sides of the join so far. A pair is emitted by the batch that brings its second half.
+
+    Either side may come first, by any margin, so no watermark could ever let go of a reading.
+    They are kept as Parquet by date, which holds far more than a state store, and a new
+    observation reads only its own date.
     """
-    spark = status.sparkSession
-    new_readings = grains.usable(decode_status(status, READING))
-    new_readings = new_readings.select("msg_offset", *grains.REPORT_KEY, BIKES, "status_date")
-    new_polls = grains.timed_weather(decode_weather(weather))
-    new_polls = new_polls.select("msg_offset", "observed", *grains.CONDITIONS)
-    readings = Table(spark, f"{output}/join_readings", new_readings.schema, "status_date")
-    observations = Table(spark, f"{output}/join_observations", new_polls.drop("msg_offset").schema)
-    joined = Table(
-        spark,
-        f"{output}/status_weather",
-        "msg_offset bigint, weather_time timestamp, station_id string, last_reported bigint, "
-        "num_bikes_available int, temperature float, wind_speed float, cloudiness int",
-    )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        earlier, is_poll = F.col(BATCH) < batch_id, F.col("observed").isNotNull()
+    def __init__(self, spark: SparkSession, output: str):
+        self.pairs = Table(
+            spark,
+            f"{output}/status_weather",
+            f"msg_offset bigint, weather_time timestamp, {_READING}, {_OBSERVED}",
+        )
+        self._readings = Table(
+            spark,
+            f"{output}/join_readings",
+            f"msg_offset bigint, {_READING}, status_date date",
+            "status_date",
+        )
+        self._observations = Snapshot(
+            spark, f"{output}/join_observations", f"observed bigint, came_in bigint, {_OBSERVED}"
+        )
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch of readings and weather polls."""
+        is_poll, is_new = F.col("observed").isNotNull(), F.col("came_in") == batch_id
         with cached(batch):
-            readings.append_batch(batch.where(~is_poll), batch_id)
-            firsts = earliest(batch.where(is_poll), ["observed"], ["msg_offset"], grains.CONDITIONS)
-            known = observations.read_batches().where(earlier)
-            observations.append_batch(firsts.join(known, "observed", "left_anti"), batch_id)
-
-            quarters = _by_quarter(observations.read_batches())
-            with temporarily(quarters.withColumnRenamed(BATCH, "observed_in")) as stored:
-                lookup = Lookup(stored, "quarter", stored=True)
-                is_fresh = F.col("observed_in") == batch_id
-                reached = lookup.rows.where(is_fresh).withColumn("status_date", clock.utc_date("quarter"))
-                waiting = readings.read_batches().where(earlier & readings.in_partitions_of(reached))
-                arrived = batch.where(~is_poll).select(*new_readings.columns)
-                pairs = _pair(arrived, lookup)
-                pairs = pairs.unionByName(_pair(waiting.drop(BATCH), lookup).where(is_fresh))
-                joined.append_batch(pairs, batch_id)
-
-    both = new_readings.unionByName(new_polls, allowMissingColumns=True)
-    writer = both.writeStream.foreachBatch(process)
-    return StreamJob(joined, [start(writer, output, "status_weather", every)])
-
-
-def _by_quarter(observations: DataFrame) -> DataFrame:
-    """Each observation under the one or two quarter hours in which a reading could match it."""
-    moments = (F.col("observed"), F.col("observed") + OBSERVATION_SECONDS - 1)
-    quarters = F.array(*(clock.floor_to(moment, OBSERVATION_SECONDS) for moment in moments))
-    return observations.withColumn("quarter", F.explode(F.array_distinct(quarters)))
+            observations = self._observe(batch.where(is_poll), batch_id)
+            arrived = batch.where(~is_poll).drop("observed", *grains.CONDITIONS)
+            dates = clock.utc_date("quarter").alias("status_date")
+            waiting = self._readings.read_batches(observations.rows.where(is_new).select(dates))
+            waiting = waiting.where(F.col(BATCH) < batch_id).drop(BATCH)
+            completed = _pair(waiting, observations).where(is_new)
+            self.pairs.append_batch(_pair(arrived, observations).unionByName(completed), batch_id)
+            self._readings.append_batch(arrived, batch_id)
+
+    def _observe(self, polls: DataFrame, batch_id: int) -> Lookup:
+        """Keep the first poll of each time, and offer it to the quarter hours that it reaches."""
+        polls = polls.withColumn("came_in", F.lit(batch_id).cast("bigint"))
+        known = self._observations.before_batch(batch_id)
+        firsts = earliest(
+            polls.unionByName(known, allowMissingColumns=True),
+            ["observed"],
+            ["came_in", "msg_offset"],
+            ["came_in", *grains.CONDITIONS],
+        )
+        self._observations.replace_in_batch(firsts, batch_id)
+        moments = (F.col("observed"), F.col("observed") + OBSERVATION_SECONDS - 1)
+        quarters = F.array(*(clock.floor_to(moment, OBSERVATION_SECONDS) for moment in moments))
+        quarter = F.explode(F.array_distinct(quarters))
+        offered = self._observations.read().withColumn("quarter", quarter)
+        return Lookup(offered, "quarter", stored=True)
 
 
 def _pair(readings: DataFrame, observations: Lookup) -> DataFrame:
     readings = readings.withColumn("quarter", clock.floor_to("last_reported", OBSERVATION_SECONDS))
     current = (F.col("last_reported") - F.col("observed")).between(0, OBSERVATION_SECONDS - 1)
-    pairs = observations.join(readings, spread_by="msg_offset", where=current)
+    pairs = observations.join(readings, where=current)
     return pairs.withColumn("weather_time", F.timestamp_seconds("observed"))

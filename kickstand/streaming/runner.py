@@ -5,22 +5,32 @@ so starting it again with the same folder resumes it. With `every`, such as "30
 until stopped; without, it works off what has arrived and ends.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kickstand.sources.table import Table, replace_by_key
+from kickstand.operators.latest import latest
+from kickstand.sources.table import Snapshot, Table
 
 _WATCH_SECONDS = 5
 
 
+class Stored(Protocol):
+    """Whatever a job keeps current."""
+
+    def read(self) -> DataFrame:
+        """The rows stored so far."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Running queries and the table that they keep current."""
 
-    table: Table
+    table: Stored
     queries: Sequence[StreamingQuery]
 
     def wait(self) -> DataFrame:
@@ -45,6 +55,17 @@ def start(writer: DataStreamWriter, output: str, name: str, every: str | None) -
     return writer.option("checkpointLocation", f"{output}/checkpoints/{name}").start()
 
 
+def start_batches(
+    rows: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    output: str,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Hand each batch and its number to `process`; after a stop, the last may come again."""
+    return start(rows.writeStream.foreachBatch(process), output, name, every)
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its error."""
     try:
@@ -64,12 +85,17 @@ def append_to(
     return StreamJob(table, [start(table.sink(rows), output, name, every)])
 
 
-def upsert_into(totals: DataFrame, key: str, output: str, name: str, every: str | None) -> StreamJob:
-    """Keep the table <output>/<name> equal to a streaming aggregation, by its changed rows."""
-    table = Table(totals.sparkSession, f"{output}/{name}", totals.schema)
-
-    def store(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, replace_by_key(key))
+def upsert_into(
+    totals: DataFrame, key: str, output: str, name: str, every: str | None
+) -> StreamJob:
+    """Keep the snapshot <output>/<name> equal to a streaming aggregation, by its changed rows."""
+    table = Snapshot(totals.sparkSession, f"{output}/{name}", totals.schema)
+    values = [column for column in totals.columns if column != key]
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        stored = table.before_batch(batch_id).withColumn("_is_new", F.lit(False))
+        both = stored.unionByName(changed.withColumn("_is_new", F.lit(True)))
+        table.replace_in_batch(latest(both, [key], ["_is_new"], values), batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(store)
     return StreamJob(table, [start(writer, output, name, every)])

@@ -1,7 +1,5 @@
 """Streaming aggregations over status messages. All of them combine rows before the shuffle."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,24 +8,20 @@ from kickstand.feeds.decode import READING, decode_status
 from kickstand.functions import clock
 from kickstand.functions.measures import BIKES, DOCKS, availability_totals, utilization
 from kickstand.operators.latest import latest
-from kickstand.operators.lookup import Lookup
 from kickstand.session import overridden
+from kickstand.sources.frames import cached, extended
 from kickstand.sources.schemas import MESSAGE
-from kickstand.sources.table import Table
-from kickstand.streaming.firsts import is_first_batch, with_batch_time
-from kickstand.streaming.runner import StreamJob, append_to, start, upsert_into
-
-_HOUR_KEY = ["status_hour", "status_date"]
-_HOUR_FIGURES = [
-    "total_bikes_available",
-    "total_docks_available",
-    "avg_temperature",
-    "avg_wind_speed",
-]
-_HOURLY_USAGE = (
+from kickstand.sources.scratch import materialize
+from kickstand.sources.table import BATCH, Snapshot, Table
+from kickstand.streaming.firsts import FirstSeen
+from kickstand.streaming.runner import StreamJob, append_to, start, start_batches, upsert_into
+
+_STATION_HOUR = "station_id string, hour bigint, status_date date"
+_HOUR_TOTALS = (
     "status_hour int, status_date date, active_stations bigint, total_bikes_available bigint, "
-    "total_docks_available bigint, avg_temperature double, avg_wind_speed double, last_batch bigint"
+    "total_docks_available bigint"
 )
+_DAY_WEATHER = "avg_temperature double, avg_wind_speed double"
 
 
 def start_latest_status(status: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -39,8 +33,13 @@ def start_latest_status(status: DataFrame, output: str, every: str | None = None
     return upsert_into(newest, "station_id", output, "latest_status", every)
 
 
-def start_sliding_utilization(status: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Keep the network's utilization over each hour that starts on a quarter hour."""
+def start_sliding_utilization(
+    status: DataFrame, output: str, every: str | None = None
+) -> StreamJob:
+    """Keep the network's utilization over each hour that starts on a quarter hour.
+
+    Late messages always count, so no span is ever closed; the state grows by four rows an hour.
+    """
     rates = grains.usable(decode_status(status, READING)).withColumn("rate", utilization())
     span = F.window(F.timestamp_seconds("last_reported"), "1 hour", "15 minutes")
     spans = rates.where(F.col("rate").isNotNull()).groupBy(span)
@@ -59,42 +58,41 @@ def start_hourly_usage(
 ) -> StreamJob:
     """Keep hourly totals and exact station counts current, for dates in the decoded `weather`.
 
-    A stream cannot count distinct values. Instead each message feeds two groups of a single
-    aggregation: its hour, which keeps the sums, and its station in that hour, which adds one to
-    the stored count in the batch in which it first appears.
+    A streaming aggregation cannot count distinct values. Here a station adds one to an hour's
+    count in the batch in which it is first seen in that hour. Totals are kept for all dates, so
+    a date whose weather is known only after a restart appears whole.
     """
-    conditions = Lookup(grains.daily_conditions(weather), "status_date")
-    messages = conditions.join(decode_status(status, READING), spread_by="msg_offset")
-    whole_hour = F.lit(None).cast("string")
-    member = F.explode(F.array_distinct(F.array(whole_hour, "station_id")))
-    groups = with_batch_time(messages).withColumn("member", member).groupBy(*_HOUR_KEY, "member")
-    changed = groups.agg(
-        *availability_totals(),
-        F.max("temperature").alias("avg_temperature"),
-        F.max("wind_speed").alias("avg_wind_speed"),
-        is_first_batch().alias("is_new"),
+    spark = status.sparkSession
+    averages = {name: f"avg_{name}" for name in grains.CONDITIONS}
+    daily = materialize(grains.daily_conditions(weather).withColumnsRenamed(averages), "weather")
+    seen = FirstSeen(spark, f"{output}/hourly_stations", _STATION_HOUR, "hour")
+    totals = Snapshot(spark, f"{output}/hourly_totals", _HOUR_TOTALS)
+    summary = Snapshot(spark, f"{output}/hourly_usage", extended(_HOUR_TOTALS, _DAY_WEATHER))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        hour = clock.floor_to("last_reported", clock.HOUR).alias("hour")
+        groups = grains.dated(batch).groupBy("station_id", hour, "status_date")
+        with cached(groups.agg(*availability_totals())) as sums:
+            seen.append_new(grains.identified(sums), batch_id)
+            newcomers = seen.table.read_batches(touched_by=sums).where(F.col(BATCH) == batch_id)
+            added_up = _add_to_hours(totals.before_batch(batch_id), sums, newcomers)
+            totals.replace_in_batch(added_up, batch_id)
+        summary.replace_in_batch(totals.read().join(daily, "status_date"), batch_id)
+
+    timed = decode_status(status, READING).select(*READING).dropna(subset="last_reported")
+    return StreamJob(summary, [start_batches(timed, update, output, "hourly_usage", every)])
+
+
+def _add_to_hours(totals: DataFrame, sums: DataFrame, newcomers: DataFrame) -> DataFrame:
+    counted = newcomers.withColumn("active_stations", F.lit(1))
+    additions = sums.withColumn("active_stations", F.lit(0))
+    additions = additions.unionByName(counted, allowMissingColumns=True)
+    additions = additions.withColumn("status_hour", clock.utc_hour("hour"))
+    figures = ["active_stations", "total_bikes_available", "total_docks_available"]
+    hours = totals.unionByName(additions.select(totals.columns))
+    return hours.groupBy("status_hour", "status_date").agg(
+        *(F.sum(name).alias(name) for name in figures)
     )
-    table = Table(status.sparkSession, f"{output}/hourly_usage", _HOURLY_USAGE)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        is_hour = F.col("member").isNull()
-        hours = batch.groupBy(*_HOUR_KEY).agg(
-            F.count_if(~is_hour & F.col("is_new")).alias("active_stations"),
-            *(F.max(F.when(is_hour, F.col(name))).alias(name) for name in _HOUR_FIGURES),
-            F.lit(batch_id).cast("bigint").alias("last_batch"),
-        )
-        table.upsert(hours, partial(_add_hours, batch_id))
-
-    writer = changed.writeStream.outputMode("update").foreachBatch(store)
-    return StreamJob(table, [start(writer, output, "hourly_usage", every)])
-
-
-def _add_hours(batch_id: int, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the new stations and take the new sums, except where this batch already did so."""
-    pending = changes.join(stored.where(F.col("last_batch") == batch_id), _HOUR_KEY, "left_anti")
-    stations = F.sum("active_stations").alias("active_stations")
-    kept = [*_HOUR_FIGURES, "last_batch"]
-    return latest(stored.unionByName(pending), _HOUR_KEY, ["last_batch"], kept, stations)
 
 
 def late_messages(spark: SparkSession, output: str) -> Table:
@@ -133,26 +131,3 @@ def start_closed_hours(
         job = append_to(closed, output, "closed_hours", every)
     late = late_messages(spark, output).sink(messages.where(~on_time).select(*MESSAGE.names))
     return StreamJob(job.table, [*job.queries, start(late, output, "late_status", every)])
-
-
-def start_sessions(
-    readings: DataFrame, output: str, every: str | None = None, gap_seconds: int = 2 * clock.HOUR
-) -> StreamJob:
-    """Keep each station's unbroken spells of reporting, from a stream of decoded rows.
-
-    A late row may join two old sessions, so none is ever final and each batch rewrites the table.
-    Every task merges its own rows into sessions first, so a busy station shuffles only a few.
-    """
-    timed = grains.usable(readings).withColumn("time", F.timestamp_seconds("last_reported"))
-    spells = timed.groupBy("station_id", F.session_window("time", f"{gap_seconds} seconds"))
-    sessions = spells.agg(
-        F.min("time").alias("started_at"),
-        F.max("time").alias("ended_at"),
-        F.count("*").alias("readings"),
-    ).drop("session_window")
-    table = Table(readings.sparkSession, f"{output}/sessions", sessions.schema)
-    writer = sessions.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda batch, _: table.replace(batch))
-    merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    with overridden(readings.sparkSession, merge_early):
-        return StreamJob(table, [start(writer, output, "sessions", every)])

@@ -2,9 +2,11 @@ import os
 
 import pytest
 
-from kickstand.operators import lookup
-from kickstand.session import local_session
+from kickstand.operators.lookup import BROADCAST_LIMIT
+from kickstand.plans.streams import stream_ingest_status
+from kickstand.session import local_session, overridden
 from tests import made_up
+from tests.side_by_side import SideBySide
 
 # The tests run thousands of tiny jobs, for which start-up speed matters more than peak speed.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -18,7 +20,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _QUICK_START,
         },
@@ -27,6 +28,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def side_by_side(spark, no_data):
+    # PySpark sets up its batch callbacks on first use, which two threads must not do at once.
+    stream_ingest_status(spark, no_data)
+    return SideBySide(spark)
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -42,12 +50,24 @@ def awkward_data(tmp_path_factory):
     return made_up.write_dataset(tmp_path_factory.mktemp("awkward"), made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def one_day(tmp_path_factory):
+    """The awkward rows that arrived on the first date."""
+    midnight = made_up.at(made_up.START + 86_400)
+    tables = {
+        name: [row for row in rows if row.get("received_at", row.get("fetched_at")) < midnight]
+        for name, rows in made_up.awkward_tables().items()
+    }
+    return made_up.write_dataset(tmp_path_factory.mktemp("day"), tables)
+
+
 @pytest.fixture(scope="session")
 def no_data(tmp_path_factory):
     return made_up.write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture
-def no_broadcast(monkeypatch):
+def no_broadcast(spark):
     """Treat every lookup table as too large to broadcast."""
-    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 0)
+    with overridden(spark, {BROADCAST_LIMIT: "0"}):
+        yield

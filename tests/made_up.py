@@ -25,14 +25,25 @@ STATIONS = [HUB, "", " a", "a", "A", "007", "3100000000000000001", "～", "\U000
 SCHEMAS = {
     f"{name}_{form}": to_arrow_schema(schema)
     for name, feed in zip(("status", "info", "weather"), FEEDS)
-    for form, schema in (("archive", feed.archive), ("topic", MESSAGE), ("responses", feed.response))
+    for form, schema in dict(archive=feed.archive, topic=MESSAGE, responses=feed.response).items()
 }
 
 _POSITIONS = [
-    (44.0, -33.0), (44.0, -33.0), (44.004, -33.0), (44.008, -33.0005), (-0.001, 179.999),
-    (-0.001, -179.999), (90.0, 0.0), (89.998, 120.0), (0.0, 0.0), (442.5, None),
+    (44.0, -33.0),
+    (44.0, -33.0),
+    (44.004, -33.0),
+    (44.008, -33.0005),
+    (-0.001, 179.999),
+    (-0.001, -179.999),
+    (90.0, 0.0),
+    (89.998, 120.0),
+    (0.0, 0.0),
+    (442.5, None),
 ]
-_BROKEN = [None, b"", b" \n", b"[1, 2]", b"null", b"<html>", b'{"station_id": "a"', b"{}", b'{"a": 1} x']
+_BLANK = [None, b"", b" \n"]
+_BROKEN = [*_BLANK, b"[1, 2]", b"null", b"<html>", b'{"station_id": "a"', b"{}", b'{"a": 1} x']
+_NO_TIME = ["", "2023-11-31T10:15", "2023-11-01T24:00", "2023-11-01T10:15:00", "2023-11-01T10:15\n"]
+_TEXT_FIELDS = ("station_id", "name", "location_name", "timestamp")
 _WRONG = ["12", 7.5, True, [1], {"a": 1}, 2**70, 1e60]
 
 
@@ -58,7 +69,8 @@ def message(offset: int, received: float, **record) -> dict:
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     tables = {}
-    for name, record, count in (("status", _status, 1500), ("info", _info, 120), ("weather", _weather, 300)):
+    feeds = (("status", _status, 1500), ("info", _info, 120), ("weather", _weather, 300))
+    for name, record, count in feeds:
         archive = [
             {"msg_offset": 3 * index, "received_at": at(now), **record(rng, now)}
             for index, now in enumerate(_arrivals(rng, count))
@@ -77,9 +89,20 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             _response(rng, 5 * index, now, _weather_body if name == "weather" else _list_of(record))
             for index, now in enumerate(_arrivals(rng, 80))
         ]
+    _add_a_truck_run(tables)
     return tables
 
 
+def _add_a_truck_run(tables):
+    """Twelve bikes are carried from one station to the next, which leaves both lopsided."""
+    reports = [("from", 0, 14, 6), ("to", 0, 5, 15), ("from", 600, 2, 18), ("to", 600, 17, 3)]
+    for index, (station, seconds, bikes, docks) in enumerate(reports):
+        row = {"msg_offset": 3 * index + 1, "received_at": at(START), "station_id": station}
+        counts = {"num_bikes_available": bikes, "num_docks_available": docks, "is_renting": 1}
+        tables["status_archive"].append({**row, **counts, "last_reported": START + seconds})
+        tables["info_archive"].append({**row, "lat": 45.001, "lon": -33.001, "capacity": 20})
+
+
 def _arrivals(rng, count):
     moments = (START + 600 * rng.randrange(DAYS * 144) for _ in range(count))
     return sorted(moment + rng.choice([0, 0, 0.5, -0.001, 17.25]) for moment in moments)
@@ -126,10 +149,9 @@ def minute(seconds):
 def _weather(rng, now):
     observed = now - rng.choice([0, 0, 420, 3600])
     day = int(observed - START) // 86400
-    invalid = ["", "2023-11-31T10:15", "2023-11-01T24:00", "2023-11-01T10:15:00", "2023-11-01T10:15\n"]
     return {
         "location_name": _sometimes(rng, "Town"),
-        "timestamp": None if day == 2 else _sometimes(rng, minute(observed), *invalid),
+        "timestamp": None if day == 2 else _sometimes(rng, minute(observed), *_NO_TIME),
         "longitude": -33.0,
         "latitude": 44.0,
         "cloudiness": None if day == 4 else _sometimes(rng, rng.choice([0, 50, 100])),
@@ -141,12 +163,13 @@ def _weather(rng, now):
 
 def _spoiled(rng, record):
     if rng.random() < 0.1:
-        typed = [name for name in record if name not in ("station_id", "name", "location_name", "timestamp")]
+        typed = [name for name in record if name not in _TEXT_FIELDS]
         record[rng.choice(typed)] = rng.choice(_WRONG)
     if rng.random() < 0.05:
         del record[rng.choice(list(record))]
     if rng.random() < 0.1:
-        record[rng.choice(["Station_Id", 'say "x" ', "é"])] = rng.choice([*_WRONG, None, '{"q": 1}'])
+        undeclared = rng.choice([*_WRONG, None, '{"q": 1}'])
+        record[rng.choice(["Station_Id", 'say "x" ', "é"])] = undeclared
     return record
 
 

@@ -1,5 +1,6 @@
-"""Making small DataFrames, and comparing results with plain SQL statements run by DuckDB."""
+"""Making small DataFrames, and checking results without Spark: by DuckDB and Python's readers."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -24,6 +25,14 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

@@ -9,12 +9,14 @@ from kickstand.feeds.decode import decode_info, decode_status, decode_weather
 from tests.plain import frame
 
 NOTHING = (None, None, None)
+LONG_ID = 31_000_000_000_000_000_000_001
 
 # message: (station_id, lat, capacity), fault
 INFO_CASES = {
     b'{"station_id": "007", "lat": 1.5, "capacity": 3}': (("007", 1.5, 3), None),
     b' {\n"capacity":3,\t"station_id":"\\u0061 "}\r\n': (("a ", None, 3), None),
-    b'{"station_id": 31000000000000000000001, "lat": 2}': (("31000000000000000000001", 2.0, None), None),
+    b'{"station_id": %d, "lat": 2}' % LONG_ID: ((str(LONG_ID), 2.0, None), None),
+    '{"station_id": "駅\U0001f6b2"}'.encode(): (("駅\U0001f6b2", None, None), None),
     b'{"station_id": "", "extra": {"capacity": 9}}': (("", None, None), None),
     b'{"station_id": "}", "capacity": null, "Lat": "x"}': (("}", None, None), None),
     b'{"station_id": "a\xff"}': (("a�", None, None), None),
@@ -71,14 +73,25 @@ def test_report_times_are_utc_and_within_the_calendar(spark):
     values = [b'{"station_id": "a", "last_reported": %d}' % seconds for seconds in cases]
     for row, (seconds, wanted) in zip(decoded(spark, decode_status, values), cases.items()):
         assert (row.last_updated, row.status_hour, row.status_date) == wanted
-        assert (row.last_reported, row.fault) == ((seconds, None) if wanted[0] else (None, "missing_key"))
+        time_and_fault = (seconds, None) if wanted[0] else (None, "missing_key")
+        assert (row.last_reported, row.fault) == time_and_fault
 
 
 def test_weather_time_must_be_a_real_minute(spark):
-    valid = {"2024-02-29T23:59": (23, date(2024, 2, 29)), "2023-03-12T02:30": (2, date(2023, 3, 12))}
-    invalid = ["2023-02-29T10:00", "2023-11-01 10:00", "2023-11-01T10:00Z", "2023-1-01T10:00", "0000-01-01T00:00"]
+    valid = {
+        "2024-02-29T23:59": (23, date(2024, 2, 29)),
+        "2023-03-12T02:30": (2, date(2023, 3, 12)),
+    }
+    invalid = [
+        "2023-02-29T10:00",
+        "2023-11-01 10:00",
+        "2023-11-01T10:00Z",
+        "2023-1-01T10:00",
+        "0000-01-01T00:00",
+    ]
     values = [f'{{"timestamp": "{text}"}}'.encode() for text in [*valid, *invalid]]
-    found = {row.timestamp: (row.weather_hour, row.weather_date) for row in decoded(spark, decode_weather, values)}
+    rows = decoded(spark, decode_weather, values)
+    found = {row.timestamp: (row.weather_hour, row.weather_date) for row in rows}
     assert found == {**valid, **dict.fromkeys(invalid, (None, None))}
 
 

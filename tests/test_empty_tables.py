@@ -13,6 +13,12 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(request, side_by_side, no_data):
+    with side_by_side.results(request, no_data) as results:
+        yield results
+
+
 @pytest.mark.parametrize("name", catalog())
-def test_runs_on_empty_tables(spark, no_data, name):
-    assert len(catalog()[name](spark, no_data).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_runs_on_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == ROWS_WITHOUT_DATA.get(name, 0)

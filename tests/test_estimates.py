@@ -15,14 +15,15 @@ USABLE = "station_id IS NOT NULL AND last_reported BETWEEN 0 AND 253402300799"
 
 
 def test_few_stations_are_counted_exactly(spark, awkward_data):
-    rows = run_sql(f"SELECT station_id, last_reported // 86400 AS day FROM status_archive WHERE {USABLE}", awkward_data)
+    rows = run_sql(
+        f"SELECT station_id, last_reported // 86400 AS day FROM status_archive WHERE {USABLE}",
+        awkward_data,
+    )
     seen = defaultdict(list)
     for row in rows.to_pylist():
         seen[row["day"]].append(row["station_id"])
-    wanted = {
-        day: (len(ids), len(set(ids)), len({name for back in range(7) for name in seen.get(day - back, [])}))
-        for day, ids in seen.items()
-    }
+    weeks = {day: {name for back in range(7) for name in seen.get(day - back, [])} for day in seen}
+    wanted = {day: (len(ids), len(set(ids)), len(weeks[day])) for day, ids in seen.items()}
     found = network.approx_active_stations(spark, awkward_data).collect()
     assert {(row.status_date - date(1970, 1, 1)).days: row[1:] for row in found} == wanted
 
@@ -34,7 +35,8 @@ def test_many_stations_are_estimated_closely_and_repeats_change_nothing(spark):
     )
     sketches = estimates.daily_station_sketches(status)
     repeated = estimates.daily_station_sketches(status.union(status).repartition(3))
-    once, twice = (sorted(estimates.active_stations(rows).collect()) for rows in (sketches, repeated))
+    once = sorted(estimates.active_stations(sketches).collect())
+    twice = sorted(estimates.active_stations(repeated).collect())
     assert [row[2:] for row in once] == [row[2:] for row in twice]
     assert once[1][2:] == pytest.approx((150_000, 200_000), rel=0.03)
     both = estimates.stations_between(sketches, date(1970, 1, 1), date(1970, 1, 2))
@@ -47,7 +49,8 @@ def test_quantiles_are_values_near_their_rank(spark, request, data):
     hours = run_sql(
         """
         SELECT last_reported // 3600 * 3600 AS hour, list(rate ORDER BY rate) AS rates
-        FROM (SELECT *, num_bikes_available / nullif(num_bikes_available::BIGINT + num_docks_available, 0) AS rate
+        FROM (SELECT *, num_bikes_available::BIGINT AS bikes,
+                     bikes / nullif(bikes + num_docks_available, 0) AS rate
               FROM status_archive)
         WHERE rate IS NOT NULL AND last_reported BETWEEN 0 AND 253402300799 GROUP BY ALL
         """,
@@ -69,7 +72,8 @@ def test_sample_is_a_repeatable_tenth_of_the_reports(spark, small_data):
         f"""
         SELECT station_id, last_reported, msg_offset, num_bikes_available, num_docks_available
         FROM status_archive WHERE {USABLE}
-        QUALIFY row_number() OVER (PARTITION BY station_id, last_reported ORDER BY msg_offset DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY station_id, last_reported ORDER BY msg_offset DESC) = 1
         """,
         small_data,
     )

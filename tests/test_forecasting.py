@@ -2,20 +2,21 @@
 
 import json
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kickstand.forecasting import evaluation, next_hour
+from kickstand.forecasting import evaluation, next_hour, tuning
 from kickstand.forecasting.examples import DAILY_FEATURES, HOURLY_FEATURES, next_day_examples
-from kickstand.forecasting.model import Forecaster, forest
+from kickstand.forecasting.model import Forecaster, forest, training_set
 from kickstand.jobs import forecast
 from kickstand.plans import forecasts, streams
 from kickstand.sources.dataset import Dataset
-from tests.plain import assert_same, expected, frame
-from tests.test_jobs import csv_rows
+from tests.plain import assert_same, csv_rows, expected, frame
 
 TITLES = ["Temperature", "Wind Speed", "Cloudiness", "Hour of Day", "Capacity"]
 
@@ -43,12 +44,15 @@ def on_test_dates(hourly):
     return hourly.hour_start.dt.date >= dates[-math.ceil(len(dates) / 5)]
 
 
-def test_forecast_job_outputs_stem_from_one_split_and_one_model(spark, awkward_data, small_data, tmp_path):
+def test_forecast_job_outputs_stem_from_one_split_and_one_model(
+    spark, awkward_data, small_data, tmp_path
+):
     for data_dir in (awkward_data, small_data):
         run = forecast.run_forecast(spark, Dataset(spark, data_dir).topics, str(tmp_path))
     examples = expected("forecast_examples", small_data).to_pandas()
     rows = table(run.predictions())
-    matched = rows.merge(examples, on=["station_id", "status_date", "info_offset", "utilization_rate"])
+    key_and_label = ["station_id", "status_date", "info_offset", "utilization_rate"]
+    matched = rows.merge(examples, on=key_and_label)
     assert len(matched) == len(rows) == len(examples.dropna(subset=DAILY_FEATURES))
     assert np.allclose(np.stack(matched.features), matched[DAILY_FEATURES])
 
@@ -58,7 +62,8 @@ def test_forecast_job_outputs_stem_from_one_split_and_one_model(spark, awkward_d
     assert rmse(errors) < rmse(train.utilization_rate.mean() - test.utilization_rate)
     assert rows.prediction.between(train.utilization_rate.min(), train.utilization_rate.max()).all()
 
-    shares = {row["Feature"]: float(row["Importance"]) for row in csv_rows(tmp_path / "feature_importances")}
+    importances = csv_rows(tmp_path / "feature_importances")
+    shares = {row["Feature"]: float(row["Importance"]) for row in importances}
     assert list(shares) == TITLES and sum(shares.values()) == pytest.approx(1)
     assert json_record(tmp_path / "run_metadata") == {
         "rmse": pytest.approx(rmse(errors)),
@@ -69,16 +74,19 @@ def test_forecast_job_outputs_stem_from_one_split_and_one_model(spark, awkward_d
         "example_count": len(rows),
         "skipped_count": len(examples) - len(rows),
     }
-    written, preview = csv_rows(tmp_path / "predictions"), csv_rows(tmp_path / "predictions_preview")
+    written = csv_rows(tmp_path / "predictions")
+    preview = csv_rows(tmp_path / "predictions_preview")
     assert list(written[0]) == ["features", "utilization_rate", "prediction", "station_id", "name"]
     assert sorted(float(row["prediction"]) for row in written) == sorted(test.prediction)
-    assert len({tuple(row.values()) for row in preview}) == 20 and all(row in written for row in preview)
+    assert len({tuple(row.values()) for row in preview}) == 20
+    assert all(row in written for row in preview)
 
 
 def test_a_loaded_model_predicts_as_before_and_only_with_all_features(spark, awkward_data):
     rows = table(forecasts.saved_model_scoring(spark, awkward_data))
     newest = expected("stream_latest_status", awkward_data).to_pandas()
-    assert sorted(zip(rows.station_id, rows.last_reported)) == sorted(zip(newest.station_id, newest.last_reported))
+    wanted = sorted(zip(newest.station_id, newest.last_reported))
+    assert sorted(zip(rows.station_id, rows.last_reported)) == wanted
     assert rows.prediction.equals(rows.prediction_before_save)
     assert rows.prediction.isna().equals(rows[DAILY_FEATURES].isna().any(axis=1))
     assert 0 < rows.prediction.count() < len(rows)
@@ -87,7 +95,8 @@ def test_a_loaded_model_predicts_as_before_and_only_with_all_features(spark, awk
 def test_a_stream_scores_every_usable_message(spark, awkward_data):
     rows = table(streams.stream_forecast_scoring(spark, awkward_data))
     labels = expected("next_day_feature_vectors", awkward_data).to_pandas().label
-    assert sorted(rows.msg_offset) == sorted(expected("stream_ingest_status", awkward_data)["msg_offset"].to_pylist())
+    usable = expected("stream_ingest_status", awkward_data)["msg_offset"].to_pylist()
+    assert sorted(rows.msg_offset) == sorted(usable)
     assert rows.prediction.isna().equals(rows[DAILY_FEATURES].isna().any(axis=1))
     assert rows.prediction.dropna().between(labels.min(), labels.max()).all()
     assert rows.groupby(DAILY_FEATURES).prediction.nunique().max() == 1
@@ -105,16 +114,47 @@ def test_a_constant_feature_has_no_importance(spark):
     assert Forecaster.fit(rows, ["flat", "id"], "y", forest()).importances() == {"flat": 0, "id": 1}
 
 
+def test_a_forest_does_not_depend_on_how_its_examples_are_laid_out(spark):
+    rows = spark.range(60_000).withColumns({"x": F.col("id") % 97, "y": F.sin("id")})
+    predictions = []
+    for layout in (rows.coalesce(1), rows.repartition(5).sortWithinPartitions("x")):
+        with training_set(layout, ["x"], "y") as training:
+            tasks = training.rows.groupBy(F.spark_partition_id()).count().collect()
+            model = training.fit(forest(num_trees=3, max_depth=2))
+        assert [task["count"] for task in tasks] == pytest.approx([20_000] * 3, rel=0.05)
+        predictions.append(model.score(rows.where("id < 97")).toArrow())
+    assert_same(*predictions)
+
+
+def test_errors_by_segment_cover_the_test_rows_once_per_dimension(spark, hourly):
+    rows = hourly.assign(is_test=on_test_dates(hourly), prediction=hourly.current_utilization / 2)
+    predictions = spark.createDataFrame(pa.table(rows.drop(columns="hour_start")))
+    found = table(evaluation.errors_by_segment(predictions))
+    test = rows[rows.is_test]
+    errors = test.prediction - test.next_utilization
+    for dimension, segment in (
+        ("hour_of_day", test.hour_of_day),
+        ("capacity", test.capacity // 10 * 10),
+        ("percent_full", np.floor(test.current_utilization * 10) * 10),
+    ):
+        part = found[found.dimension == dimension].sort_values("segment")
+        groups = errors.groupby(segment)
+        assert dict(zip(part.segment, part.examples)) == groups.size().to_dict()
+        assert np.allclose(part.bias, groups.mean()) and np.allclose(part.rmse, groups.agg(rmse))
+
+
 def test_dropped_pairs_are_reported(spark, awkward_data, tmp_path):
     pairs = next_day_examples(*Dataset(spark, awkward_data).archives)
     kept = forecast.build_feature_vectors(pairs, str(tmp_path)).count()
     dropped = int(table(pairs)[DAILY_FEATURES].isna().any(axis=1).sum())
     assert dropped > 0
-    assert json_record(tmp_path / "feature_vector_counts") == {"kept_pairs": kept, "dropped_pairs": dropped}
+    report = json_record(tmp_path / "feature_vector_counts")
+    assert report == {"kept_pairs": kept, "dropped_pairs": dropped}
 
 
 def test_next_hour_forecast_holds_its_own_on_later_dates(spark, small_data, hourly, tmp_path):
-    rows = table(forecast.run_next_hour_forecast(forecasts.next_hour_examples(spark, small_data), str(tmp_path)))
+    examples = forecasts.next_hour_examples(spark, small_data)
+    rows = table(forecast.run_next_hour_forecast(examples, str(tmp_path)))
     assert len(rows) == len(hourly) and rows.is_test.equals(on_test_dates(rows))
     train, test = rows[~rows.is_test], rows[rows.is_test]
     measured = {
@@ -130,8 +170,10 @@ def test_next_hour_forecast_holds_its_own_on_later_dates(spark, small_data, hour
 
 def test_test_labels_do_not_reach_the_model(spark, tiny_data):
     rows = next_hour.split_by_date(forecasts.next_hour_examples(spark, tiny_data))
-    spoiled = rows.withColumn("next_utilization", F.when(~F.col("is_test"), F.col("next_utilization")))
-    honest, blind = (next_hour.predict_utilization(next_hour.fit_change_model(seen), rows) for seen in (rows, spoiled))
+    training_label = F.when(~F.col("is_test"), F.col("next_utilization"))
+    spoiled = rows.withColumn("next_utilization", training_label)
+    honest = next_hour.predict_utilization(next_hour.fit_change_model(rows), rows)
+    blind = next_hour.predict_utilization(next_hour.fit_change_model(spoiled), rows)
     assert_same(honest, blind.toArrow())
 
 
@@ -151,8 +193,9 @@ def test_backtest_trains_only_on_earlier_dates(spark, small_data, hourly):
     for row in rows:
         train, test = hourly[label_date < row.test_date], hourly[label_date == row.test_date]
         assert (row.train_count, row.test_count) == (len(train), len(test))
-        assert row.persistence_rmse == pytest.approx(rmse(test.current_utilization - test.next_utilization))
-        assert row.mean_rmse == pytest.approx(rmse(train.next_utilization.mean() - test.next_utilization))
+        labels = test.next_utilization
+        assert row.persistence_rmse == pytest.approx(rmse(test.current_utilization - labels))
+        assert row.mean_rmse == pytest.approx(rmse(train.next_utilization.mean() - labels))
         assert row.mae <= row.rmse < row.mean_rmse
 
 
@@ -161,9 +204,9 @@ def test_tuning_saves_the_size_with_the_least_error(spark, small_data, tmp_path)
     rows = forecast.run_tuning(pairs, str(tmp_path)).collect()
     examples = expected("next_day_feature_vectors", small_data).to_pandas()
     fold = (pd.to_datetime(examples.label_date) - pd.Timestamp(0)).dt.days % 3
-    others_mean = fold.map({held_out: examples.label[fold != held_out].mean() for held_out in range(3)})
+    others_mean = fold.map({own: examples.label[fold != own].mean() for own in range(3)})
     (best,) = [row for row in rows if row.is_best]
-    assert sorted(row[:2] for row in rows) == [(trees, depth) for trees in (10, 20) for depth in (3, 5, 8)]
+    assert sorted(row[:2] for row in rows) == list(product((10, 20), (3, 5, 8)))
     assert best.example_count == len(examples)
     assert best.mean_rmse == pytest.approx(rmse(others_mean - examples.label))
     assert best.cv_rmse == min(row.cv_rmse for row in rows) < best.mean_rmse
@@ -173,7 +216,7 @@ def test_tuning_saves_the_size_with_the_least_error(spark, small_data, tmp_path)
 
 def test_tuning_with_an_empty_fold_picks_the_simplest_forest(spark, awkward_data):
     pairs = next_day_examples(*Dataset(spark, awkward_data).archives)
-    errors, model = evaluation.tune_forest(pairs.where(F.unix_date("label_date") % 3 != 0))
+    errors, model = tuning.tune_forest(pairs.where(F.unix_date("label_date") % 3 != 0))
     assert {(row.cv_rmse, row.mean_rmse) for row in errors.collect()} == {(None, None)}
     assert [row[:2] for row in errors.where("is_best").collect()] == [(10, 3)]
     assert model.is_trained
@@ -181,8 +224,10 @@ def test_tuning_with_an_empty_fold_picks_the_simplest_forest(spark, awkward_data
 
 def test_stations_lie_closest_to_their_own_cluster(spark, small_data):
     rows = table(forecasts.station_profile_clusters(spark, small_data)).set_index("station_id")
-    reports = expected("rolling_utilization", small_data).to_pandas().dropna(subset="utilization_rate")
-    by_hour = reports.pivot_table("utilization_rate", "station_id", reports.last_reported // 3_600 % 24)
+    reports = expected("rolling_utilization", small_data).to_pandas()
+    reports = reports.dropna(subset="utilization_rate")
+    hour = reports.last_reported // 3_600 % 24
+    by_hour = reports.pivot_table("utilization_rate", "station_id", hour)
     by_hour = by_hour.T.fillna(reports.groupby("station_id").utilization_rate.mean()).T
     profiles = np.stack(rows.profile)
     assert len(rows) == len(by_hour) and np.allclose(profiles, by_hour.loc[rows.index])

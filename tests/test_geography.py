@@ -45,7 +45,9 @@ def hard_map(tmp_path_factory):
     return made_up.write_dataset(tmp_path_factory.mktemp("map"), tables)
 
 
-@pytest.mark.parametrize("query", [network.nearest_stations_with_bikes, network.station_neighborhoods])
+@pytest.mark.parametrize(
+    "query", [network.nearest_stations_with_bikes, network.station_neighborhoods]
+)
 def test_matches_all_pairs(spark, hard_map, query):
     assert_same(query(spark, hard_map), expected(query.__name__, hard_map))
 

@@ -1,9 +1,9 @@
 """What the batch jobs write, and that running them again changes nothing."""
 
-import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kickstand.analytics import usage
@@ -13,21 +13,13 @@ from kickstand.jobs.upserts import DailyUtilization, ReportTable, StationDirecto
 from kickstand.jobs.usage import register_feeds
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.handover import read_csv
-from tests.plain import assert_same, expected
+from tests.plain import assert_same, csv_rows, expected
 
 
 def topic_options(data_dir):
     return [f"--{feed}={data_dir}/{feed}_topic.parquet" for feed in ("status", "info", "weather")]
 
 
-def csv_rows(folder):
-    rows = []
-    for part in sorted(Path(folder).glob("*.csv")):
-        with part.open(newline="", encoding="utf-8") as lines:
-            rows += csv.DictReader(lines)
-    return rows
-
-
 def test_usage_job_replaces_its_tables_and_csv_copies(spark, tiny_data, awkward_data, tmp_path):
     for data_dir in (tiny_data, awkward_data):
         main(["usage", *topic_options(data_dir), f"--output={tmp_path}"], spark)
@@ -44,12 +36,29 @@ def test_usage_job_replaces_its_tables_and_csv_copies(spark, tiny_data, awkward_
     assert order == sorted(order)
 
 
+def test_usage_job_hands_its_tables_to_the_jdbc_writer(spark, one_day, tmp_path, monkeypatch):
+    calls = {}
+
+    def record(writer, url, table, **options):
+        calls[table] = (url, options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record)
+    database = ["--jdbc-url=jdbc:made-up", "--jdbc-connections=1"]
+    main(["usage", *topic_options(one_day), f"--output={tmp_path}", *database], spark)
+    wanted = ("jdbc:made-up", {"mode": "overwrite", "properties": {"numPartitions": "1"}})
+    tables = ("joined_data", "system_utilization", "hourly_usage_summary")
+    assert calls == dict.fromkeys(tables, wanted)
+
+
 def test_joined_data_equals_joining_first_and_removing_repeats_last(spark, awkward_data):
     status, info, weather = register_feeds(spark, Dataset(spark, awkward_data).topics)
-    pairs = status.join(info, "station_id").join(weather, F.col("status_date") == F.col("weather_date"))
-    direct = pairs.select(
-        *info.columns, "num_bikes_available", "num_docks_available", "last_updated",
-        "temperature", "wind_speed", "cloudiness",
+    direct = spark.sql(
+        """
+        SELECT station_id, name, lat, lon, capacity, num_bikes_available, num_docks_available,
+               last_updated, temperature, wind_speed, cloudiness
+        FROM station_status JOIN station_info USING (station_id)
+        JOIN weather_data ON status_date = weather_date
+        """
     )
     reduced = usage.joined_data(status, info, weather).drop("utilization_rate")
     assert_same(reduced, direct.distinct().toDF(*reduced.columns).toArrow())
@@ -91,7 +100,9 @@ def test_validation_accepts_or_quarantines_each_message(spark, awkward_data, tmp
         (DailyUtilization, 0, "refresh_daily_utilization"),
     ],
 )
-def test_upserts_take_messages_in_any_order_and_repeatedly(spark, awkward_data, tmp_path, kind, feed, name):
+def test_upserts_take_messages_in_any_order_and_repeatedly(
+    spark, awkward_data, tmp_path, kind, feed, name
+):
     data = Dataset(spark, awkward_data)
     messages = decode_topics(spark, data.topics)[feed]
     is_late = F.col("msg_offset") > messages.agg(F.avg("msg_offset")).first()[0]
@@ -113,10 +124,12 @@ def test_a_refresh_leaves_other_dates_alone(spark, awkward_data, tmp_path):
 
 def test_named_query_from_the_command_line(spark, tiny_data, tmp_path):
     main(["query", "--name=daily_weather", f"--data={tiny_data}", f"--output={tmp_path}"], spark)
-    assert_same(spark.read.parquet(f"{tmp_path}/daily_weather"), expected("daily_weather", tiny_data))
+    written = spark.read.parquet(f"{tmp_path}/daily_weather")
+    assert_same(written, expected("daily_weather", tiny_data))
 
 
 def test_sql_from_the_command_line(spark, awkward_data, capsys):
-    counts = " + ".join(f"(SELECT count(*) FROM {view})" for view in ("station_status", "station_info", "weather_data"))
+    views = ("station_status", "station_info", "weather_data")
+    counts = " + ".join(f"(SELECT count(*) FROM {view})" for view in views)
     main(["sql", *topic_options(awkward_data), f"--statement=SELECT {counts} AS messages"], spark)
     assert "|1920 " in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """The sliced operators against loops over whole keys."""
 
 import itertools
+import operator
 import random
 import statistics
 
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from kickstand.operators import quantiles
 from kickstand.operators.asof import join_known, join_recent
-from kickstand.operators.lookup import Lookup
+from kickstand.operators.lookup import BROADCAST_LIMIT, Lookup
 from kickstand.operators.rolling import trailing_stats
+from kickstand.operators.salting import salt
 from kickstand.operators.smoothing import with_smoothed
 from kickstand.operators.timeline import Timeline, with_even_slices
 from kickstand.session import overridden
@@ -34,7 +36,7 @@ SERIES = made_up_series(1)
 
 
 def as_frame(spark, series, stretch=1):
-    rows = [(key, time * stretch, value) for key, points in series.items() for time, value in points]
+    rows = [(key, time * stretch, value) for key in series for time, value in series[key]]
     return frame(spark, rows, "key string, time bigint, value int")
 
 
@@ -59,13 +61,14 @@ def test_previous_row(sliced):
     assert by_point(rows, lambda row: row.previous) == wanted
 
 
-def test_running_total(sliced):
+@pytest.mark.parametrize("backwards, counts", [(False, operator.le), (True, operator.ge)])
+def test_running_total(sliced, backwards, counts):
     wanted = {
-        (key, time): sum(value or 0 for earlier, value in points if earlier <= time)
+        (key, time): sum(value or 0 for other, value in points if counts(other, time))
         for key, points in SERIES.items()
         for time, _ in points
     }
-    rows = TIMELINE.with_running(sliced, "total", F.sum, "value")
+    rows = TIMELINE.with_running(sliced, "total", F.sum, "value", backwards=backwards)
     assert by_point(rows, lambda row: row.total or 0) == wanted
 
 
@@ -104,10 +107,11 @@ def test_trailing_stats(spark, span):
 def test_smoothing_follows_the_recurrence_over_a_long_series(spark, alpha):
     rng = random.Random(2)
     values = [rng.choice([0.0, 0.25, 1.0, -1.0, 999.0]) for _ in range(5_000)]
-    rows = frame(spark, [("a", *point) for point in enumerate(values)], "key string, time int, value double")
-    found = [row.smoothed for row in sorted(with_smoothed(rows, "key", "time", "value", alpha).collect())]
-    wanted = list(itertools.accumulate(values, lambda level, value: alpha * value + (1 - alpha) * level))
-    assert found == pytest.approx(wanted, rel=1e-10, abs=1e-12)
+    points = [("a", *point) for point in enumerate(values)]
+    rows = frame(spark, points, "key string, time int, value double")
+    rows = sorted(with_smoothed(rows, "key", "time", "value", alpha).collect())
+    wanted = itertools.accumulate(values, lambda level, value: alpha * value + (1 - alpha) * level)
+    assert [row.smoothed for row in rows] == pytest.approx(list(wanted), rel=1e-10, abs=1e-12)
 
 
 def test_exact_quantiles(spark):
@@ -116,13 +120,14 @@ def test_exact_quantiles(spark):
     for key, median, high in found.collect():
         times = [time for time, _ in SERIES[key]]
         assert median == statistics.median(times)
-        assert high == next(time for rank, time in enumerate(times, 1) if rank * 100 >= 95 * len(times))
+        ranked = enumerate(times, 1)
+        assert high == next(time for rank, time in ranked if rank * 100 >= 95 * len(times))
 
 
 def test_recent_value_of_a_shared_series(spark):
     moments = [time for time, _ in SERIES["sparse"]]
     series = frame(spark, [(moment,) for moment in moments], "since bigint")
-    rows = join_recent(as_frame(spark, SERIES), "time", series, "since", 30, spread_by="time")
+    rows = join_recent(as_frame(spark, SERIES), "time", series, "since", 30)
     assert by_point(rows, lambda row: row.since) == {
         (key, time): max((moment for moment in moments if 0 <= time - moment <= 30), default=None)
         for key, points in SERIES.items()
@@ -135,7 +140,7 @@ def test_known_value_per_key(spark):
     news = as_frame(spark, changes, stretch).toDF("key", "since", "known")
     rows = join_known(as_frame(spark, SERIES, stretch), "time", news, "since", "key", "known")
     assert by_point(rows, lambda row: row.known) == {
-        (key, time * stretch): [None, *(value for since, value in changes[key] if since <= time)][-1]
+        (key, time * stretch): [None, *(value for at, value in changes[key] if at <= time)][-1]
         for key, points in SERIES.items()
         for time, _ in points
     }
@@ -145,7 +150,35 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, no_broadcast):
     facts = spark.range(8_000).withColumn("key", F.when(F.col("id") > 0, "hot"))
     lookup = Lookup(frame(spark, [("hot", 1), (None, 2)], "key string, value int"), "key")
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        rows = lookup.join(facts, "left", spread_by="id").withColumn("task", F.spark_partition_id())
+        rows = lookup.join(facts, "left").withColumn("task", F.spark_partition_id())
         rows = sorted(rows.collect())
     assert [row.value for row in rows] == [None] + [1] * 7_999
     assert max(sum(row.task == task for row in rows) for task in range(8)) < 4_000
+
+
+def test_only_hot_keys_are_salted_and_null_may_be_one(spark):
+    third = F.col("id") % 3
+    key = F.when(third == 0, -1).when(third == 1, F.col("id"))
+    facts, table = salt(
+        spark.range(9_000).withColumn("key", key), spark.range(-1, 9_000).toDF("key"), ["key"]
+    )
+    assert facts.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 9_000 / 16
+    copied = table.groupBy("key").count().where("count > 1")
+    assert [row.key for row in copied.collect()] == [-1]
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_a_lookup_is_measured_uncompressed(spark, stored):
+    rows = spark.range(1_000).withColumn("text", F.repeat(F.lit("x"), 1_000))
+    lookup = Lookup(rows, "id", stored=stored)
+    assert lookup.is_broadcast
+    with overridden(spark, {BROADCAST_LIMIT: "1000000"}):
+        assert not lookup.is_broadcast
+
+
+def test_a_lookup_refuses_joins_that_salting_would_get_wrong(spark):
+    lookup = Lookup(spark.range(1), "id", stored=True)
+    with pytest.raises(ValueError):
+        lookup.join(spark.range(1), "full")
+    with pytest.raises(TypeError):
+        lookup.join(spark.range(1).select(F.col("id").cast("int")))

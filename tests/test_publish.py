@@ -63,7 +63,8 @@ def test_each_weather_answer_becomes_one_flat_message(spark, request, data):
     for response, body in answers(data_dir, "weather_responses"):
         if dig(body, "current_weather", kind=dict) is None:
             continue
-        rain, clouds = (dig(body, "hourly", name, kind=list) for name in ("precipitation", "cloudcover"))
+        rain = dig(body, "hourly", "precipitation", kind=list)
+        clouds = dig(body, "hourly", "cloudcover", kind=list)
         wanted[response["poll_id"]] = {
             **{name: response[name] for name in ("location_name", "latitude", "longitude")},
             "temperature": dig(body, "current_weather", "temperature", kind=int | float),
@@ -114,7 +115,11 @@ def test_topic_locations():
 def test_kafka_rows_become_messages_with_unique_ordered_offsets(spark):
     records = frame(
         spark,
-        [(0, 5, made_up.at(1), b'{"station_id": "a"}'), (1, 5, made_up.at(2), b"x"), (0, 6, made_up.at(3), None)],
+        [
+            (0, 5, made_up.at(1), b'{"station_id": "a"}'),
+            (1, 5, made_up.at(2), b"x"),
+            (0, 6, made_up.at(3), None),
+        ],
         "partition int, offset bigint, timestamp timestamp, value binary",
     )
     first, other_partition, second = (row.msg_offset for row in from_kafka(records).collect())

@@ -2,19 +2,33 @@
 
 import pytest
 
+from kickstand.operators.lookup import BROADCAST_LIMIT
 from kickstand.plans import catalog, plain_sql
 from tests.plain import assert_same, expected
 
-QUERIES = {name: query for name, query in catalog().items() if plain_sql(name)}
+NAMES = [name for name in catalog() if plain_sql(name)]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_feed_data(spark, tiny_data, name):
-    assert_same(QUERIES[name](spark, tiny_data), expected(name, tiny_data))
+@pytest.fixture(scope="module")
+def on_feed_data(request, side_by_side, tiny_data):
+    with side_by_side.results(request, tiny_data) as results:
+        yield results
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_data_without_broadcasts(spark, awkward_data, no_broadcast, name):
+@pytest.fixture(scope="module")
+def on_awkward_data(request, side_by_side, awkward_data):
+    as_on_large_data = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with side_by_side.results(request, awkward_data, as_on_large_data) as results:
+        yield results
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_on_feed_data(on_feed_data, tiny_data, name):
+    assert_same(on_feed_data[name].result(), expected(name, tiny_data))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_on_awkward_data_without_broadcasts(on_awkward_data, awkward_data, name):
     wanted = expected(name, awkward_data)
     assert wanted.num_rows > 0
-    assert_same(QUERIES[name](spark, awkward_data), wanted)
+    assert_same(on_awkward_data[name].result(), wanted)

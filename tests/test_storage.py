@@ -5,10 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from kickstand.sources import files, scratch
 from kickstand.sources.handover import read_csv, replace_named_table, write_csv
-from kickstand.sources.table import Table, replace_by_key
+from kickstand.sources.table import Snapshot, Table, current_version
 from tests.plain import frame
 
 ROW = "key string, value int, part int"
@@ -18,6 +20,10 @@ def contents(rows):
     return sorted(map(tuple, rows.collect()))
 
 
+def replace_by_key(stored, changes):
+    return stored.join(changes, "key", "left_anti").unionByName(changes)
+
+
 def test_csv_keeps_every_text(spark, tmp_path):
     pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\x00", "a", "﻿"]
     texts = ["".join(parts) for parts in itertools.product(pieces, repeat=3)]
@@ -48,7 +54,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), ROW, "part")
     table.replace(frame(spark, [("a", 1, 1), ("b", 1, 2), ("c", 1, 2)], ROW))
     untouched = set(Path(table.path, "part=1").iterdir())
-    table.upsert(frame(spark, [("b", 2, 2), ("d", 2, 3)], ROW), replace_by_key("key"))
+    table.upsert(frame(spark, [("b", 2, 2), ("d", 2, 3)], ROW), replace_by_key)
     assert contents(table.read()) == [("a", 1, 1), ("b", 2, 2), ("c", 1, 2), ("d", 2, 3)]
     assert set(Path(table.path, "part=1").iterdir()) == untouched
 
@@ -59,17 +65,42 @@ def test_an_upsert_stopped_while_copying_loses_nothing(spark, tmp_path, monkeypa
     table.replace(frame(spark, [("a", 1, 1), ("b", 1, 1)], ROW))
     changes = frame(spark, [("b", 2, 1)], ROW)
 
-    def stop_after_clearing(self, rows):
-        self.replace(rows.limit(0))
+    def stop_after_clearing(self):
+        self.replace(changes.limit(0))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_partitions", stop_after_clearing)
-        table.upsert(changes, replace_by_key("key"))
-    table.upsert(changes, replace_by_key("key"))
+        patch.setattr(Table, "_copy_staged", stop_after_clearing)
+        table.upsert(changes, replace_by_key)
+    table.upsert(changes, replace_by_key)
     assert contents(table.read()) == [("a", 1, 1), ("b", 2, 1)]
 
 
+def test_an_upsert_keeps_the_rows_of_the_null_partition(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), ROW, "part")
+    table.upsert(frame(spark, [("a", 1, None)], ROW), replace_by_key)
+    table.upsert(frame(spark, [("b", 2, None)], ROW), replace_by_key)
+    assert contents(table.read()) == [("a", 1, None), ("b", 2, None)]
+
+
+def test_a_snapshot_outlasts_a_failed_replacement(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path), "id bigint")
+    snapshot.replace(spark.range(1))
+    snapshot.replace(snapshot.read().union(spark.range(1, 2)))
+    with pytest.raises(SparkRuntimeException):
+        snapshot.replace(snapshot.read().where(F.assert_true(F.col("id") < 0).isNull()))
+    assert contents(snapshot.read()) == [(0,), (1,)]
+    assert contents(spark.read.parquet(current_version(spark, str(tmp_path)))) == [(0,), (1,)]
+
+
+def test_a_repeated_batch_starts_from_the_same_snapshot(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path), "id bigint")
+    for batch_id in (0, 0, 1, 2, 2):
+        added = spark.range(batch_id, batch_id + 1)
+        snapshot.replace_in_batch(snapshot.before_batch(batch_id).union(added), batch_id)
+    assert contents(snapshot.read()) == [(0,), (1,), (2,)]
+
+
 def test_temporary_rows_live_in_the_shared_folder_until_the_block_ends(spark):
     with scratch.temporarily(spark.range(3)) as rows:
         stored = rows.inputFiles()[0]

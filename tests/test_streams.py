@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,13 +13,13 @@ from kickstand.feeds.decode import decode_topics
 from kickstand.jobs.history import StatusHistory
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.schemas import STATUS
-from kickstand.sources.table import Table
+from kickstand.sources.table import Snapshot, Table
 from kickstand.sources.topics import stream_parquet
-from kickstand.streaming import alerts, ingest, joins, scoring, totals
+from kickstand.streaming import alerts, ingest, joins, refresh, sessions, totals
 from kickstand.streaming.replay import AT_ONCE, replay
 from tests import made_up
 from tests.made_up import START, message
-from tests.plain import assert_same, expected
+from tests.plain import assert_same, expected, frame
 
 TABLES = made_up.awkward_tables()
 
@@ -47,11 +48,11 @@ class Feeder:
         return getattr(self.live.topics, feed).stream(self.live.spark)
 
     def run_in_steps(self, start):
-        """Restart the job after every step; the second ends as if stopped just before its commit."""
+        """Restart the job after every step; the second ends as if stopped before its commit."""
         for step in range(3):
             for table, shares in PROGRESS.items():
-                first, last = (round(share * len(TABLES[table])) for share in (0, *shares)[step : step + 2])
-                self.add(table, TABLES[table][first:last])
+                ends = [round(share * len(TABLES[table])) for share in (0, *shares)]
+                self.add(table, TABLES[table][ends[step] : ends[step + 1]])
             stored = start().wait()
             if step == 1:
                 self.forget_last_commit()
@@ -99,26 +100,33 @@ def test_ingest_stores_each_message_on_exactly_one_side(spark, feeder, awkward_d
     check(readings, "stream_ingest_status", awkward_data)
     stored = {row.msg_offset for row in readings.collect()}
     aside = ingest.unusable_messages(spark, feeder.output).read().select("msg_offset", "value")
-    assert sorted(map(tuple, aside.collect())) == [
-        (row["msg_offset"], row["value"]) for row in TABLES["status_topic"] if row["msg_offset"] not in stored
-    ]
+    sent = [(row["msg_offset"], row["value"]) for row in TABLES["status_topic"]]
+    assert sorted(map(tuple, aside.collect())) == [pair for pair in sent if pair[0] not in stored]
 
 
 def test_raw_export(feeder, awkward_data):
     def start():
-        return ingest.start_raw_export(*map(feeder.stream, ("status", "info", "weather")), feeder.output)
+        streams = map(feeder.stream, ("status", "info", "weather"))
+        return ingest.start_raw_export(*streams, feeder.output)
 
     check(ingest.raw_inventory(feeder.run_in_steps(start)), "stream_raw_export", awkward_data)
 
 
 def test_hourly_usage(feeder, fixed, awkward_data):
-    rows = feeder.run_in_steps(lambda: totals.start_hourly_usage(feeder.stream(), fixed[1], feeder.output))
-    check(rows, "stream_hourly_usage", awkward_data)
+    """The weather is known only from the last start on."""
+    weather = iter([fixed[1].limit(0), fixed[1].limit(0), fixed[1]])
+
+    def start():
+        return totals.start_hourly_usage(feeder.stream(), next(weather), feeder.output)
+
+    check(feeder.run_in_steps(start), "stream_hourly_usage", awkward_data)
 
 
 def test_enrichment(feeder, fixed, awkward_data):
-    rows = feeder.run_in_steps(lambda: joins.start_enrichment(feeder.stream(), *fixed, feeder.output))
-    check(rows, "stream_enrich_status", awkward_data)
+    def start():
+        return joins.start_enrichment(feeder.stream(), *fixed, feeder.output)
+
+    check(feeder.run_in_steps(start), "stream_enrich_status", awkward_data)
 
 
 def test_weather_join(feeder, awkward_data):
@@ -131,7 +139,7 @@ def test_weather_join(feeder, awkward_data):
 def test_sessions_are_joined_by_late_rows(spark, feeder, awkward_data):
     def start():
         rows = stream_parquet(spark, feeder.live.path("status_archive"), STATUS.archive)
-        return totals.start_sessions(rows, feeder.output)
+        return sessions.start_sessions(rows, feeder.output)
 
     check(feeder.run_in_steps(start), "stream_reporting_sessions", awkward_data)
 
@@ -159,7 +167,8 @@ def test_an_hour_closes_by_the_arrival_clock_at_its_deadline(spark, feeder):
     clock_ahead = message(2, deadline - 0.001, station_id="b", last_reported=START + 86_400)
     assert closed_after(message(1, deadline - 0.001, **reading), clock_ahead) == []
     assert closed_after(message(3, deadline, **reading)) == [1]
-    assert [row.msg_offset for row in totals.late_messages(spark, feeder.output).read().collect()] == [3]
+    late = totals.late_messages(spark, feeder.output).read()
+    assert [row.msg_offset for row in late.collect()] == [3]
 
 
 def test_alerts_survive_a_failure_between_their_two_writes(feeder, monkeypatch):
@@ -180,12 +189,30 @@ def test_alerts_survive_a_failure_between_their_two_writes(feeder, monkeypatch):
         patch.setattr(Table, "append_batch", append_and_fail)
         run((35, 4))
     raised = run((40, 0)).select("last_reported", "alert", "empty_seconds")
-    assert sorted(map(tuple, raised.collect())) == [(10, "empty", None), (35, "refilled", 25), (40, "empty", None)]
+    wanted = [(10, "empty", None), (35, "refilled", 25), (40, "empty", None)]
+    assert sorted(map(tuple, raised.collect())) == wanted
+
+
+def test_sessions_count_no_row_twice_while_a_batch_is_half_stored(spark, tmp_path, monkeypatch):
+    stored = sessions.ReportingSessions(spark, str(tmp_path), gap_seconds=10)
+
+    def add(batch_id, *times):
+        rows = frame(spark, [("a", at) for at in times], "station_id string, last_reported bigint")
+        stored.add(rows, batch_id)
+        return sorted(row.readings for row in stored.read().collect())
+
+    assert add(0, 0, 10) == [2]
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "replace_in_batch", lambda *_: None)
+        assert add(1, 21) == [2]
+    assert add(1, 21) == [1, 2]
+    assert add(2, 15) == [4]
 
 
 def test_replay_feeds_every_message_in_order(spark, awkward_data, tmp_path):
     messages = Dataset(spark, awkward_data).topics.status.read(spark)
-    job = replay(messages, 3, lambda live: ingest.start_first_arrivals(live, str(tmp_path), AT_ONCE))
+    start = partial(ingest.start_first_arrivals, output=str(tmp_path), every=AT_ONCE)
+    job = replay(messages, 3, start)
     check(job.table.read(), "stream_drop_repeats", awkward_data)
     assert job.table.read_batches().select("batch_id").distinct().count() == 3
 
@@ -194,9 +221,11 @@ def test_a_drifting_model_is_replaced(spark, feeder):
     """Made-up stations are a fifth full for six days and four fifths full after that."""
     rng, stations = random.Random(4), [str(number) for number in range(40)]
     noons = [START + 86_400 * day + 43_200 for day in range(18)]
-    feeder.add("info_topic", [message(int(name), START, station_id=name, capacity=100) for name in stations])
+    listed = [message(int(name), START, station_id=name, capacity=100) for name in stations]
+    feeder.add("info_topic", listed)
+    calm = {"wind_speed": 1, "cloudiness": 1}
     conditions = [
-        message(day, noon, timestamp=made_up.minute(noon), temperature=day, wind_speed=1, cloudiness=1)
+        message(day, noon, timestamp=made_up.minute(noon), temperature=day, **calm)
         for day, noon in enumerate(noons)
     ]
     feeder.add("weather_topic", conditions)
@@ -204,19 +233,23 @@ def test_a_drifting_model_is_replaced(spark, feeder):
     def reading(day, name):
         bikes = (20 if day < 6 else 80) + rng.randrange(-3, 4)
         counts = {"num_bikes_available": bikes, "num_docks_available": 100 - bikes}
-        return message(100 * day + int(name), noons[day], station_id=name, last_reported=noons[day], **counts)
+        offset, noon = 100 * day + int(name), noons[day]
+        return message(offset, noon, station_id=name, last_reported=noon, **counts)
 
     for days in (range(1), range(1, 5), range(5, 7), range(7, 17), range(17, 18)):
         feeder.add("status_topic", [reading(day, name) for day in days for name in stations])
         _, info, weather = decode_topics(spark, feeder.live.topics)
-        policy = scoring.RefreshPolicy(tolerance=1.0)
-        job = scoring.start_refreshing_scoring(feeder.stream(), info, weather, feeder.output, policy=policy)
+        policy = refresh.RefreshPolicy(tolerance=1.0)
+        job = refresh.start_refreshing_scoring(
+            feeder.stream(), info, weather, feeder.output, policy=policy
+        )
         job.wait()
         if days.start == 7:
             feeder.forget_last_commit()
 
     verdicts = job.table.read_batches().orderBy("batch_id").collect()
-    assert [row.action for row in verdicts] == ["waiting", "promoted", "healthy", "promoted", "healthy"]
+    actions = [row.action for row in verdicts]
+    assert actions == ["waiting", "promoted", "healthy", "promoted", "healthy"]
     assert verdicts[3].challenger_rmse < 0.1 < 0.5 < verdicts[3].champion_rmse
     served = spark.read.parquet(f"{feeder.output}/forecasts")
     assert served.count() == len(noons) * len(stations)
