@@ -75,10 +75,12 @@ def usage_rollup(status: DataFrame) -> DataFrame:
     """Reports, distinct stations and utilization per hour, day, month and overall.
 
     The levels are rolled up from one row per station and hour. An hour has as many stations as
-    such rows, so only the coarser levels carry the station through another shuffle.
+    such rows, so only the coarser levels carry the station on, and since a station's date lies
+    in one task, they do so with one row a date.
     """
     rate, hour = "utilization_rate", clock.floor_to("last_reported", clock.HOUR).alias("hour")
-    station_hours = grains.rated_reports(status).groupBy("station_id", hour)
+    reports = grains.rated_reports(status).withColumn("day", clock.utc_date("last_reported"))
+    station_hours = reports.repartition("station_id", "day").groupBy("station_id", "day", hour)
     station_hours = station_hours.agg(
         F.count("*").alias("reports"),
         F.count(rate).alias("rated"),
@@ -91,10 +93,9 @@ def usage_rollup(status: DataFrame) -> DataFrame:
         F.min("min_utilization").alias("min_utilization"),
         F.max("max_utilization").alias("max_utilization"),
     ]
-    day = clock.utc_date("hour")
     levels = [["hour"], ["day", "station_id"], ["month", "station_id"], ["station_id"]]
     members = (
-        station_hours.withColumns({"day": day, "month": F.trunc(day, "month")})
+        station_hours.withColumn("month", F.trunc("day", "month"))
         .groupingSets(levels, "hour", "day", "month", "station_id")
         .agg(F.count("*").alias("station_hours"), *combined)
     )

@@ -60,10 +60,10 @@ def neighborhoods(info: DataFrame, walk_m: float = 500) -> DataFrame:
     grid = proximity.Grid(walk_m)
     stations = grains.positioned(info, "capacity").withColumn("point", geo.point())
     stations = materialize(stations.select("station_id", "capacity", "point"), "stations")
-    links = proximity.linked_cells(grid, stations)
+    links = proximity.linked_cells(grid, stations, "station_id")
     links = links.select(*(components.node_id(F.col(end)).alias(end) for end in links.columns))
     placed = stations.withColumn("island", components.node_id(grid.cell("point")))
-    placed = components.relabel(placed, "island", components.component_roots(links))
+    placed = components.with_roots(placed, "island", links)
     islands = placed.groupBy("island").agg(
         F.min("station_id").alias("neighborhood_id"),
         F.count("*").alias("stations"),

@@ -18,7 +18,7 @@ MAX_GAP_SECONDS = 2 * clock.HOUR
 TRUCK_LOAD = 8
 TRUCK_PERCENT = 30
 
-_BIKES_PER_SLICE = 100_000
+_BIKES_PER_SLICE = 2_000
 
 
 def truck_visits(status: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def rebalancing_moves(status: DataFrame, info: DataFrame, zones_per_degree: int
     starts = starts.withColumn("slice", F.floor(F.col("queue_start") / _BIKES_PER_SLICE))
     along, moves = Timeline("zone", "queue_start", "slice"), starts
     for side in ("giver", "taker"):
-        moves = along.with_running(moves, side, F.max, side, outline=starts)
+        moves = along.with_running(moves, side, "max", side, outline=starts)
     bikes = F.least("giver.queue_end", "taker.queue_end") - F.col("queue_start")
     has_both_ends = F.col("giver").isNotNull() & F.col("taker").isNotNull()
     return moves.where(has_both_ends & (bikes > 0)).select(
@@ -142,6 +142,6 @@ def _queues(imbalances: DataFrame) -> DataFrame:
             "slice": F.struct(urgency, F.substring(lot, 1, 2).alias("lot")),
         }
     )
-    queued = Timeline("queue", "rank", "slice").with_running(ranked, "queue_end", F.sum, "amount")
+    queued = Timeline("queue", "rank", "slice").with_running(ranked, "queue_end", "sum", "amount")
     start = (F.col("queue_end") - F.col("amount")).alias("queue_start")
     return queued.select("zone", "gives", "station_id", start, "queue_end")

@@ -145,7 +145,7 @@ def feed_lag(status: DataFrame) -> DataFrame:
 
     messages = with_even_slices(rows, "msg_offset")
     by_offset = Timeline("station_id", "msg_offset", "slice")
-    once = by_offset.with_running(messages.distinct(), "newest", F.max, "last_reported", messages)
+    once = by_offset.with_running(messages.distinct(), "newest", "max", "last_reported", messages)
     lags = once.select(
         hour,
         (arrival - F.col("last_reported")).alias("lag"),

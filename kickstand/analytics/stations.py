@@ -96,7 +96,7 @@ def description_history(info: DataFrame) -> DataFrame:
     versions = Timeline("station_id", "arrival", "slice").runs(messages, grains.DESCRIPTION)
     versions = materialize(versions, "versions").withColumn("one", F.lit(1))
     timeline = Timeline("station_id", "run_first", "slice")
-    return timeline.with_running(versions, "version_no", F.sum, "one").select(
+    return timeline.with_running(versions, "version_no", "sum", "one").select(
         "station_id",
         F.col("version_no").cast("int"),
         *grains.DESCRIPTION,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand import plans
-from kickstand.feeds.decode import decode_info, decode_status
+from kickstand.analytics import fleet
+from kickstand.feeds.decode import READING, decode_topics
 from kickstand.forecasting.examples import next_day_examples, next_hour_examples
 from kickstand.jobs import rebuilds, upserts
 from kickstand.jobs.export import export_raw_feeds, hand_over_stations
@@ -18,7 +19,7 @@ from kickstand.jobs.publish import publish_and_report, start_publisher
 from kickstand.jobs.quarantine import validate_topics
 from kickstand.jobs.usage import register_feeds, run_usage_report
 from kickstand.sources.dataset import Dataset, Landings
-from kickstand.sources.handover import Database
+from kickstand.sources.handover import Database, write_csv
 from kickstand.sources.schemas import FEEDS, INFO, STATUS, Feed
 from kickstand.sources.topics import Topic, Topics
 from kickstand.streaming.runner import wait_for
@@ -79,6 +80,12 @@ def forecast(spark: SparkSession, status: Topic, info: Topic, weather: Topic, ou
     run_forecast(spark, Topics(status, info, weather), output).preview().show(truncate=False)
 
 
+def trend(spark: SparkSession, status: Topic, info: Topic, weather: Topic, output: str) -> None:
+    """Write the mean, extremes and spread of each date's closing utilization as CSV."""
+    dates = fleet.daily_trend(*decode_topics(spark, Topics(status, info, weather), READING))
+    write_csv(dates, f"{output}/daily_trend")
+
+
 def score(
     spark: SparkSession, status: Topic, info: Topic, weather: Topic, model: str, output: str
 ) -> None:
@@ -114,25 +121,31 @@ def load_history(
     history.start_load(status.stream(spark), every).wait()
 
 
-def merge_reports(spark: SparkSession, archive: str, status: Topic, output: str) -> None:
-    """Merge status messages into the table with one row per report."""
+def merge_reports(
+    spark: SparkSession, archive: str, status: Topic, output: str, every: str | None = None
+) -> None:
+    """Merge new status messages into the table with one row per report."""
     reports = upserts.ReportTable(spark, output)
     reports.seed(_archive(spark, STATUS, archive))
-    reports.apply(decode_status(status.read(spark)))
+    reports.follow(status.stream(spark), every).wait()
 
 
-def upsert_directory(spark: SparkSession, archive: str, info: Topic, output: str) -> None:
-    """Upsert information messages into the station directory."""
+def upsert_directory(
+    spark: SparkSession, archive: str, info: Topic, output: str, every: str | None = None
+) -> None:
+    """Upsert new information messages into the station directory."""
     directory = upserts.StationDirectory(spark, output)
     directory.seed(_archive(spark, INFO, archive))
-    directory.apply(decode_info(info.read(spark)))
+    directory.follow(info.stream(spark), every).wait()
 
 
-def refresh_daily(spark: SparkSession, archive: str, status: Topic, output: str) -> None:
-    """Refresh the dates of the daily utilization summary that status messages touch."""
+def refresh_daily(
+    spark: SparkSession, archive: str, status: Topic, output: str, every: str | None = None
+) -> None:
+    """Refresh the dates of the daily utilization summary that new status messages touch."""
     summary = upserts.DailyUtilization(spark, output)
     summary.seed(_archive(spark, STATUS, archive))
-    summary.apply(decode_status(status.read(spark)))
+    summary.follow(status.stream(spark), every).wait()
 
 
 def sql(spark: SparkSession, status: Topic, info: Topic, weather: Topic, statement: str) -> None:
@@ -162,6 +175,7 @@ COMMANDS = (
     export_stations,
     validate,
     forecast,
+    trend,
     score,
     tune,
     train_next_hour,

@@ -18,7 +18,7 @@ from kickstand.sources.frames import union_all
 from kickstand.sources.schemas import FEEDS, INFO, MESSAGE, STATUS, WEATHER, Feed
 from kickstand.sources.topics import Topics
 
-# The status fields that most jobs need. Skipping the rest makes parsing a third cheaper.
+# The status fields that most jobs need. The parser skips the rest without converting them.
 READING = ("station_id", "last_reported", BIKES, DOCKS)
 
 # The faults of a message that is no JSON object.

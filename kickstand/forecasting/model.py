@@ -123,7 +123,8 @@ def training_set(
     complete = examples.where(is_complete(features))
     count = complete.count()
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, count // _FEWEST_PER_TASK), math.ceil(count / _MOST_PER_TASK))
+    worthwhile, needed = math.ceil(count / _FEWEST_PER_TASK), math.ceil(count / _MOST_PER_TASK)
+    tasks = max(1, min(cores, worthwhile), needed)
     placed = complete.select(
         *features,
         label,

@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def fit_change_model(examples: DataFrame) -> Forecaster:
     """
     change = F.col("next_utilization") - F.col("current_utilization")
     training = examples.where(~F.col("is_test")).withColumn("change", change)
-    return Forecaster.fit(training, HOURLY_FEATURES, "change", forest())
+    return Forecaster.fit(training, HOURLY_FEATURES, "change", _hourly_forest())
 
 
 def predict_utilization(change_model: Forecaster, rows: DataFrame) -> DataFrame:
@@ -68,7 +69,11 @@ def empty_risk(hourly_examples: DataFrame) -> DataFrame:
     examples = split_by_date(hourly_examples)
     label = F.col("next_empty").cast("int")
     training = examples.where(~F.col("is_test")).withColumn("empty", label)
-    classifier = forest().setFeatureSubsetStrategy("all")
-    model = Forecaster.fit(training, HOURLY_FEATURES, "empty", classifier)
+    model = Forecaster.fit(training, HOURLY_FEATURES, "empty", _hourly_forest())
     risks = model.score(examples.where("is_test"), "risk")
     return risks.select("station_id", "hour_start", "next_empty", "risk")
+
+
+def _hourly_forest() -> RandomForestRegressor:
+    """Hourly examples are plentiful, so few trees do; every split must see the current level."""
+    return forest(num_trees=5).setParams(featureSubsetStrategy="all", minInstancesPerNode=20)

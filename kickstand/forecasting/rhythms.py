@@ -34,5 +34,9 @@ def cluster_stations(status: DataFrame, clusters: int = 4) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(predictionCol="cluster", k=clusters, seed=SEED, maxIter=50)
+    # The block solver fails on fewer distinct profiles than clusters. The extra seeding steps
+    # still find enough starting points after a few faulty stations have used up the first ones.
+    kmeans = KMeans(
+        predictionCol="cluster", k=clusters, seed=SEED, solver="row", initSteps=4, maxIter=50
+    )
     return kmeans.fit(vectors).transform(vectors).drop("features")

@@ -33,10 +33,13 @@ def with_object(rows: DataFrame, name: str, text: Column, schema: StructType) ->
 
     A wrongly typed field is null and leaves the others alone. Clean text is parsed once.
     """
-    parsed = F.col(name)
-    whole = parsed[_END].isNotNull() & (parsed[_REJECTED].isNull() | is_object(text))
-    rows = rows.withColumn(name, _evaluated_once(_parse(text, schema)))
-    return rows.withColumn(name, _evaluated_once(F.when(whole, parsed)))
+
+    def is_whole(parsed: Column) -> Column:
+        return parsed[_END].isNotNull() & (parsed[_REJECTED].isNull() | is_object(text))
+
+    # Catalyst would copy a plain column's parser into each later filter, but not a generator's.
+    one_or_none = F.filter(F.array(_parse(text, schema)), is_whole)
+    return rows.withColumn(name, F.explode_outer(one_or_none))
 
 
 def has_wrong_type(parsed: Column) -> Column:
@@ -59,8 +62,3 @@ def _marked(text: Column) -> Column:
         .when(text.rlike(_EMPTY_OBJECT), f"{{{_MARKER}}}")
         .otherwise(F.regexp_replace(text, _LAST_BRACE, ending))
     )
-
-
-def _evaluated_once(value: Column) -> Column:
-    """Catalyst copies a projected expression into each later filter, but not a generated one."""
-    return F.explode(F.array(value))

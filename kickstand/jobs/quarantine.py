@@ -21,15 +21,15 @@ def accepted_table(spark: SparkSession, feed: Feed, output: str) -> Table:
 def validate_topics(spark: SparkSession, topics: Topics, output: str) -> DataFrame:
     """Replace the three accepted tables and the quarantine, and return the quarantine.
 
-    Each topic is read and judged once, so no message can end up on both sides or on neither.
+    Each topic is read and checked once, so no message can end up on both sides or on neither.
     """
     is_bad = F.col("fault").isNotNull()
 
     def sort_out(feed: Feed, decoded: DataFrame) -> DataFrame:
         bad_bytes = F.when(is_bad, F.col("value")).alias("value")
-        judged = materialize(decoded.select(*feed.archive.names, "fault", bad_bytes), "judged")
-        accepted_table(spark, feed, output).replace(judged.where(~is_bad))
-        return rejected(judged.where(is_bad))
+        checked = materialize(decoded.select(*feed.archive.names, "fault", bad_bytes), "checked")
+        accepted_table(spark, feed, output).replace(checked.where(~is_bad))
+        return rejected(checked.where(is_bad))
 
     feeds = zip(FEEDS, decode_topics(spark, topics))
     bad = tag_and_combine(*in_parallel(spark, (partial(sort_out, *feed) for feed in feeds)))

@@ -4,29 +4,67 @@ Those that grow over time rewrite only the dates that the messages touch. The sa
 applied again, after a stop or by mistake, and in any order. Seeding a second time does nothing.
 """
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
+from kickstand.feeds.decode import READING, decode_info, decode_status
 from kickstand.functions.measures import BIKES, DOCKS
 from kickstand.operators.latest import latest
 from kickstand.sources.files import run_once
-from kickstand.sources.scratch import materialize
+from kickstand.sources.scratch import temporarily
 from kickstand.sources.table import Snapshot, Table
+from kickstand.streaming.runner import StreamJob, start_batches
 
 
-def _seed(table: Table | Snapshot, fill: Callable[[], None]) -> None:
-    run_once(table.spark, f"{table.path}.seeded", fill)
+class UpsertedTable(ABC):
+    """What the tables below have in common. Each lies in <output>/<name>."""
 
+    name: str
 
-class ReportTable:
+    def __init__(self, spark: SparkSession, output: str):
+        self.spark = spark
+        self.output = output
+        self.path = f"{output}/{self.name}"
+
+    def seed(self, archive: DataFrame) -> None:
+        """Start the table from its feed's archive."""
+        run_once(self.spark, f"{self.path}.seeded", lambda: self._fill(archive))
+
+    def follow(self, messages: DataFrame, every: str | None = None) -> StreamJob:
+        """Apply a stream of raw messages, continuing where the last run stopped."""
+
+        def apply(batch: DataFrame, _: int) -> None:
+            self.apply(self.decode(batch))
+
+        return StreamJob(self, [start_batches(messages, apply, self.output, self.name, every)])
+
+    @abstractmethod
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """Raw messages with the fields that `apply` needs."""
+
+    @abstractmethod
+    def apply(self, decoded: DataFrame) -> None:
+        """Take in decoded messages."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The stored rows."""
+
+    @abstractmethod
+    def _fill(self, archive: DataFrame) -> None:
+        """Replace whatever is stored by what the archive gives."""
+
+
+class ReportTable(UpsertedTable):
     """One row per station report: corrections replace it and repeats vanish.
 
     `outcome` tells how the row relates to the archive: kept, replaced or inserted.
     """
 
+    name = "status_reports"
     _VALUES = ("msg_offset", BIKES, DOCKS, "is_renting")
     _SCHEMA = (
         "station_id string, last_reported bigint, msg_offset bigint, num_bikes_available int, "
@@ -34,20 +72,21 @@ class ReportTable:
     )
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = Table(spark, f"{output}/status_reports", self._SCHEMA, "status_date")
+        super().__init__(spark, output)
+        self.table = Table(spark, self.path, self._SCHEMA, "status_date")
 
-    def seed(self, archive: DataFrame) -> None:
-        """Start the table from the status archive."""
-        _seed(self.table, lambda: self.table.replace(self._reports(archive, "kept")))
+    def decode(self, messages: DataFrame) -> DataFrame:
+        return decode_status(messages, [*READING, "is_renting"])
 
-    def apply(self, status: DataFrame) -> None:
-        """Merge decoded status messages into the table."""
-        self.table.upsert(self._reports(status, "inserted"), self._merge)
+    def apply(self, decoded: DataFrame) -> None:
+        self.table.upsert(self._reports(decoded, "inserted"), self._merge)
 
     def read(self) -> DataFrame:
-        """The stored reports."""
         return self.table.read().drop("status_date")
 
+    def _fill(self, archive: DataFrame) -> None:
+        self.table.replace(self._reports(archive, "kept"))
+
     def _reports(self, status: DataFrame, outcome: str) -> DataFrame:
         reports = grains.dated(grains.reports(status, *self._VALUES))
         return reports.withColumn("outcome", F.lit(outcome))
@@ -70,13 +109,14 @@ class ReportTable:
         )
 
 
-class StationDirectory:
+class StationDirectory(UpsertedTable):
     """The current description of each station.
 
     `outcome` tells how it relates to the archived one: unchanged, updated or inserted. Every poll
     lists every station, so the table has no partitions that an upsert could skip.
     """
 
+    name = "station_directory"
     _VALUES = ("msg_offset", *grains.DESCRIPTION)
     _SCHEMA = (
         "station_id string, msg_offset bigint, name string, lat float, lon float, capacity int, "
@@ -84,21 +124,17 @@ class StationDirectory:
     )
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = Snapshot(spark, f"{output}/station_directory", self._SCHEMA)
+        super().__init__(spark, output)
+        self.table = Snapshot(spark, self.path, self._SCHEMA)
 
-    def seed(self, archive: DataFrame) -> None:
-        """Start the directory from the information archive."""
-        added = {"from_topic": F.lit(False), "archived": F.struct(*grains.DESCRIPTION)}
-        rows = grains.directory(archive, *self._VALUES).withColumns(added)
-        _seed(self.table, lambda: self.table.replace(rows))
+    def decode(self, messages: DataFrame) -> DataFrame:
+        return decode_info(messages)
 
-    def apply(self, info: DataFrame) -> None:
-        """Upsert decoded information messages."""
-        changes = grains.directory(info, *self._VALUES).withColumn("from_topic", F.lit(True))
+    def apply(self, decoded: DataFrame) -> None:
+        changes = grains.directory(decoded, *self._VALUES).withColumn("from_topic", F.lit(True))
         self.table.replace(self._merge(self.table.read(), changes))
 
     def read(self) -> DataFrame:
-        """The stored descriptions."""
         outcome = (
             F.when(F.col("archived").isNull(), "inserted")
             .when(F.col("archived") == F.struct(*grains.DESCRIPTION), "unchanged")
@@ -106,6 +142,10 @@ class StationDirectory:
         )
         return self.table.read().select("station_id", *self._VALUES, outcome.alias("outcome"))
 
+    def _fill(self, archive: DataFrame) -> None:
+        added = {"from_topic": F.lit(False), "archived": F.struct(*grains.DESCRIPTION)}
+        self.table.replace(grains.directory(archive, *self._VALUES).withColumns(added))
+
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         rows = stored.unionByName(changes, allowMissingColumns=True)
         archived = F.max("archived").alias("archived")
@@ -113,12 +153,13 @@ class StationDirectory:
         return latest(rows, ["station_id"], order, [*order, *self._VALUES], archived)
 
 
-class DailyUtilization:
+class DailyUtilization(UpsertedTable):
     """A daily utilization summary that late messages can correct.
 
     The station-days behind it are stored too, so a refresh never goes back to the messages.
     """
 
+    name = "daily_utilization"
     _ORDER = ("last_reported", "from_topic", "msg_offset")
     _DAYS = (
         "station_id string, last_reported bigint, from_topic boolean, msg_offset bigint, "
@@ -130,28 +171,25 @@ class DailyUtilization:
     )
 
     def __init__(self, spark: SparkSession, output: str):
-        self.days = Table(spark, f"{output}/daily_utilization_days", self._DAYS, "status_date")
-        self.table = Table(spark, f"{output}/daily_utilization", self._SUMMARY, "status_date")
-
-    def seed(self, archive: DataFrame) -> None:
-        """Build the summary from the status archive."""
+        super().__init__(spark, output)
+        self.days = Table(spark, f"{self.path}_days", self._DAYS, "status_date")
+        self.table = Table(spark, self.path, self._SUMMARY, "status_date")
 
-        def fill() -> None:
-            self.days.replace(self._station_days(archive, from_topic=False))
-            self.table.replace(self._summarize(self.days.read()))
+    def decode(self, messages: DataFrame) -> DataFrame:
+        return decode_status(messages, READING)
 
-        _seed(self.table, fill)
-
-    def apply(self, status: DataFrame) -> None:
-        """Refresh the dates on which decoded status messages fall."""
-        changes = materialize(self._station_days(status, from_topic=True), "station-days")
-        self.days.upsert(changes, self._merge)
-        self.table.replace_partitions(self._summarize(self.days.read(touched_by=changes)))
+    def apply(self, decoded: DataFrame) -> None:
+        with temporarily(self._station_days(decoded, from_topic=True)) as changes:
+            self.days.upsert(changes, self._merge)
+            self.table.replace_partitions(self._summarize(self.days.read(touched_by=changes)))
 
     def read(self) -> DataFrame:
-        """The stored summary."""
         return self.table.read()
 
+    def _fill(self, archive: DataFrame) -> None:
+        self.days.replace(self._station_days(archive, from_topic=False))
+        self.table.replace(self._summarize(self.days.read()))
+
     @staticmethod
     def _station_days(status: DataFrame, from_topic: bool) -> DataFrame:
         days = grains.station_days(status, "msg_offset").drop(BIKES, DOCKS)

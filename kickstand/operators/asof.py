@@ -45,6 +45,6 @@ def join_known(
     events = asking.unionByName(known, allowMissingColumns=True)
     outline = asking.select(key, "_slice").distinct().unionByName(known, allowMissingColumns=True)
     timeline = Timeline(key, "_order", "_slice")
-    filled = timeline.with_running(events, "_known", F.max, "_change", outline)
+    filled = timeline.with_running(events, "_known", "max", "_change", outline)
     answered = filled.where(F.col("_change").isNull())
     return answered.select(*facts.columns, F.col("_known")[value].alias(value))

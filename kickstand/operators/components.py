@@ -6,10 +6,13 @@ tiles eight times as wide. The number of passes is set by the size of the globe,
 of a chain, and a tile's work by its area, not by the number of points in it.
 """
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.sources.frames import no_rows
+from kickstand.operators.lookup import Lookup
 from kickstand.sources.scratch import materialize
 
 AXIS_BITS = 21
@@ -24,33 +27,25 @@ def node_id(cell: Column) -> Column:
     return sum(F.shiftleft(cell[axis], AXIS_BITS * n) for n, axis in enumerate("xyz"))
 
 
-def component_roots(links: DataFrame) -> DataFrame:
-    """From links (one, other) between node ids, the least id `root` of each `node`'s component.
-
-    A node that is its own root has no row.
-    """
-    passes = []
+def with_roots(rows: DataFrame, column: str, links: DataFrame) -> DataFrame:
+    """Replace each node id in a column by the least id of its component of links (one, other)."""
     for bits in _TILE_BITS:
-        links = materialize(links, "links")
-        tiled = links.withColumn("tile", _tile("one", bits))
+        tiled = materialize(links, "links").withColumn("tile", _tile("one", bits))
         inside = F.col("tile") == _tile("other", bits)
         merged = tiled.where(inside).groupBy("tile").applyInPandas(_tile_merger(), _LABELS)
-        passes.append(materialize(merged, "roots"))
+        roots = Lookup(merged, "node")
+        rows = _relabel(rows, column, roots)
         crossing = tiled.where(~inside).select("one", "other")
         if crossing.isEmpty():
             break
-        links = relabel(relabel(crossing, "one", passes[-1]), "other", passes[-1]).distinct()
-    roots = no_rows(links.sparkSession, _LABELS)
-    for earlier in passes:
-        roots = relabel(roots, "root", earlier).unionByName(earlier)
-    return roots
+        links = _relabel(_relabel(crossing, "one", roots), "other", roots).distinct()
+    return rows
 
 
-def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the node ids in a column by their roots."""
-    moves = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    moved = rows.join(moves, column, "left").withColumn(column, F.coalesce("_root", column))
-    return moved.select(*rows.columns)
+def _relabel(rows: DataFrame, column: str, roots: Lookup) -> DataFrame:
+    """A node that is its own root has no row among the roots."""
+    moved = roots.join(rows.withColumnRenamed(column, "node"), "left")
+    return moved.withColumn(column, F.coalesce("root", "node")).select(*rows.columns)
 
 
 def _tile(node: str, bits: int) -> Column:
@@ -58,15 +53,13 @@ def _tile(node: str, bits: int) -> Column:
     return F.col(node).bitwiseAND(sum(axis_mask << (AXIS_BITS * n) for n in range(3)))
 
 
-def _tile_merger():
+def _tile_merger() -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Union-find over one tile's links, as a closure so executors need not import this package."""
 
-    def merge(links):
-        import pandas as pd
-
+    def merge(links: pd.DataFrame) -> pd.DataFrame:
         parent = {}
 
-        def find(node):
+        def find(node: int) -> int:
             while (above := parent.get(node, node)) != node:
                 parent[node] = parent.get(above, above)
                 node = above

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from kickstand.operators.salting import SALT, salt
 from kickstand.sources.scratch import materialize
@@ -16,7 +16,7 @@ _FIELD_BYTES = 8
 
 
 class Lookup:
-    """A flat table that is computed once, measured and then joined without overloading a task.
+    """A table that is computed once, measured and then joined without overloading a task.
 
     Up to `BROADCAST_LIMIT` it is broadcast, and the facts are not shuffled at all. Beyond that,
     both sides are shuffled and the keys that are hot among the facts are salted.
@@ -39,7 +39,7 @@ class Lookup:
         if how not in ("inner", "left"):
             raise ValueError(f"A lookup joins 'inner' or 'left', not {how!r}.")
         for name in self.key:
-            if facts.schema[name].dataType != self.rows.schema[name].dataType:
+            if dict(facts.dtypes)[name] != dict(self.rows.dtypes)[name]:
                 raise TypeError(f"The key {name} must have the same type on both sides.")
         if self.is_broadcast:
             table, key = F.broadcast(self.rows), self.key
@@ -56,8 +56,14 @@ class Lookup:
 
 def _size_in_memory(rows: DataFrame) -> int:
     """The rows' uncompressed size, of which their Parquet size may be a tiny fraction."""
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.ifnull(F.octet_length(field.name), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, ArrayType | MapType):
+        raise TypeError(f"A lookup cannot measure {data_type.simpleString()}.")
+    if isinstance(data_type, StructType):
+        return sum(_bytes(value[field.name], field.dataType) for field in data_type) + _ROW_BYTES
+    if isinstance(data_type, StringType | BinaryType):
+        return F.ifnull(F.octet_length(value).cast("bigint"), F.lit(0)) + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)

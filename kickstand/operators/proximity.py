@@ -1,8 +1,12 @@
 """Exact neighbour search on the globe that never compares all pairs of a crowded place.
 
-Points are binned into cubes. A seeker first meets only the count and bounding box of each cube
-nearby, which rule most of them out. Cubes with few points are then opened; crowded ones are split
-into smaller cubes and weighed again.
+Targets are binned into nested cubes, and the search descends through the sizes:
+
+1. Each seeker meets the count and the bounding box of every occupied cube nearby.
+2. From these it learns a `limit`: a distance that is sure to hold as many targets as it wants.
+   Cubes that begin beyond the limit are dropped.
+3. Of the rest, those with few targets are opened and give candidate pairs. Crowded ones are
+   split, and the seeker goes back to step 1 with their parts.
 """
 
 import math
@@ -14,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions import geo
+from kickstand.operators.lookup import Lookup
 from kickstand.sources.frames import union_all
 from kickstand.sources.scratch import materialize
 
-# A cube with more points is split rather than opened.
+# A cube with more targets is split rather than opened.
 CROWDED = 64
 
 # Cube sizes, as bits dropped from the finest coordinates. A block is wider than the reach, a cell
@@ -25,7 +30,8 @@ CROWDED = 64
 # as wide as the gaps between 32-bit degrees.
 _BLOCK = 11
 _CELL = 10
-_SIZES = range(_CELL, -1, -2)
+_FINEST = 0
+_SIZES = range(_CELL, _FINEST - 1, -2)
 
 # Distances are ranked in whole metres, so a point a metre farther may still tie.
 _TIE_M = 1.001
@@ -61,12 +67,10 @@ def nearest(seekers: DataFrame, targets: DataFrame, count: int, reach_m: int) ->
     Adds distance_m in whole metres and `place` from 1; ties go to the smaller target. Further
     target columns are kept.
     """
+    # One more, as a seeker may find itself. Of targets on one spot, only the smallest can win.
     wanted = count + 1
-    same_spot = Window.partitionBy("to_point").orderBy("target")
-    contenders = targets.withColumn("_tie", F.row_number().over(same_spot))
-    contenders = contenders.where(F.col("_tie") <= wanted).drop("_tie")
-    grid = Grid(reach_m + _TIE_M)
-    pairs = candidates(grid, seekers, materialize(contenders, "targets"), wanted, ["seeker"])
+    contenders = materialize(_first_targets(targets, "to_point", wanted), "targets")
+    pairs = candidates(Grid(reach_m + _TIE_M), seekers, contenders, wanted)
     ranking = Window.partitionBy("seeker").orderBy("distance_m", "target")
     return (
         pairs.withColumn("distance_m", F.round("distance_m").cast("int"))
@@ -76,66 +80,61 @@ def nearest(seekers: DataFrame, targets: DataFrame, count: int, reach_m: int) ->
     )
 
 
-def linked_cells(grid: Grid, points: DataFrame) -> DataFrame:
-    """The pairs of cells (one, other) that hold two `point`s within reach of each other."""
-    spots = materialize(points.select("point").distinct(), "spots")
-    seekers = spots.withColumnRenamed("point", "from_point")
-    targets = spots.withColumnRenamed("point", "to_point")
-    own_cell = grid.cell("from_point")
-    pairs = candidates(
-        grid, seekers, targets, 1, ["from_point", "cell"], only=own_cell < F.col("cell")
-    )
+def linked_cells(grid: Grid, points: DataFrame, name: str) -> DataFrame:
+    """The pairs of cells (one, other) that hold two `point`s within reach of each other.
+
+    `name` is the column that tells the points apart.
+    """
+    spots = materialize(points.groupBy("point").agg(F.min(name).alias(name)), "spots")
+    seekers, targets = spots.toDF("from_point", "seeker"), spots.toDF("to_point", "target")
+    pairs = candidates(grid, seekers, targets, 1, per_later_cell=True)
     close = pairs.where(F.col("distance_m") <= grid.reach_m)
-    return close.select(own_cell.alias("one"), F.col("cell").alias("other")).distinct()
+    ends = [grid.cell("from_point").alias("one"), F.col("cell").alias("other")]
+    return close.select(ends).distinct()
 
 
 def candidates(
-    grid: Grid,
-    seekers: DataFrame,
-    targets: DataFrame,
-    wanted: int,
-    search: Sequence[str],
-    only: Column | None = None,
+    grid: Grid, seekers: DataFrame, targets: DataFrame, wanted: int, per_later_cell: bool = False
 ) -> DataFrame:
-    """Seeker and target pairs that include the `wanted` nearest within reach of each search.
+    """Pairs of a seeker and a stored target that include its `wanted` nearest within reach.
 
-    A search is named by seeker columns, plus `cell` to search each target cell by itself.
+    With `per_later_cell`, that holds for each `cell` that sorts after the seeker's own.
     """
+    search = ["seeker", "cell"] if per_later_cell else ["seeker"]
+    carried = [*seekers.columns, "cell", "limit"]
     reach = F.lit(geo.chord_m(grid.reach_m) + _ROUNDING_M)
     frontier = seekers.withColumns({"parent": grid.cube("from_point", _BLOCK), "limit": reach})
-    carried = [*seekers.columns, "cell"]
-    found = []
+    is_crowded, found = F.col("points") > CROWDED, []
     for size in _SIZES:
-        cubes = materialize(_summaries(grid, targets, size), "cubes")
-        crowded = (F.col("points") > CROWDED) & F.lit(size > 0)
-        if size == _CELL:
-            frontier = frontier.join(_offered_to_neighbours(cubes), "parent")
-            frontier = frontier.withColumn("cell", F.col("cube"))
-            frontier = frontier if only is None else frontier.where(only)
-        else:
-            frontier = frontier.join(cubes, "parent")
-        frontier = _promising(frontier, wanted, search).select(*carried, "limit", "cube", "points")
-        finished = cubes.where(crowded).isEmpty()
-        if not finished:
-            frontier = materialize(frontier, "frontier")
-        opened = frontier.where(~crowded).select(*carried, "cube")
         members = targets.withColumn("cube", grid.cube("to_point", size))
-        found.append(opened.join(members, "cube").drop("cube"))
-        if finished:
+        cubes = materialize(_summaries(grid, members, size), "cubes")
+        offered = _offered_to_neighbours(cubes) if size == _CELL else cubes
+        met = Lookup(offered, "parent", stored=True).join(frontier)
+        if per_later_cell:
+            met = met.where(grid.cell("from_point") < F.col("cell"))
+        promising = _within_limit(met, wanted, search).select(*carried, "cube", "points")
+        if size == _FINEST or cubes.where(is_crowded).isEmpty():
+            found.append(Lookup(members, "cube", stored=True).join(promising))
             break
-        frontier = frontier.where(crowded).select(*carried, "limit", F.col("cube").alias("parent"))
+        promising = materialize(promising, "frontier")
+        # This keeps all targets of the cubes that are opened now; the others' turn is yet to come.
+        few = Lookup(_first_targets(members, "cube", CROWDED), "cube")
+        found.append(few.join(promising.where(~is_crowded)))
+        frontier = promising.where(is_crowded).select(*carried, F.col("cube").alias("parent"))
     distance = geo.great_circle_m(F.col("from_point"), F.col("to_point"))
     return union_all(found).withColumn("distance_m", distance)
 
 
-def _summaries(grid: Grid, targets: DataFrame, size: int) -> DataFrame:
+def _first_targets(targets: DataFrame, group: str, count: int) -> DataFrame:
+    """Each group's smallest targets. Spark forwards no more than that many from any task."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy("target"))
+    return targets.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+
+def _summaries(grid: Grid, members: DataFrame, size: int) -> DataFrame:
     """Each occupied cube of that size with its parent, its count and its bounding box."""
     parent_size = _BLOCK if size == _CELL else size - _SIZES.step
-    cubes = targets.groupBy(
-        grid.cube("to_point", parent_size).alias("parent"),
-        grid.cube("to_point", size).alias("cube"),
-    )
-    return cubes.agg(
+    return members.groupBy(grid.cube("to_point", parent_size).alias("parent"), "cube").agg(
         F.count("*").alias("points"),
         F.struct(*(F.min(f"to_point.{axis}").alias(axis) for axis in "xyz")).alias("low"),
         F.struct(*(F.max(f"to_point.{axis}").alias(axis) for axis in "xyz")).alias("high"),
@@ -143,28 +142,28 @@ def _summaries(grid: Grid, targets: DataFrame, size: int) -> DataFrame:
 
 
 def _offered_to_neighbours(cells: DataFrame) -> DataFrame:
-    """Each cell under its own block and the 26 around it, from any of which it may be in reach."""
+    """Each `cell` under its own block and the 26 around it, from which it may be in reach."""
     steps = ", ".join(f"array{step}" for step in product((-1, 0, 1), repeat=3))
     block, step = F.col("parent"), F.col("_step")
     moved = F.struct(*((block[axis] + step[n]).alias(axis) for n, axis in enumerate("xyz")))
     offered = cells.withColumn("_step", F.explode(F.expr(f"array({steps})")))
-    return offered.withColumn("parent", moved).drop("_step")
+    return offered.withColumns({"parent": moved, "cell": F.col("cube")}).drop("_step")
 
 
-def _promising(frontier: DataFrame, wanted: int, search: Sequence[str]) -> DataFrame:
-    """Keep the cubes that begin within the distance that is sure to hold enough points."""
+def _within_limit(met: DataFrame, wanted: int, search: Sequence[str]) -> DataFrame:
+    """Tighten each search's limit by the cubes it has met, and keep those that begin within it."""
     below = [F.col(f"low.{axis}") - F.col(f"from_point.{axis}") for axis in "xyz"]
     above = [F.col(f"from_point.{axis}") - F.col(f"high.{axis}") for axis in "xyz"]
     sides = list(zip(below, above))
-    frontier = frontier.withColumns(
+    met = met.withColumns(
         {
             "_near": geo.length([F.greatest(*side, F.lit(0.0)) for side in sides]),
             "_far": geo.length([F.least(*side) for side in sides]),
         }
     )
+    begins_within = F.col("_near") <= F.col("limit")
     outward = Window.partitionBy(*search).orderBy("_far")
     everything = outward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    frontier = frontier.withColumn("_enough", F.sum("points").over(outward) >= wanted)
+    met = met.where(begins_within).withColumn("_enough", F.sum("points").over(outward) >= wanted)
     sure = F.min(F.when(F.col("_enough"), F.col("_far"))).over(everything)
-    frontier = frontier.withColumn("limit", F.least("limit", sure + _TIE_M))
-    return frontier.where(F.col("_near") <= F.col("limit"))
+    return met.withColumn("limit", F.least("limit", sure + _TIE_M)).where(begins_within)

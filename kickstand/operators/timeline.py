@@ -1,30 +1,41 @@
 """Order-dependent logic per key, without ever sorting a whole key in one task.
 
 A key's rows are cut into consecutive slices, such as dates. Windows run inside a slice, and only
-one or two rows per slice meet in a window over the key to carry values across the cuts.
+one or two rows per slice meet in a window over the key to carry values across the cuts. The rows
+themselves are shuffled once, by key and slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kickstand.functions.draws import SEED
 from kickstand.operators.latest import latest
 from kickstand.session import shuffle_partitions
 
 _SLICES_PER_SHUFFLE_PARTITION = 4
+_PROBES_PER_SLICE = 100
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+# Each running total as an aggregate, and as the function that joins two parts, skipping nulls.
+_TOTALS = {
+    "sum": (F.sum, lambda one, other: F.coalesce(one + other, one, other)),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The columns that order rows.
+    """The columns that order rows, none of them null.
 
-    `order` is unique within a `key` and never null; `slice` never falls while `order` rises.
+    `order` is unique within a `key`, and `slice` never falls while `order` rises.
     """
 
     key: str
@@ -32,37 +43,34 @@ class Timeline:
     slice: str
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add the struct `previous` with those columns of the key's row before; null at first.
-
-        The result can be grouped by key and slice, or more finely, without another shuffle.
-        """
-        row = F.struct(*columns)
-        slice_ends = latest(rows, [self.key, self.slice], [self.order], columns)
-        carried = slice_ends.select(
-            self.key, self.slice, F.lag(row).over(self._across_slices()).alias("_row")
-        )
-        previous = F.lag("_row").over(self._in_slice())
-        return self._after(carried, rows.withColumn("_row", row), "previous", previous).drop("_row")
+        """Add the struct `previous` with those columns of the key's row before; null at first."""
+        rows, before = rows.repartition(*self._group), F.lag(F.struct(*columns))
+        slice_ends = latest(rows, self._group, [self.order], columns)
+        local = rows.withColumn("previous", before.over(self._in_slice()))
+        both = self._carry(slice_ends, before.over(self._across_slices()), into=local)
+        return both.withColumn("previous", F.coalesce("previous", "_carried")).drop("_carried")
 
     def with_running(
         self,
         rows: DataFrame,
         name: str,
-        aggregate: Callable[[str], Column],
+        total: str,
         value: str,
         outline: DataFrame | None = None,
         backwards: bool = False,
     ) -> DataFrame:
-        """Add the sum, min or max of `value` over the key's rows up to and including each row.
+        """Add the "sum", "min" or "max" of `value` over the key's rows up to and including each.
 
-        `outline` may offer cheaper rows that have the same slices and the same total in each.
-        `backwards` starts from the key's last row.
+        `outline` may offer cheaper rows that have the same slices and the same total in each;
+        without it, `rows` is read twice. `backwards` starts from the key's last row.
         """
+        aggregate, combine = _TOTALS[total]
         outline = rows if outline is None else outline
-        totals = outline.groupBy(self.key, self.slice).agg(aggregate(value).alias(value))
-        carried = aggregate(value).over(self._across_slices(backwards).rowsBetween(*_BEFORE))
-        running = aggregate(value).over(self._in_slice(backwards).rowsBetween(*_SO_FAR))
-        return self._after(totals.withColumn(value, carried), rows, name, running)
+        slice_totals = outline.groupBy(*self._group).agg(aggregate(value).alias(value))
+        in_slice = aggregate(value).over(self._in_slice(backwards).rowsBetween(*_SO_FAR))
+        earlier = aggregate(value).over(self._across_slices(backwards).rowsBetween(*_BEFORE))
+        both = self._carry(slice_totals, earlier, into=rows.withColumn(name, in_slice))
+        return both.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
 
     def runs(self, rows: DataFrame, state: Sequence[str]) -> DataFrame:
         """One row per longest run of consecutive rows with equal state, nulls being equal.
@@ -75,82 +83,84 @@ class Timeline:
         finished = pieces.where(~at_edge).drop("_opens_slice")
         return finished.unionByName(self._runs_across_slices(pieces.where(at_edge), state))
 
+    @property
+    def _group(self) -> list[str]:
+        return [self.key, self.slice]
+
     def _in_slice(self, backwards: bool = False) -> WindowSpec:
-        direction = F.desc_nulls_first if backwards else F.asc_nulls_first
-        return Window.partitionBy(self.key, self.slice).orderBy(direction(self.order))
+        direction = F.desc if backwards else F.asc
+        return Window.partitionBy(*self._group).orderBy(direction(self.order))
 
     def _across_slices(self, backwards: bool = False) -> WindowSpec:
         direction = F.desc if backwards else F.asc
         return Window.partitionBy(self.key).orderBy(direction(self.slice))
 
-    def _after(self, carried: DataFrame, rows: DataFrame, name: str, window: Column) -> DataFrame:
-        """Add a window column, with one carried row, first by its null order, in every slice."""
-        both = rows.unionByName(carried, allowMissingColumns=True)
-        return both.withColumn(name, window).where(F.col(self.order).isNotNull())
+    def _carry(self, slices: DataFrame, value: Column, into: DataFrame) -> DataFrame:
+        """Give each row, as `_carried`, a value worked out from one row per slice."""
+        return into.join(slices.select(*self._group, value.alias("_carried")), self._group, "left")
 
     def _runs_inside_slices(self, rows: DataFrame, state: Sequence[str]) -> DataFrame:
-        single_rows = rows.select(
-            self.key,
-            self.slice,
+        """Keep the rows that start a run. Each learns where its run ended from the next of them."""
+        in_slice = self._in_slice()
+        starts = rows.withColumns(
+            {
+                "_number": F.row_number().over(in_slice),
+                "_before": F.lag(self.order).over(in_slice),
+                "_continues": _same_as_before(state, in_slice),
+                "_slice_rows": F.count("*").over(in_slice.rowsBetween(*_WHOLE)),
+                "_slice_last": F.max(self.order).over(in_slice.rowsBetween(*_WHOLE)),
+            }
+        ).where((F.col("_number") == 1) | ~F.col("_continues"))
+        next_number = F.coalesce(F.lead("_number").over(in_slice), F.col("_slice_rows") + 1)
+        return starts.select(
+            *self._group,
             *state,
             F.col(self.order).alias("run_first"),
-            F.col(self.order).alias("run_last"),
-            F.lit(1).cast("bigint").alias("run_rows"),
+            F.coalesce(F.lead("_before").over(in_slice), "_slice_last").alias("run_last"),
+            F.lead(self.order).over(in_slice).alias("run_next"),
+            (next_number - F.col("_number")).alias("run_rows"),
+            (F.col("_number") == 1).alias("_opens_slice"),
         )
-        pieces = _join_pieces(single_rows, state, [self.key, self.slice], F.lit(True))
-        in_slice = Window.partitionBy(self.key, self.slice).orderBy("run_first")
-        return pieces.withColumns(
+
+    def _runs_across_slices(self, edges: DataFrame, state: Sequence[str]) -> DataFrame:
+        """Join each slice's first run to the last run of the slice before, if they are alike."""
+        in_key = Window.partitionBy(self.key).orderBy("run_first")
+        marked = edges.withColumns(
             {
-                "run_next": F.lead("run_first").over(in_slice),
-                "_opens_slice": F.lag("run_first").over(in_slice).isNull(),
+                "_starts": ~(F.col("_opens_slice") & _same_as_before(state, in_key)),
+                "run_next": F.coalesce("run_next", F.lead("run_first").over(in_key)),
             }
         )
-
-    def _runs_across_slices(self, edges: DataFrame, state: Sequence[str]) -> DataFrame:
-        next_slice = F.lead("run_first").over(Window.partitionBy(self.key).orderBy("run_first"))
-        return _join_pieces(
-            edges.withColumn("run_next", F.coalesce("run_next", next_slice)),
-            state,
-            [self.key],
-            F.col("_opens_slice"),
-            F.min(self.slice).alias(self.slice),
-            F.max_by("run_next", "run_first").alias("run_next"),
+        return (
+            marked.withColumn("_run", F.count_if("_starts").over(in_key.rowsBetween(*_SO_FAR)))
+            .groupBy(self.key, "_run", *state)
+            .agg(
+                F.min(self.slice).alias(self.slice),
+                F.min("run_first").alias("run_first"),
+                F.max("run_last").alias("run_last"),
+                F.max_by("run_next", "run_first").alias("run_next"),
+                F.sum("run_rows").alias("run_rows"),
+            )
+            .drop("_run")
         )
 
 
-def _join_pieces(
-    pieces: DataFrame,
-    state: Sequence[str],
-    group: Sequence[str],
-    adjoins_previous: Column,
-    *aggregates: Column,
-) -> DataFrame:
-    """Within each group, join the pieces of runs that adjoin and have the same state."""
-    ordered = Window.partitionBy(*group).orderBy("run_first")
-    continues = adjoins_previous
+def _same_as_before(state: Sequence[str], window: WindowSpec) -> Column:
+    same = F.lit(True)
     for name in state:
-        continues &= F.col(name).eqNullSafe(F.lag(name).over(ordered))
-    return (
-        pieces.withColumn("_starts", ~continues)
-        .withColumn("_run", F.count_if("_starts").over(ordered.rowsBetween(*_SO_FAR)))
-        .groupBy(*group, "_run", *state)
-        .agg(
-            F.min("run_first").alias("run_first"),
-            F.max("run_last").alias("run_last"),
-            F.sum("run_rows").alias("run_rows"),
-            *aggregates,
-        )
-        .drop("_run")
-    )
+        same &= F.col(name).eqNullSafe(F.lag(name).over(window))
+    return same
 
 
 def with_even_slices(rows: DataFrame, order: str, slices: int | None = None) -> DataFrame:
     """Add a `slice` for an order column without a natural unit, such as an offset with gaps.
 
-    The cuts are approximate quantiles of the column; by default each slice holds a fraction of
-    one shuffle partition's fair share. They affect only the balance, never a result.
+    By default each slice holds a fraction of one shuffle partition's fair share. The cuts are
+    quantiles of a probe of fixed size. They affect only the balance; every row gets a slice.
     """
     slices = slices or _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(order, [n / slices for n in range(1, slices)], 0.25 / slices)
+    probes = _PROBES_PER_SLICE * slices
+    probe = rows.select(order).sample(probes / max(probes, rows.count()), seed=SEED)
+    cuts = probe.approxQuantile(order, [n / slices for n in range(1, slices)], 0.1 / slices)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     return Bucketizer(splits=splits, inputCol=order, outputCol="slice").transform(rows)

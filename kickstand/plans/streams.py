@@ -86,14 +86,14 @@ def stream_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdicts of a scoring stream that retrains on drift, as the topic is replayed to it."""
-    info, weather = _info(spark, data_dir), _weather(spark, data_dir)
+    """The model log of a scoring stream that retrains on drift, as the topic is replayed to it."""
+    info, weather, output = _info(spark, data_dir), _weather(spark, data_dir), _output(spark)
 
     def start(live: DataFrame) -> StreamJob:
-        return refresh.start_refreshing_scoring(live, info, weather, _output(spark), AT_ONCE)
+        return refresh.start_refreshing_scoring(live, info, weather, output, AT_ONCE)
 
-    messages = Dataset(spark, data_dir).topics.status.read(spark)
-    return replay(messages, _REPLAY_STEPS, start).table.read_batches()
+    replay(Dataset(spark, data_dir).topics.status.read(spark), _REPLAY_STEPS, start)
+    return refresh.model_checks(spark, output).read_batches()
 
 
 def _status(spark: SparkSession, data_dir: str) -> DataFrame:

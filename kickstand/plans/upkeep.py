@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.feeds.decode import READING, decode_info, decode_status
 from kickstand.jobs import rebuilds
 from kickstand.jobs.history import StatusHistory
 from kickstand.jobs.upserts import DailyUtilization, ReportTable, StationDirectory
@@ -36,8 +35,7 @@ def merge_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     reports = ReportTable(spark, new_folder(spark, "reports"))
     reports.seed(data.status_archive)
-    reports.apply(decode_status(data.topics.status.read(spark), [*READING, "is_renting"]))
-    return reports.read()
+    return reports.follow(data.topics.status.stream(spark)).wait()
 
 
 def upsert_station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +43,7 @@ def upsert_station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     directory = StationDirectory(spark, new_folder(spark, "directory"))
     directory.seed(data.info_archive)
-    directory.apply(decode_info(data.topics.info.read(spark)))
-    return directory.read()
+    return directory.follow(data.topics.info.stream(spark)).wait()
 
 
 def refresh_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +51,4 @@ def refresh_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     summary = DailyUtilization(spark, new_folder(spark, "daily-utilization"))
     summary.seed(data.status_archive)
-    summary.apply(decode_status(data.topics.status.read(spark), READING))
-    return summary.read()
+    return summary.follow(data.topics.status.stream(spark)).wait()

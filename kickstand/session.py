@@ -11,19 +11,22 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# Used unless the cluster or spark-submit says otherwise.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Beyond 2,000 partitions Spark otherwise reports average block sizes, which hide any skew.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These take effect only before the session starts.
+_START_SETTINGS = {
+    # Beyond 2,000 partitions Spark otherwise reports average block sizes, which hide any skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # On one machine, compiling code and renaming checkpoint files cost more than the data does.
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,7 +42,11 @@ _LOCAL_SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master spark-submit chose."""
     builder = SparkSession.builder.appName("kickstand")
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

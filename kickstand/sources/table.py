@@ -20,6 +20,8 @@ BATCH = "batch_id"
 # What Spark calls the folder of rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_CURRENT = "_current"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -160,8 +162,14 @@ class Snapshot:
         self._publish(rows, batch_id + 1)
 
     def _publish(self, rows: DataFrame, version: int) -> None:
+        if _current_slot(self.spark, self.path) == version % 2:
+            # A repeated batch rewrites its own version, so readers go back to the one before.
+            self._point_to(version - 1)
         self._slot(version).replace(rows)
-        files.set_flag(self.spark, f"{self.path}/_current", version % 2 == 1)
+        self._point_to(version)
+
+    def _point_to(self, version: int) -> None:
+        files.set_flag(self.spark, f"{self.path}/{_CURRENT}", version % 2 == 1)
 
     def _slot(self, version: int) -> Table:
         return Table(self.spark, f"{self.path}/{version % 2}", self.schema)
@@ -173,4 +181,4 @@ def current_version(spark: SparkSession, snapshot_path: str) -> str:
 
 
 def _current_slot(spark: SparkSession, snapshot_path: str) -> int:
-    return int(files.flag_is_raised(spark, f"{snapshot_path}/_current"))
+    return int(files.flag_is_raised(spark, f"{snapshot_path}/{_CURRENT}"))

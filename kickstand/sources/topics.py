@@ -4,18 +4,24 @@ Either kind reads as (msg_offset, received_at, value), at once or as a stream.
 """
 
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import NamedTuple
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from kickstand.session import shuffle_partitions
 from kickstand.sources import files
 from kickstand.sources.schemas import MESSAGE
 
 KAFKA_SCHEME = "kafka://"
+
+# A msg_offset is made of two numbers: a Kafka offset and its partition, or a poll and a place in
+# its list. These leave room for the second.
 KAFKA_PARTITION_SLOTS = 2**16
 OFFSETS_PER_POLL = 2**20
 
@@ -67,38 +73,41 @@ def _require_offsets(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. A stream takes at most `batch_size` messages at a time."""
+    """A Kafka topic. A stream takes at most `batch_size` messages at a time.
+
+    `options` go to the connector as they are, such as kafka.security.protocol.
+    """
 
     servers: str
     name: str
     batch_size: int | None = None
-
-    def read_options(self) -> dict[str, str]:
-        """Connector options to start at the first retained message."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-        }
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Every message, split over all cores even if the topic has a single partition."""
-        reader = spark.read.format("kafka").options(**self.read_options())
-        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka(reader.load())
+        """Every message, from the first that is retained to the last."""
+        return from_kafka(spark.read.load(format="kafka", **self._read_options(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Every message, and those that arrive later."""
-        reader = spark.readStream.format("kafka").options(**self.read_options())
-        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        options = self._read_options(spark)
         if self.batch_size:
-            reader = reader.option("maxOffsetsPerTrigger", self.batch_size)
-        return from_kafka(reader.load())
+            options["maxOffsetsPerTrigger"] = str(self.batch_size)
+        return from_kafka(spark.readStream.load(format="kafka", **options))
 
     def sink(self, published: DataFrame) -> DataStreamWriter:
         """Append a publisher's messages at least once, which is all the connector promises."""
-        writer = to_kafka(published).writeStream.format("kafka")
-        return writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name)
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+        return to_kafka(published).writeStream.format("kafka").options(**options)
+
+    def _read_options(self, spark: SparkSession) -> dict[str, str]:
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            # Even a topic with a single partition is then read by many tasks.
+            "minPartitions": str(shuffle_partitions(spark)),
+            **self.options,
+        }
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -132,13 +141,16 @@ class Topics(NamedTuple):
 def open_topic(location: str) -> Topic:
     """The topic at kafka://host:port[,host:port]/name, or in the folder at any other location.
 
-    Either may end in ?batch_size=N.
+    Either may end in ?batch_size=N. A Kafka topic takes connector options in the same way.
     """
-    location, _, size = location.partition("?batch_size=")
-    batch_size = int(size) if size else None
+    location, _, query = location.partition("?")
+    options = dict(parse_qsl(query))
+    batch_size = int(options.pop("batch_size", 0)) or None
     if not location.startswith(KAFKA_SCHEME):
+        if options:
+            raise ValueError(f"A folder takes only batch_size, not {', '.join(options)}.")
         return FolderTopic(location, batch_size)
     servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, got {location!r}.")
-    return KafkaTopic(servers, name, batch_size)
+    return KafkaTopic(servers, name, batch_size, options)

@@ -38,6 +38,7 @@ def start_empty_alerts(status: DataFrame, output: str, every: str | None = None)
         carried = state.before_batch(batch_id).withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS))
         kept = ["msg_offset", "is_empty"]
         reports = earliest(batch.unionByName(carried), grains.REPORT_KEY, ["msg_offset"], kept)
+        reports = grains.dated(reports).repartition("station_id", "status_date")
         with cached(reports), temporarily(_spells(_accepted(reports))) as spells:
             alerts.append_batch(_alerts(spells), batch_id)
             state.replace_in_batch(_ends_of_current(spells), batch_id)
@@ -51,7 +52,7 @@ def start_empty_alerts(status: DataFrame, output: str, every: str | None = None)
 def _accepted(reports: DataFrame) -> DataFrame:
     """The reports that arrived before every newer report of their station."""
     compared = grains.REPORTS.with_running(
-        grains.dated(reports), "first_offset", F.min, "msg_offset", backwards=True
+        reports, "first_offset", "min", "msg_offset", backwards=True
     )
     return compared.where(F.col("msg_offset") == F.col("first_offset"))
 

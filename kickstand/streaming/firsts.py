@@ -20,17 +20,19 @@ class FirstSeen:
         self._newest = Snapshot(spark, f"{path}.newest", "station_id string, newest bigint")
         self._time = time
 
-    def append_new(self, rows: DataFrame, batch_id: int) -> None:
-        """Append the rows not seen before. They must be unique in station and time, and cached."""
-        known = self._newest.before_batch(batch_id)
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that no earlier batch stored. They are read more than once, so cache them."""
         time, newest = F.col(self._time), F.col("newest")
-        compared = rows.join(known, "station_id", "left")
+        compared = rows.join(self._newest.before_batch(batch_id), "station_id", "left")
         ahead = compared.where(newest.isNull() | (time > newest))
         behind = compared.where(time < newest)
         stored = self.table.read_batches(touched_by=behind).where(F.col(BATCH) < batch_id)
         missed = behind.join(stored, ["station_id", self._time], "left_anti")
-        self.table.append_batch(ahead.unionByName(missed), batch_id)
-
-        times = rows.select("station_id", time.alias("newest")).unionByName(known)
-        now_known = times.groupBy("station_id").agg(F.max(newest).alias("newest"))
-        self._newest.replace_in_batch(now_known, batch_id)
+        return ahead.unionByName(missed).select(*rows.columns)
+
+    def append(self, unseen: DataFrame, batch_id: int) -> None:
+        """Store what `unseen` returned for this batch."""
+        times = unseen.select("station_id", F.col(self._time).alias("newest"))
+        stations = times.unionByName(self._newest.before_batch(batch_id)).groupBy("station_id")
+        self._newest.replace_in_batch(stations.agg(F.max("newest").alias("newest")), batch_id)
+        self.table.append_batch(unseen, batch_id)

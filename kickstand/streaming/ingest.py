@@ -75,7 +75,8 @@ def start_first_arrivals(status: DataFrame, output: str, every: str | None = Non
     seen = FirstSeen(status.sparkSession, f"{output}/first_arrivals", schema, "last_reported")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(earliest(batch, grains.REPORT_KEY, ["msg_offset"], kept)) as reports:
-            seen.append_new(grains.dated(reports), batch_id)
+        reports = grains.dated(earliest(batch, grains.REPORT_KEY, ["msg_offset"], kept))
+        with cached(reports), cached(seen.unseen(reports, batch_id)) as new:
+            seen.append(new, batch_id)
 
     return StreamJob(seen.table, [start_batches(messages, store, output, "first_arrivals", every)])

@@ -38,7 +38,7 @@ class RefreshPolicy:
     """When a serving model is questioned.
 
     It has drifted once its live error exceeds the error it was promoted with by `tolerance`,
-    judged on at least `fewest_outcomes` rows. Its challenger learns from `history_days` dates,
+    measured on at least `fewest_outcomes` rows. Its challenger learns from `history_days` dates,
     whose weight halves every `half_life_days`, so that what held before the drift fades out.
     """
 
@@ -49,10 +49,10 @@ class RefreshPolicy:
 
 
 @dataclass(frozen=True)
-class Verdict:
+class ModelCheck:
     """What one batch found out about the serving model, and what the next batch starts from.
 
-    `action` is "waiting" (no new outcomes to judge by), "healthy", "kept" (drifted, but no
+    `action` is "waiting" (no new outcomes to measure), "healthy", "kept" (drifted, but no
     challenger did better) or "promoted". A model's version is the batch that promoted it.
     """
 
@@ -70,9 +70,14 @@ class Verdict:
         "outcomes bigint, live_rmse double, champion_rmse double, challenger_rmse double"
     )
 
-    def carried_on(self) -> "Verdict":
+    def carried_on(self) -> "ModelCheck":
         """The same standing without this batch's findings."""
-        return Verdict("waiting", self.checked_through, self.model_version, self.expected_rmse)
+        return ModelCheck("waiting", self.checked_through, self.model_version, self.expected_rmse)
+
+
+def model_checks(spark: SparkSession, output: str) -> Table:
+    """Where `start_refreshing_scoring` logs one `ModelCheck` per batch."""
+    return Table(spark, f"{output}/model_checks", ModelCheck.SCHEMA)
 
 
 def start_refreshing_scoring(
@@ -86,19 +91,19 @@ def start_refreshing_scoring(
     """Score messages into <output>/forecasts with a model that is replaced when it drifts.
 
     The job starts without a model and trains its first as soon as it can. Its table is the log of
-    verdicts, one per batch.
+    checks, one per batch.
     """
     keeper = ModelKeeper(status.sparkSession, DailyFeatures(info, weather), output, policy)
     readings = grains.usable(decode_status(status, READING))
     readings = readings.select("msg_offset", "received_at", *READING)
     query = start_batches(readings, keeper.process, output, "forecasts", every)
-    return StreamJob(keeper.verdicts, [query])
+    return StreamJob(keeper.checks, [query])
 
 
 class ModelKeeper:
-    """Scores batches and judges the model between them.
+    """Scores batches and assesses the model between them.
 
-    A batch depends only on the verdict before it and on rows up to itself, so it can be repeated
+    A batch depends only on the check before it and on rows up to itself, so it can be repeated
     after a stop.
     """
 
@@ -111,26 +116,26 @@ class ModelKeeper:
         self.policy = policy
         self.forecasts = Table(spark, f"{output}/forecasts", _FORECAST, "status_date")
         self.closings = Table(spark, f"{output}/forecast_closings", _CLOSING, "status_date")
-        self.verdicts = Table(spark, f"{output}/model_verdicts", Verdict.SCHEMA)
+        self.checks = model_checks(spark, output)
         self._loaded = (None, Forecaster.untrained(DAILY_FEATURES))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Score one batch with the serving model, then decide which model serves the next."""
-        verdict = Verdict()
+        check = ModelCheck()
         if batch_id > 0:
-            verdict = Verdict(*self.verdicts.read_batch(batch_id - 1).first()).carried_on()
+            check = ModelCheck(*self.checks.read_batch(batch_id - 1).first()).carried_on()
         with cached(batch):
-            version = F.lit(verdict.model_version).cast("bigint")
-            scored = self._model(verdict.model_version).score(self.features.add_to(batch))
+            version = F.lit(check.model_version).cast("bigint")
+            scored = self._model(check.model_version).score(self.features.add_to(batch))
             self.forecasts.append_batch(scored.withColumn("model_version", version), batch_id)
             today = clock.utc_date(F.unix_seconds(F.max("received_at")))
             (closed,) = batch.agg(F.date_sub(today, 1)).first()
-        if closed and closed > (verdict.checked_through or date.min):
-            with temporarily(self._outcomes(verdict.checked_through, closed)) as outcomes:
-                verdict = self._judge(verdict, outcomes, closed, batch_id)
-            log.info("Batch %d: %s", batch_id, verdict)
-        row = literal_rows(self.spark, [astuple(verdict)], Verdict.SCHEMA)
-        self.verdicts.append_batch(row, batch_id)
+        if closed and closed > (check.checked_through or date.min):
+            with temporarily(self._outcomes(check.checked_through, closed)) as outcomes:
+                check = self._assess(check, outcomes, closed, batch_id)
+            log.info("Batch %d: %s", batch_id, check)
+        row = literal_rows(self.spark, [astuple(check)], ModelCheck.SCHEMA)
+        self.checks.append_batch(row, batch_id)
 
     def _outcomes(self, checked_through: date | None, closed: date) -> DataFrame:
         """Store each station's last reading of the newly closed dates; label the recent ones."""
@@ -146,29 +151,31 @@ class ModelKeeper:
         )
         return pairs.where(is_complete([*DAILY_FEATURES, "label"]))
 
-    def _judge(self, before: Verdict, outcomes: DataFrame, closed: date, batch_id: int) -> Verdict:
+    def _assess(
+        self, before: ModelCheck, outcomes: DataFrame, closed: date, batch_id: int
+    ) -> ModelCheck:
         champion = self._model(before.model_version)
         fresh = outcomes.where(_after("label_date", before.checked_through))
         count, newest = fresh.agg(F.count("*"), F.max("label_date")).first()
         if count < max(self.policy.fewest_outcomes, 1):
             return replace(before, outcomes=count)
         live_rmse = _rmse(champion, fresh)
-        verdict = replace(before, checked_through=closed, outcomes=count, live_rmse=live_rmse)
+        check = replace(before, checked_through=closed, outcomes=count, live_rmse=live_rmse)
         if champion.is_trained and live_rmse <= before.expected_rmse * (1 + self.policy.tolerance):
-            return replace(verdict, action="healthy")
+            return replace(check, action="healthy")
 
         # Neither model has seen the newest date, so it is a fair test of both.
         held_out = outcomes.where(F.col("label_date") == newest)
         challenger = self._challenger(outcomes, newest)
         if not challenger.is_trained:
-            return verdict
+            return check
         old, new = _rmse(champion, held_out), _rmse(challenger, held_out)
-        verdict = replace(verdict, champion_rmse=old, challenger_rmse=new)
+        check = replace(check, champion_rmse=old, challenger_rmse=new)
         if champion.is_trained and old <= new:
-            return replace(verdict, action="kept")
+            return replace(check, action="kept")
         challenger.save(self._model_path(batch_id))
         self._loaded = (batch_id, challenger)
-        return replace(verdict, action="promoted", model_version=batch_id, expected_rmse=new)
+        return replace(check, action="promoted", model_version=batch_id, expected_rmse=new)
 
     def _challenger(self, outcomes: DataFrame, before: date) -> Forecaster:
         age = F.date_diff(F.lit(before), "label_date")

@@ -12,7 +12,7 @@ from kickstand.session import overridden
 from kickstand.sources.frames import cached, extended
 from kickstand.sources.schemas import MESSAGE
 from kickstand.sources.scratch import materialize
-from kickstand.sources.table import BATCH, Snapshot, Table
+from kickstand.sources.table import Snapshot, Table
 from kickstand.streaming.firsts import FirstSeen
 from kickstand.streaming.runner import StreamJob, append_to, start, start_batches, upsert_into
 
@@ -72,11 +72,11 @@ def start_hourly_usage(
     def update(batch: DataFrame, batch_id: int) -> None:
         hour = clock.floor_to("last_reported", clock.HOUR).alias("hour")
         groups = grains.dated(batch).groupBy("station_id", hour, "status_date")
-        with cached(groups.agg(*availability_totals())) as sums:
-            seen.append_new(grains.identified(sums), batch_id)
-            newcomers = seen.table.read_batches(touched_by=sums).where(F.col(BATCH) == batch_id)
+        sums = groups.agg(*availability_totals())
+        with cached(sums), cached(seen.unseen(grains.identified(sums), batch_id)) as newcomers:
             added_up = _add_to_hours(totals.before_batch(batch_id), sums, newcomers)
             totals.replace_in_batch(added_up, batch_id)
+            seen.append(newcomers, batch_id)
         summary.replace_in_batch(totals.read().join(daily, "status_date"), batch_id)
 
     timed = decode_status(status, READING).select(*READING).dropna(subset="last_reported")
@@ -84,7 +84,7 @@ def start_hourly_usage(
 
 
 def _add_to_hours(totals: DataFrame, sums: DataFrame, newcomers: DataFrame) -> DataFrame:
-    counted = newcomers.withColumn("active_stations", F.lit(1))
+    counted = newcomers.select("hour", "status_date", F.lit(1).alias("active_stations"))
     additions = sums.withColumn("active_stations", F.lit(0))
     additions = additions.unionByName(counted, allowMissingColumns=True)
     additions = additions.withColumn("status_hour", clock.utc_hour("hour"))

@@ -16,6 +16,7 @@ WRITES = {
     "responses-to-usage": "csv/hourly_usage_summary",
     "export-stations": "tables/station_records",
     "forecast": "run_metadata",
+    "trend": "daily_trend",
     "score": "station_forecasts",
     "tune": "model",
     "train-next-hour": "next_hour_model",
@@ -36,7 +37,7 @@ WRITES = {
     "stream-weather-join": "status_weather",
     "stream-alerts": "alerts",
     "stream-score": "scored_status",
-    "stream-refresh": "model_verdicts",
+    "stream-refresh": "model_checks",
 }
 TESTED_WITH_THEIR_JOBS = {"usage", "export", "validate", "sql", "query"}
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kickstand.forecasting import evaluation, next_hour, tuning
+from kickstand.forecasting import evaluation, next_hour, rhythms, tuning
 from kickstand.forecasting.examples import DAILY_FEATURES, HOURLY_FEATURES, next_day_examples
 from kickstand.forecasting.model import Forecaster, forest, training_set
 from kickstand.jobs import forecast
@@ -235,3 +235,14 @@ def test_stations_lie_closest_to_their_own_cluster(spark, small_data):
     centres = np.stack([profiles[rows.cluster == cluster].mean(axis=0) for cluster in range(4)])
     closest = np.linalg.norm(profiles[:, None] - centres, axis=2).argmin(axis=1)
     assert (closest == rows.cluster).mean() >= 0.95
+
+
+def test_fewer_profiles_than_clusters_get_one_cluster_each(spark):
+    status = frame(
+        spark,
+        [(0, "a", 0, 1, 1), (1, "b", 0, 2, 2), (2, "c", 0, 0, 5), (3, "unrated", 0, 0, 0)],
+        "msg_offset bigint, station_id string, last_reported bigint, num_bikes_available int, "
+        "num_docks_available int",
+    )
+    a, b, c = (row.cluster for row in sorted(rhythms.cluster_stations(status).collect()))
+    assert a == b != c

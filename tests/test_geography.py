@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kickstand.functions import geo
 from kickstand.operators import proximity
-from kickstand.plans import network
 from tests import made_up
 from tests.plain import assert_same, expected, frame
 
@@ -45,18 +44,23 @@ def hard_map(tmp_path_factory):
     return made_up.write_dataset(tmp_path_factory.mktemp("map"), tables)
 
 
-@pytest.mark.parametrize(
-    "query", [network.nearest_stations_with_bikes, network.station_neighborhoods]
-)
-def test_matches_all_pairs(spark, hard_map, query):
-    assert_same(query(spark, hard_map), expected(query.__name__, hard_map))
+@pytest.fixture(scope="module")
+def on_hard_map(request, side_by_side, hard_map):
+    with side_by_side.results(request, hard_map) as results:
+        yield results
+
+
+@pytest.mark.parametrize("name", ["nearest_stations_with_bikes", "station_neighborhoods"])
+def test_matches_all_pairs(on_hard_map, hard_map, name):
+    assert_same(on_hard_map[name].result(), expected(name, hard_map))
 
 
 def test_a_crowd_is_not_compared_pair_by_pair(spark):
     crowd = scattered(random.Random(6), 3_000, 44.0, -33.0, 0.002)
-    points = frame(spark, crowd, "lat double, lon double").select(geo.point().alias("point"))
-    seekers, targets = points.toDF("from_point"), points.toDF("to_point")
-    pairs = proximity.candidates(proximity.Grid(1_000), seekers, targets, 4, ["from_point"])
+    numbered = [(number, *position) for number, position in enumerate(crowd)]
+    points = frame(spark, numbered, "id int, lat double, lon double").select("id", geo.point())
+    seekers, targets = points.toDF("seeker", "from_point"), points.toDF("target", "to_point")
+    pairs = proximity.candidates(proximity.Grid(1_000), seekers, targets, 4)
     partners = pairs.groupBy("from_point").count().agg(F.count("*"), F.min("count"), F.max("count"))
     searches, fewest, most = partners.first()
     assert searches == len(crowd)

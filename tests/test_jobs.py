@@ -34,6 +34,7 @@ def test_usage_job_replaces_its_tables_and_csv_copies(spark, tiny_data, awkward_
     hourly = csv_rows(tmp_path / "csv" / "hourly_usage_summary")
     order = [(row["status_date"], int(row["status_hour"])) for row in hourly]
     assert order == sorted(order)
+    assert len(list((tmp_path / "csv" / "hourly_usage_summary").glob("*.csv"))) == 1
 
 
 def test_usage_job_hands_its_tables_to_the_jdbc_writer(spark, one_day, tmp_path, monkeypatch):

@@ -68,7 +68,7 @@ def test_running_total(sliced, backwards, counts):
         for key, points in SERIES.items()
         for time, _ in points
     }
-    rows = TIMELINE.with_running(sliced, "total", F.sum, "value", backwards=backwards)
+    rows = TIMELINE.with_running(sliced, "total", "sum", "value", backwards=backwards)
     assert by_point(rows, lambda row: row.total or 0) == wanted
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from kickstand.session import overridden
 from kickstand.sources import files, scratch
 from kickstand.sources.handover import read_csv, replace_named_table, write_csv
 from kickstand.sources.table import Snapshot, Table, current_version
@@ -50,6 +51,18 @@ def test_a_batch_written_twice_is_stored_once(spark, tmp_path, partition_by):
     assert contents(table.read_batches()) == [("a", 1, 1, 0), ("b", 1, 1, 1)]
 
 
+def test_a_heavy_partition_is_written_by_many_tasks_and_a_light_one_by_few(spark, tmp_path):
+    rows = spark.range(200_000, numPartitions=8).select(
+        F.md5(F.col("id").cast("string")).alias("key"),
+        F.lit(1).alias("value"),
+        F.when(F.col("id") % 100 == 0, 2).otherwise(1).alias("part"),
+    )
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        Table(spark, str(tmp_path / "table"), ROW, "part").replace(rows)
+    heavy, light = (list(tmp_path.glob(f"table/part={part}/*.parquet")) for part in (1, 2))
+    assert len(heavy) >= 4 and len(light) == 1
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), ROW, "part")
     table.replace(frame(spark, [("a", 1, 1), ("b", 1, 2), ("c", 1, 2)], ROW))

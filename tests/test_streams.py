@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from kickstand.feeds.decode import decode_topics
 from kickstand.jobs.history import StatusHistory
+from kickstand.jobs.upserts import ReportTable
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.schemas import STATUS
 from kickstand.sources.table import Snapshot, Table
@@ -157,6 +158,16 @@ def test_history_loads(spark, feeder, awkward_data):
     check(history.summary(), "archive_status_increment", awkward_data)
 
 
+def test_a_followed_table_rewrites_only_what_new_messages_touch(spark, feeder):
+    reports = ReportTable(spark, feeder.output)
+
+    def files_after(offset, time):
+        feeder.add("status_topic", [message(offset, time, station_id="a", last_reported=time)])
+        return set(reports.follow(feeder.stream()).wait().inputFiles())
+
+    assert files_after(1, START) < files_after(2, START + 86_400)
+
+
 def test_an_hour_closes_by_the_arrival_clock_at_its_deadline(spark, feeder):
     def closed_after(*messages):
         feeder.add("status_topic", list(messages))
@@ -247,10 +258,10 @@ def test_a_drifting_model_is_replaced(spark, feeder):
         if days.start == 7:
             feeder.forget_last_commit()
 
-    verdicts = job.table.read_batches().orderBy("batch_id").collect()
-    actions = [row.action for row in verdicts]
+    checks = job.table.read_batches().orderBy("batch_id").collect()
+    actions = [row.action for row in checks]
     assert actions == ["waiting", "promoted", "healthy", "promoted", "healthy"]
-    assert verdicts[3].challenger_rmse < 0.1 < 0.5 < verdicts[3].champion_rmse
+    assert checks[3].challenger_rmse < 0.1 < 0.5 < checks[3].champion_rmse
     served = spark.read.parquet(f"{feeder.output}/forecasts")
     assert served.count() == len(noons) * len(stations)
     means = dict(served.groupBy("model_version").avg("prediction").collect())
