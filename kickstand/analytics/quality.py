@@ -41,6 +41,50 @@ def join_loss(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataFra
     return audit.withColumn("joined_rows", F.col("pairs") * F.col("weather_rows")).drop("pairs")
 
 
+def unmatched_ids(status: DataFrame, info: DataFrame) -> DataFrame:
+    """The ids that report but have no description, so that every inner join drops them.
+
+    `likely_id` is the described station that differs only in case, outer spaces or leading zeros,
+    if there is exactly one.
+    """
+    described = grains.identified(info).select("station_id").distinct()
+    plain = F.ltrim(F.lower(F.trim("station_id")), F.lit("0"))
+    lookalikes = described.groupBy(plain.alias("plain_id")).agg(
+        F.when(F.count("*") == 1, F.min("station_id")).alias("likely_id")
+    )
+    reporting = grains.identified(status).groupBy("station_id")
+    reporting = reporting.agg(
+        F.count("*").alias("readings"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
+    )
+    unmatched = reporting.join(described, "station_id", "left_anti").withColumn("plain_id", plain)
+    return unmatched.join(lookalikes, "plain_id", "left").drop("plain_id")
+
+
+def corrections(status: DataFrame) -> DataFrame:
+    """Per date, how many reports were sent again, and how many of them ended with other counts.
+
+    That is how far a stream that keeps first arrivals differs from the tables that keep the last.
+    """
+    counts = (BIKES, DOCKS)
+    reports = grains.usable(status).groupBy(*grains.REPORT_KEY)
+    reports = reports.agg(
+        (F.min("msg_offset") < F.max("msg_offset")).alias("resent"),
+        *(F.min_by(name, "msg_offset").alias(f"first_{name}") for name in counts),
+        *(F.max_by(name, "msg_offset").alias(name) for name in counts),
+    )
+    same_bikes, same_docks = (F.col(name).eqNullSafe(F.col(f"first_{name}")) for name in counts)
+    change = F.abs(F.col(BIKES).cast("bigint") - F.col(f"first_{BIKES}"))
+    dates = grains.dated(reports).groupBy("status_date")
+    return dates.agg(
+        F.count("*").alias("reports"),
+        F.count_if("resent").alias("resent"),
+        F.count_if(~(same_bikes & same_docks)).alias("corrected"),
+        F.max(change).alias("max_bike_change"),
+    )
+
+
 def capacity_mismatches(status: DataFrame, info: DataFrame) -> DataFrame:
     """Per station, how often its counts missed the capacity that was known when it reported."""
     counts = (BIKES, DOCKS, "num_bikes_disabled", "num_docks_disabled")

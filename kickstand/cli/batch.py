@@ -17,7 +17,7 @@ from kickstand.jobs.forecast import (
 from kickstand.jobs.history import StatusHistory
 from kickstand.jobs.publish import publish_and_report, start_publisher
 from kickstand.jobs.quarantine import validate_topics
-from kickstand.jobs.usage import register_feeds, run_usage_report
+from kickstand.jobs.usage import in_reading_order, register_feeds, run_usage_report
 from kickstand.sources.dataset import Dataset, Landings
 from kickstand.sources.handover import Database, write_csv
 from kickstand.sources.schemas import FEEDS, INFO, STATUS, Feed
@@ -50,8 +50,9 @@ def usage(
 ) -> None:
     """Replace the joined, system utilization and hourly usage tables."""
     database = Database(jdbc_url, jdbc_connections) if jdbc_url else None
-    for table in run_usage_report(spark, Topics(status, info, weather), output, database).values():
-        table.show(truncate=False)
+    tables = run_usage_report(spark, Topics(status, info, weather), output, database)
+    for name, table in tables.items():
+        in_reading_order(name, table).show(truncate=False)
 
 
 def responses_to_usage(spark: SparkSession, landings: list[str], output: str) -> None:

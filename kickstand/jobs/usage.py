@@ -50,12 +50,15 @@ def run_usage_report(
 
     def store(name: str) -> DataFrame:
         table = replace_named_table(builders[name](), name, output)
-        is_hourly = name == HOURLY_USAGE_SUMMARY
-        rows = table.orderBy("status_date", "status_hour") if is_hourly else table
-        write_csv(rows, f"{output}/csv/{name}")
+        write_csv(in_reading_order(name, table), f"{output}/csv/{name}")
         if database:
             database.replace_table(table, name)
         log.info("Replaced the table %s and its copies.", name)
         return table
 
     return dict(zip(builders, in_parallel(spark, (partial(store, name) for name in builders))))
+
+
+def in_reading_order(name: str, table: DataFrame) -> DataFrame:
+    """The hourly summary by date and hour; the other tables have no order."""
+    return table.orderBy("status_date", "status_hour") if name == HOURLY_USAGE_SUMMARY else table

@@ -23,7 +23,7 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, *key: str, stored: bool = False):
-        """`stored` says that the rows come straight from a table and need not be stored again."""
+        """`stored` says that the rows come from a table or a cache and need no storing."""
         self.key = key
         self.rows = rows if stored else materialize(rows, "lookup")
         self.size_in_bytes = _size_in_memory(self.rows)

@@ -11,6 +11,17 @@ def join_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.join_loss(*Dataset(spark, data_dir).archives)
 
 
+def unmatched_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting ids that no description matches, with the station that each probably means."""
+    data = Dataset(spark, data_dir)
+    return quality.unmatched_ids(data.status_archive, data.info_archive)
+
+
+def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many reports were sent again and how many had their counts corrected."""
+    return quality.corrections(Dataset(spark, data_dir).status_archive)
+
+
 def capacity_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, how often its counts did not add up to the capacity known at the time."""
     data = Dataset(spark, data_dir)

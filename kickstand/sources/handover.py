@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kickstand.sources import files
+
 # RFC 4180 with nothing trimmed. Null is an empty field and empty text is "".
 _CSV_DIALECT = {
     "header": "true",
@@ -41,8 +43,9 @@ def write_json(rows: DataFrame, path: str) -> None:
 
 def replace_named_table(rows: DataFrame, name: str, output: str) -> DataFrame:
     """Make the rows the catalog table of that name, stored under <output>/tables."""
-    writer = rows.write.mode("overwrite").format("parquet")
-    writer.option("path", f"{output}/tables/{name}").saveAsTable(name)
+    # The catalog would take a relative path to start at the warehouse folder.
+    path = files.qualified(rows.sparkSession, f"{output}/tables/{name}")
+    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
     return rows.sparkSession.table(name)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kickstand.operators.lookup import Lookup
 from kickstand.sources.table import BATCH, Snapshot, Table
 
 
@@ -26,9 +27,7 @@ class FirstSeen:
         compared = rows.join(self._newest.before_batch(batch_id), "station_id", "left")
         ahead = compared.where(newest.isNull() | (time > newest))
         behind = compared.where(time < newest)
-        stored = self.table.read_batches(touched_by=behind).where(F.col(BATCH) < batch_id)
-        missed = behind.join(stored, ["station_id", self._time], "left_anti")
-        return ahead.unionByName(missed).select(*rows.columns)
+        return ahead.unionByName(self._not_stored(behind, batch_id)).select(*rows.columns)
 
     def append(self, unseen: DataFrame, batch_id: int) -> None:
         """Store what `unseen` returned for this batch."""
@@ -36,3 +35,10 @@ class FirstSeen:
         stations = times.unionByName(self._newest.before_batch(batch_id)).groupBy("station_id")
         self._newest.replace_in_batch(stations.agg(F.max("newest").alias("newest")), batch_id)
         self.table.append_batch(unseen, batch_id)
+
+    def _not_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """A plain anti-join would shuffle whole stored dates for the sake of a few late rows."""
+        key = ["station_id", self._time]
+        stored = self.table.read_batches(touched_by=rows).where(F.col(BATCH) < batch_id)
+        repeats = Lookup(rows.select(key), *key, stored=True).join(stored.select(key))
+        return rows.join(repeats, key, "left_anti")

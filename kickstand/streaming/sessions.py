@@ -49,8 +49,10 @@ class ReportingSessions:
         is_last = F.col("started") == F.max("started").over(Window.partitionBy("station_id"))
         added = {"is_last": is_last, BATCH: F.lit(batch_id).cast("bigint")}
         with cached(joined.withColumns(added)) as sessions:
-            self._earlier.append_batch(sessions.where(~F.col("is_last")), batch_id)
-            self._last.replace_in_batch(sessions.where("is_last"), batch_id)
+            # Without rebalancing, every batch would leave one file per shuffle partition.
+            earlier, last = sessions.where(~F.col("is_last")), sessions.where("is_last")
+            self._earlier.append_batch(earlier.hint("rebalance"), batch_id)
+            self._last.replace_in_batch(last.hint("rebalance"), batch_id)
 
     def read(self) -> DataFrame:
         """One row per session, as of the last batch that was stored whole."""

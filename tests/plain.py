@@ -33,6 +33,14 @@ def csv_rows(folder: Path) -> list[dict[str, str]]:
     return rows
 
 
+def dig(value, *path: str, kind):
+    """The finite JSON value at that path if it is of that kind, else None."""
+    for key in path:
+        value = value.get(key) if isinstance(value, dict) else None
+    is_unfit = isinstance(value, bool) or value in (math.inf, -math.inf)
+    return value if isinstance(value, kind) and not is_unfit else None
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

@@ -1,4 +1,4 @@
-"""Truck visits, unmet demand, rebalancing and outages on cases small enough to do by hand."""
+"""Truck visits, unmet demand and rebalancing, on made-up cases with known answers."""
 
 import hashlib
 import random
@@ -6,8 +6,7 @@ from collections import Counter
 
 import pytest
 
-from kickstand.analytics import operations, quality
-from tests import made_up
+from kickstand.analytics import operations
 from tests.plain import frame
 
 STATUS = (
@@ -62,14 +61,3 @@ def test_a_crowded_zone_is_rebalanced_as_if_bike_by_bike(spark, monkeypatch):
     found = {(row.from_station, row.to_station): row.bikes for row in moves}
     assert found == Counter(zip(spare, missing))
     assert len(found) == len(moves) < len(bikes)
-
-
-def test_an_outage_is_a_silence_longer_than_usual_for_its_feed(spark):
-    arrivals = [(made_up.at(seconds),) for seconds in (5, 5, 15, 26, 29, 100)]
-    feed = frame(spark, arrivals, "received_at timestamp")
-    found = quality.outages(feed, feed, feed, silences=(10, 70, 71)).collect()
-    assert sorted((row.source, row.silent_seconds) for row in found) == [
-        ("station_information", 71),
-        ("station_status", 11),
-        ("station_status", 71),
-    ]

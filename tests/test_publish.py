@@ -13,7 +13,7 @@ from kickstand.sources.dataset import Landings
 from kickstand.sources.schemas import STATUS
 from kickstand.streaming.runner import wait_for
 from tests import made_up
-from tests.plain import assert_same, expected
+from tests.plain import assert_same, dig, expected
 
 
 def answers(data_dir, table):
@@ -26,12 +26,6 @@ def answers(data_dir, table):
             yield response, body
 
 
-def dig(value, *path, kind):
-    for key in path:
-        value = value.get(key) if isinstance(value, dict) else None
-    return value if isinstance(value, kind) and not isinstance(value, bool) else None
-
-
 @pytest.mark.parametrize("data", ["awkward_data", "small_data"])
 @pytest.mark.parametrize(
     "query, table, count",

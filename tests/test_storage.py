@@ -1,6 +1,7 @@
 """CSV, tables and scratch space."""
 
 import itertools
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -26,7 +27,8 @@ def replace_by_key(stored, changes):
 
 
 def test_csv_keeps_every_text(spark, tmp_path):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\x00", "a", "﻿"]
+    """The texts are made up from every character that CSV treats specially."""
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\x00", "a", "\ufeff"]
     texts = ["".join(parts) for parts in itertools.product(pieces, repeat=3)]
     texts += [None, "NULL", "null", "\\N", "007", "text", "é", "\U0001f6b2", "x" * 100_000]
     rows = [(text, index, text) for index, text in enumerate(texts)]
@@ -42,6 +44,11 @@ def test_a_named_table_is_replaced_whatever_it_held(spark, tmp_path):
     assert contents(spark.table("replaced_in_test")) == [("a", 1, 1)]
 
 
+def test_a_named_table_lies_under_a_relative_output_folder_too(spark, tmp_path):
+    replace_named_table(spark.range(5), "placed_in_test", os.path.relpath(tmp_path / "out put"))
+    assert any((tmp_path / "out put" / "tables" / "placed_in_test").glob("*.parquet"))
+
+
 @pytest.mark.parametrize("partition_by", [None, "part"])
 def test_a_batch_written_twice_is_stored_once(spark, tmp_path, partition_by):
     table = Table(spark, str(tmp_path / "table"), ROW, partition_by)

@@ -1,4 +1,4 @@
-"""Naming topics, and what is asked of the Kafka connector. No broker is involved."""
+"""Naming topics, and what is asked of the Kafka connector. The brokers are made up."""
 
 import pytest
 from pyspark.sql import DataFrameReader
