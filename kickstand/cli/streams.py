@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kickstand.feeds.decode import decode_info, decode_weather
 from kickstand.sources.schemas import STATUS
 from kickstand.sources.topics import Topic, stream_parquet
-from kickstand.streaming import alerts, ingest, joins, refresh, scoring, sessions, totals
+from kickstand.streaming import alerts, closing, ingest, joins, refresh, scoring, sessions, totals
 
 
 def stream_export(
@@ -54,7 +54,7 @@ def stream_closed_hours(
     spark: SparkSession, status: Topic, output: str, every: str | None = None
 ) -> None:
     """Publish each hour's totals once, ten minutes after it ends."""
-    totals.start_closed_hours(status.stream(spark), output, every).wait()
+    closing.start_closed_hours(status.stream(spark), output, every).wait()
 
 
 def stream_sliding(

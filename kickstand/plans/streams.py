@@ -9,7 +9,7 @@ from kickstand.sources.dataset import Dataset
 from kickstand.sources.schemas import STATUS
 from kickstand.sources.scratch import new_folder
 from kickstand.sources.topics import stream_parquet
-from kickstand.streaming import alerts, ingest, joins, refresh, scoring, sessions, totals
+from kickstand.streaming import alerts, closing, ingest, joins, refresh, scoring, sessions, totals
 from kickstand.streaming.replay import AT_ONCE, replay
 from kickstand.streaming.runner import StreamJob
 
@@ -46,7 +46,7 @@ def stream_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's totals, published once ten minutes after the hour ends."""
-    return totals.start_closed_hours(_status(spark, data_dir), _output(spark)).wait()
+    return closing.start_closed_hours(_status(spark, data_dir), _output(spark)).wait()
 
 
 def stream_sliding_utilization(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Streaming aggregations over status messages. All of them combine rows before the shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
@@ -8,13 +8,11 @@ from kickstand.feeds.decode import READING, decode_status
 from kickstand.functions import clock
 from kickstand.functions.measures import BIKES, DOCKS, availability_totals, utilization
 from kickstand.operators.latest import latest
-from kickstand.session import overridden
 from kickstand.sources.frames import cached, extended
-from kickstand.sources.schemas import MESSAGE
 from kickstand.sources.scratch import materialize
-from kickstand.sources.table import Snapshot, Table
+from kickstand.sources.table import Snapshot
 from kickstand.streaming.firsts import FirstSeen
-from kickstand.streaming.runner import StreamJob, append_to, start, start_batches, upsert_into
+from kickstand.streaming.runner import StreamJob, start_batches, upsert_into
 
 _STATION_HOUR = "station_id string, hour bigint, status_date date"
 _HOUR_TOTALS = (
@@ -93,41 +91,3 @@ def _add_to_hours(totals: DataFrame, sums: DataFrame, newcomers: DataFrame) -> D
     return hours.groupBy("status_hour", "status_date").agg(
         *(F.sum(name).alias(name) for name in figures)
     )
-
-
-def late_messages(spark: SparkSession, output: str) -> Table:
-    """Where `start_closed_hours` keeps the messages that missed their hour's deadline."""
-    return Table(spark, f"{output}/late_status", MESSAGE)
-
-
-def start_closed_hours(
-    status: DataFrame, output: str, every: str | None = None, grace_seconds: int = 600
-) -> StreamJob:
-    """Publish each hour's totals once, `grace_seconds` after it ends, and set later messages aside.
-
-    Hours close by the arrival clock, not by the stations' clocks, some of which run ahead. Spark
-    follows the slower of two watermarks, so arrivals get one of their own; they also feed that of
-    the readings, which therefore is never the slower.
-    """
-    messages = grains.usable(decode_status(status, READING))
-    deadline = clock.floor_to("last_reported", clock.HOUR) + clock.HOUR + grace_seconds
-    on_time = F.col("received_at") < F.timestamp_seconds(deadline)
-    readings = messages.where(on_time).withColumn("time", F.timestamp_seconds("last_reported"))
-    arrivals = status.select(F.col("received_at").alias("time"))
-    grace = f"{grace_seconds} seconds"
-    events = (
-        readings.select("time", *READING)
-        .unionByName(arrivals, allowMissingColumns=True)
-        .withWatermark("time", grace)
-        .unionByName(arrivals.withWatermark("time", grace), allowMissingColumns=True)
-    )
-    hours = events.groupBy(F.window("time", "1 hour"))
-    hours = hours.agg(F.count("station_id").alias("readings"), *availability_totals())
-    closed = hours.where(F.col("readings") > 0)
-    closed = closed.select(F.col("window.start").alias("hour_start"), *hours.columns[1:])
-
-    spark = status.sparkSession
-    with overridden(spark, {"spark.sql.streaming.multipleWatermarkPolicy": "min"}):
-        job = append_to(closed, output, "closed_hours", every)
-    late = late_messages(spark, output).sink(messages.where(~on_time).select(*MESSAGE.names))
-    return StreamJob(job.table, [*job.queries, start(late, output, "late_status", every)])

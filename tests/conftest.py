@@ -4,8 +4,9 @@ import pytest
 
 from kickstand.operators.lookup import BROADCAST_LIMIT
 from kickstand.plans.streams import stream_ingest_status
-from kickstand.session import local_session, overridden
+from kickstand.session import local_session
 from tests import made_up
+from tests.settings import overridden
 from tests.side_by_side import SideBySide
 
 # The tests run thousands of tiny jobs, for which start-up speed matters more than peak speed.

@@ -15,8 +15,8 @@ from kickstand.operators.rolling import trailing_stats
 from kickstand.operators.salting import salt
 from kickstand.operators.smoothing import with_smoothed
 from kickstand.operators.timeline import Timeline, with_even_slices
-from kickstand.session import overridden
 from tests.plain import frame
+from tests.settings import overridden
 
 TIMELINE = Timeline("key", "time", "slice")
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from kickstand.plans import feeds, network, operations, stations, weather
-from kickstand.session import overridden
+from tests.settings import overridden
 
 
 @pytest.fixture

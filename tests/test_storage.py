@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from kickstand.session import overridden
 from kickstand.sources import files, scratch
 from kickstand.sources.handover import read_csv, replace_named_table, write_csv
 from kickstand.sources.table import Snapshot, Table, current_version
 from tests.plain import frame
+from tests.settings import overridden
 
 ROW = "key string, value int, part int"
 

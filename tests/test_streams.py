@@ -16,7 +16,7 @@ from kickstand.sources.dataset import Dataset
 from kickstand.sources.schemas import STATUS
 from kickstand.sources.table import Snapshot, Table
 from kickstand.sources.topics import stream_parquet
-from kickstand.streaming import alerts, ingest, joins, refresh, sessions, totals
+from kickstand.streaming import alerts, closing, ingest, joins, refresh, sessions, totals
 from kickstand.streaming.replay import AT_ONCE, replay
 from tests import made_up
 from tests.made_up import START, message
@@ -88,7 +88,7 @@ def check(rows, name, data_dir):
         ("stream_drop_repeats", ingest.start_first_arrivals),
         ("stream_latest_status", totals.start_latest_status),
         ("stream_sliding_utilization", totals.start_sliding_utilization),
-        ("stream_closed_hours", totals.start_closed_hours),
+        ("stream_closed_hours", closing.start_closed_hours),
         ("stream_empty_alerts", alerts.start_empty_alerts),
     ],
 )
@@ -171,14 +171,26 @@ def test_a_followed_table_rewrites_only_what_new_messages_touch(spark, feeder):
 def test_an_hour_closes_by_the_arrival_clock_at_its_deadline(spark, feeder):
     def closed_after(*messages):
         feeder.add("status_topic", list(messages))
-        hours = totals.start_closed_hours(feeder.stream(), feeder.output).wait()
+        hours = closing.start_closed_hours(feeder.stream(), feeder.output).wait()
         return [row.readings for row in hours.collect()]
 
     deadline, reading = START + 4_200, {"station_id": "a", "last_reported": START}
     clock_ahead = message(2, deadline - 0.001, station_id="b", last_reported=START + 86_400)
     assert closed_after(message(1, deadline - 0.001, **reading), clock_ahead) == []
     assert closed_after(message(3, deadline, **reading)) == [1]
-    late = totals.late_messages(spark, feeder.output).read()
+    late = closing.late_messages(spark, feeder.output).read()
+    assert [row.msg_offset for row in late.collect()] == [3]
+
+
+def test_an_hour_is_published_by_the_batch_that_closes_it_and_never_revised(spark, feeder):
+    reading = {"station_id": "a", "last_reported": START}
+    feeder.add("status_topic", [message(1, START, **reading), message(2, START + 4_200)])
+    closing.start_closed_hours(feeder.stream(), feeder.output).wait()
+    feeder.add("status_topic", [message(3, START + 1, **reading)])
+    job = closing.start_closed_hours(feeder.stream(), feeder.output)
+    job.wait()
+    assert [(row.readings, row.batch_id) for row in job.table.read_batches().collect()] == [(1, 0)]
+    late = closing.late_messages(spark, feeder.output).read()
     assert [row.msg_offset for row in late.collect()] == [3]
 
 
