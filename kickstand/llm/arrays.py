@@ -56,6 +56,15 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct value, in ascending order, and each value's rank among them."""
+    order = np.argsort(values)
+    runs = run_bounds(values[order])
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = row_numbers(runs)
+    return order[runs[:-1]], ranks
+
+
 def row_numbers(bounds: np.ndarray) -> np.ndarray:
     """The row to which each value belongs."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -17,8 +17,9 @@ from kickstand.sources import files
 from kickstand.sources.scratch import new_folder
 
 # Working arrays are tens of times as large as the text. This keeps them to some tens of MB.
-_PORTION_BYTES = 2 * 2**20
+PORTION_BYTES = 2 * 2**20
 
+_ROW_BYTES = 16
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
 
@@ -51,16 +52,23 @@ def texts_of(documents: DataFrame) -> DataFrame:
     )
 
 
-def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts in UTF-8."""
-    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def parts_needed(texts: DataFrame, part_bytes: int) -> int:
+    """Into how many parts the texts must be dealt for each to hold `part_bytes` on average."""
+    size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    return size // part_bytes + 1
 
 
-def portions(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that column `by` holds at most `_PORTION_BYTES` and one more row in each."""
+def portions(
+    batches: Iterable[pa.RecordBatch], by: str = "text", size: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into portions of at most `size` bytes and one more row.
+
+    The column `by` holds the content that counts, or its size.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch[by]).fill_null(0).to_numpy()
-        for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // _PORTION_BYTES)):
+        lengths = batch[by] if pa.types.is_integer(batch[by].type) else pc.binary_length(batch[by])
+        lengths = lengths.fill_null(0).to_numpy()
+        for start, end in pairwise(run_bounds(bounds_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)
 
 

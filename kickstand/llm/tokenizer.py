@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from kickstand.llm.arrays import bounds_of, ranges, to_lists
+from kickstand.llm.tasks import ship_package
 from kickstand.llm.words import split_words
 
 # A worker's memory of words takes 16 bytes a slot and 2 or 4 bytes an id.
@@ -114,6 +115,7 @@ class SharedTokenizer:
     """A tokenizer file on its way to the executors, which need no copy of their own."""
 
     def __init__(self, spark: SparkSession, path: str):
+        ship_package(spark)
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
     def encoder(self) -> Encoder:
