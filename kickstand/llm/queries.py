@@ -4,18 +4,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.llm.captures import assemble_captures, read_records
+from kickstand.llm.chunk_reuse import encode_documents, round_trip_digests
 from kickstand.llm.digest_index import DigestIndex, digest_documents
 from kickstand.llm.joins import salted_join
+from kickstand.llm.kneser_ney import train_kneser_ney
+from kickstand.llm.language_id import identify_languages, train_language_model
 from kickstand.llm.packing import pack_documents
+from kickstand.llm.prefix_join import PrefixJoin
 from kickstand.llm.pseudonyms import pseudonymize
 from kickstand.llm.settings import pseudonym_key
 from kickstand.llm.tables import read_documents, read_pages
 from kickstand.llm.token_shards import read_shards, write_shards
-from kickstand.llm.tokenizer import word_bpe_path
+from kickstand.llm.tokenizer import SharedTokenizer, word_bpe_path
 from kickstand.llm.warc_writer import write_archives
 from kickstand.sources.scratch import materialize, new_folder
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text under a trigram model of nine tenths of them; the rest is `held_out`."""
+    documents, held_out = read_documents(spark, data_dir), _fold(10) == 0
+    model = train_kneser_ney(documents.where(~held_out), new_folder(spark, "ngrams"))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's language, as learned from three quarters of them; the rest is `held_out`."""
+    documents, held_out = read_documents(spark, data_dir), _fold(4) == 2
+    found = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with pseudonyms in place of its personal data, and what was replaced."""
     documents = read_documents(spark, data_dir).select("doc_id", "text")
@@ -28,6 +55,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum(pieces)
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every text, reusing shared chunks, decode it again and give digests of both."""
+    tokenizer = SharedTokenizer(spark, word_bpe_path())
+    encoded = encode_documents(read_documents(spark, data_dir), tokenizer)
+    return round_trip_digests(encoded, tokenizer)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the files back and say how each page's payload is stored."""
     folder = new_folder(spark, "archives")
@@ -80,6 +114,11 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum(read_shards(spark, folder))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 90% of their three-word shingles."""
+    return PrefixJoin(read_documents(spark, data_dir), width=3, percent=90).components()
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
