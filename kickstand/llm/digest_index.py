@@ -16,19 +16,6 @@ from kickstand.sources.scratch import materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
-DUPLICATE_GROUPS_SQL = r"""
-SELECT doc_id,
-       first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id) AS keep_id,
-       count(*) OVER (PARTITION BY text_sha256) AS group_size,
-       keep_id = doc_id AS kept,
-       text_sha256
-FROM (
-  SELECT doc_id, length(coalesce(text, '')) AS n_chars,
-         sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
-  FROM documents
-)
-"""
-
 
 def text_digest(text: Column) -> Column:
     """The SHA-256 of a text without its ASCII white space."""

@@ -19,6 +19,49 @@ from kickstand.llm.tokenizer import SharedTokenizer, word_bpe_path
 from kickstand.llm.warc_writer import write_archives
 from kickstand.sources.scratch import materialize, new_folder
 
+# What SQL can state of the results, for DuckDB over views named like the tables. The first
+# statement also needs a function crc32 of text.
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS (
+  SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
+         unnest(list_append(regexp_extract_all(
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           '[^\x20\x09-\x0D]+'), ' end')) AS token
+  FROM documents
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT sum(c)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY ALL
+"""
+
+PAYLOAD_RECORDS_SQL = """
+SELECT page_id, payload_bytes, payload_digest,
+       if(original IS NULL, 'response', 'revisit') AS record_type, original AS refers_to
+FROM (
+  SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+         sha256(coalesce(html, '')) AS payload_digest,
+         CASE WHEN payload_bytes >= 100
+              THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS original
+  FROM pages
+)
+"""
+
+DUPLICATE_GROUPS_SQL = r"""
+SELECT doc_id,
+       first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       keep_id = doc_id AS kept,
+       text_sha256
+FROM (
+  SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+         sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+  FROM documents
+)
+"""
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text under a trigram model of nine tenths of them; the rest is `held_out`."""
@@ -75,22 +118,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "response.record_type",
         "response.original_id",
         "capture_id",
-        "target_uri",
-        F.col("request.first_line").alias("request_line"),
     )
     pages = materialize(pages, "captures")
     originals = pages.select(
         F.col("capture_id").alias("original_id"), F.col("page_id").alias("refers_to")
     )
-    return salted_join(pages, originals, "original_id", "left").select(
-        "page_id",
-        "payload_bytes",
-        "payload_digest",
-        "record_type",
-        "refers_to",
-        "target_uri",
-        "request_line",
-    )
+    return salted_join(pages, originals, "original_id", "left").drop("original_id", "capture_id")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
