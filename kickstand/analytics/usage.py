@@ -40,10 +40,11 @@ def joined_data(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataF
     conditions = grains.timed_weather(weather).select(
         F.col("weather_date").alias("status_date"), *grains.CONDITIONS
     )
-    # Adaptive execution would size the tasks by their input, which the joins multiply.
-    rows = readings.repartition(shuffle_partitions(status.sparkSession))
-    rows = Lookup(descriptions.distinct(), "station_id").join(rows)
-    rows = Lookup(conditions.distinct(), "status_date").join(rows)
+    stations = Lookup(descriptions.distinct(), "station_id")
+    if stations.is_broadcast:
+        # Adaptive execution would size the tasks by their input, which the joins multiply.
+        readings = readings.repartition(shuffle_partitions(status.sparkSession))
+    rows = Lookup(conditions.distinct(), "status_date").join(stations.join(readings))
     return rows.select(
         *descriptions.columns,
         "available_bikes",

@@ -34,8 +34,17 @@ class Lookup:
         limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT))
         return self.size_in_bytes <= int(limit)
 
-    def join(self, facts: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
-        """Join distinct facts on the key and an optional condition; `how` is "inner" or "left"."""
+    def join(
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        where: Column | None = None,
+        stored: bool = False,
+    ) -> DataFrame:
+        """Join distinct facts on the key and an optional condition; `how` is "inner" or "left".
+
+        Salting reads the facts twice, so it stores them first unless they are cached or `stored`.
+        """
         if how not in ("inner", "left"):
             raise ValueError(f"A lookup joins 'inner' or 'left', not {how!r}.")
         for name in self.key:
@@ -44,6 +53,7 @@ class Lookup:
         if self.is_broadcast:
             table, key = F.broadcast(self.rows), self.key
         else:
+            facts = facts if stored or facts.is_cached else materialize(facts, "facts")
             facts, table = salt(facts, self.rows, self.key)
             table, key = table.hint("merge"), (*self.key, SALT)
         aliases = {name: f"_table_{name}" for name in key}

@@ -30,6 +30,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder."""
+    system, location = locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = locate(spark, path)

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.sources import files
 
+# The tables made inside the innermost `freed_afterwards` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir; only a local session may leave it unset."""
@@ -33,19 +37,53 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and return them as a table that outlives any executor."""
-    return _store(rows, new_folder(rows.sparkSession, label))
+    folder = new_folder(rows.sparkSession, label)
+    _made_in_block.get([]).append(folder)
+    return _store(rows, folder)
+
+
+@contextmanager
+def freed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """For work that stores its own results: what it materializes goes when the block ends."""
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            _remove(spark, folder)
 
 
 @contextmanager
 def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for streams that never end: the new folder goes when the block does."""
+    """Like `materialize`, for one table that goes when the block ends."""
     folder = new_folder(rows.sparkSession, "batch")
     try:
         yield _store(rows, folder)
     finally:
-        system, location = files.locate(rows.sparkSession, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+        _remove(rows.sparkSession, folder)
+
+
+@contextmanager
+def own_schema(spark: SparkSession) -> Iterator[str]:
+    """A new catalog schema, for named tables that must neither replace real ones nor outlast a run.
+
+    The names go when the block ends. The tables' files and DataFrames made from them stay valid.
+    """
+    name = f"kickstand_{uuid.uuid4().hex}"
+    location = new_folder(spark, "schema").replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE SCHEMA {name} LOCATION '{location}'")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP SCHEMA {name} CASCADE")
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = files.locate(spark, own_folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

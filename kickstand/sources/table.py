@@ -109,11 +109,11 @@ class Table:
         return reader.parquet(*folders).select(*schema.names)
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
-        """The stored partitions in which the rows fall. It fetches one value per folder."""
-        name = F.ifnull(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        values = rows.select(name).distinct().collect()
-        folders = [f"{self.path}/{self.partition_by}={value}" for (value,) in values]
-        return [folder for folder in folders if files.exists(self.spark, folder)]
+        """The stored partitions in which the rows fall. Only their names are fetched."""
+        value = F.ifnull(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        names = rows.select(F.concat(F.lit(f"{self.partition_by}="), value).alias("name"))
+        stored = names.where(F.col("name").isin(files.names_in(self.spark, self.path)))
+        return [f"{self.path}/{name}" for (name,) in stored.distinct().collect()]
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """The table's columns, shuffled so that each partition gets few files of a good size."""

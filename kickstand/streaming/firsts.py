@@ -24,7 +24,8 @@ class FirstSeen:
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The rows that no earlier batch stored. They are read more than once, so cache them."""
         time, newest = F.col(self._time), F.col("newest")
-        compared = rows.join(self._newest.before_batch(batch_id), "station_id", "left")
+        stations = Lookup(self._newest.before_batch(batch_id), "station_id", stored=True)
+        compared = stations.join(rows, "left", stored=True)
         ahead = compared.where(newest.isNull() | (time > newest))
         behind = compared.where(time < newest)
         return ahead.unionByName(self._not_stored(behind, batch_id)).select(*rows.columns)
@@ -40,5 +41,5 @@ class FirstSeen:
         """A plain anti-join would shuffle whole stored dates for the sake of a few late rows."""
         key = ["station_id", self._time]
         stored = self.table.read_batches(touched_by=rows).where(F.col(BATCH) < batch_id)
-        repeats = Lookup(rows.select(key), *key, stored=True).join(stored.select(key))
+        repeats = Lookup(rows.select(key), *key, stored=True).join(stored.select(key), stored=True)
         return rows.join(repeats, key, "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kickstand.operators.latest import latest
+from kickstand.sources.scratch import freed_afterwards
 from kickstand.sources.table import Snapshot, Table
 
 _WATCH_SECONDS = 5
@@ -63,7 +64,12 @@ def start_batches(
     every: str | None,
 ) -> StreamingQuery:
     """Hand each batch and its number to `process`; after a stop, the last may come again."""
-    return start(rows.writeStream.foreachBatch(process), output, name, every)
+
+    def process_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with freed_afterwards(batch.sparkSession):
+            process(batch, batch_id)
+
+    return start(rows.writeStream.foreachBatch(process_and_tidy_up), output, name, every)
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
