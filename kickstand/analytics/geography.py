@@ -58,6 +58,8 @@ def neighborhoods(info: DataFrame, walk_m: float = 500) -> DataFrame:
     Stations in one grid cell are linked by construction, so only cells need to be connected.
     """
     grid = proximity.Grid(walk_m)
+    if grid.cell_edge_m * 2**components.AXIS_BITS <= 2 * geo.EARTH_RADIUS_M:
+        raise ValueError(f"A walk of {walk_m} m needs more cells than can be numbered; try 11 m.")
     stations = grains.positioned(info, "capacity").withColumn("point", geo.point())
     stations = materialize(stations.select("station_id", "capacity", "point"), "stations")
     links = proximity.linked_cells(grid, stations, "station_id")

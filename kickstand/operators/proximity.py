@@ -44,10 +44,13 @@ class Grid:
 
     reach_m: float
 
+    @property
+    def cell_edge_m(self) -> float:
+        return 0.999 * geo.chord_m(self.reach_m) / math.sqrt(3)
+
     def cube(self, point: str, size: int) -> Column:
         """The x, y, z index of the cube of that size which holds the point."""
-        cell_edge = 0.999 * geo.chord_m(self.reach_m) / math.sqrt(3)
-        finest_edge = cell_edge / 2**_CELL
+        finest_edge = self.cell_edge_m / 2**_CELL
         from_corner = {axis: F.col(point)[axis] + geo.EARTH_RADIUS_M for axis in "xyz"}
         return F.struct(
             *(

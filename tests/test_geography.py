@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from kickstand.analytics import geography
 from kickstand.functions import geo
 from kickstand.operators import proximity
 from tests import made_up
@@ -65,3 +66,8 @@ def test_a_crowd_is_not_compared_pair_by_pair(spark):
     searches, fewest, most = partners.first()
     assert searches == len(crowd)
     assert 4 <= fewest and most < len(crowd) / 4
+
+
+def test_a_walk_too_short_for_the_grid_is_refused():
+    with pytest.raises(ValueError, match="11 m"):
+        geography.neighborhoods(None, walk_m=10)
