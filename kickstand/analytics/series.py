@@ -7,7 +7,6 @@ from kickstand.feeds import grains
 from kickstand.functions import clock
 from kickstand.functions.measures import BIKES, DOCKS, utilization, weighted_mean
 from kickstand.operators import quantiles
-from kickstand.operators.latest import latest
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.rolling import trailing_stats
 from kickstand.operators.smoothing import with_smoothed
@@ -50,8 +49,8 @@ def hourly_grid(status: DataFrame, carry_hours: int = 3) -> DataFrame:
     """Each station's counts at every full hour, from a report less than `carry_hours` old."""
     first_hour = clock.floor_to(F.col("last_reported") + (clock.HOUR - 1), clock.HOUR)
     rows = grains.usable(status).withColumn("first_hour", first_hour)
-    kept = ["last_reported", BIKES, DOCKS]
-    sources = latest(rows, ["station_id", "first_hour"], grains.NEWEST_REPORT, kept)
+    second = F.col("last_reported") - F.col("first_hour") + clock.HOUR
+    sources = grains.last_in_span(rows, "first_hour", second, "last_reported", BIKES, DOCKS)
     superseded = F.lead("first_hour").over(Window.partitionBy("station_id").orderBy("first_hour"))
     end = F.least(superseded, F.col("first_hour") + carry_hours * clock.HOUR)
     hours = F.sequence("first_hour", F.col("end") - clock.HOUR, F.lit(clock.HOUR))

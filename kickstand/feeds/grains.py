@@ -7,7 +7,7 @@ sends, it has at most one report a second, 24 station-hours a date and one stati
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions import clock, geo
@@ -53,18 +53,23 @@ def rated_reports(status: DataFrame) -> DataFrame:
     return reports(rated, "utilization_rate")
 
 
+def last_in_span(status: DataFrame, span: str, second: Column, *columns: str) -> DataFrame:
+    """The columns of the newest row per station and `span`, a day at most, with its `second`."""
+    finalists = _finalists(status, span, second, columns)
+    return latest(finalists, ["station_id", span], NEWEST_REPORT, columns)
+
+
 def station_hours(status: DataFrame) -> DataFrame:
     """Each station's last counts and utilization_rate per clock `hour`, in epoch seconds."""
     rows = usable(status).withColumn("hour", clock.floor_to("last_reported", clock.HOUR))
-    last = latest(rows, ["station_id", "hour"], NEWEST_REPORT, [BIKES, DOCKS])
+    last = last_in_span(rows, "hour", _second_of_day(), BIKES, DOCKS)
     return last.withColumn("utilization_rate", utilization())
 
 
 def station_days(status: DataFrame, *columns: str) -> DataFrame:
     """Each station's last time, counts, utilization_rate and other columns per status_date."""
     kept = ["last_reported", BIKES, DOCKS, *columns]
-    finalists = _daily_finalists(usable(status), kept)
-    last = latest(finalists, ["station_id", "status_date"], NEWEST_REPORT, kept)
+    last = last_in_span(dated(usable(status)), "status_date", _second_of_day(), *kept)
     return last.withColumn("utilization_rate", utilization())
 
 
@@ -72,26 +77,39 @@ def newest_status(status: DataFrame, *columns: str) -> DataFrame:
     """The time and other columns of each station's newest row. One without a time is oldest."""
     timed = identified(status).withColumn("last_reported", clock.time_or_null("last_reported"))
     kept = ["last_reported", *columns]
-    return latest(_daily_finalists(timed, kept), ["station_id"], NEWEST_REPORT, kept)
+    finalists = _finalists(dated(timed), "status_date", _second_of_day(), kept)
+    return latest(finalists, ["station_id"], NEWEST_REPORT, kept)
+
+
+def newest_arrival(rows: DataFrame) -> Column:
+    """The epoch second that stands for now, so that no answer depends on when it is asked."""
+    return F.lit(rows.agg(F.unix_seconds(F.max("received_at"))).first()[0]).cast("bigint")
+
+
+def current_status(status: DataFrame, now: Column, *columns: str) -> DataFrame:
+    """Like `newest_status`, among the reports that have a time and do not lie ahead."""
+    return newest_status(usable(status).where(F.col("last_reported") <= now), *columns)
+
+
+def _second_of_day() -> Column:
+    return F.ifnull(F.pmod("last_reported", F.lit(clock.DAY)), F.lit(0))
 
 
-def _daily_finalists(status: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per station and date, a few rows, nearly always one, among which is the newest.
+def _finalists(status: DataFrame, span: str, second: Column, columns: Sequence[str]) -> DataFrame:
+    """Per station and span, a few rows, nearly always one, among which is the newest.
 
     Choosing by time and offset would make Spark sort every row. Packed into one number, the two
     fit a hash aggregate, which is twice as fast. Offset bits that find no room join the key.
     """
     offset = F.col("msg_offset")
-    second = F.ifnull(F.pmod("last_reported", F.lit(clock.DAY)), F.lit(0))
     low_bits = offset.bitwiseAND(2**_PACKED_OFFSET_BITS - 1)
-    packed = dated(status).withColumns(
+    packed = status.withColumns(
         {
             "_high_bits": F.shiftright(offset, _PACKED_OFFSET_BITS),
             "_rank": F.shiftleft(second, _PACKED_OFFSET_BITS) + low_bits,
         }
     )
-    key = ["station_id", "status_date", "_high_bits"]
-    return latest(packed, key, ["_rank"], [*NEWEST_REPORT, *columns])
+    return latest(packed, ["station_id", span, "_high_bits"], ["_rank"], [*NEWEST_REPORT, *columns])
 
 
 def directory(info: DataFrame, *columns: str) -> DataFrame:
