@@ -62,6 +62,40 @@ def reports_with_weather(
     )
 
 
+def align_observations(
+    weather: DataFrame, status: DataFrame, zone: str = "UTC", span: int = 900
+) -> DataFrame:
+    """Each observation, stamped by a clock in `zone`, at its instant in UTC.
+
+    It comes with the number and mean bikes of the reports made in the `span` seconds from then.
+    Reports are first added up by the second, so the join does not grow with the stations.
+    """
+    local = weather.withColumn("local", clock.parse_minute("timestamp"))
+    instant = clock.from_wall_clock(F.col("local"), zone, F.col("received_at"))
+    timed = local.withColumn("observed", instant).dropna(subset="observed")
+    shown = ["timestamp", "local", "temperature"]
+    observations = latest(timed, ["observed"], ["msg_offset"], shown)
+    first, last = F.col("observed"), F.col("observed") + span - 1
+    buckets = F.array_distinct(F.array(clock.floor_to(first, span), clock.floor_to(last, span)))
+
+    seconds = grains.reports(status, BIKES).groupBy("last_reported")
+    seconds = seconds.agg(
+        F.count("*").alias("reports"), F.sum(BIKES).alias("bikes"), F.count(BIKES).alias("counted")
+    )
+    time = F.col("last_reported")
+    in_span = (F.col("bucket") == clock.floor_to(time, span)) & time.between(first, last)
+    matched = observations.withColumn("bucket", F.explode(buckets)).join(seconds, in_span, "left")
+    return matched.groupBy(
+        F.timestamp_seconds("observed").alias("weather_time"),
+        F.col("timestamp").alias("local_time"),
+        (F.col("local") - F.col("observed")).cast("int").alias("utc_offset_seconds"),
+        "temperature",
+    ).agg(
+        F.ifnull(F.sum("reports"), F.lit(0)).alias("reports"),
+        F.try_divide(F.sum("bikes"), F.sum("counted")).alias("avg_bikes"),
+    )
+
+
 def utilization_by_weather(status: DataFrame, weather: DataFrame, band: int = 5) -> DataFrame:
     """Utilization and the share of empty stations per temperature band, dry or wet."""
     hours = _rated_hours_with(status, weather, "temperature", "precipitation")

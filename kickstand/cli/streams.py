@@ -46,7 +46,7 @@ def stream_hourly(
     spark: SparkSession, status: Topic, weather: Topic, output: str, every: str | None = None
 ) -> None:
     """Keep the hourly usage summary current."""
-    conditions = decode_weather(weather.read(spark))
+    conditions = decode_weather(weather.read(spark), weather.zone)
     totals.start_hourly_usage(status.stream(spark), conditions, output, every).wait()
 
 
@@ -88,7 +88,8 @@ def stream_weather_join(
     spark: SparkSession, status: Topic, weather: Topic, output: str, every: str | None = None
 ) -> None:
     """Join the live status and weather topics by quarter hour."""
-    joins.start_weather_join(status.stream(spark), weather.stream(spark), output, every).wait()
+    streams = status.stream(spark), weather.stream(spark)
+    joins.start_weather_join(*streams, output, every, weather.zone).wait()
 
 
 def stream_alerts(
@@ -126,7 +127,7 @@ def stream_refresh(
 
 
 def _decoded(spark: SparkSession, info: Topic, weather: Topic) -> tuple[DataFrame, DataFrame]:
-    return decode_info(info.read(spark)), decode_weather(weather.read(spark))
+    return decode_info(info.read(spark)), decode_weather(weather.read(spark), weather.zone)
 
 
 COMMANDS = (

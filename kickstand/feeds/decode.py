@@ -46,9 +46,19 @@ def decode_info(messages: DataFrame) -> DataFrame:
     return _with_fields(messages, INFO).withColumn("fault", _fault_or_missing("station_id"))
 
 
-def decode_weather(messages: DataFrame) -> DataFrame:
-    """Add the weather fields, weather_hour, weather_date and the message's fault."""
-    rows = _with_fields(messages, WEATHER).withColumn("observed", clock.parse_minute("timestamp"))
+def decode_weather(messages: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Add the weather fields, weather_hour, weather_date and the message's fault.
+
+    A `timestamp` written in another zone is rewritten in UTC, which every later step assumes. It
+    becomes null if it is no real time there.
+    """
+    rows = _with_fields(messages, WEATHER)
+    if zone != "UTC":
+        instant = clock.from_wall_clock(F.col("local"), zone, F.col("received_at"))
+        in_utc = F.replace(F.left(clock.utc_text(instant), F.lit(16)), F.lit(" "), F.lit("T"))
+        rows = rows.withColumn("local", clock.parse_minute("timestamp"))
+        rows = rows.withColumn("timestamp", in_utc).drop("local")
+    rows = rows.withColumn("observed", clock.parse_minute("timestamp"))
     return rows.withColumns(
         {
             "weather_hour": clock.utc_hour("observed"),
@@ -65,7 +75,7 @@ def decode_topics(
     return (
         decode_status(topics.status.read(spark), status_fields),
         decode_info(topics.info.read(spark)),
-        decode_weather(topics.weather.read(spark)),
+        decode_weather(topics.weather.read(spark), topics.weather.zone),
     )
 
 
@@ -91,7 +101,9 @@ def _with_fields(messages: DataFrame, feed: Feed, names: Sequence[str] | None =
     values = {name: record[name] for name in schema.names}
     wrong_type = strict_json.has_wrong_type(record)
     for field in schema:
-        if field.dataType == FloatType():
+        if field.dataType == StringType():
+            values[field.name] = strict_json.text_field(record, field.name, text)
+        elif field.dataType == FloatType():
             overflowed = F.abs(record[field.name]) == float("inf")
             values[field.name] = F.when(~overflowed, record[field.name])
             wrong_type |= overflowed

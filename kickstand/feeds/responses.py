@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from kickstand.functions import tagged_json
-from kickstand.functions.strict_json import with_object
+from kickstand.functions.strict_json import shield_numbers, unshield_numbers, with_object
 from kickstand.functions.tagged_json import as_number, as_string, field
 from kickstand.sources.schemas import struct
 
@@ -48,11 +48,11 @@ def with_station_list(responses: DataFrame) -> DataFrame:
 
 def station_messages(responses: DataFrame) -> DataFrame:
     """One message per listed station of each successful response, with all its fields."""
-    listed = with_station_list(responses.where(succeeded()))
-    elements = listed.select(
+    shielded = responses.where(succeeded()).withColumn("body", shield_numbers(F.col("body")))
+    elements = with_station_list(shielded).select(
         "poll_id", "fetched_at", F.posexplode("stations").alias("list_index", "message")
     )
-    return _as_published(elements)
+    return _as_published(elements.withColumn("message", unshield_numbers(F.col("message"))))
 
 
 def with_weather_body(responses: DataFrame) -> DataFrame:

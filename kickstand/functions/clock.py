@@ -67,3 +67,18 @@ def parse_minute(text: Column | str) -> Column:
     text = _column(text)
     instant = F.concat(text, F.lit(":00Z")).try_cast("timestamp")
     return F.when(text.rlike(_MINUTE_TEXT), F.unix_seconds(instant))
+
+
+def from_wall_clock(local: Column, zone: str, received_at: Column) -> Column:
+    """Undo `wall_clock`; null for a time that a clock change leaves out.
+
+    A time that occurs twice means its later instant, unless that is after `received_at`.
+    """
+
+    def by_offset_at(moment: Column) -> Column:
+        instant = local - (wall_clock(moment, zone) - moment)
+        return F.when(wall_clock(instant, zone) == local, instant)
+
+    instants = by_offset_at(local - DAY), by_offset_at(local + DAY)
+    later = F.greatest(*instants)
+    return F.when(later <= F.unix_seconds(received_at), later).otherwise(F.least(*instants))

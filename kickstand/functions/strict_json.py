@@ -9,19 +9,29 @@ the whole text is one object:
     {"a": 1}{"b": 2}  becomes  {"a": 1}{"b": 2,"<end>":true}  the parser stops before it
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_END = "__end_of_object"
-_REJECTED = "__rejected_text"
+# These are random, so that no payload can hold them.
+_END, _REJECTED, _NUMBER_TAG = (f"_{secrets.token_hex(8)}" for _ in range(3))
+
 _MARKER = f'"{_END}":true'
 _SPACE = r"[ \t\r\n]*"
 _EMPTY_OBJECT = rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z"
 _LAST_BRACE = rf"\}}{_SPACE}\z"
 
+# The parser refuses a longer number, and with it the whole text.
+_LONGEST_NUMBER = 1000
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_OVERLONG = rf"(?=[-+.\deE]{{{_LONGEST_NUMBER}}})"
+# A double holds any 15 digits.
+_MAY_NOT_FIT_A_DOUBLE = rf"(?:(?=-?(?:\d{{4,}}+\.|\d++\.\d{{13}}|[\d.]++[eE]))|{_OVERLONG})"
+
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object."""
@@ -47,10 +57,47 @@ def has_wrong_type(parsed: Column) -> Column:
     return parsed[_REJECTED].isNotNull()
 
 
+def text_field(parsed: Column, name: str, text: Column) -> Column:
+    """A string field of a parsed text. A number given for it keeps the digits it was written in.
+
+    The parser passes a fraction through a double. Only a value that looks like the outcome of that
+    is looked up again in the text.
+    """
+    value = parsed[name]
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"{_SPACE}:{_SPACE}({_NUMBER})'), 1)
+    rounded = F.btrim(value, F.lit('"')).try_cast("double")
+    same = F.filter(written, lambda number: number.cast("double") == rounded)
+    may_be_rewritten = value.contains(".") | value.endswith('Infinity"')
+    return F.ifnull(F.when(may_be_rewritten, F.try_element_at(same, F.lit(-1))), value)
+
+
+def shield_numbers(text: Column) -> Column:
+    """Turn the numbers that parsing might round into tagged strings."""
+    is_needed = text.rlike(rf"[:,\[]{_SPACE}(?=[-\d]){_MAY_NOT_FIT_A_DOUBLE}")
+    shielded = _quote_numbers(text, _MAY_NOT_FIT_A_DOUBLE, _NUMBER_TAG)
+    return F.when(is_needed, shielded).otherwise(text)
+
+
+def unshield_numbers(text: Column) -> Column:
+    """Undo `shield_numbers` in any part of its result."""
+    restored = F.regexp_replace(text, f'"{_NUMBER_TAG}([^"]*)"', "$1")
+    return F.when(text.contains(_NUMBER_TAG), restored).otherwise(text)
+
+
+def _quote_numbers(text: Column, chosen: str, tag: str = "") -> Column:
+    """Put quotes around the numbers outside strings at which the look-ahead `chosen` matches."""
+    passed = rf'"(?:[^"\\]++|\\.)*+"|[^-"\d]++|(?!{chosen}){_NUMBER}'
+    is_no_key = rf"(?!{_SPACE}:)"
+    return F.regexp_replace(text, rf"\G((?:{passed})*+)({_NUMBER}){is_no_key}", f'$1"{tag}$2"')
+
+
 def _parse(text: Column, schema: StructType) -> Column:
     extras = [StructField(_END, BooleanType()), StructField(_REJECTED, StringType())]
     options = {**STANDARD_JSON, "columnNameOfCorruptRecord": _REJECTED}
-    return F.from_json(_marked(text), StructType([*schema, *extras]), options)
+    # As a string, an overlong number fits a text field, is too great for others and voids no more.
+    is_long = F.octet_length(text) > _LONGEST_NUMBER
+    marked = F.when(is_long, _quote_numbers(_marked(text), _OVERLONG)).otherwise(_marked(text))
+    return F.from_json(marked, StructType([*schema, *extras]), options)
 
 
 def _marked(text: Column) -> Column:

@@ -19,7 +19,10 @@ _TAG = " "
 
 def tag(text: Column) -> Column:
     """JSON text with all its strings and keys tagged."""
-    return F.replace(text, F.lit('"'), F.lit(f'"{_TAG}'))
+    tagged = F.replace(text, F.lit('"'), F.lit(f'"{_TAG}'))
+    # A quote written as a Unicode escape also loses the space behind it in `as_string`.
+    escapes_too = F.regexp_replace(tagged, r"(?<!\\)(?:\\\\)*+\\u0022", f"$0{_TAG}")
+    return F.when(text.contains("\\u0022"), escapes_too).otherwise(tagged)
 
 
 def schema(**fields: DataType) -> StructType:

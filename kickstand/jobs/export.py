@@ -18,9 +18,12 @@ def export_raw_feeds(spark: SparkSession, topics: Topics, output: str) -> DataFr
     return read_csv(spark, path, rows.schema)
 
 
-def hand_over_stations(info: DataFrame, output: str, table: str = "station_records") -> DataFrame:
+def hand_over_stations(
+    info: DataFrame, output: str, table: str = "station_records", schema: str | None = None
+) -> DataFrame:
     """Write the station records as CSV, and replace the named table with what that CSV holds."""
     records = info.select("msg_offset", *INFO.record.names)
     path = f"{output}/csv/station_records"
     write_csv(records, path)
-    return replace_named_table(read_csv(info.sparkSession, path, records.schema), table, output)
+    read_back = read_csv(info.sparkSession, path, records.schema)
+    return replace_named_table(read_back, table, output, schema)

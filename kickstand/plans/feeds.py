@@ -9,8 +9,7 @@ from kickstand.functions.measures import BIKES, DOCKS
 from kickstand.jobs import export, publish, quarantine
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.schemas import INFO, STATUS, WEATHER, Feed
-from kickstand.sources.scratch import new_folder
-from kickstand.sources.table import Table
+from kickstand.sources.scratch import new_folder, own_schema
 from kickstand.streaming.runner import wait_for
 
 
@@ -49,7 +48,8 @@ def raw_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station records after their way through CSV into a named table."""
     info = Dataset(spark, data_dir).info_archive
-    return export.hand_over_stations(info, new_folder(spark, "handover"))
+    with own_schema(spark) as schema:
+        return export.hand_over_stations(info, new_folder(spark, "handover"), schema=schema)
 
 
 def publish_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +78,4 @@ def _published(spark: SparkSession, feed: Feed, landing: str) -> DataFrame:
     output = new_folder(spark, "publisher")
     topic = publish.topic_under(output, feed)
     wait_for([publish.start_publisher(spark, feed, landing, topic, output)])
-    sent = Table(spark, topic.path, "poll_id bigint, list_index int, value binary").read()
-    return sent.withColumn("message", decode.message_text())
+    return topic.read_published(spark).withColumn("message", decode.message_text())

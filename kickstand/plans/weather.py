@@ -22,6 +22,12 @@ def status_weather_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.reports_with_weather(data.status_archive, data.weather_archive)
 
 
+def align_local_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather stamped in New York time on the UTC timeline, with its quarter hour's reports."""
+    data = Dataset(spark, data_dir)
+    return weather.align_observations(data.weather_archive, data.status_archive, "America/New_York")
+
+
 def utilization_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Utilization per band of five degrees, in dry and in wet hours."""
     data = Dataset(spark, data_dir)

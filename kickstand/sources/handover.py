@@ -41,12 +41,15 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").json(path, ignoreNullFields=False)
 
 
-def replace_named_table(rows: DataFrame, name: str, output: str) -> DataFrame:
-    """Make the rows the catalog table of that name, stored under <output>/tables."""
+def replace_named_table(
+    rows: DataFrame, name: str, output: str, schema: str | None = None
+) -> DataFrame:
+    """Make the rows the table of that name in a catalog schema, stored under <output>/tables."""
     # The catalog would take a relative path to start at the warehouse folder.
     path = files.qualified(rows.sparkSession, f"{output}/tables/{name}")
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
-    return rows.sparkSession.table(name)
+    full_name = f"{schema}.{name}" if schema else name
+    rows.write.saveAsTable(full_name, format="parquet", mode="overwrite", path=path)
+    return rows.sparkSession.table(full_name)
 
 
 @dataclass(frozen=True)

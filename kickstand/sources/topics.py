@@ -1,9 +1,11 @@
 """Topics of raw messages, in Kafka or in a Parquet folder that stands in for it.
 
-Either kind reads as (msg_offset, received_at, value), at once or as a stream.
+Either kind reads as (msg_offset, received_at, value), at once or as a stream. A topic's `zone` is
+the time zone in which its messages write clock times; only weather messages have any.
 """
 
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -14,16 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from kickstand.operators.numbering import with_position
 from kickstand.session import shuffle_partitions
 from kickstand.sources import files
+from kickstand.sources.frames import extended
 from kickstand.sources.schemas import MESSAGE
+from kickstand.sources.scratch import freed_afterwards
 
 KAFKA_SCHEME = "kafka://"
 
-# A msg_offset is made of two numbers: a Kafka offset and its partition, or a poll and a place in
-# its list. These leave room for the second.
+# A msg_offset from Kafka is made of the offset and its partition. This leaves room for the second.
 KAFKA_PARTITION_SLOTS = 2**16
-OFFSETS_PER_POLL = 2**20
+
+_ORIGIN = "poll_id bigint, list_index int"
+
+# An empty file in each published batch, named with this and the offset that comes next.
+_NEXT_OFFSET = "_next-offset-"
 
 
 def stream_parquet(
@@ -35,7 +43,7 @@ def stream_parquet(
         folder, slash, name = path.rpartition("/")
         literal = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
         path = f"{folder}{slash}{{{literal}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
@@ -47,21 +55,43 @@ class FolderTopic:
 
     path: str
     batch_size: int | None = None
+    zone: str = "UTC"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message, from first to last."""
-        return _require_offsets(spark.read.schema(MESSAGE).parquet(self.path))
+        return _require_offsets(self.read_published(spark))
+
+    def read_published(self, spark: SparkSession) -> DataFrame:
+        """Every message with the poll_id and list_index that a publisher gave it."""
+        reader = spark.read.schema(extended(MESSAGE, _ORIGIN))
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Every message, and those that arrive later."""
         return _require_offsets(stream_parquet(spark, self.path, MESSAGE, self.batch_size))
 
     def sink(self, published: DataFrame) -> DataStreamWriter:
-        """Append a publisher's messages exactly once, numbered by poll and place in the poll."""
-        first = F.try_multiply("poll_id", F.lit(OFFSETS_PER_POLL))
-        offset = F.when(F.col("list_index") < OFFSETS_PER_POLL, first + F.col("list_index"))
-        numbered = published.withColumn("msg_offset", offset)
-        return numbered.writeStream.format("parquet").option("path", self.path)
+        """Append a publisher's messages exactly once, numbered on in order of poll and place."""
+        files.make_folder(published.sparkSession, self.path)
+        return published.writeStream.foreachBatch(self._append)
+
+    def _append(self, messages: DataFrame, batch_id: int) -> None:
+        """A batch appears by one rename, so readers never see it in part or twice."""
+        spark = messages.sparkSession
+        # Another checkpoint counts its batches from 0 again, so each has a folder of its own.
+        publisher = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        folder = f"{self.path}/{publisher}"
+        if files.exists(spark, f"{folder}/{batch_id}"):
+            return
+        before = f"{folder}/{batch_id - 1}" if batch_id else f"{self.path}/*/[0-9]*"
+        markers = files.names_matching(spark, f"{before}/{_NEXT_OFFSET}*")
+        first = max((int(name.removeprefix(_NEXT_OFFSET)) for name in markers), default=0)
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        with freed_afterwards(spark):
+            numbered = with_position(messages, "msg_offset", "poll_id", "list_index")
+            numbered.withColumn("msg_offset", F.col("msg_offset") + first).write.parquet(draft)
+            files.set_flag(spark, f"{draft}/{_NEXT_OFFSET}{first + numbered.count()}", False)
+        files.rename(spark, draft, f"{folder}/{batch_id}")
 
 
 def _require_offsets(messages: DataFrame) -> DataFrame:
@@ -82,6 +112,7 @@ class KafkaTopic:
     name: str
     batch_size: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    zone: str = "UTC"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message, from the first that is retained to the last."""
@@ -141,16 +172,17 @@ class Topics(NamedTuple):
 def open_topic(location: str) -> Topic:
     """The topic at kafka://host:port[,host:port]/name, or in the folder at any other location.
 
-    Either may end in ?batch_size=N. A Kafka topic takes connector options in the same way.
+    Either may end in ?batch_size=N&zone=Z. A Kafka topic takes connector options in the same way.
     """
     location, _, query = location.partition("?")
     options = dict(parse_qsl(query))
     batch_size = int(options.pop("batch_size", 0)) or None
+    zone = options.pop("zone", "UTC")
     if not location.startswith(KAFKA_SCHEME):
         if options:
-            raise ValueError(f"A folder takes only batch_size, not {', '.join(options)}.")
-        return FolderTopic(location, batch_size)
+            raise ValueError(f"A folder takes only batch_size and zone, not {', '.join(options)}.")
+        return FolderTopic(location, batch_size, zone)
     servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/topic, got {location!r}.")
-    return KafkaTopic(servers, name, batch_size, options)
+    return KafkaTopic(servers, name, batch_size, options, zone)

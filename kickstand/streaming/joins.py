@@ -48,11 +48,11 @@ def start_enrichment(
 
 
 def start_weather_join(
-    status: DataFrame, weather: DataFrame, output: str, every: str | None = None
+    status: DataFrame, weather: DataFrame, output: str, every: str | None = None, zone: str = "UTC"
 ) -> StreamJob:
     """Join two live topics, giving each reading the observations of the quarter hour before it."""
     readings = grains.usable(decode_status(status, [*grains.REPORT_KEY, BIKES]))
-    polls = grains.timed_weather(decode_weather(weather))
+    polls = grains.timed_weather(decode_weather(weather, zone))
     both = readings.select("msg_offset", *grains.REPORT_KEY, BIKES, "status_date").unionByName(
         polls.select("msg_offset", "observed", *grains.CONDITIONS), allowMissingColumns=True
     )
@@ -118,5 +118,5 @@ class _WeatherJoin:
 def _pair(readings: DataFrame, observations: Lookup) -> DataFrame:
     readings = readings.withColumn("quarter", clock.floor_to("last_reported", OBSERVATION_SECONDS))
     current = (F.col("last_reported") - F.col("observed")).between(0, OBSERVATION_SECONDS - 1)
-    pairs = observations.join(readings, where=current)
+    pairs = observations.join(readings, where=current, stored=True)
     return pairs.withColumn("weather_time", F.timestamp_seconds("observed"))

@@ -10,6 +10,7 @@ from tests.plain import frame
 
 NOTHING = (None, None, None)
 LONG_ID = 31_000_000_000_000_000_000_001
+DIGITS = b"9" * 1_200
 
 # message: (station_id, lat, capacity), fault
 INFO_CASES = {
@@ -28,6 +29,16 @@ INFO_CASES = {
     b'{"capacity": 2147483648, "station_id": "a"}': (("a", None, None), "wrong_type"),
     b'{"lat": 1e39, "station_id": "a", "capacity": -1}': (("a", None, -1), "wrong_type"),
     b'{"lat": "NaN"}': (NOTHING, "wrong_type"),
+    b'{"station_id": "a", "__end_of_object": "x"}': (("a", None, None), None),
+    b'{"station_id": "a", "__end_of_object": true} junk': (NOTHING, "malformed"),
+    b'{"station_id": 12345678.5}': (("12345678.5", None, None), None),
+    b'{"station_id": 12.50, "x": {"station_id": 7.0}}': (("12.50", None, None), None),
+    b'{"station_id" :-1e400}': (("-1e400", None, None), None),
+    b'{"station_id": "1.50"}': (("1.50", None, None), None),
+    b'{"station_id": "a", "capacity": %b}' % DIGITS: (("a", None, None), "wrong_type"),
+    b'{"station_id": %b, "lat": 1.5}' % DIGITS: ((DIGITS.decode(), 1.5, None), None),
+    b'{"station_id": "\\":%b"}' % DIGITS: ((f'":{DIGITS.decode()}', None, None), None),
+    b'{"station_id": "a", %b: 1}' % DIGITS: (NOTHING, "malformed"),
     b'{"capacity": 3}': ((None, None, 3), "missing_key"),
     b"{ }": (NOTHING, "missing_key"),
     b'{"station_id": "a"': (NOTHING, "malformed"),
@@ -56,7 +67,7 @@ def info_rows(spark):
     return dict(zip(INFO_CASES, decoded(spark, decode_info, INFO_CASES), strict=True))
 
 
-@pytest.mark.parametrize("value", INFO_CASES)
+@pytest.mark.parametrize("value", INFO_CASES, ids=lambda value: repr(value)[:60])
 def test_fields_and_fault(info_rows, value):
     row = info_rows[value]
     assert ((row.station_id, row.lat, row.capacity), row.fault) == INFO_CASES[value]

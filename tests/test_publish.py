@@ -1,11 +1,11 @@
 """The publishers, against Python's own JSON reader."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from kickstand.jobs.publish import publish_and_report, start_publisher, topic_under
 from kickstand.plans import feeds
@@ -13,7 +13,9 @@ from kickstand.sources.dataset import Landings
 from kickstand.sources.schemas import STATUS
 from kickstand.streaming.runner import wait_for
 from tests import made_up
+from tests.feeder import Feeder
 from tests.plain import assert_same, dig, expected
+from tests.settings import overridden
 
 
 def answers(data_dir, table):
@@ -82,16 +84,40 @@ def test_a_restarted_chain_publishes_no_response_twice(spark, awkward_data, tmp_
         stored = publish_and_report(spark, landings, output)
     assert_same(stored["hourly_usage_summary"], expected("responses_to_usage_report", awkward_data))
 
-    sent = spark.read.parquet(topic_under(output, STATUS).path).orderBy("poll_id", "list_index")
+    sent = topic_under(output, STATUS).read_published(spark).orderBy("poll_id", "list_index")
     offsets = [row.msg_offset for row in sent.collect()]
     assert offsets == sorted(set(offsets))
 
 
-def test_a_poll_id_too_great_for_offsets_only_fails_jobs_that_need_the_order(spark, tmp_path):
-    response = {"poll_id": 2**62, "http_status": 200, "body": '{"data": {"stations": [{}]}}'}
-    made_up.write_table(tmp_path / "landing" / "0.parquet", "status_responses", [response])
-    topic = topic_under(str(tmp_path), STATUS)
-    wait_for([start_publisher(spark, STATUS, str(tmp_path / "landing"), topic, str(tmp_path))])
-    assert [row.value for row in topic.read(spark).select("value").collect()] == [b"{}"]
-    with pytest.raises(SparkRuntimeException, match="no msg_offset"):
-        topic.read(spark).collect()
+def test_offsets_count_on_whatever_the_poll_ids_and_across_restarts(spark, tmp_path):
+    feeder, sent = Feeder(spark, tmp_path), []
+    topic = topic_under(feeder.output, STATUS)
+    for step, sizes in enumerate([(3, 1, 40), (0,), (2, 5)]):
+        polls = {2**62 + 10 * step + n: size for n, size in enumerate(sizes)}
+        bodies = {poll: json.dumps({"data": {"stations": [{}] * n}}) for poll, n in polls.items()}
+        rows = [{"poll_id": poll, "http_status": 200, "body": body} for poll, body in bodies.items()]
+        feeder.add("status_responses", rows[::-1])
+        sent += [(poll, place) for poll, size in polls.items() for place in range(size)]
+        with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            landing = feeder.live.landings.status
+            wait_for([start_publisher(spark, STATUS, landing, topic, feeder.output)])
+        feeder.forget_last_commit()
+    published = topic.read_published(spark).select("msg_offset", "poll_id", "list_index")
+    assert sorted(published.collect()) == [(offset, *place) for offset, place in enumerate(sent)]
+
+
+def test_numbers_and_escapes_are_published_as_they_were_sent(spark, tmp_path):
+    """The bodies are made up to hold what a double or the parser cannot."""
+    numbers = ["12345678901234567890.5", "1e400", "0.1234567890123456789", "9" * 1_200, "1.5"]
+    elements = [*numbers, *(f'{{"lat": [{n}], "name": "a\\": {n}"}}' for n in numbers)]
+    stations = f'{{"data": {{"stations": [{", ".join(elements)}]}}}}'
+    weather = r'{"current_weather": {"time": "a\u0022 b\" c\\u0022 d"}}'
+    tables = {
+        table: [{"poll_id": 1, "http_status": 200, "body": body}]
+        for table, body in (("info_responses", stations), ("weather_responses", weather))
+    }
+    data_dir = made_up.write_dataset(tmp_path, tables)
+    rows = sorted(feeds.publish_station_information(spark, data_dir).collect())
+    exact = json.JSONDecoder(parse_float=Decimal).decode
+    assert [exact(row.message) for row in rows] == [*map(exact, elements)]
+    assert feeds.publish_weather(spark, data_dir).first().timestamp == r'a" b" c\u0022 d'
