@@ -35,9 +35,13 @@ def topic_under(output: str, feed: Feed) -> FolderTopic:
 
 
 def publish_and_report(
-    spark: SparkSession, landings: Landings, output: str, topics: Topics | None = None
+    spark: SparkSession,
+    landings: Landings,
+    output: str,
+    topics: Topics | None = None,
+    schema: str | None = None,
 ) -> dict[str, DataFrame]:
     """Publish what has landed for all three feeds, then run the usage job on the topics."""
     topics = topics or Topics(*(topic_under(output, feed) for feed in FEEDS))
     wait_for([start_publisher(spark, *route, output) for route in zip(FEEDS, landings, topics)])
-    return run_usage_report(spark, topics, output)
+    return run_usage_report(spark, topics, output, schema=schema)

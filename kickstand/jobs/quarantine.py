@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.feeds.decode import decode_topics, rejected, tag_and_combine
 from kickstand.parallel import in_parallel
 from kickstand.sources.schemas import FEEDS, Feed
-from kickstand.sources.scratch import materialize
+from kickstand.sources.scratch import freed_afterwards, materialize
 from kickstand.sources.table import Table
 from kickstand.sources.topics import Topics
 
@@ -32,7 +32,8 @@ def validate_topics(spark: SparkSession, topics: Topics, output: str) -> DataFra
         return rejected(checked.where(is_bad))
 
     feeds = zip(FEEDS, decode_topics(spark, topics))
-    bad = tag_and_combine(*in_parallel(spark, (partial(sort_out, *feed) for feed in feeds)))
-    quarantine = Table(spark, f"{output}/quarantine", bad.schema)
-    quarantine.replace(bad)
+    with freed_afterwards(spark):
+        bad = tag_and_combine(*in_parallel(spark, (partial(sort_out, *feed) for feed in feeds)))
+        quarantine = Table(spark, f"{output}/quarantine", bad.schema)
+        quarantine.replace(bad)
     return quarantine.read()

@@ -1,16 +1,20 @@
 """The usage job: from the three topics to the detail, headline and hourly tables."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField
 
 from kickstand.analytics import usage
 from kickstand.feeds.decode import decode_topics
 from kickstand.parallel import in_parallel
 from kickstand.sources.handover import Database, replace_named_table, write_csv
 from kickstand.sources.schemas import MESSAGE
-from kickstand.sources.scratch import materialize
+from kickstand.sources.scratch import freed_afterwards, materialize
 from kickstand.sources.topics import Topics
 
 # The names under which SQL users find the decoded feeds and the results.
@@ -23,42 +27,84 @@ log = logging.getLogger(__name__)
 
 
 def register_feeds(spark: SparkSession, topics: Topics) -> list[DataFrame]:
-    """Decode each topic once and offer the three feeds to SQL under the names in `VIEWS`.
+    """Offer the three decoded topics to SQL under the names in `VIEWS`."""
+    return _as_views([feed.drop(*MESSAGE.names, "fault") for feed in decode_topics(spark, topics)])
 
-    They are a snapshot: every query sees the same messages while the topics grow.
+
+@contextmanager
+def feed_snapshot(spark: SparkSession, topics: Topics) -> Iterator[list[DataFrame]]:
+    """Decode each topic once, so that all queries in the block see the same messages.
+
+    Afterwards the block's scratch tables are freed, and the views read the topics themselves.
     """
-    decoded = (feed.drop(*MESSAGE.names, "fault") for feed in decode_topics(spark, topics))
-    feeds = in_parallel(spark, (partial(materialize, *named) for named in zip(decoded, VIEWS)))
-    for feed, view in zip(feeds, VIEWS):
-        feed.createOrReplaceTempView(view)
-    return feeds
+    live = register_feeds(spark, topics)
+    try:
+        with freed_afterwards(spark):
+            copies = (partial(materialize, *named) for named in zip(live, VIEWS))
+            yield _as_views(in_parallel(spark, copies))
+    finally:
+        _as_views(live)
 
 
 def run_usage_report(
-    spark: SparkSession, topics: Topics, output: str, database: Database | None = None
+    spark: SparkSession,
+    topics: Topics,
+    output: str,
+    database: Database | None = None,
+    schema: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the three named tables and return them.
+    """Replace the three named tables, by default in the current catalog schema, and return them.
 
     Each is copied to <output>/csv and, if one is given, to the database.
     """
-    status, info, weather = register_feeds(spark, topics)
-    builders = {
-        JOINED_DATA: partial(usage.joined_data, status, info, weather),
-        SYSTEM_UTILIZATION: partial(usage.system_utilization, status, weather),
-        HOURLY_USAGE_SUMMARY: partial(usage.hourly_usage_summary, status, weather),
-    }
 
     def store(name: str) -> DataFrame:
-        table = replace_named_table(builders[name](), name, output)
+        table = replace_named_table(builders[name](), name, output, schema)
         write_csv(in_reading_order(name, table), f"{output}/csv/{name}")
         if database:
             database.replace_table(table, name)
         log.info("Replaced the table %s and its copies.", name)
         return table
 
-    return dict(zip(builders, in_parallel(spark, (partial(store, name) for name in builders))))
+    with feed_snapshot(spark, topics) as (status, info, weather):
+        builders = {
+            JOINED_DATA: partial(usage.joined_data, status, info, weather),
+            SYSTEM_UTILIZATION: partial(usage.system_utilization, status, weather),
+            HOURLY_USAGE_SUMMARY: partial(usage.hourly_usage_summary, status, weather),
+        }
+        return dict(zip(builders, in_parallel(spark, (partial(store, name) for name in builders))))
+
+
+def export_sql(
+    spark: SparkSession,
+    topics: Topics,
+    statement: str,
+    output: str,
+    table: str = "sql_result",
+    schema: str | None = None,
+) -> DataFrame:
+    """Replace a named table and <output>/csv/<table> with the whole result of a query on `VIEWS`.
+
+    In the CSV, arrays, maps and structs are written as JSON.
+    """
+
+    def as_cell(field: StructField) -> Column:
+        column = F.col(f"`{field.name.replace('`', '``')}`")
+        is_plain = isinstance(field.dataType, AtomicType)
+        return column if is_plain else F.to_json(column).alias(field.name)
+
+    register_feeds(spark, topics)
+    stored = replace_named_table(spark.sql(statement), table, output, schema)
+    write_csv(stored.select(*map(as_cell, stored.schema)), f"{output}/csv/{table}")
+    return stored
 
 
 def in_reading_order(name: str, table: DataFrame) -> DataFrame:
     """The hourly summary by date and hour; the other tables have no order."""
     return table.orderBy("status_date", "status_hour") if name == HOURLY_USAGE_SUMMARY else table
+
+
+def _as_views(feeds: list[DataFrame]) -> list[DataFrame]:
+    for feed, view in zip(feeds, VIEWS):
+        feed.createOrReplaceTempView(view)
+    return feeds

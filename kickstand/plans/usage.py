@@ -8,29 +8,56 @@ from kickstand.jobs import usage as job
 from kickstand.jobs.publish import publish_and_report
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.handover import replace_named_table
-from kickstand.sources.scratch import new_folder
+from kickstand.sources.scratch import new_folder, own_schema
+
+EBIKE_SUPPLY = """
+WITH days AS (
+    SELECT station_id, status_date, count(*) AS readings,
+           count_if(num_ebikes_available > 0) AS ebike_readings,
+           max(num_ebikes_available) AS max_ebikes
+    FROM station_status WHERE station_id IS NOT NULL AND status_date IS NOT NULL GROUP BY ALL
+),
+names AS (SELECT station_id, max(name) AS name FROM station_info GROUP BY ALL),
+rain AS (
+    SELECT weather_date AS status_date, max(precipitation) AS max_precipitation
+    FROM weather_data GROUP BY ALL
+)
+SELECT station_id, status_date, name, readings, ebike_readings, max_ebikes, max_precipitation
+FROM days LEFT JOIN names USING (station_id) LEFT JOIN rain USING (status_date)
+"""
 
 
 def usage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly summary after a whole run of the usage job."""
-    topics = Dataset(spark, data_dir).topics
-    return job.run_usage_report(spark, topics, new_folder(spark, "usage"))[job.HOURLY_USAGE_SUMMARY]
+    topics, output = Dataset(spark, data_dir).topics, new_folder(spark, "usage")
+    with own_schema(spark) as schema:
+        return job.run_usage_report(spark, topics, output, schema=schema)[job.HOURLY_USAGE_SUMMARY]
 
 
 def usage_joined_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of distinct readings with their station's description and weather."""
     rows = usage.joined_data(*decode_topics(spark, Dataset(spark, data_dir).topics, READING))
-    return replace_named_table(rows, job.JOINED_DATA, new_folder(spark, "usage"))
+    with own_schema(spark) as schema:
+        return replace_named_table(rows, job.JOINED_DATA, new_folder(spark, "usage"), schema)
 
 
 def usage_system_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored headline figures: the network's utilization and the mean weather."""
     status, _, weather = decode_topics(spark, Dataset(spark, data_dir).topics, READING)
     row = usage.system_utilization(status, weather)
-    return replace_named_table(row, job.SYSTEM_UTILIZATION, new_folder(spark, "usage"))
+    with own_schema(spark) as schema:
+        return replace_named_table(row, job.SYSTEM_UTILIZATION, new_folder(spark, "usage"), schema)
 
 
 def responses_to_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly summary after publishing the landed responses and reporting on them."""
-    landings = Dataset(spark, data_dir).landings
-    return publish_and_report(spark, landings, new_folder(spark, "chain"))[job.HOURLY_USAGE_SUMMARY]
+    landings, output = Dataset(spark, data_dir).landings, new_folder(spark, "chain")
+    with own_schema(spark) as schema:
+        return publish_and_report(spark, landings, output, schema=schema)[job.HOURLY_USAGE_SUMMARY]
+
+
+def sql_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored result of a user's SQL statement: each station's daily supply of electric bikes."""
+    topics, output = Dataset(spark, data_dir).topics, new_folder(spark, "sql")
+    with own_schema(spark) as schema:
+        return job.export_sql(spark, topics, EBIKE_SUPPLY, output, "ebike_supply", schema)
