@@ -13,9 +13,10 @@ from kickstand.operators.asof import join_known
 from kickstand.operators.latest import earliest, latest
 from kickstand.operators.timeline import Timeline, with_even_slices
 from kickstand.sources.schemas import FEEDS
+from kickstand.sources.scratch import materialize
 
 # How long each feed may stay silent, in seconds. Station lists are sent far less often.
-USUAL_SILENCES = (2 * clock.HOUR, 3 * clock.DAY, 2 * clock.HOUR)
+ALLOWED_SILENCES = (2 * clock.HOUR, 3 * clock.DAY, 2 * clock.HOUR)
 
 
 def join_loss(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataFrame:
@@ -158,59 +159,73 @@ def outages(
     status: DataFrame,
     info: DataFrame,
     weather: DataFrame,
-    silences: tuple[int, int, int] = USUAL_SILENCES,
+    silences: tuple[int, int, int] = ALLOWED_SILENCES,
 ) -> DataFrame:
-    """Every spell in which a feed delivered nothing at all for longer than its usual silence.
+    """Every spell in which a feed delivered nothing at all for longer than its allowed silence.
 
-    No such gap fits inside a span of that length, so only the spans' ends are put in order.
+    A feed that has not come back has a spell with a null `ended_at`, which has lasted until the
+    newest arrival of any feed. No such gap fits inside a span of the allowed length, so only the
+    spans' ends are put in order.
     """
     feeds = zip((status, info, weather), silences)
     arrival = F.unix_seconds("received_at").alias("arrival")
     arrivals = tag_and_combine(
-        *(rows.select(arrival, F.lit(usual).alias("usual")) for rows, usual in feeds)
+        *(rows.select(arrival, F.lit(allowed).alias("allowed")) for rows, allowed in feeds)
     )
-    spans = arrivals.groupBy("source", "usual", F.floor(F.col("arrival") / F.col("usual")))
+    spans = arrivals.groupBy("source", "allowed", F.floor(F.col("arrival") / F.col("allowed")))
     spans = spans.agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
-    before = F.lag("last").over(Window.partitionBy("source").orderBy("first"))
-    gaps = spans.withColumn("silent_seconds", F.col("first") - before)
-    return gaps.where(F.col("silent_seconds") > F.col("usual")).select(
-        "source",
-        F.timestamp_seconds(F.col("first") - F.col("silent_seconds")).alias("started_at"),
-        F.timestamp_seconds("first").alias("ended_at"),
-        "silent_seconds",
+    resumed = F.lead("first").over(Window.partitionBy("source").orderBy("first"))
+    now = F.max("last").over(Window.partitionBy())
+    silent = F.ifnull(resumed, now) - F.col("last")
+    gaps = spans.withColumns({"ended_at": F.timestamp_seconds(resumed), "silent_seconds": silent})
+    return gaps.where(F.col("silent_seconds") > F.col("allowed")).select(
+        "source", F.timestamp_seconds("last").alias("started_at"), "ended_at", "silent_seconds"
     )
 
 
 def feed_lag(status: DataFrame) -> DataFrame:
-    """Per hour of arrival: how late readings come, and how many repeat or were overtaken."""
+    """Per hour of arrival: how late readings come, and how many repeat or were overtaken.
+
+    One pass cuts the offsets into slices. A second counts the messages both by lag and by report,
+    and all else follows from those counts.
+    """
     rows = grains.usable(status).select(*grains.REPORT_KEY, "msg_offset", "received_at")
-    arrival = F.unix_seconds("received_at")
-    hour = clock.hour_start(arrival).alias("hour_start")
+    arrival, time = F.unix_seconds("received_at"), F.col("last_reported")
+    group = ["station_id", "slice"]
+    once = with_even_slices(rows, "msg_offset").repartition(*group).distinct()
+    newest = F.max(time).over(Window.partitionBy(*group).orderBy("msg_offset"))
+    once = once.withColumns(
+        {"hour_start": clock.hour_start(arrival), "lag": arrival - time, "behind": newest > time}
+    )
+    by_lag, by_report = ["hour_start", "lag"], ["hour_start", *group, "last_reported"]
+    counts = once.groupingSets([by_lag, by_report], "lag", *by_report).agg(
+        F.count("*").alias("readings"),
+        F.count_if("behind").alias("behind"),
+        F.min("msg_offset").alias("msg_offset"),
+    )
+    counts = materialize(counts, "arrivals")
+    lags, reports = counts.where(F.isnotnull("lag")), counts.where(F.isnull("lag"))
 
-    messages = with_even_slices(rows, "msg_offset")
-    by_offset = Timeline("station_id", "msg_offset", "slice")
-    once = by_offset.with_running(messages.distinct(), "newest", "max", "last_reported", messages)
-    lags = once.select(
-        hour,
-        (arrival - F.col("last_reported")).alias("lag"),
-        (F.col("newest") > F.col("last_reported")).alias("overtaken"),
-    )
-    overtaken = F.count_if("overtaken").alias("overtaken")
-    hours = quantiles.histogram(lags, ["hour_start"], "lag", overtaken).groupBy("hour_start")
-    hours = hours.agg(
+    hours = quantiles.ranked(lags.withColumnRenamed("readings", "frequency"), ["hour_start"], "lag")
+    hours = hours.groupBy("hour_start").agg(
         F.sum("frequency").alias("readings"),
-        F.sum("overtaken").alias("out_of_order"),
         quantiles.percentile("lag", 50).alias("median_lag"),
         quantiles.percentile("lag", 95).alias("p95_lag"),
         F.max("lag").alias("max_lag"),
     )
+    # A newer report in an earlier slice has overtaken all of a report's messages in this one.
+    by_offset = Timeline("station_id", "msg_offset", "slice")
+    overtaken = F.when(F.col("earlier") > time, F.col("readings")).otherwise(F.col("behind"))
+    disorder = by_offset.with_earlier_slices(reports, "earlier", "max", "last_reported")
+    disorder = disorder.groupBy("hour_start").agg(F.sum(overtaken).alias("out_of_order"))
     # Whatever is not the first arrival of a report repeats one.
-    firsts = earliest(rows, grains.REPORT_KEY, ["msg_offset"], ["received_at"])
-    repeated = F.col("readings") - F.ifnull("count", F.lit(0))
-    return hours.join(firsts.groupBy(hour).count(), "hour_start", "left").select(
+    firsts = earliest(reports, grains.REPORT_KEY, ["msg_offset"], ["hour_start"])
+    firsts = firsts.groupBy("hour_start").count()
+    figures = hours.join(disorder, "hour_start").join(firsts, "hour_start", "left")
+    return figures.select(
         "hour_start",
         "readings",
-        repeated.alias("repeated"),
+        (F.col("readings") - F.ifnull("count", F.lit(0))).alias("repeated"),
         "out_of_order",
         "median_lag",
         "p95_lag",
@@ -223,14 +238,16 @@ def station_health(status: DataFrame, patience_seconds: int = clock.DAY) -> Data
 
     The newest arrival stands for now, so the answer does not depend on when it is asked.
     """
-    now = F.lit(status.agg(F.unix_seconds(F.max("received_at"))).first()[0]).cast("bigint")
-    rows, time = grains.identified(status), F.col("last_reported")
+    reports = status.groupBy(*grains.REPORT_KEY).agg(F.max("received_at").alias("received_at"))
+    reports = materialize(reports, "reports")
+    now = grains.newest_arrival(reports)
+    rows, time = grains.identified(reports), F.col("last_reported")
     past = clock.is_time(time) & (time <= now)
     seen = rows.groupBy("station_id").agg(
         F.unix_seconds(F.max("received_at")).alias("last_seen"),
         F.max(F.when(past, time)).alias("last_reported"),
     )
-    times = rows.where(past & (time > 0)).select(*grains.REPORT_KEY).distinct()
+    times = rows.where(past & (time > 0)).select(*grains.REPORT_KEY)
     steps = grains.REPORTS.with_previous(grains.dated(times), "last_reported")
     longest = F.max(time - F.col("previous.last_reported")).alias("longest_gap_seconds")
     health = (

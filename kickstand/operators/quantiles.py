@@ -13,13 +13,18 @@ def histogram(rows: DataFrame, key: Sequence[str], value: str, *aggregates: Colu
     values are sorted, which suits counts, ratios of counts and whole seconds.
     """
     counted = rows.groupBy(*key, value).agg(F.count("*").alias("frequency"), *aggregates)
-    ranked = F.sum(F.when(F.col(value).isNotNull(), F.col("frequency")))
+    return ranked(counted, key, value)
+
+
+def ranked(counted: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Like `histogram`, for distinct values that have their `frequency` already."""
+    rows = F.sum(F.when(F.col(value).isNotNull(), F.col("frequency")))
     ascending = Window.partitionBy(*key).orderBy(value)
     start = Window.unboundedPreceding
     return counted.withColumns(
         {
-            "_rank": ranked.over(ascending.rowsBetween(start, Window.currentRow)),
-            "_ranks": ranked.over(ascending.rowsBetween(start, Window.unboundedFollowing)),
+            "_rank": rows.over(ascending.rowsBetween(start, Window.currentRow)),
+            "_ranks": rows.over(ascending.rowsBetween(start, Window.unboundedFollowing)),
         }
     )
 

@@ -12,12 +12,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kickstand.functions.draws import SEED
 from kickstand.operators.latest import latest
 from kickstand.session import shuffle_partitions
 
 _SLICES_PER_SHUFFLE_PARTITION = 4
-_PROBES_PER_SLICE = 100
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -65,12 +63,26 @@ class Timeline:
         without it, `rows` is read twice. `backwards` starts from the key's last row.
         """
         aggregate, combine = _TOTALS[total]
+        in_slice = aggregate(value).over(self._in_slice(backwards).rowsBetween(*_SO_FAR))
+        local, outline = rows.withColumn(name, in_slice), rows if outline is None else outline
+        both = self.with_earlier_slices(local, "_earlier", total, value, outline, backwards)
+        return both.withColumn(name, combine(F.col(name), F.col("_earlier"))).drop("_earlier")
+
+    def with_earlier_slices(
+        self,
+        rows: DataFrame,
+        name: str,
+        total: str,
+        value: str,
+        outline: DataFrame | None = None,
+        backwards: bool = False,
+    ) -> DataFrame:
+        """Like `with_running`, over the key's slices before each row's own; null in the first."""
+        aggregate, _ = _TOTALS[total]
         outline = rows if outline is None else outline
         slice_totals = outline.groupBy(*self._group).agg(aggregate(value).alias(value))
-        in_slice = aggregate(value).over(self._in_slice(backwards).rowsBetween(*_SO_FAR))
         earlier = aggregate(value).over(self._across_slices(backwards).rowsBetween(*_BEFORE))
-        both = self._carry(slice_totals, earlier, into=rows.withColumn(name, in_slice))
-        return both.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
+        return self._carry(slice_totals, earlier, into=rows).withColumnRenamed("_carried", name)
 
     def runs(self, rows: DataFrame, state: Sequence[str]) -> DataFrame:
         """One row per longest run of consecutive rows with equal state, nulls being equal.
@@ -156,11 +168,9 @@ def with_even_slices(rows: DataFrame, order: str, slices: int | None = None) ->
     """Add a `slice` for an order column without a natural unit, such as an offset with gaps.
 
     By default each slice holds a fraction of one shuffle partition's fair share. The cuts are
-    quantiles of a probe of fixed size. They affect only the balance; every row gets a slice.
+    approximate quantiles, found in one pass. They affect only the balance; every row gets a slice.
     """
     slices = slices or _SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession)
-    probes = _PROBES_PER_SLICE * slices
-    probe = rows.select(order).sample(probes / max(probes, rows.count()), seed=SEED)
-    cuts = probe.approxQuantile(order, [n / slices for n in range(1, slices)], 0.1 / slices)
+    cuts = rows.approxQuantile(order, [n / slices for n in range(1, slices)], 0.1 / slices)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     return Bucketizer(splits=splits, inputCol=order, outputCol="slice").transform(rows)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from kickstand.plans import feeds, network, operations, stations, weather
+from kickstand.plans import audits, feeds, network, operations, stations, weather
 from tests.settings import overridden
 
 
@@ -41,6 +41,8 @@ def test_filters_and_columns_reach_the_scan(plan_of):
         stations.rolling_utilization,
         stations.empty_full_episodes,
         stations.time_weighted_utilization,
+        stations.hourly_station_grid,
+        network.hourly_fleet_snapshot,
         network.usage_rollup,
         network.bike_flow_estimates,
         operations.unmet_demand,
@@ -53,6 +55,15 @@ def test_repeated_rows_are_combined_before_any_sort_or_shuffle(plan_of, query):
     }
 
 
+@pytest.mark.parametrize("query", [audits.feed_lag_hourly, audits.stale_stations])
+def test_audits_derive_all_figures_from_one_reduction(plan_of, query):
+    assert "status_archive" not in plan_of(query)
+
+
+def test_a_salted_lookup_does_not_compute_its_facts_again(plan_of, no_broadcast):
+    assert "status_archive" not in plan_of(weather.status_weather_asof)
+
+
 def test_the_weather_in_force_is_found_by_an_equi_join(plan_of):
     plan = plan_of(weather.status_weather_asof)
     assert "BroadcastHashJoin" in plan and not re.search("NestedLoop|Cartesian|Sort", plan)

@@ -16,6 +16,13 @@ def test_an_outage_is_a_silence_longer_than_usual_for_its_feed(spark):
     ]
 
 
+def test_a_feed_that_never_comes_back_has_an_open_outage(spark):
+    dead = frame(spark, [(made_up.at(0),), (made_up.at(5),)], "received_at timestamp")
+    live = frame(spark, [(made_up.at(n),) for n in range(0, 101, 10)], "received_at timestamp")
+    (found,) = quality.outages(dead, live, live, silences=(10, 10, 10)).collect()
+    assert (found.source, found.ended_at, found.silent_seconds) == ("station_status", None, 95)
+
+
 def test_an_unmatched_id_gets_a_suggestion_only_if_there_is_no_doubt(spark):
     info = frame(spark, [("007",), ("007",), ("abc",), ("x",), ("X",)], "station_id string")
     reporting = [(name, made_up.at(0)) for name in ("abc", " ABC ", "7", " x", "new", None)]
