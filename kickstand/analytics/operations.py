@@ -18,6 +18,9 @@ MAX_GAP_SECONDS = 2 * clock.HOUR
 TRUCK_LOAD = 8
 TRUCK_PERCENT = 30
 
+# An older report says too little about what a truck would find.
+STALE_SECONDS = 3 * clock.HOUR
+
 _BIKES_PER_SLICE = 2_000
 
 
@@ -40,17 +43,21 @@ def unmet_demand(status: DataFrame) -> DataFrame:
 
     Riders are taken to come as often as they do at that hour of the day when the station can
     serve them. An hour in which it never could adds nothing, and trips that cancel out between
-    two reports are not seen, so the figures are lower bounds.
+    two reports are not seen, so the figures are lower bounds. A truck's load is no trips. A station
+    that is not renting, or reports a negative count or neither bikes nor docks, is out of service,
+    which is neither empty nor full.
     """
-    steps = _movements(status).where(~F.col("by_truck"))
-    moved, seconds = F.col("moved"), F.col("gap_seconds")
-    was_empty, was_full = (F.col("previous")[count] <= 0 for count in (BIKES, DOCKS))
+    steps = _movements(status.fillna(1, "is_renting"), "is_renting")
+    bikes, docks, renting = (F.col("previous")[name] for name in (BIKES, DOCKS, "is_renting"))
+    in_service, seconds = (renting != 0) & _are_real(bikes, docks), F.col("gap_seconds")
+    moved = F.when(in_service & ~F.col("by_truck"), F.col("moved"))
     hours = steps.groupBy("station_id", clock.utc_hour("last_reported")).agg(
-        _sum_if(~was_empty & (moved < 0), -moved).alias("pickups"),
-        _sum_if(was_empty, seconds).alias("empty_seconds"),
-        _sum_if(~was_full & (moved > 0), moved).alias("returns"),
-        _sum_if(was_full, seconds).alias("full_seconds"),
-        F.sum(seconds).alias("seconds"),
+        _sum_if((bikes > 0) & (moved < 0), -moved).alias("pickups"),
+        _sum_if(in_service & (bikes == 0), seconds).alias("empty_seconds"),
+        _sum_if((docks > 0) & (moved > 0), moved).alias("returns"),
+        _sum_if(in_service & (docks == 0), seconds).alias("full_seconds"),
+        _sum_if(in_service, seconds).alias("seconds"),
+        _sum_if(~in_service, seconds).alias("out_of_service_seconds"),
     )
 
     def served_and_missed(trips: str, blocked: str) -> list[Column]:
@@ -62,15 +69,20 @@ def unmet_demand(status: DataFrame) -> DataFrame:
     return hours.groupBy("station_id").agg(
         *served_and_missed("pickups", "empty_seconds"),
         *served_and_missed("returns", "full_seconds"),
+        F.sum("out_of_service_seconds").alias("out_of_service_seconds"),
     )
 
 
-def _movements(status: DataFrame) -> DataFrame:
+def _are_real(bikes: Column, docks: Column) -> Column:
+    return (bikes >= 0) & (docks >= 0) & ((bikes > 0) | (docks > 0))
+
+
+def _movements(status: DataFrame, *others: str) -> DataFrame:
     """Steps with the bikes that `moved` in (negative: out) and whether that was `by_truck`.
 
     A bike has moved only as far as the free docks confirm it, which leaves out sensor faults.
     """
-    steps = bike_steps(status, DOCKS).where(F.col("gap_seconds") <= MAX_GAP_SECONDS)
+    steps = bike_steps(status, DOCKS, *others).where(F.col("gap_seconds") <= MAX_GAP_SECONDS)
     by_bikes, by_docks = F.col("change"), F.col("previous")[DOCKS].cast("bigint") - F.col(DOCKS)
     moved = (
         F.when((by_bikes > 0) & (by_docks > 0), F.least(by_bikes, by_docks))
@@ -92,6 +104,7 @@ def rebalancing_moves(status: DataFrame, info: DataFrame, zones_per_degree: int
     Bikes stay within a map zone. Its spare bikes are lined up, greatest surplus first, and so are
     its missing ones; the n-th spare bike goes to the n-th missing place until either runs out.
     That takes fewer moves than the zone has stations, and no two stations are ever compared.
+    Stations whose stock is in doubt take no part; see `station_stock`.
     """
     queues = materialize(_queues(_imbalances(status, info, zones_per_degree)), "queues")
     entry = F.struct("queue_end", "station_id")
@@ -114,10 +127,32 @@ def rebalancing_moves(status: DataFrame, info: DataFrame, zones_per_degree: int
     )
 
 
+def station_stock(
+    status: DataFrame, info: DataFrame, stale_seconds: int = STALE_SECONDS
+) -> DataFrame:
+    """Each station's newest report that does not lie ahead, its age and capacity, and any `doubt`.
+
+    That is the first that applies of "stale", "out_of_service", "unknown_capacity" and
+    "over_capacity" (more bikes, or more free docks, than the station has docks).
+    """
+    now = grains.newest_arrival(status)
+    current = grains.current_status(status, now, BIKES, DOCKS, "is_renting")
+    age, capacity = now - F.col("last_reported"), F.col("capacity")
+    in_service = (F.col("is_renting") == 1) & _are_real(F.col(BIKES), F.col(DOCKS))
+    doubt = (
+        F.when(age > stale_seconds, "stale")
+        .when(~F.ifnull(in_service, F.lit(False)), "out_of_service")
+        .when(capacity.isNull() | (capacity <= 0), "unknown_capacity")
+        .when(F.greatest(BIKES, DOCKS) > capacity, "over_capacity")
+    )
+    return current.join(grains.directory(info, "capacity"), "station_id", "left").select(
+        "station_id", age.alias("age_seconds"), BIKES, DOCKS, capacity, doubt.alias("doubt")
+    )
+
+
 def _imbalances(status: DataFrame, info: DataFrame, zones_per_degree: int) -> DataFrame:
-    """The renting stations that are off half full, by what `amount` and whether each `gives`."""
-    newest = grains.newest_status(grains.usable(status), BIKES, DOCKS, "is_renting")
-    working = newest.where((F.col("is_renting") == 1) & (F.col(BIKES) >= 0) & (F.col(DOCKS) >= 0))
+    """The trusted stations that are off half full, by what `amount` and whether each `gives`."""
+    working = station_stock(status, info).where(F.col("doubt").isNull())
     excess = F.col(BIKES).cast("bigint") - F.col(DOCKS)
     zone = F.struct(F.col("cell_lat").alias("zone_lat"), F.col("cell_lon").alias("zone_lon"))
     stations = working.join(station_cells(info, zones_per_degree), "station_id").select(

@@ -20,3 +20,9 @@ def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes to move between stations of a map zone to bring them towards half full."""
     data = Dataset(spark, data_dir)
     return operations.rebalancing_moves(data.status_archive, data.info_archive)
+
+
+def doubtful_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that rebalancing leaves out as stale, out of service or implausible."""
+    data = Dataset(spark, data_dir)
+    return operations.station_stock(data.status_archive, data.info_archive).dropna(subset="doubt")

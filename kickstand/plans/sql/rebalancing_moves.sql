@@ -1,15 +1,11 @@
-WITH newest AS (
-    SELECT * FROM reports
-    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY last_reported DESC) = 1
-),
-queues AS (
+WITH queues AS (
     SELECT station_id, floor(lat * 50)::INTEGER AS zone_lat, floor(lon * 50)::INTEGER AS zone_lon,
            bikes > docks AS gives, abs(bikes::BIGINT - docks) // 2 AS amount,
            sum(amount) OVER (PARTITION BY zone_lat, zone_lon, gives
                              ORDER BY amount DESC, md5(station_id)) AS queue_end,
            queue_end - amount AS queue_start
-    FROM newest JOIN positioned USING (station_id)
-    WHERE is_renting = 1 AND bikes >= 0 AND docks >= 0
+    FROM stock JOIN positioned USING (station_id)
+    WHERE doubt IS NULL
 )
 SELECT zone_lat, zone_lon, giver.station_id AS from_station, taker.station_id AS to_station,
        (least(giver.queue_end, taker.queue_end)

@@ -131,6 +131,7 @@ movements AS (
            abs(moved) >= 8 AND abs(moved) * 100 >= (bikes::BIGINT + docks) * 30 AS by_truck
     FROM (
         SELECT *, lag(bikes) OVER station AS bikes_before, lag(docks) OVER station AS docks_before,
+               lag(is_renting) OVER station AS renting_before,
                last_reported - lag(last_reported) OVER station AS gap_seconds
         FROM reports WHERE bikes IS NOT NULL AND docks IS NOT NULL
         WINDOW station AS (PARTITION BY station_id ORDER BY last_reported))
@@ -141,6 +142,20 @@ directory AS (
     FROM info_archive WHERE station_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY msg_offset DESC) = 1
 ),
+current_reports AS (
+    SELECT *, (SELECT epoch_us(max(received_at)) // 1000000 FROM status_archive) - last_reported AS age_seconds
+    FROM reports WHERE age_seconds >= 0
+    QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY last_reported DESC) = 1
+),
+stock AS (
+    SELECT station_id, age_seconds, bikes, docks, capacity,
+           CASE WHEN age_seconds > 10800 THEN 'stale'
+                WHEN (is_renting = 1 AND bikes >= 0 AND docks >= 0 AND utilization_rate IS NOT NULL)
+                     IS NOT TRUE THEN 'out_of_service'
+                WHEN coalesce(capacity, 0) <= 0 THEN 'unknown_capacity'
+                WHEN bikes > capacity OR docks > capacity THEN 'over_capacity' END AS doubt
+    FROM current_reports LEFT JOIN directory USING (station_id)
+),
 positioned AS (
     SELECT station_id, capacity, lat::DOUBLE AS lat, lon::DOUBLE AS lon FROM directory
     WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND (lat <> 0 OR lon <> 0)

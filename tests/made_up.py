@@ -96,10 +96,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 def _add_a_truck_run(tables):
     """Twelve bikes are carried from one station to the next, which leaves both lopsided."""
     reports = [("from", 0, 14, 6), ("to", 0, 5, 15), ("from", 600, 2, 18), ("to", 600, 17, 3)]
+    end = START + DAYS * 86_400
     for index, (station, seconds, bikes, docks) in enumerate(reports):
-        row = {"msg_offset": 3 * index + 1, "received_at": at(START), "station_id": station}
+        row = {"msg_offset": 3 * index + 1, "received_at": at(end), "station_id": station}
         counts = {"num_bikes_available": bikes, "num_docks_available": docks, "is_renting": 1}
-        tables["status_archive"].append({**row, **counts, "last_reported": START + seconds})
+        tables["status_archive"].append({**row, **counts, "last_reported": end - 600 + seconds})
         tables["info_archive"].append({**row, "lat": 45.001, "lon": -33.001, "capacity": 20})
 
 

@@ -7,17 +7,24 @@ from collections import Counter
 import pytest
 
 from kickstand.analytics import operations
+from tests.made_up import at
 from tests.plain import frame
 
 STATUS = (
     "msg_offset bigint, station_id string, last_reported bigint, num_bikes_available int, "
-    "num_docks_available int, is_renting int"
+    "num_docks_available int, is_renting int, received_at timestamp"
 )
+INFO = "msg_offset bigint, station_id string, lat float, lon float, capacity int"
+NOW = 100_000
 
 
 def reports(spark, *rows):
-    """From (station, time, bikes, docks)."""
-    return frame(spark, [(offset, *row, 1) for offset, row in enumerate(rows)], STATUS)
+    """From (station, time, bikes, docks) and, unless it is 1, is_renting."""
+    return frame(spark, [(n, *(*row, 1)[:5], at(NOW)) for n, row in enumerate(rows)], STATUS)
+
+
+def one_zone(spark, names):
+    return frame(spark, [(0, name, 44.001, -33.001, 20) for name in names], INFO)
 
 
 def test_a_truck_is_told_from_riders_and_from_a_sensor_fault(spark):
@@ -37,6 +44,45 @@ def test_riders_keep_coming_while_a_station_is_empty(spark):
         "returns": 1,
         "full_seconds": 0,
         "missed_returns": 0,
+        "out_of_service_seconds": 0,
+    }
+
+
+def test_an_empty_spell_counts_alike_whether_a_truck_or_a_rider_ends_it(spark):
+    spell = [(0, 3, 17), (600, 0, 20)]
+    ends = {"rider": (3_000, 1, 19), "truck": (3_000, 15, 5)}
+    status = reports(spark, *((name, *row) for name, end in ends.items() for row in [*spell, end]))
+    found = sorted(row[:5] for row in operations.unmet_demand(status).collect())
+    assert found == [("rider", 3, 2_400, 12, 1), ("truck", 3, 2_400, 12, 0)]
+
+
+def test_a_station_out_of_service_is_neither_empty_nor_full(spark):
+    states = [(5, 5), (4, 6), (0, 0), (-1, 10), (0, 10, 0), (4, 6)]
+    status = reports(spark, *(("a", 600 * step, *state) for step, state in enumerate(states)))
+    assert operations.unmet_demand(status).first() == ("a", 1, 0, 0, 0, 0, 0, 1_800)
+
+
+def test_only_current_and_plausible_stock_is_moved(spark):
+    status = reports(
+        spark,
+        ("full", NOW, 20, 0),
+        ("empty", NOW - 60, 0, 20),
+        ("empty", NOW + 1, 20, 0),
+        ("old", NOW - 86_400, 0, 20),
+        ("faulty", NOW, 999, 5),
+        ("closed", NOW, 0, 20, 0),
+        ("unlisted", NOW, 0, 20),
+    )
+    info = one_zone(spark, ["full", "empty", "old", "faulty", "closed"])
+    moves = operations.rebalancing_moves(status, info).collect()
+    assert [row[2:] for row in moves] == [("full", "empty", 10)]
+    assert dict(operations.station_stock(status, info).select("station_id", "doubt").collect()) == {
+        "full": None,
+        "empty": None,
+        "old": "stale",
+        "faulty": "over_capacity",
+        "closed": "out_of_service",
+        "unlisted": "unknown_capacity",
     }
 
 
@@ -44,12 +90,8 @@ def test_a_crowded_zone_is_rebalanced_as_if_bike_by_bike(spark, monkeypatch):
     monkeypatch.setattr(operations, "_BIKES_PER_SLICE", 7)
     rng = random.Random(8)
     bikes = {str(number): rng.randrange(21) for number in range(2_000)}
-    status = reports(spark, *((name, 1, count, 20 - count) for name, count in bikes.items()))
-    info = frame(
-        spark,
-        [(0, name, 44.001, -33.001) for name in bikes],
-        "msg_offset bigint, station_id string, lat float, lon float",
-    )
+    status = reports(spark, *((name, NOW, count, 20 - count) for name, count in bikes.items()))
+    info = one_zone(spark, bikes)
 
     def urgency(name):
         return -abs(bikes[name] - 10), hashlib.md5(name.encode()).hexdigest()
