@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
 from kickstand.functions import clock, draws
-from kickstand.functions.measures import BIKES
+from kickstand.functions.measures import BIKES, DOCKS, utilization
 from kickstand.operators.lookup import Lookup
+from kickstand.sources.scratch import materialize
 
 # The daily model's features in vector order, with the names under which they are reported.
 FEATURE_TITLES = {
@@ -43,6 +44,7 @@ def next_row_examples(status: DataFrame, info: DataFrame, weather: DataFrame) ->
     message looks ahead a day. That lets the look-ahead run before the rows are multiplied.
     `next_day_examples` has no such self-labels.
     """
+    info = materialize(info.select("station_id", "msg_offset", "name", "capacity"), "info")
     target = [*grains.CONDITIONS, "utilization_rate"]
     days = with_next(_days_with_weather(status, weather), "status_date", *target)
     last_messages = info.groupBy("station_id").agg(F.max("msg_offset").alias("last_offset"))
@@ -56,7 +58,7 @@ def next_row_examples(status: DataFrame, info: DataFrame, weather: DataFrame) ->
     )
     info_offset = F.col("msg_offset").alias("info_offset")
     messages = grains.identified(info).select("station_id", info_offset, "name", "capacity")
-    rows = Lookup(days, "station_id").join(messages)
+    rows = Lookup(days, "station_id").join(messages, stored=True)
 
     def of_next_row(name: str) -> Column:
         looks_ahead = F.col("info_offset") == F.col("last_offset")
@@ -116,6 +118,32 @@ def next_hour_examples(status: DataFrame, info: DataFrame, weather: DataFrame) -
     )
 
 
+def coming_hour_features(status: DataFrame, info: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each station's current reading with the features for the `forecast_hour` that follows it.
+
+    That hour's weather is rarely known yet, so each condition is the last hourly mean that is.
+    """
+    current = grains.current_status(status, grains.newest_arrival(status), BIKES, DOCKS)
+    current = current.join(grains.directory(info, "capacity"), "station_id", "left")
+    hour = clock.floor_to("last_reported", clock.HOUR) + clock.HOUR
+    current = materialize(current.withColumn("hour", hour), "current")
+
+    # The calendar bounds these rows: there is one for each hour with weather or to be forecast.
+    hours = grains.hourly_conditions(grains.timed_weather(weather))
+    hours = hours.join(current.select("hour").distinct(), "hour", "full")
+    so_far = Window.orderBy("hour")
+    known = {name: F.last(name, ignorenulls=True).over(so_far) for name in grains.CONDITIONS}
+    conditions = Lookup(hours.withColumns(known), "hour")
+    return conditions.join(current, stored=True).select(
+        *grains.REPORT_KEY,
+        F.timestamp_seconds("hour").alias("forecast_hour"),
+        clock.utc_hour("last_reported").alias("hour_of_day"),
+        "capacity",
+        *grains.CONDITIONS,
+        utilization().alias("current_utilization"),
+    )
+
+
 class DailyFeatures:
     """What the daily model must know about dates and stations, reduced once for many joins."""
 

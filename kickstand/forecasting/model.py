@@ -7,8 +7,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from kickstand.functions.draws import SEED
 from kickstand.sources.frames import cached
 
-# Below this many rows a bootstrap sample may come out empty, and its tree would predict 0.
-_FEWEST_TO_BOOTSTRAP = 30
-
 # Training rows per task: fewer are not worth a task, more do not fit its memory once bagged.
+# Between the two, tasks are added up to a fixed number, so that the cluster's size has no say.
 _FEWEST_PER_TASK = 20_000
 _MOST_PER_TASK = 1_000_000
+_ENOUGH_TASKS = 16
 
 
 def forest(num_trees: int = 20, max_depth: int = 5) -> RandomForestRegressor:
@@ -36,7 +35,11 @@ def is_complete(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """An assembler and a model, or only the assembler where there was nothing to learn from."""
+    """A pipeline that by itself turns feature columns into `prediction`.
+
+    Its stages are an assembler, a forest and a last step in SQL, or only the assembler where there
+    was nothing to learn from.
+    """
 
     pipeline: PipelineModel
 
@@ -48,10 +51,14 @@ class Forecaster:
 
     @staticmethod
     def fit(
-        examples: DataFrame, features: Sequence[str], label: str, estimator: RandomForestRegressor
+        examples: DataFrame,
+        features: Sequence[str],
+        label: str,
+        estimator: RandomForestRegressor,
+        baseline: str = "0",
     ) -> "Forecaster":
         """Fit one model; see `training_set`."""
-        with training_set(examples, features, label) as training:
+        with training_set(examples, features, label, baseline=baseline) as training:
             return training.fit(estimator)
 
     @classmethod
@@ -75,25 +82,27 @@ class Forecaster:
         """Each feature's share of what a forest's splits explain; all 0 without a split."""
         if not self.is_trained:
             return dict.fromkeys(self.features, 0.0)
-        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        shares = self.pipeline.stages[1].featureImportances.toArray().tolist()
         return dict(zip(self.features, shares))
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction; null where a feature is missing."""
         if not self.is_trained:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        known = F.when(is_complete(self.features), F.col("_prediction"))
-        return self.pipeline.transform(rows).select(*rows.columns, known.alias(name))
+        scored = self.pipeline.transform(rows.select(F.struct("*").alias("row"), *self.features))
+        return scored.select("row.*", F.col("prediction").alias(name))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples that are ready for any number of fits."""
+    """Examples that are ready for any number of fits, and the range of what is to be learnt."""
 
     rows: DataFrame
     count: int
     features: Sequence[str]
-    label: str
+    baseline: str
+    least: float | None
+    greatest: float | None
 
     def fit(self, estimator: RandomForestRegressor) -> Forecaster:
         """Fit a copy of the estimator; without rows, the forecaster stays untrained."""
@@ -101,36 +110,47 @@ class TrainingSet:
         if not self.count:
             return blank
         estimator = estimator.copy().setParams(
-            featuresCol="_features",
-            labelCol=self.label,
-            weightCol="_weight",
-            predictionCol="_prediction",
-            bootstrap=self.count >= _FEWEST_TO_BOOTSTRAP,
+            featuresCol="_features", labelCol="_target", weightCol="_weight", predictionCol="_vote"
         )
-        return Forecaster(Pipeline(stages=[*blank.pipeline.stages, estimator]).fit(self.rows))
+        trees = estimator.fit(blank.pipeline.transform(self.rows))
+        return Forecaster(PipelineModel([*blank.pipeline.stages, trees, self._last_step()]))
+
+    def _last_step(self) -> SQLTransformer:
+        """A tree whose sample came out empty votes 0, so the vote is held to the range seen."""
+        known = " AND ".join(f"`{name}` IS NOT NULL" for name in self.features)
+        vote = f"least(greatest(_vote, {self.least!r}D), {self.greatest!r}D)"
+        prediction = f"if({known}, {self.baseline} + {vote}, NULL)"
+        return SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
 
 
 @contextmanager
 def training_set(
-    examples: DataFrame, features: Sequence[str], label: str, weight: Column | None = None
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weight: Column | None = None,
+    baseline: str = "0",
 ) -> Iterator[TrainingSet]:
     """Prepare the examples that have all features. They are read twice, so store them first.
 
+    The forest learns what the label adds to `baseline`, a SQL expression over the features.
+
     Features compress so well that tasks sized by file would run out of memory; they are sized by
     row count instead. A forest draws its samples by a row's position, so position is made to
-    follow content: a rerun, or a task that replaces a lost one, then grows the same trees.
+    follow content: a rerun on any cluster, or a task that replaces a lost one, then grows the same
+    trees.
     """
     complete = examples.where(is_complete(features))
-    count = complete.count()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
+    target = (F.col(label) - F.expr(baseline)).cast("double")
+    count, least, greatest = complete.agg(F.count("*"), F.min(target), F.max(target)).first()
     worthwhile, needed = math.ceil(count / _FEWEST_PER_TASK), math.ceil(count / _MOST_PER_TASK)
-    tasks = max(1, min(cores, worthwhile), needed)
+    tasks = max(1, min(_ENOUGH_TASKS, worthwhile), needed)
     placed = complete.select(
         *features,
-        label,
+        target.alias("_target"),
         (F.lit(1.0) if weight is None else weight).alias("_weight"),
         F.xxhash64(*examples.columns).alias("_position"),
     )
     rows = placed.repartition(tasks, "_position").sortWithinPartitions("_position")
     with cached(rows.drop("_position")) as ready:
-        yield TrainingSet(ready, count, features, label)
+        yield TrainingSet(ready, count, features, baseline, least, greatest)

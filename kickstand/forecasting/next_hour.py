@@ -25,21 +25,14 @@ def split_by_date(hourly_examples: DataFrame) -> DataFrame:
     return examples.withColumn("is_test", day >= F.lit(first_test_date))
 
 
-def fit_change_model(examples: DataFrame) -> Forecaster:
-    """Learn the change over the hour from the training rows.
+def fit_utilization_model(examples: DataFrame) -> Forecaster:
+    """Learn the next hour's utilization from the training rows.
 
     A shallow forest has too few leaves to pass the current level on precisely, so it is only
     asked to correct the forecast that nothing changes.
     """
-    change = F.col("next_utilization") - F.col("current_utilization")
-    training = examples.where(~F.col("is_test")).withColumn("change", change)
-    return Forecaster.fit(training, HOURLY_FEATURES, "change", _hourly_forest())
-
-
-def predict_utilization(change_model: Forecaster, rows: DataFrame) -> DataFrame:
-    """Add the next hour's utilization as `prediction`."""
-    changed = F.col("current_utilization") + F.col("prediction")
-    return change_model.score(rows).withColumn("prediction", changed)
+    training, level = examples.where(~F.col("is_test")), "current_utilization"
+    return Forecaster.fit(training, HOURLY_FEATURES, "next_utilization", _hourly_forest(), level)
 
 
 def compare_with_simple_forecasts(predictions: DataFrame) -> DataFrame:

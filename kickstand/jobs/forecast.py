@@ -17,7 +17,8 @@ from kickstand.functions.measures import mean_absolute, root_mean_square
 from kickstand.parallel import in_parallel
 from kickstand.sources.frames import literal_rows
 from kickstand.sources.handover import write_csv, write_json
-from kickstand.sources.scratch import materialize
+from kickstand.sources.scratch import freed_afterwards, materialize, temporarily
+from kickstand.sources.table import Snapshot
 from kickstand.sources.topics import Topics
 
 TEST_SHARE = 0.2
@@ -43,9 +44,7 @@ class ForecastRun:
         cls, spark: SparkSession, topics: Topics, test_share: float = TEST_SHARE
     ) -> "ForecastRun":
         """Read the topics, hold back a share of the examples and fit the forest to the rest."""
-        status, info, weather = decode_topics(spark, topics, READING)
-        info = materialize(info.select("station_id", "msg_offset", "name", "capacity"), "info")
-        rows = examples.next_row_examples(status, info, weather)
+        rows = examples.next_row_examples(*decode_topics(spark, topics, READING))
         rows = rows.withColumn("is_test", draws.uniform(*_EXAMPLE_KEY) < test_share)
         rows = materialize(rows, "examples")
         training = rows.where(~F.col("is_test"))
@@ -113,6 +112,11 @@ def model_path(output: str) -> str:
     return f"{output}/model"
 
 
+def next_hour_model_path(output: str) -> str:
+    """Where a job saves its next-hour model."""
+    return f"{output}/next_hour_model"
+
+
 def run_forecast(spark: SparkSession, topics: Topics, output: str) -> ForecastRun:
     """Train the daily model and replace it, its predictions, importances and run record."""
     run = ForecastRun.train(spark, topics)
@@ -143,8 +147,8 @@ def build_feature_vectors(daily_examples: DataFrame, output: str) -> DataFrame:
 
 def train_next_day_model(daily_examples: DataFrame, output: str) -> None:
     """Fit the standard forest to all the examples and save it as <output>/model."""
-    stored = materialize(daily_examples, "examples")
-    Forecaster.fit(stored, DAILY_FEATURES, "label", forest()).save(model_path(output))
+    with temporarily(daily_examples) as stored:
+        Forecaster.fit(stored, DAILY_FEATURES, "label", forest()).save(model_path(output))
 
 
 def run_tuning(daily_examples: DataFrame, output: str) -> DataFrame:
@@ -157,13 +161,26 @@ def run_tuning(daily_examples: DataFrame, output: str) -> DataFrame:
 def run_next_hour_forecast(hourly_examples: DataFrame, output: str) -> DataFrame:
     """Fit and save the next-hour model, record its test errors and return all predictions."""
     rows = next_hour.split_by_date(hourly_examples)
-    model = next_hour.fit_change_model(rows)
-    predictions = next_hour.predict_utilization(model, rows)
+    model = next_hour.fit_utilization_model(rows)
+    predictions = model.score(rows)
 
     def record_errors() -> None:
         errors = next_hour.compare_with_simple_forecasts(predictions)
         write_json(errors, f"{output}/next_hour_errors")
 
-    save_model = partial(model.save, f"{output}/next_hour_model")
+    save_model = partial(model.save, next_hour_model_path(output))
     in_parallel(rows.sparkSession, [save_model, record_errors])
     return predictions
+
+
+def forecast_coming_hour(
+    status: DataFrame, info: DataFrame, weather: DataFrame, saved_model: str, output: str
+) -> DataFrame:
+    """Replace the snapshot <output>/coming_hour with each station's forecast. Nothing is trained."""
+    spark = status.sparkSession
+    with freed_afterwards(spark):
+        rows = examples.coming_hour_features(status, info, weather)
+        forecasts = Forecaster.load(saved_model).score(rows)
+        table = Snapshot(spark, f"{output}/coming_hour", forecasts.schema)
+        table.replace(forecasts)
+    return table.read()

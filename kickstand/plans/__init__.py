@@ -33,9 +33,11 @@ def plain_sql(name: str) -> str | None:
     The statements are written for clarity and with no regard for scale. Tests hold each query to
     its statement.
     """
-    folder = resources.files(__name__) / "sql"
-    statement = folder / f"{name}.sql"
-    if not statement.is_file():
-        return None
-    shared = (folder / "shared_relations.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    file = resources.files(__name__) / "sql" / f"{name}.sql"
+    return with_shared_relations(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def with_shared_relations(statement: str) -> str:
+    """A DuckDB statement with the relations on which those of `plain_sql` build."""
+    shared = resources.files(__name__) / "sql" / "shared_relations.sql"
+    return f"{shared.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.analytics import fleet
+from kickstand.feeds import grains
 from kickstand.feeds.decode import READING, decode_topics
-from kickstand.forecasting import evaluation, examples, next_hour, rhythms
+from kickstand.forecasting import drift, evaluation, examples, next_hour, rhythms
+from kickstand.forecasting.model import is_complete
 from kickstand.jobs import forecast
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.scratch import new_folder
@@ -88,11 +90,29 @@ def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("station_id", "hour_start", "is_test", *levels)
 
 
+def coming_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's coming hour, from the next-hour model after it was saved and loaded."""
+    output = new_folder(spark, "coming-hour")
+    saved = forecast.next_hour_model_path(output)
+    rows = next_hour.split_by_date(next_hour_examples(spark, data_dir))
+    next_hour.fit_utilization_model(rows).save(saved)
+    return forecast.forecast_coming_hour(*Dataset(spark, data_dir).archives, saved, output)
+
+
+def forecast_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the live messages has moved from the daily model's training rows."""
+    data, features = Dataset(spark, data_dir), examples.DAILY_FEATURES
+    training = examples.next_day_examples(*data.archives).where(is_complete(features))
+    status, _, weather = decode_topics(spark, data.topics, grains.REPORT_KEY)
+    readings = grains.usable(status).select(*grains.REPORT_KEY)
+    live = examples.DailyFeatures(data.info_archive, weather).add_to(readings)
+    return drift.feature_drift(training, live, features)
+
+
 def forecast_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-hour model's test errors by hour of the day, station size and fill level."""
     rows = next_hour.split_by_date(next_hour_examples(spark, data_dir))
-    predictions = next_hour.predict_utilization(next_hour.fit_change_model(rows), rows)
-    return evaluation.errors_by_segment(predictions)
+    return evaluation.errors_by_segment(next_hour.fit_utilization_model(rows).score(rows))
 
 
 def empty_station_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kickstand.plans import plain_sql
+from kickstand.plans import plain_sql, with_shared_relations
 
 TABLES = [
     f"{feed}_{form}"
@@ -54,6 +54,10 @@ def expected(name: str, data_dir: str) -> pa.Table:
     return run_sql(plain_sql(name), data_dir)
 
 
+def over_shared_relations(statement: str, data_dir: str) -> pa.Table:
+    return run_sql(with_shared_relations(statement), data_dir)
+
+
 def assert_same(actual: DataFrame | pa.Table, wanted: pa.Table) -> None:
     """Equal names, types and rows, in any order. Doubles may differ in their last digits."""
     actual = _comparable(actual.toArrow() if isinstance(actual, DataFrame) else actual)

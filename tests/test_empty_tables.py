@@ -10,6 +10,7 @@ ROWS_WITHOUT_DATA = {
     "forecast_run_record": 1,
     "forecast_feature_importances": 5,
     "forecast_tuning": 6,
+    "forecast_input_drift": 5,
 }
 
 

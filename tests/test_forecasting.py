@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from kickstand.forecasting import evaluation, next_hour, rhythms, tuning
@@ -16,9 +18,10 @@ from kickstand.forecasting.model import Forecaster, forest, training_set
 from kickstand.jobs import forecast
 from kickstand.plans import forecasts, streams
 from kickstand.sources.dataset import Dataset
-from tests.plain import assert_same, csv_rows, expected, frame
+from tests.plain import assert_same, csv_rows, expected, frame, over_shared_relations
 
 TITLES = ["Temperature", "Wind Speed", "Cloudiness", "Hour of Day", "Capacity"]
+READING_FEATURES = "temperature, wind_speed, cloudiness, status_hour AS hour_of_day"
 
 
 def table(rows) -> pd.DataFrame:
@@ -83,20 +86,29 @@ def test_forecast_job_outputs_stem_from_one_split_and_one_model(
 
 
 def test_a_loaded_model_predicts_as_before_and_only_with_all_features(spark, awkward_data):
-    rows = table(forecasts.saved_model_scoring(spark, awkward_data))
-    newest = expected("stream_latest_status", awkward_data).to_pandas()
-    wanted = sorted(zip(newest.station_id, newest.last_reported))
-    assert sorted(zip(rows.station_id, rows.last_reported)) == wanted
+    found = forecasts.saved_model_scoring(spark, awkward_data)
+    features = f"""
+        SELECT station_id, last_reported, {READING_FEATURES},
+               (SELECT capacity FROM topic_info i WHERE i.station_id = r.station_id
+                ORDER BY i.msg_offset DESC LIMIT 1) AS capacity
+        FROM topic_days r LEFT JOIN topic_conditions USING (status_date)
+        QUALIFY last_reported = max(last_reported) OVER (PARTITION BY station_id)"""
+    assert_same(found.select(found.columns[:-2]), over_shared_relations(features, awkward_data))
+    rows = table(found)
     assert rows.prediction.equals(rows.prediction_before_save)
     assert rows.prediction.isna().equals(rows[DAILY_FEATURES].isna().any(axis=1))
     assert 0 < rows.prediction.count() < len(rows)
 
 
 def test_a_stream_scores_every_usable_message(spark, awkward_data):
-    rows = table(streams.stream_forecast_scoring(spark, awkward_data))
+    found = streams.stream_forecast_scoring(spark, awkward_data)
+    features = f"""
+        SELECT r.msg_offset, station_id, {READING_FEATURES}, capacity
+        FROM topic_readings r LEFT JOIN directory USING (station_id)
+        LEFT JOIN topic_conditions USING (status_date)"""
+    assert_same(found.drop("prediction"), over_shared_relations(features, awkward_data))
+    rows = table(found)
     labels = expected("next_day_feature_vectors", awkward_data).to_pandas().label
-    usable = expected("stream_ingest_status", awkward_data)["msg_offset"].to_pylist()
-    assert sorted(rows.msg_offset) == sorted(usable)
     assert rows.prediction.isna().equals(rows[DAILY_FEATURES].isna().any(axis=1))
     assert rows.prediction.dropna().between(labels.min(), labels.max()).all()
     assert rows.groupby(DAILY_FEATURES).prediction.nunique().max() == 1
@@ -109,15 +121,25 @@ def test_a_single_example_is_predicted_as_it_is(spark):
     assert model.importances() == {"x": 0}
 
 
+@pytest.mark.parametrize("count", [2, 5, 5_000])
+def test_forests_are_bagged_and_stay_within_their_labels_at_any_size(spark, count):
+    rows = spark.range(count).withColumn("y", 100 + F.col("id") % 2)
+    model = Forecaster.fit(rows, ["id"], "y", forest())
+    trees = model.pipeline.stages[1]
+    assert (trees.getBootstrap(), len(trees.trees), trees.getMaxDepth()) == (True, 20, 5)
+    assert table(model.score(rows)).prediction.between(100, 101).all()
+
+
 def test_a_constant_feature_has_no_importance(spark):
     rows = spark.range(200).select(F.lit(1).alias("flat"), "id", (F.col("id") / 200).alias("y"))
     assert Forecaster.fit(rows, ["flat", "id"], "y", forest()).importances() == {"flat": 0, "id": 1}
 
 
-def test_a_forest_does_not_depend_on_how_its_examples_are_laid_out(spark):
+def test_a_forest_depends_on_neither_its_examples_layout_nor_the_cores(spark, monkeypatch):
     rows = spark.range(60_000).withColumns({"x": F.col("id") % 97, "y": F.sin("id")})
     predictions = []
-    for layout in (rows.coalesce(1), rows.repartition(5).sortWithinPartitions("x")):
+    for cores, layout in ((1, rows.coalesce(1)), (64, rows.repartition(5).sortWithinPartitions("x"))):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         with training_set(layout, ["x"], "y") as training:
             tasks = training.rows.groupBy(F.spark_partition_id()).count().collect()
             model = training.fit(forest(num_trees=3, max_depth=2))
@@ -165,15 +187,40 @@ def test_next_hour_forecast_holds_its_own_on_later_dates(spark, small_data, hour
     assert measured["model_rmse"] < min(measured["mean_rmse"], 1.05 * measured["persistence_rmse"])
     recorded = json_record(tmp_path / "next_hour_errors")
     assert {name: recorded[name] for name in measured} == pytest.approx(measured)
-    assert Forecaster.load(f"{tmp_path}/next_hour_model").features == HOURLY_FEATURES
+    saved = PipelineModel.load(f"{tmp_path}/next_hour_model")
+    again = saved.transform(spark.createDataFrame(pa.table(rows[HOURLY_FEATURES])))
+    assert table(again.select("prediction")).prediction.equals(rows.prediction)
+
+
+@pytest.mark.parametrize("data", ["awkward_data", "small_data"])
+def test_the_coming_hour_is_forecast_from_the_current_reading(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    last_known = ", ".join(
+        f"""(SELECT avg({name}) FROM archived_weather
+             WHERE {name} IS NOT NULL AND observed_at < r.hour_start + INTERVAL 2 HOUR
+             GROUP BY date_trunc('hour', observed_at) ORDER BY max(observed_at) DESC LIMIT 1
+            ) AS {name}"""
+        for name in DAILY_FEATURES[:3]
+    )
+    features = f"""
+        SELECT station_id, last_reported, hour_start + INTERVAL 1 HOUR AS forecast_hour,
+               status_hour AS hour_of_day, capacity, {last_known},
+               utilization_rate AS current_utilization
+        FROM current_reports r LEFT JOIN directory USING (station_id)"""
+    found = forecasts.coming_hour_forecast(spark, data_dir)
+    assert_same(found.drop("prediction"), over_shared_relations(features, data_dir))
+    rows = table(found)
+    assert rows.prediction.isna().equals(rows[HOURLY_FEATURES].isna().any(axis=1))
+    if data == "small_data":
+        assert 0 < (rows.prediction - rows.current_utilization).abs().median() < 0.1
 
 
 def test_test_labels_do_not_reach_the_model(spark, tiny_data):
     rows = next_hour.split_by_date(forecasts.next_hour_examples(spark, tiny_data))
     training_label = F.when(~F.col("is_test"), F.col("next_utilization"))
     spoiled = rows.withColumn("next_utilization", training_label)
-    honest = next_hour.predict_utilization(next_hour.fit_change_model(rows), rows)
-    blind = next_hour.predict_utilization(next_hour.fit_change_model(spoiled), rows)
+    honest = next_hour.fit_utilization_model(rows).score(rows)
+    blind = next_hour.fit_utilization_model(spoiled).score(rows)
     assert_same(honest, blind.toArrow())
 
 
@@ -210,7 +257,7 @@ def test_tuning_saves_the_size_with_the_least_error(spark, small_data, tmp_path)
     assert best.example_count == len(examples)
     assert best.mean_rmse == pytest.approx(rmse(others_mean - examples.label))
     assert best.cv_rmse == min(row.cv_rmse for row in rows) < best.mean_rmse
-    saved = Forecaster.load(forecast.model_path(str(tmp_path))).pipeline.stages[-1]
+    saved = Forecaster.load(forecast.model_path(str(tmp_path))).pipeline.stages[1]
     assert (len(saved.trees), saved.getMaxDepth()) == best[:2]
 
 
