@@ -1,78 +1,170 @@
-"""The stored status history, which starts as the archive and grows from the topic."""
+"""The stored status history: loaded from archive and topic, merged into larger files, expired."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType
 
 from kickstand.feeds import grains
 from kickstand.feeds.decode import UNREADABLE, decode_status
 from kickstand.functions import clock
-from kickstand.sources.files import run_once
-from kickstand.sources.frames import extended, literal_rows
-from kickstand.sources.schemas import STATUS
-from kickstand.sources.table import BATCH, Table
+from kickstand.functions.measures import BIKES
+from kickstand.sources.frames import extended
+from kickstand.sources.listed import PART, ListedFiles
+from kickstand.sources.schemas import STATUS, struct
+from kickstand.sources.scratch import temporarily
 from kickstand.streaming.runner import StreamJob, start_batches
 
-_ARCHIVE_BATCH = -1
-_LOAD = "first_offset bigint, last_offset bigint"
+_ARCHIVE_LOAD = -1
+_READING = extended(STATUS.archive, struct(status_date=DateType(), from_topic=BooleanType()))
+_DAY = (
+    "station_id string, status_date date, readings bigint, min_bikes int, max_bikes int, "
+    "bike_sum bigint, bike_count bigint"
+)
+_ABOUT_A_FILE = (
+    "is_summary boolean, status_date date, first_offset bigint, last_offset bigint, "
+    "last_received timestamp, last_load bigint"
+)
 
 
 class StatusHistory:
-    """Every readable status message once, partitioned by the date of its report.
+    """Status messages in files by the date of their report, and daily summaries of expired ones.
 
-    `loads` records the offsets that each load covered. Only loads that overlap a new one are
-    searched for its offsets, so a load costs the same however long the history is.
+    Every step is one commit to `files`, so it is safe to stop and to run again. Files that a step
+    replaces are removed if this object wrote them; those of earlier runs only stop counting, and
+    `files.unlisted()` names them.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
         self.output = output
-        schema = extended(STATUS.archive, "status_date date")
-        self.table = Table(spark, f"{output}/status_history", schema, "status_date")
-        self.loads = Table(spark, f"{output}/status_history_loads", _LOAD)
+        self.files = ListedFiles(spark, f"{output}/status_history", _ABOUT_A_FILE)
+
+    def read(self, dates: Column | None = None) -> DataFrame:
+        """The readings; given a condition on status_date, only the files of those dates."""
+        return self._readings(self._entries(F.lit(True) if dates is None else dates))
 
     def seed(self, archive: DataFrame) -> None:
         """Start the history from the archive, with copies of a row stored once."""
+        timed = archive.withColumn("last_reported", clock.time_or_null("last_reported"))
+        if self.files.entries().isEmpty():
+            self.append(timed.distinct(), _ARCHIVE_LOAD)
 
-        def fill() -> None:
-            timed = archive.withColumn("last_reported", clock.time_or_null("last_reported"))
-            self._store(grains.dated(timed.distinct()), _ARCHIVE_BATCH, _offset_range(archive))
-
-        run_once(self.spark, f"{self.table.path}.seeded", fill)
+    def append(self, readings: DataFrame, load: int) -> None:
+        """Store decoded rows under a number, unless that load or a later one is stored already."""
+        if self.files.entries().where(F.col("last_load") >= load).isEmpty():
+            rows = grains.dated(readings).withColumn("from_topic", F.lit(load != _ARCHIVE_LOAD))
+            rows = rows.select(*_READING.names, _day().alias(PART)).hint("rebalance", PART)
+            self.files.commit(self.files.write(rows, _about_readings(load)))
 
     def start_load(self, messages: DataFrame, every: str | None = None) -> StreamJob:
-        """Append a stream of raw messages, continuing where the last load stopped."""
-        query = start_batches(messages, self._load, self.output, "status_history", every)
-        return StreamJob(self.table, [query])
+        """Append each readable message once, continuing where the last load stopped.
 
-    def summary(self) -> DataFrame:
-        """What is stored per date, and how much of it came from the topic."""
-        day = F.ifnull(F.col("status_date").cast("string"), F.lit("unknown"))
-        days = self.table.read_batches().groupBy(day.alias("status_day"))
+        A batch reads only the files whose offsets overlap its own, which as a rule are none.
+        """
+        query = start_batches(messages, self._load, self.output, "status_history", every)
+        return StreamJob(self, [query])
+
+    def merge_files(self, target_bytes: int = 128 * 2**20) -> None:
+        """Merge files of under half the target size until no date has two. Others are not read."""
+        half = target_bytes / 2
+        before = F.sum("bytes").over(Window.partitionBy("status_date").orderBy("file"))
+        part = F.concat_ws("-", _day(), F.floor((before - F.col("bytes")) / half))
+        while True:
+            small = self._entries(F.col("bytes") < half).withColumn(PART, part)
+            small = small.withColumn("together", F.count("*").over(Window.partitionBy(PART)))
+            with temporarily(small.where(F.col("together") > 1)) as merging:
+                (load,) = merging.agg(F.max("last_load")).first()
+                if load is None:
+                    return
+                # One row for each file that is read, as in the scan's own list of them.
+                parts = F.broadcast(merging.select("file", PART))
+                rows = self.files.read(merging, _READING).join(parts, "file").drop("file")
+                merged = self.files.write(rows.repartition(PART), _about_readings(load))
+                self.files.commit(merged, dropped=merging)
+
+    def expire(self, keep_days: int = 7) -> None:
+        """Replace the dates more than `keep_days` before the newest arrival by daily summaries.
+
+        Rows that arrive for such a date later get a further summary at the next expiry. Rows
+        without a time stay.
+        """
+        newest = F.unix_seconds(F.max("last_received"))
+        now, load = self.files.entries().agg(newest, F.max("last_load")).first()
+        now = F.lit(now).cast("bigint")
+        expired = self._entries(F.col("status_date") < F.date_sub(clock.utc_date(now), keep_days))
+        if expired.isEmpty():
+            return
+        days = _summarize(self._readings(expired)).withColumn(PART, F.lit("summary"))
+        about = [
+            F.lit(True).alias("is_summary"),
+            F.timestamp_seconds(now).alias("last_received"),
+            F.lit(load).cast("bigint").alias("last_load"),
+        ]
+        self.files.commit(self.files.write(days, about), dropped=expired)
+
+    def station_days(self) -> DataFrame:
+        """Figures for all readings ever stored per station and date, and how many are `kept_rows`."""
+        kept = _summarize(self.read()).withColumn("kept_rows", F.col("readings"))
+        summaries = self.files.read(self.files.entries().where("is_summary"), _DAY)
+        expired = summaries.drop("file").withColumn("kept_rows", F.lit(0))
+        days = kept.unionByName(expired).groupBy("station_id", "status_date")
         return days.agg(
+            F.sum("readings").alias("readings"),
+            F.sum("kept_rows").alias("kept_rows"),
+            F.min("min_bikes").alias("min_bikes"),
+            F.max("max_bikes").alias("max_bikes"),
+            F.try_divide(F.sum("bike_sum"), F.sum("bike_count")).alias("avg_bikes"),
+        )
+
+    def inventory(self) -> DataFrame:
+        """What is stored per date, how much of it came from the topic, and in how many files."""
+        days = self.read().groupBy(_day().alias("status_day"), "status_date")
+        days = days.agg(
             F.count("*").alias("stored_rows"),
-            F.count_if(F.col(BATCH) != _ARCHIVE_BATCH).alias("added_rows"),
+            F.count_if("from_topic").alias("added_rows"),
             F.count_distinct("station_id").alias("stations"),
+            F.min("msg_offset").alias("first_offset"),
             F.max("msg_offset").alias("last_offset"),
-            F.sum("num_bikes_available").alias("total_bikes"),
+            F.sum(BIKES).alias("total_bikes"),
         )
+        sizes = self._entries(F.lit(True)).groupBy(_day().alias("status_day"))
+        return days.join(sizes.agg(F.count("*").alias("data_files")), "status_day")
 
     def _load(self, messages: DataFrame, batch_id: int) -> None:
-        first, last = _offset_range(messages)
-        fault, batch = F.col("fault"), F.col(BATCH)
+        first, last = messages.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        fault = F.col("fault")
         rows = decode_status(messages).where(fault.isNull() | ~fault.isin(*UNREADABLE))
         overlaps = (F.col("first_offset") <= last) & (F.col("last_offset") >= first)
-        overlapping = self.loads.read_batches().where((batch < batch_id) & overlaps)
-        (oldest,) = overlapping.agg(F.min(BATCH)).first()
-        if oldest is not None:
-            suspects = self.table.read_batches().where(batch.between(oldest, batch_id - 1))
-            stored = suspects.select("msg_offset").where(F.col("msg_offset").between(first, last))
-            rows = rows.join(stored, "msg_offset", "left_anti")
-        self._store(rows, batch_id, (first, last))
+        stored = self._readings(self._entries(overlaps)).select("msg_offset")
+        stored = stored.where(F.col("msg_offset").between(first, last))
+        self.append(rows.join(stored, "msg_offset", "left_anti"), batch_id)
+
+    def _entries(self, condition: Column) -> DataFrame:
+        return self.files.entries().where(~F.col("is_summary") & condition)
+
+    def _readings(self, entries: DataFrame) -> DataFrame:
+        return self.files.read(entries, _READING).drop("file")
+
+
+def _day() -> Column:
+    return F.ifnull(F.col("status_date").cast("string"), F.lit("unknown"))
+
 
-    def _store(self, rows: DataFrame, batch_id: int, offsets: tuple) -> None:
-        self.table.append_batch(rows, batch_id)
-        self.loads.append_batch(literal_rows(self.spark, [offsets], _LOAD), batch_id)
+def _about_readings(load: int) -> list[Column]:
+    return [
+        F.lit(False).alias("is_summary"),
+        F.min("status_date").alias("status_date"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.max("received_at").alias("last_received"),
+        F.lit(load).cast("bigint").alias("last_load"),
+    ]
 
 
-def _offset_range(rows: DataFrame) -> tuple:
-    return tuple(rows.agg(F.min("msg_offset"), F.max("msg_offset")).first())
+def _summarize(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("station_id", "status_date").agg(
+        F.count("*").alias("readings"),
+        F.min(BIKES).alias("min_bikes"),
+        F.max(BIKES).alias("max_bikes"),
+        F.sum(BIKES).alias("bike_sum"),
+        F.count(BIKES).alias("bike_count"),
+    )

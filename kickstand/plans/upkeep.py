@@ -1,13 +1,19 @@
 """Queries that build a stored table, bring it up to date and return it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kickstand.feeds import grains
+from kickstand.feeds.decode import decode_status
 from kickstand.jobs import rebuilds
 from kickstand.jobs.history import StatusHistory
 from kickstand.jobs.upserts import DailyUtilization, ReportTable, StationDirectory
+from kickstand.operators.timeline import with_even_slices
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.scratch import new_folder
 
+_LOADS = 5
+
 
 def station_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact table: each station's last reading, its description and the mean weather."""
@@ -27,7 +33,28 @@ def archive_status_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     history = StatusHistory(spark, new_folder(spark, "history"))
     history.seed(data.status_archive)
     history.start_load(data.topics.status.stream(spark)).wait()
-    return history.summary()
+    return history.inventory().drop("status_date", "first_offset", "data_files")
+
+
+def merge_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stored history holds per date after five loads and a merge of their small files."""
+    history = StatusHistory(spark, new_folder(spark, "history"))
+    messages = Dataset(spark, data_dir).topics.status.read(spark)
+    messages = with_even_slices(messages, "msg_offset", _LOADS)
+    for load in range(_LOADS):
+        history.append(grains.usable(decode_status(messages.where(F.col("slice") == load))), load)
+    history.merge_files()
+    return history.inventory().drop("status_day", "added_rows")
+
+
+def expire_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's days, from daily summaries of expired readings and from the last week's."""
+    data, history = Dataset(spark, data_dir), StatusHistory(spark, new_folder(spark, "history"))
+    history.seed(grains.usable(data.status_archive))
+    history.expire()
+    history.append(grains.usable(decode_status(data.topics.status.read(spark))), load=0)
+    history.expire()
+    return history.station_days()
 
 
 def merge_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
