@@ -35,11 +35,10 @@ class UpsertedTable(ABC):
 
     def follow(self, messages: DataFrame, every: str | None = None) -> StreamJob:
         """Apply a stream of raw messages, continuing where the last run stopped."""
+        return StreamJob(self, [start_batches(messages, self._take, self.output, self.name, every)])
 
-        def apply(batch: DataFrame, _: int) -> None:
-            self.apply(self.decode(batch))
-
-        return StreamJob(self, [start_batches(messages, apply, self.output, self.name, every)])
+    def _take(self, messages: DataFrame, batch_id: int) -> None:
+        self.apply(self.decode(messages))
 
     @abstractmethod
     def decode(self, messages: DataFrame) -> DataFrame:
@@ -62,6 +61,11 @@ class ReportTable(UpsertedTable):
     """One row per station report: corrections replace it and repeats vanish.
 
     `outcome` tells how the row relates to the archive: kept, replaced or inserted.
+
+    A stream only writes each batch's own reports, to `recent`, and reading merges them in. After
+    `fold_every` batches they are folded into the dates that they touch, and the next batches take
+    their folders. As merging them again changes nothing, no record of what was folded is needed.
+    Keep `fold_every` the same for as long as the stream's checkpoint.
     """
 
     name = "status_reports"
@@ -71,9 +75,11 @@ class ReportTable(UpsertedTable):
         "num_docks_available int, is_renting int, outcome string, status_date date"
     )
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, fold_every: int = 120):
         super().__init__(spark, output)
         self.table = Table(spark, self.path, self._SCHEMA, "status_date")
+        self.recent = Table(spark, f"{self.path}_recent", self._SCHEMA)
+        self._fold_every = fold_every
 
     def decode(self, messages: DataFrame) -> DataFrame:
         return decode_status(messages, [*READING, "is_renting"])
@@ -82,7 +88,16 @@ class ReportTable(UpsertedTable):
         self.table.upsert(self._reports(decoded, "inserted"), self._merge)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("status_date")
+        return self._merge(self.table.read(), self._recent_reports()).drop("status_date")
+
+    def _take(self, messages: DataFrame, batch_id: int) -> None:
+        reports = self._reports(self.decode(messages), "inserted")
+        self.recent.append_batch(reports, batch_id % self._fold_every)
+        if (batch_id + 1) % self._fold_every == 0:
+            self.table.upsert(self._recent_reports(), self._merge)
+
+    def _recent_reports(self) -> DataFrame:
+        return self._reports(self.recent.read(), "inserted")
 
     def _fill(self, archive: DataFrame) -> None:
         self.table.replace(self._reports(archive, "kept"))
