@@ -1,15 +1,16 @@
 """A scoring stream that watches its own error and replaces its model without stopping.
 
-A forecast's outcome is the station's last utilization on its next date. Whenever the arrival clock
-has closed a date, the serving model is measured on the new outcomes. If it has drifted, a
-challenger learns from the recent dates, and it takes over if it does better on the newest one.
+A forecast's outcome is the station's last utilization on the next date. Whenever the arrival clock
+has closed a date, the serving model is measured on all new outcomes. If it has drifted, a
+challenger learns from the earlier dates, and it takes over if it does better on the newest one.
+A late report corrects its date's closing for every later measurement and challenger.
 """
 
 import logging
 from dataclasses import astuple, dataclass, replace
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.feeds import grains
@@ -17,18 +18,17 @@ from kickstand.feeds.decode import READING, decode_status
 from kickstand.forecasting.examples import DAILY_FEATURES, DailyFeatures, with_next
 from kickstand.forecasting.model import Forecaster, forest, is_complete, training_set
 from kickstand.functions import clock
-from kickstand.functions.measures import root_mean_square
+from kickstand.functions.measures import BIKES, DOCKS, root_mean_square
 from kickstand.sources.frames import cached, literal_rows
 from kickstand.sources.scratch import temporarily
 from kickstand.sources.table import Table
 from kickstand.streaming.runner import StreamJob, start_batches
 
-_FORECAST = (
-    "msg_offset bigint, station_id string, last_reported bigint, num_bikes_available int, "
-    f"num_docks_available int, {DailyFeatures.SCHEMA}, prediction double, model_version bigint, "
-    "status_date date"
+_READING = (
+    f"msg_offset bigint, station_id string, last_reported bigint, {BIKES} int, {DOCKS} int, "
+    f"{DailyFeatures.SCHEMA}, status_date date"
 )
-_CLOSING = f"station_id string, {DailyFeatures.SCHEMA}, utilization_rate double, status_date date"
+_FORECAST = f"prediction double, model_version bigint, {_READING}"
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +37,12 @@ log = logging.getLogger(__name__)
 class RefreshPolicy:
     """When a serving model is questioned.
 
-    It has drifted once its live error exceeds the error it was promoted with by `tolerance`,
-    measured on at least `fewest_outcomes` rows. Its challenger learns from `history_days` dates,
-    whose weight halves every `half_life_days`, so that what held before the drift fades out.
+    It has drifted once its live error exceeds the error it was promoted with by `tolerance`. Its
+    challenger's examples lose half their weight every `half_life_days`, so that what held before
+    the drift fades out.
     """
 
     tolerance: float = 0.05
-    fewest_outcomes: int = 10
-    history_days: int = 28
     half_life_days: float = 3
 
 
@@ -90,8 +88,8 @@ def start_refreshing_scoring(
 ) -> StreamJob:
     """Score messages into <output>/forecasts with a model that is replaced when it drifts.
 
-    The job starts without a model and trains its first as soon as it can. Its table is the log of
-    checks, one per batch.
+    The job starts without a model and trains its first as soon as it can; messages wait for
+    that, and then all are scored. The job's table is the log of checks, one per batch.
     """
     keeper = ModelKeeper(status.sparkSession, DailyFeatures(info, weather), output, policy)
     readings = grains.usable(decode_status(status, READING))
@@ -100,6 +98,40 @@ def start_refreshing_scoring(
     return StreamJob(keeper.checks, [query])
 
 
+class Closings:
+    """Each station's last reading of each date. A batch appends its own; reading picks the last."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._table = Table(spark, f"{output}/forecast_closings", _READING, "status_date")
+
+    def add(self, readings: DataFrame, batch_id: int) -> None:
+        """Take in a batch of readings with their features."""
+        self._table.append_batch(self._last_of_each_day(readings), batch_id)
+
+    def read(self, first: date | None = None, last: date = date.max) -> DataFrame:
+        """The closings of those dates. Given the first, no other date's folder is listed."""
+        dates = None
+        if first:
+            days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("status_date")
+            dates = self._table.spark.range(1).select(days)
+        return self._last_of_each_day(self._table.read(dates).where(F.col("status_date") <= last))
+
+    def outcomes(self, after: date | None, through: date) -> DataFrame:
+        """The closings of the dates in that span as labels, with the features of the day before."""
+        pairs = with_next(self.read(after, through), "status_date", "status_date", "utilization_rate")
+        pairs = pairs.where(F.col("next.status_date") == F.date_add("status_date", 1)).select(
+            "station_id",
+            *DAILY_FEATURES,
+            F.col("next.status_date").alias("label_date"),
+            F.col("next.utilization_rate").alias("label"),
+        )
+        return pairs.where(is_complete([*DAILY_FEATURES, "label"]))
+
+    @staticmethod
+    def _last_of_each_day(readings: DataFrame) -> DataFrame:
+        return grains.station_days(readings, "msg_offset", *DAILY_FEATURES)
+
+
 class ModelKeeper:
     """Scores batches and assesses the model between them.
 
@@ -115,58 +147,53 @@ class ModelKeeper:
         self.output = output
         self.policy = policy
         self.forecasts = Table(spark, f"{output}/forecasts", _FORECAST, "status_date")
-        self.closings = Table(spark, f"{output}/forecast_closings", _CLOSING, "status_date")
+        self.closings = Closings(spark, output)
+        self._waiting = Table(spark, f"{output}/forecast_waiting", _READING)
         self.checks = model_checks(spark, output)
         self._loaded = (None, Forecaster.untrained(DAILY_FEATURES))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Score one batch with the serving model, then decide which model serves the next."""
+        """Score one batch with the serving model, and decide which model serves the next."""
         check = ModelCheck()
         if batch_id > 0:
             check = ModelCheck(*self.checks.read_batch(batch_id - 1).first()).carried_on()
+        serving = check.model_version
         with cached(batch):
-            version = F.lit(check.model_version).cast("bigint")
-            scored = self._model(check.model_version).score(self.features.add_to(batch))
-            self.forecasts.append_batch(scored.withColumn("model_version", version), batch_id)
+            readings = self.features.add_to(batch)
+            self.closings.add(readings, batch_id)
+            if serving is None:
+                self._waiting.append_batch(readings, batch_id)
+            else:
+                self._score(readings, serving, batch_id)
             today = clock.utc_date(F.unix_seconds(F.max("received_at")))
             (closed,) = batch.agg(F.date_sub(today, 1)).first()
         if closed and closed > (check.checked_through or date.min):
-            with temporarily(self._outcomes(check.checked_through, closed)) as outcomes:
-                check = self._assess(check, outcomes, closed, batch_id)
+            with temporarily(self.closings.outcomes(check.checked_through, closed)) as fresh:
+                check = self._assess(replace(check, checked_through=closed), fresh, batch_id)
             log.info("Batch %d: %s", batch_id, check)
+        if serving is None and check.model_version is not None:
+            self._score(self._waiting.read(), check.model_version, batch_id)
         row = literal_rows(self.spark, [astuple(check)], ModelCheck.SCHEMA)
         self.checks.append_batch(row, batch_id)
 
-    def _outcomes(self, checked_through: date | None, closed: date) -> DataFrame:
-        """Store each station's last reading of the newly closed dates; label the recent ones."""
-        recent = F.col("status_date").between(closed - timedelta(self.policy.history_days), closed)
-        unchecked = self.forecasts.read().where(recent & _after("status_date", checked_through))
-        self.closings.replace_partitions(grains.station_days(unchecked, *DAILY_FEATURES))
-        days = self.closings.read().where(recent)
-        pairs = with_next(days, "status_date", "status_date", "utilization_rate").select(
-            "station_id",
-            *DAILY_FEATURES,
-            F.col("next.status_date").alias("label_date"),
-            F.col("next.utilization_rate").alias("label"),
-        )
-        return pairs.where(is_complete([*DAILY_FEATURES, "label"]))
+    def _score(self, readings: DataFrame, version: int, batch_id: int) -> None:
+        scored = self._model(version).score(readings)
+        scored = scored.withColumn("model_version", F.lit(version).cast("bigint"))
+        self.forecasts.append_batch(scored, batch_id)
 
-    def _assess(
-        self, before: ModelCheck, outcomes: DataFrame, closed: date, batch_id: int
-    ) -> ModelCheck:
-        champion = self._model(before.model_version)
-        fresh = outcomes.where(_after("label_date", before.checked_through))
+    def _assess(self, check: ModelCheck, fresh: DataFrame, batch_id: int) -> ModelCheck:
+        champion = self._model(check.model_version)
         count, newest = fresh.agg(F.count("*"), F.max("label_date")).first()
-        if count < max(self.policy.fewest_outcomes, 1):
-            return replace(before, outcomes=count)
+        if not count:
+            return check
         live_rmse = _rmse(champion, fresh)
-        check = replace(before, checked_through=closed, outcomes=count, live_rmse=live_rmse)
-        if champion.is_trained and live_rmse <= before.expected_rmse * (1 + self.policy.tolerance):
+        check = replace(check, outcomes=count, live_rmse=live_rmse)
+        if champion.is_trained and live_rmse <= check.expected_rmse * (1 + self.policy.tolerance):
             return replace(check, action="healthy")
 
         # Neither model has seen the newest date, so it is a fair test of both.
-        held_out = outcomes.where(F.col("label_date") == newest)
-        challenger = self._challenger(outcomes, newest)
+        held_out = fresh.where(F.col("label_date") == newest)
+        challenger = self._challenger(newest)
         if not challenger.is_trained:
             return check
         old, new = _rmse(champion, held_out), _rmse(challenger, held_out)
@@ -177,11 +204,14 @@ class ModelKeeper:
         self._loaded = (batch_id, challenger)
         return replace(check, action="promoted", model_version=batch_id, expected_rmse=new)
 
-    def _challenger(self, outcomes: DataFrame, before: date) -> Forecaster:
+    def _challenger(self, before: date) -> Forecaster:
         age = F.date_diff(F.lit(before), "label_date")
-        weight = F.pow(0.5, age / self.policy.half_life_days)
-        with training_set(outcomes.where(age > 0), DAILY_FEATURES, "label", weight) as training:
-            return training.fit(forest())
+        with temporarily(self.closings.outcomes(None, before).where(age > 0)) as known:
+            # Weights start at 1 however long ago the last example was, lest all round to 0.
+            (youngest,) = known.agg(F.min(age)).first()
+            weight = F.pow(0.5, (age - youngest) / self.policy.half_life_days)
+            with training_set(known, DAILY_FEATURES, "label", weight) as training:
+                return training.fit(forest())
 
     def _model(self, version: int | None) -> Forecaster:
         if version != self._loaded[0]:
@@ -192,10 +222,6 @@ class ModelKeeper:
         return f"{self.output}/models/{version}"
 
 
-def _after(column: str, day: date | None) -> Column:
-    return F.col(column) > day if day else F.lit(True)
-
-
 def _rmse(model: Forecaster, outcomes: DataFrame) -> float | None:
     if not model.is_trained:
         return None

@@ -1,71 +1,27 @@
 """Streams give the same tables however they are cut into batches, stopped and restarted."""
 
-import os
 import random
-import re
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from kickstand.feeds.decode import decode_topics
+from kickstand.forecasting.examples import DAILY_FEATURES, next_day_examples
+from kickstand.jobs.forecast import model_path, train_next_day_model
 from kickstand.jobs.history import StatusHistory
 from kickstand.jobs.upserts import ReportTable
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.schemas import STATUS
 from kickstand.sources.table import Snapshot, Table
-from kickstand.sources.topics import stream_parquet
-from kickstand.streaming import alerts, closing, ingest, joins, refresh, sessions, totals
+from kickstand.sources.topics import FolderTopic, stream_parquet
+from kickstand.streaming import alerts, closing, ingest, joins, refresh, scoring, sessions, totals
 from kickstand.streaming.replay import AT_ONCE, replay
 from tests import made_up
+from tests.feeder import TABLES, Feeder
 from tests.made_up import START, message
 from tests.plain import assert_same, expected, frame
 
-TABLES = made_up.awkward_tables()
-
-# The share of each table that has arrived after each step: weather first lags, then leads.
-PROGRESS = {
-    "status_topic": (0.3, 0.6, 1),
-    "status_archive": (0.3, 0.6, 1),
-    "info_topic": (0, 0.5, 1),
-    "weather_topic": (0.1, 0.9, 1),
-}
-
-
-class Feeder:
-    """Topics in folders that fill step by step."""
-
-    def __init__(self, spark, folder):
-        self.live = Dataset(spark, str(folder))
-        self.output = str(folder / "output")
-        self.files = 0
-
-    def add(self, table, rows):
-        self.files += 1
-        made_up.write_table(Path(self.live.path(table), f"{self.files}.parquet"), table, rows)
-
-    def stream(self, feed="status"):
-        return getattr(self.live.topics, feed).stream(self.live.spark)
-
-    def run_in_steps(self, start):
-        """Restart the job after every step; the second ends as if stopped before its commit."""
-        for step in range(3):
-            for table, shares in PROGRESS.items():
-                ends = [round(share * len(TABLES[table])) for share in (0, *shares)]
-                self.add(table, TABLES[table][ends[step] : ends[step + 1]])
-            stored = start().wait()
-            if step == 1:
-                self.forget_last_commit()
-        return stored
-
-    def forget_last_commit(self):
-        for commits in Path(self.output, "checkpoints").glob("*/commits"):
-            last = max(int(name) for name in os.listdir(commits) if name.isdigit())
-            for name in os.listdir(commits):
-                if re.fullmatch(rf"\.?{last}(\.crc)?", name):
-                    (commits / name).unlink()
-
 
 @pytest.fixture
 def feeder(spark, tmp_path):
@@ -155,17 +111,39 @@ def test_history_loads(spark, feeder, awkward_data):
     feeder.run_in_steps(start)
     feeder.add("status_topic", TABLES["status_topic"])
     start().wait()
-    check(history.summary(), "archive_status_increment", awkward_data)
+    check(history.inventory(), "archive_status_increment", awkward_data)
 
 
-def test_a_followed_table_rewrites_only_what_new_messages_touch(spark, feeder):
-    reports = ReportTable(spark, feeder.output)
+def test_a_followed_table_rewrites_dates_only_when_it_folds_and_only_those_touched(spark, feeder):
+    reports = ReportTable(spark, feeder.output, fold_every=2)
 
     def files_after(offset, time):
         feeder.add("status_topic", [message(offset, time, station_id="a", last_reported=time)])
-        return set(reports.follow(feeder.stream()).wait().inputFiles())
+        assert reports.follow(feeder.stream()).wait().count() == offset
+        return set(reports.table.read().inputFiles())
+
+    assert files_after(1, START) == set()
+    folded = files_after(2, START + 1)
+    assert folded == files_after(3, START + 86_400) < files_after(4, START + 86_401)
+
+
+def test_reports_are_merged_across_folds_and_restarts(spark, feeder, awkward_data):
+    reports = ReportTable(spark, feeder.output, fold_every=2)
+    reports.seed(Dataset(spark, awkward_data).status_archive)
+    stored = feeder.run_in_steps(lambda: reports.follow(feeder.stream()))
+    check(stored, "merge_status_reports", awkward_data)
+
+
+def test_scoring_resumes_without_losing_or_repeating_rows(spark, feeder, fixed, awkward_data):
+    train_next_day_model(next_day_examples(*Dataset(spark, awkward_data).archives), feeder.output)
+
+    def start():
+        return scoring.start_scoring(feeder.stream(), *fixed, model_path(feeder.output), feeder.output)
 
-    assert files_after(1, START) < files_after(2, START + 86_400)
+    rows = feeder.run_in_steps(start).toArrow().to_pandas()
+    usable = expected("stream_ingest_status", awkward_data)["msg_offset"].to_pylist()
+    assert sorted(rows.msg_offset) == sorted(usable)
+    assert rows.groupby(DAILY_FEATURES).prediction.nunique().max() == 1
 
 
 def test_an_hour_closes_by_the_arrival_clock_at_its_deadline(spark, feeder):
@@ -240,10 +218,9 @@ def test_replay_feeds_every_message_in_order(spark, awkward_data, tmp_path):
     assert job.table.read_batches().select("batch_id").distinct().count() == 3
 
 
-def test_a_drifting_model_is_replaced(spark, feeder):
-    """Made-up stations are a fifth full for six days and four fifths full after that."""
-    rng, stations = random.Random(4), [str(number) for number in range(40)]
-    noons = [START + 86_400 * day + 43_200 for day in range(18)]
+def town(feeder, days, stations):
+    """Send the stations and the weather of a made-up town; returns a maker of noon readings."""
+    noons = [START + 86_400 * day + 43_200 for day in range(days)]
     listed = [message(int(name), START, station_id=name, capacity=100) for name in stations]
     feeder.add("info_topic", listed)
     calm = {"wind_speed": 1, "cloudiness": 1}
@@ -253,12 +230,43 @@ def test_a_drifting_model_is_replaced(spark, feeder):
     ]
     feeder.add("weather_topic", conditions)
 
-    def reading(day, name):
-        bikes = (20 if day < 6 else 80) + rng.randrange(-3, 4)
+    def at_noon(day, name, bikes):
         counts = {"num_bikes_available": bikes, "num_docks_available": 100 - bikes}
         offset, noon = 100 * day + int(name), noons[day]
         return message(offset, noon, station_id=name, last_reported=noon, **counts)
 
+    return at_noon
+
+
+@pytest.mark.parametrize("batches", [1, 3, 10])
+def test_every_date_is_stored_measured_and_corrected_however_batches_are_cut(spark, feeder, batches):
+    at_noon = town(feeder, 41, ["1"])
+    full = {"num_bikes_available": 100, "num_docks_available": 0}
+    late = message(10_000, START + 40 * 86_400, station_id="1", last_reported=START + 50_000, **full)
+    messages = [*(at_noon(day, "1", 25) for day in range(41)), late]
+    for batch in range(batches):
+        feeder.add("status_topic", messages[42 * batch // batches : 42 * (batch + 1) // batches])
+    _, info, weather = decode_topics(spark, feeder.live.topics)
+    status = FolderTopic(feeder.live.path("status_topic"), batch_size=1).stream(spark)
+    checks = refresh.start_refreshing_scoring(status, info, weather, feeder.output).wait().collect()
+
+    closings = refresh.Closings(spark, feeder.output).read().orderBy("status_date").collect()
+    assert [row.utilization_rate for row in closings] == [1.0] + [0.25] * 40
+    assert (len(checks), sum(row.outcomes for row in checks)) == (batches, 39)
+    forecasts = spark.read.parquet(f"{feeder.output}/forecasts").where("prediction IS NOT NULL")
+    assert sorted(row.msg_offset for row in forecasts.collect()) == [m["msg_offset"] for m in messages]
+    days = closings[5].status_date, closings[7].status_date
+    assert len(refresh.Closings(spark, feeder.output).outcomes(*days).inputFiles()) == 3
+
+
+def test_a_drifting_model_is_replaced(spark, feeder):
+    """Made-up stations are a fifth full for six days and four fifths full after that."""
+    rng, stations = random.Random(4), [str(number) for number in range(40)]
+    at_noon = town(feeder, 18, stations)
+
+    def reading(day, name):
+        return at_noon(day, name, (20 if day < 6 else 80) + rng.randrange(-3, 4))
+
     for days in (range(1), range(1, 5), range(5, 7), range(7, 17), range(17, 18)):
         feeder.add("status_topic", [reading(day, name) for day in days for name in stations])
         _, info, weather = decode_topics(spark, feeder.live.topics)
@@ -275,6 +283,6 @@ def test_a_drifting_model_is_replaced(spark, feeder):
     assert actions == ["waiting", "promoted", "healthy", "promoted", "healthy"]
     assert checks[3].challenger_rmse < 0.1 < 0.5 < checks[3].champion_rmse
     served = spark.read.parquet(f"{feeder.output}/forecasts")
-    assert served.count() == len(noons) * len(stations)
+    assert served.count() == 18 * len(stations)
     means = dict(served.groupBy("model_version").avg("prediction").collect())
-    assert means == {None: None, 1: pytest.approx(0.2, abs=0.05), 3: pytest.approx(0.8, abs=0.1)}
+    assert means == {1: pytest.approx(0.2, abs=0.05), 3: pytest.approx(0.8, abs=0.1)}
