@@ -23,7 +23,7 @@ _TOPIC = "topic: a Parquet folder or kafka://host:port/name, optionally with ?ba
 OPTIONS = {
     "status": {"type": open_topic, "help": f"the status {_TOPIC}"},
     "info": {"type": open_topic, "help": f"the station information {_TOPIC}"},
-    "weather": {"type": open_topic, "help": f"the weather {_TOPIC}"},
+    "weather": {"type": open_topic, "help": f"the weather {_TOPIC} or ?zone=Area/City"},
     "topic": {"type": open_topic, "help": f"the target {_TOPIC}"},
     "feed": {"choices": batch.FEEDS_BY_NAME, "help": "the feed to which the responses belong"},
     "responses": {"help": "the Parquet folder in which the HTTP answers land"},
@@ -37,6 +37,9 @@ OPTIONS = {
     "data": {"help": "a folder with the tables <feed>_<archive|topic|responses>.parquet"},
     "name": {"choices": plans.catalog(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "statement": {"help": f"Spark SQL over the views {', '.join(VIEWS)}"},
+    "table": {"help": "the name of the table that takes the result"},
+    "target_mb": {"type": int, "help": "the size up to which files are merged"},
+    "keep_days": {"type": int, "help": "for how many days readings are kept whole"},
     "output": {"help": "the folder under which results and checkpoints are kept"},
     "every": {"help": 'keep running at this interval, such as "30 seconds"'},
     "jdbc_url": {"help": "also replace the tables in this database"},

@@ -9,6 +9,7 @@ from kickstand.forecasting.examples import next_day_examples, next_hour_examples
 from kickstand.jobs import rebuilds, upserts
 from kickstand.jobs.export import export_raw_feeds, hand_over_stations
 from kickstand.jobs.forecast import (
+    forecast_coming_hour,
     forecast_stations,
     run_forecast,
     run_next_hour_forecast,
@@ -17,7 +18,7 @@ from kickstand.jobs.forecast import (
 from kickstand.jobs.history import StatusHistory
 from kickstand.jobs.publish import publish_and_report, start_publisher
 from kickstand.jobs.quarantine import validate_topics
-from kickstand.jobs.usage import in_reading_order, register_feeds, run_usage_report
+from kickstand.jobs.usage import export_sql, in_reading_order, register_feeds, run_usage_report
 from kickstand.sources.dataset import Dataset, Landings
 from kickstand.sources.handover import Database, write_csv
 from kickstand.sources.schemas import FEEDS, INFO, STATUS, Feed
@@ -105,6 +106,11 @@ def train_next_hour(spark: SparkSession, data: str, output: str) -> None:
     run_next_hour_forecast(next_hour_examples(*Dataset(spark, data).archives), output)
 
 
+def score_next_hour(spark: SparkSession, data: str, model: str, output: str) -> None:
+    """Forecast every station's coming hour with a saved next-hour model."""
+    forecast_coming_hour(*Dataset(spark, data).archives, model, output)
+
+
 def rebuild(spark: SparkSession, data: str, output: str) -> None:
     """Replace the daily facts, the compacted history and the station sketches."""
     status, info, weather = Dataset(spark, data).archives
@@ -122,6 +128,20 @@ def load_history(
     history.start_load(status.stream(spark), every).wait()
 
 
+def merge_history(spark: SparkSession, output: str, target_mb: int = 128) -> None:
+    """Merge the stored history's small files, and list the files that may now be removed."""
+    history = StatusHistory(spark, output)
+    history.merge_files(target_mb * 2**20)
+    write_csv(history.files.unlisted(), f"{output}/removable_files")
+
+
+def expire_history(spark: SparkSession, output: str, keep_days: int = 7) -> None:
+    """Fold old readings into daily summaries, and list the files that may now be removed."""
+    history = StatusHistory(spark, output)
+    history.expire(keep_days)
+    write_csv(history.files.unlisted(), f"{output}/removable_files")
+
+
 def merge_reports(
     spark: SparkSession, archive: str, status: Topic, output: str, every: str | None = None
 ) -> None:
@@ -149,10 +169,21 @@ def refresh_daily(
     summary.follow(status.stream(spark), every).wait()
 
 
-def sql(spark: SparkSession, status: Topic, info: Topic, weather: Topic, statement: str) -> None:
-    """Show the first rows of a SQL statement over the decoded topics."""
-    register_feeds(spark, Topics(status, info, weather))
-    spark.sql(statement).show(truncate=False)
+def sql(
+    spark: SparkSession,
+    status: Topic,
+    info: Topic,
+    weather: Topic,
+    statement: str,
+    output: str | None = None,
+    table: str = "sql_result",
+) -> None:
+    """Run SQL over the decoded topics; store the whole result, or else show its first rows."""
+    if output:
+        export_sql(spark, Topics(status, info, weather), statement, output, table)
+    else:
+        register_feeds(spark, Topics(status, info, weather))
+        spark.sql(statement).show(truncate=False)
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
@@ -180,8 +211,11 @@ COMMANDS = (
     score,
     tune,
     train_next_hour,
+    score_next_hour,
     rebuild,
     load_history,
+    merge_history,
+    expire_history,
     merge_reports,
     upsert_directory,
     refresh_daily,

@@ -20,8 +20,11 @@ WRITES = {
     "score": "station_forecasts",
     "tune": "model",
     "train-next-hour": "next_hour_model",
+    "score-next-hour": "coming_hour",
     "rebuild": "station_sketches",
     "load-history": "status_history",
+    "merge-history": "removable_files",
+    "expire-history": "removable_files",
     "merge-reports": "status_reports",
     "upsert-directory": "station_directory",
     "refresh-daily": "daily_utilization",

@@ -1,5 +1,6 @@
 """What the batch jobs write, and that running them again changes nothing."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,11 @@ from kickstand.cli import main
 from kickstand.feeds.decode import decode_topics
 from kickstand.jobs.upserts import DailyUtilization, ReportTable, StationDirectory
 from kickstand.jobs.usage import register_feeds
+from kickstand.plans.feeds import csv_table_replace
 from kickstand.sources.dataset import Dataset
-from kickstand.sources.handover import read_csv
+from kickstand.sources.handover import read_csv, replace_named_table
+from kickstand.sources.scratch import shared_root
+from tests import made_up
 from tests.plain import assert_same, csv_rows, expected
 
 
@@ -134,3 +138,53 @@ def test_sql_from_the_command_line(spark, awkward_data, capsys):
     counts = " + ".join(f"(SELECT count(*) FROM {view})" for view in views)
     main(["sql", *topic_options(awkward_data), f"--statement=SELECT {counts} AS messages"], spark)
     assert "|1920 " in capsys.readouterr().out
+
+
+def test_a_sql_result_is_stored_whole_and_replaced_on_a_rerun(spark, awkward_data, tmp_path):
+    statement = "--statement=SELECT name, array(capacity) AS `docks.built` FROM station_info"
+    for _ in range(2):
+        main(["sql", *topic_options(awkward_data), statement, f"--output={tmp_path}"], spark)
+    names = expected("decode_station_information", awkward_data).select(["name"])
+    written = read_csv(spark, f"{tmp_path}/csv/sql_result", "name string, `docks.built` string")
+    assert_same(spark.table("sql_result").select("name"), names)
+    assert_same(written.select("name"), names)
+    assert {"[8]", "[null]"} <= {row[1] for row in written.collect()}
+
+
+def test_local_weather_times_meet_the_right_readings_across_a_clock_change(spark, tmp_path):
+    # 2023-11-05 05:30 UTC. New York's clocks show 01:30 then, and again an hour later.
+    first = 1_699_162_200
+    stamps = [(first + 60, "11-05T01:30"), (first + 3_660, "11-05T01:30"), (first, "03-12T02:30")]
+    weather = [
+        made_up.message(n, received, timestamp=f"2023-{stamp}", temperature=n)
+        for n, (received, stamp) in enumerate(stamps)
+    ]
+    times = enumerate([first, first + 3_600])
+    status = [made_up.message(n, time, station_id=n, last_reported=time) for n, time in times]
+    tables = {"status_topic": status, "weather_topic": weather}
+    options = topic_options(made_up.write_dataset(tmp_path, tables))
+    statement = """--statement=SELECT station_id, temperature, timestamp FROM weather_data
+        LEFT JOIN station_status ON status_date = weather_date AND status_hour = weather_hour"""
+    options[-1] += "?zone=America/New_York"
+    main(["sql", *options, statement, f"--output={tmp_path}"], spark)
+    assert spark.table("sql_result").orderBy("temperature").collect() == [
+        ("0", 0, "2023-11-05T05:30"),
+        ("1", 1, "2023-11-05T06:30"),
+        (None, 2, None),
+    ]
+
+
+@pytest.mark.parametrize("command", ["usage", "validate"])
+def test_a_job_frees_its_scratch_tables(spark, one_day, tmp_path, command):
+    scratch = shared_root(spark).removeprefix("file:")
+    before = set(os.listdir(scratch))
+    main([command, *topic_options(one_day), f"--output={tmp_path}"], spark)
+    assert set(os.listdir(scratch)) == before
+
+
+def test_a_named_query_leaves_the_catalog_as_it_was(spark, one_day, tmp_path):
+    replace_named_table(spark.range(1), "station_records", str(tmp_path))
+    schemas = spark.sql("SHOW SCHEMAS").collect()
+    assert csv_table_replace(spark, one_day).count() > 1
+    assert spark.table("station_records").collect() == [(0,)]
+    assert spark.sql("SHOW SCHEMAS").collect() == schemas
