@@ -70,19 +70,14 @@ class _Table:
     folder: str
     shards: int
 
-    def publish(self, spark: SparkSession) -> "_Table":
-        """Only local files can be mapped, so from other stores each executor fetches a copy."""
-        if not mounted_path(self.folder):
-            spark.sparkContext.addFile(self.folder, recursive=True)
-        return self
-
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         return _mapped(self).look_up(keys)
 
 
 @lru_cache(maxsize=16)
 def _mapped(table: _Table) -> MappedTable:
-    folder = mounted_path(table.folder) or SparkFiles.get(table.folder.rpartition("/")[2])
+    """Only mounted files can be mapped, so from other stores each executor fetches a copy."""
+    folder = mounted_path(table.folder) or local_copy(table.folder, SparkFiles.getRootDirectory())
     return MappedTable(folder, table.shards)
 
 
@@ -92,7 +87,7 @@ class KneserNeyModel:
     def __init__(self, spark: SparkSession, path: str):
         folder = files.qualified(spark, path)
         rows = sorted(spark.read.parquet(f"{folder}/summary").collect())
-        self._tables = [_Table(f"{folder}/{row.name}", row.shards).publish(spark) for row in rows]
+        self._tables = [_Table(f"{folder}/{row.name}", row.shards) for row in rows]
         self._totals = [Totals(*(row[name] for name in Totals._fields)) for row in rows]
         self.order = len(rows) - 1
         self.vocabulary_size, self.train_tokens = self._totals[0][:2]
@@ -160,7 +155,7 @@ def train_kneser_ney(
     words = texts.mapInArrow(partial(_deal_words, shards), BLOCKS)
     sum_shards(words, shards, (1, 1), partial(_store_words, tables[0])).count()
 
-    blocks = texts.mapInArrow(partial(_deal_ngrams, tables[0].publish(spark), order), BLOCKS)
+    blocks = texts.mapInArrow(partial(_deal_ngrams, tables[0], order), BLOCKS)
     for n in range(order, 0, -1):
         shape = (n, 1 if n == order else 5)
         blocks = sum_shards(blocks, shards, shape, partial(_store_ngrams, tables[n]))

@@ -1,5 +1,7 @@
 """Files in formats that Spark cannot write, made and read by tasks in a shared store."""
 
+import fcntl
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -7,7 +9,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem, copy_files
 from pyspark.sql import SparkSession
 
 from kickstand.sources import files
@@ -28,6 +30,19 @@ def mounted_path(path: str) -> str | None:
     return f"/{mounted[1]}" if mounted else None
 
 
+def local_copy(folder: str, cache: str) -> str:
+    """Copy a uniquely named folder into a local one, once for all the processes that ask."""
+    system, source = _locate(folder)
+    copy = os.path.join(cache, source.rpartition("/")[2])
+    with open(f"{copy}.lock", "wb") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not os.path.exists(copy):
+            os.makedirs(f"{copy}.draft", exist_ok=True)
+            copy_files(source, f"{copy}.draft", system, LocalFileSystem())
+            os.rename(f"{copy}.draft", copy)
+    return copy
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
     system, name = _locate(path)
