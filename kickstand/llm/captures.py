@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from kickstand.llm.joins import salted_join
 from kickstand.llm.storage import open_file
 from kickstand.llm.tasks import ship_package
 from kickstand.llm.warc_format import Fields, parse_fields, parse_records, split_http
@@ -74,7 +75,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     answers = records.where(F.col("record_type").isin(*_ANSWERS))
     companions = records.where(F.col("record_type").isin(*_COMPANIONS))
-    linked = companions.join(_links(answers, companions), "record_id", "left")
+    linked = _once(companions).join(_links(answers, companions), "record_id", "left")
     parts = _with_originals(answers).unionByName(linked, allowMissingColumns=True)
 
     def of_type(*types: str, more: tuple[str, ...] = ()) -> Column:
@@ -86,14 +87,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     payload = ("record_type", "original_id", "payload_bytes", "payload_sha256", "payload")
     precedence = F.struct(F.col("record_type").isin(*_COMPANIONS), "file", "position")
-    captures = parts.groupBy(F.ifnull("capture_id", "record_id").alias("capture_id")).agg(
+    return parts.groupBy(F.ifnull("capture_id", "record_id").alias("capture_id")).agg(
         F.min_by("target_uri", precedence).alias("target_uri"),
         F.try_to_timestamp(F.min_by("date", precedence)).alias("date"),
         lowest(of_type("request")).alias("request"),
         lowest(of_type(*_ANSWERS, more=payload)).alias("response"),
-        F.collect_list(of_type("metadata")).alias("metadata"),
+        F.array_sort(F.collect_list(of_type("metadata")), _by_id).alias("metadata"),
     )
-    return captures.withColumn("metadata", _once_per_id(F.col("metadata")))
 
 
 def _links(answers: DataFrame, companions: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def _links(answers: DataFrame, companions: DataFrame) -> DataFrame:
     any_id = F.explode(F.array_append("concurrent_to", F.col("record_id"))).alias("id")
     claims = answers.select(any_id, "record_id").groupBy("id")
     claims = claims.agg(F.min("record_id").alias("capture_id"))
-    found = companions.select(any_id, "record_id").join(claims, "id")
+    found = salted_join(companions.select(any_id, "record_id", "file", "position"), claims, "id")
     return found.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
 
 
@@ -119,12 +119,15 @@ def _with_originals(answers: DataFrame) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
-def _once_per_id(parts: Column) -> Column:
-    ids = parts["record_id"]
-    return F.transform(
-        F.array_sort(F.array_distinct(ids)),
-        lambda one: F.element_at(parts, F.array_position(ids, one).cast("int")),
-    )
+def _once(records: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct("*"), F.struct("file", "position")).alias("first")
+    others = [f"first.{name}" for name in records.columns if name != "record_id"]
+    return records.groupBy("record_id").agg(first).select("record_id", *others)
+
+
+def _by_id(one: Column, other: Column) -> Column:
+    mine, theirs = one["record_id"], other["record_id"]
+    return (mine > theirs).cast("int") - (mine < theirs).cast("int")
 
 
 def _read_files(with_payloads: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
