@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.where("moved").isEmpty():
         own = Lookup(edges.groupBy("node").agg(F.min("root").alias("lowest")), "node")
         theirs = Lookup(own.rows.toDF("root", "beyond"), "root", stored=True)
-        joined = theirs.join(own.join(edges), "left")
+        joined = theirs.join(own.join(edges, stored=True), "left")
         is_lowest = F.col("root") == F.col("lowest")
         edges = _stored(
             joined,

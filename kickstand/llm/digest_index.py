@@ -45,8 +45,7 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         """Open the index, or start one. `buckets` counts only then: plan for 1 GB in each."""
         self.spark = spark
-        system, pattern = files.locate(spark, f"{path}/buckets-*")
-        found = [status.getPath().getName() for status in system.globStatus(pattern)]
+        found = files.names_matching(spark, f"{path}/buckets-*")
         wanted = buckets or shuffle_partitions(spark)
         self.buckets = int(found[0].removeprefix("buckets-")) if found else wanted
         self.folder = files.qualified(spark, f"{path}/buckets-{self.buckets}")
@@ -64,8 +63,7 @@ class DigestIndex:
         """
         rank = F.struct(F.isnull("doc_id"), -F.col("n_chars"), "doc_id")
         best = digests.groupBy("digest").agg(F.min(rank)["doc_id"].alias("keep_id"))
-        in_buckets = best.repartition(self.buckets, "digest")
-        return in_buckets.join(self.read().hint("merge"), "digest", "left_anti")
+        return self._merge_join(best, "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append a load's new texts. Earlier loads win, and adding a load twice changes nothing."""
@@ -79,7 +77,7 @@ class DigestIndex:
         The document named by `keep_id` may belong to an earlier load.
         """
         groups = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-        groups = groups.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest")
+        groups = self._merge_join(groups, "inner")
         return salted_join(digests, groups, "digest").select(
             "doc_id",
             "keep_id",
@@ -88,6 +86,10 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
+    def _merge_join(self, rows: DataFrame, how: str) -> DataFrame:
+        in_buckets = rows.repartition(self.buckets, "digest")
+        return in_buckets.join(self.read().hint("merge"), "digest", how)
+
     @contextmanager
     def _as_table(self) -> Iterator[str]:
         """Spark learns of buckets only from a catalog, so the folder gets a name for a moment."""

@@ -67,7 +67,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 4096) -> DataFrame:
-    """One row per sequence: its padded `ids`, `n_tokens`, and the `doc_ids` with their `offsets`."""
+    """One row per sequence: its padded `ids`, `n_tokens`, `doc_ids` and their `offsets`."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), in_order.alias("pieces")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.llm.arrays import bounds_of, row_numbers
+from kickstand.llm.arrays import bounds_of, distinct, row_numbers
 from kickstand.llm.components import connected_components
 from kickstand.llm.joins import salted_join
 from kickstand.llm.shingles import profile_documents
@@ -49,7 +49,9 @@ class PrefixJoin:
         self._profiles = materialize(profiles, "profiles")
         self._described = self._profiles.where(F.col("batch").isNotNull())
         sets = self._described.groupBy("set_key").agg(
-            F.min("doc_id").alias("node"), F.min("batch").alias("batch"), *_any("group_key", *_SHAPE)
+            F.min("doc_id").alias("node"),
+            F.min("batch").alias("batch"),
+            *_any("group_key", *_SHAPE),
         )
         self._sets = materialize(sets, "sets")
 
@@ -120,23 +122,26 @@ class PrefixJoin:
     def _join_groups(self, sets: DataFrame, spanning: bool) -> DataFrame:
         """The links between all sets that do not have the same anchor."""
         # Equal prefixes choose equal anchors, so this splits a group in two at most.
-        name = F.concat("group_key", F.isnull("anchor").cast("tinyint").cast("string").cast("binary"))
-        sets = sets.withColumn("group", name)
-        capacity = F.greatest(F.least(F.lit(_BLOCK_SETS), _BLOCK_SHINGLES / F.col("size")), F.lit(1))
+        side = F.when(F.isnull("anchor"), F.lit(b"-")).otherwise(F.lit(b"+"))
+        sets = sets.withColumn("group", F.concat("group_key", side))
+        room = F.greatest(F.least(F.lit(_BLOCK_SETS), _BLOCK_SHINGLES / F.col("size")), F.lit(1))
         groups = sets.groupBy("group").agg(F.count("*").alias("sets"), *_any("anchor", *_SHAPE))
-        groups = materialize(groups.withColumn("blocks", F.ceil(F.col("sets") / capacity)), "groups")
+        groups = materialize(groups.withColumn("blocks", F.ceil(F.col("sets") / room)), "groups")
         pairs = materialize(self._group_pairs(groups), "pairs")
 
         paired = pairs.select(F.inline(F.array("left", "right"))).distinct()
-        members = Lookup(paired, "group").join(sets.select("group", "set_key", "batch", "node"))
+        members = sets.select("group", "set_key", "batch", "node")
+        members = Lookup(paired, "group").join(members, stored=True)
         block = F.struct("group", F.pmod(F.xxhash64("set_key"), "blocks").alias("number"))
         blocks = self._with_members(members).groupBy(block.alias("block"))
         blocks = materialize(blocks.agg(F.collect_list("member").alias("members")), "blocks")
 
-        tiles = pairs.withColumn("left", _each_block("left")).withColumn("right", _each_block("right"))
+        tiles = pairs.withColumn("left", _each_block("left"))
+        tiles = tiles.withColumn("right", _each_block("right"))
         tiles = tiles.where(F.col("left") <= F.col("right")).toDF("left_block", "right_block")
-        tiles = tiles.join(blocks.toDF("left_block", "left"), "left_block")
-        return self._verify(tiles.join(blocks.toDF("right_block", "right"), "right_block"), spanning)
+        for side in ("left", "right"):
+            tiles = tiles.join(blocks.toDF(f"{side}_block", side), f"{side}_block")
+        return self._verify(tiles, spanning)
 
     def _group_pairs(self, groups: DataFrame) -> DataFrame:
         """The pairs (`left` <= `right`) that pass the prefix, length and position filters."""
@@ -150,6 +155,7 @@ class PrefixJoin:
         is_open = (F.count("*") > 1) | (F.max("anchor").isNull() & (F.sum("count") > 1))
         shingles = camps.groupBy("shingle").agg(leader.alias("leader"), is_open.alias("is_open"))
         contested = Lookup(shingles.where("is_open").drop("is_open"), "shingle").join(postings)
+        # Salting deals rows by their plain columns, so these must tell the groups apart.
         contested = contested.withColumn("spread", F.xxhash64("group"))
         dissenters = contested.where(_differ(F.col("anchor"), F.col("leader"))).select(
             "shingle", F.struct("group", "anchor", "size", "rest").alias("other")
@@ -162,14 +168,14 @@ class PrefixJoin:
             & (F.col("group") != F.col("other.group"))
             & (100 * most >= self._percent * (F.col("size") + F.col("other.size") - most))
         )
-        between = passing.select(F.least("group", "other.group"), F.greatest("group", "other.group"))
+        between = passing.select(*(end("group", "other.group") for end in (F.least, F.greatest)))
         within = groups.where(F.isnull("anchor") & (F.col("sets") > 1)).select("group", "group")
         return between.distinct().union(within).toDF("left", "right")
 
     def _with_members(self, sets: DataFrame) -> DataFrame:
         """Add to rows of sets what `_verify` needs of each, as `member`."""
         stored = self._described.select("set_key", "batch", "size", "shared")
-        joined = Lookup(sets, "set_key", "batch").join(stored)
+        joined = Lookup(sets, "set_key", "batch").join(stored, stored=True)
         return joined.withColumn("member", F.struct("node", "set_key", "size", "shared"))
 
     def _verify(self, tiles: DataFrame, spanning: bool) -> DataFrame:
@@ -224,7 +230,7 @@ def _overlaps(left: list[dict], right: list[dict]) -> np.ndarray:
     """How many shingles each left member has in common with each right one."""
     sides = [[np.frombuffer(one["shared"], np.int64) for one in side] for side in (left, right)]
     shingles = [np.concatenate(side) for side in sides]
-    known = np.unique(shingles[0], return_counts=True)[0]
+    known = shingles[0][distinct(shingles[0])[0]]
 
     def incidence(side: list[np.ndarray], own: np.ndarray) -> np.ndarray:
         places = np.searchsorted(known, own)

@@ -25,7 +25,8 @@ UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
   SELECT doc_id, crc32(doc_id::VARCHAR) % 10 = 0 AS held_out,
          unnest(list_append(regexp_extract_all(
-           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           translate(coalesce(text, ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
            '[^\x20\x09-\x0D]+'), ' end')) AS token
   FROM documents
 ),

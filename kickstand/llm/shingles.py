@@ -66,7 +66,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new[:-1]], bounds_of(is_new)[bounds]
 
 
-def profile_documents(documents: DataFrame, width: int, percent: int, batch_bytes: int) -> DataFrame:
+def profile_documents(
+    documents: DataFrame, width: int, percent: int, batch_bytes: int
+) -> DataFrame:
     """Each row's `doc_id` and set `size`, and what a join at `percent` needs to know of it.
 
     A set with too many shingles that no other document has can link with nothing; all else is null
@@ -79,7 +81,8 @@ def profile_documents(documents: DataFrame, width: int, percent: int, batch_byte
     ship_package(spark)
     texts = texts_of(documents)
     parts = max(parts_needed(texts, batch_bytes), spark.sparkContext.defaultParallelism)
-    batches = texts.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), parts)).groupBy("batch")
+    batch = F.pmod(F.xxhash64("doc_id", "text"), parts)
+    batches = texts.withColumn("batch", batch).groupBy("batch")
 
     def ask(rows: pa.Table) -> pa.Table:
         return _questions(rows, width, parts)
@@ -88,7 +91,8 @@ def profile_documents(documents: DataFrame, width: int, percent: int, batch_byte
         return pa.Table.from_pylist([*_profiles(rows, answers, width, parts, percent)], _PROFILE)
 
     questions = batches.applyInArrow(ask, "batch long, shard long, keys binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(_answers, "batch long, shard long, steps binary")
+    shards = questions.groupBy("shard")
+    answers = shards.applyInArrow(_answers, "batch long, shard long, steps binary")
     return batches.cogroup(answers.groupBy("batch")).applyInArrow(
         profile, from_arrow_schema(_PROFILE)
     )
@@ -123,7 +127,8 @@ def _answers(questions: pa.Table) -> pa.Table:
     counts, bounds = from_binary(questions["counts"].combine_chunks())
     _, which = distinct(keys.view("<u4").astype(np.int64))
     steps = (np.log2(np.bincount(which, counts)) * _STEPS_PER_DOUBLING).astype(np.uint8)
-    return questions.select(["batch", "shard"]).append_column("steps", to_binary(steps[which], bounds))
+    answers = to_binary(steps[which], bounds)
+    return questions.select(["batch", "shard"]).append_column("steps", answers)
 
 
 def _profiles(

@@ -46,10 +46,12 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, so that no other column can clash. A null text becomes empty."""
-    return documents.select(
-        F.col("doc_id").cast("bigint"), F.ifnull("text", F.lit("")).alias("text")
-    )
+    """Only `doc_id` and `text`, so that no other column can clash.
+
+    A null text becomes empty, and bytes that are not UTF-8 become U+FFFD.
+    """
+    text = F.make_valid_utf8(F.ifnull("text", F.lit("")))
+    return documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
 
 
 def parts_needed(texts: DataFrame, part_bytes: int) -> int:

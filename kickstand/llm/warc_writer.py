@@ -61,7 +61,7 @@ def write_archives(
         .agg(F.min(identity).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    planned = Lookup(repeated.drop("copies"), "digest").join(rows, "left")
+    planned = Lookup(repeated.drop("copies"), "digest").join(rows, "left", stored=True)
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
     write = partial(_write_file, folder, f"{moment:%Y-%m-%dT%H:%M:%SZ}", level)
     planned.mapInArrow(write, "file string, captures long").write.parquet(f"{folder}/_manifest")

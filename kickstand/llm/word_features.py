@@ -107,7 +107,8 @@ class Features:
         """Carry a gradient back through `scores`: the rows of weights it touches, and their own."""
         owners = [row_numbers(self._bounds)] * len(self._of_bytes)
         owners = np.concatenate(owners + [np.arange(len(by_scores))] * len(self._of_words))
-        rows, which = np.unique(np.concatenate(self._of_bytes + self._of_words), False, True)
+        slots = np.concatenate(self._of_bytes + self._of_words)
+        rows, which = np.unique(slots, return_inverse=True)
         return rows, np.column_stack([np.bincount(which, label[owners]) for label in by_scores.T])
 
 

@@ -53,7 +53,8 @@ def test_odd_ids_and_no_rows(spark, tmp_path):
 
 
 def test_the_query_matches_its_sql(spark, small_data, tmp_path):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *["hot"] * 50, f"h{' ' * 9000}ot", "y" * 10**6, "y" * 10**6 + "z"]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *["hot"] * 50, f"h{' ' * 9000}ot"]
+    texts += ["y" * 10**6, "y" * 10**6 + "z"]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
     pq.write_table(table, tmp_path / "documents.parquet")
     for folder in (small_data, str(tmp_path)):

@@ -1,5 +1,6 @@
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ from hypothesis import strategies as st
 from kickstand.llm import tokenizer
 from kickstand.llm.components import connected_components
 from kickstand.llm.hash_arrays import MappedTable, shard_path, write_shard
-from kickstand.llm.storage import claim_folder, mounted_path, new_file
-from kickstand.llm.tasks import portions
+from kickstand.llm.storage import claim_folder, local_copy, mounted_path, new_file
+from kickstand.llm.tasks import portions, texts_of
 from kickstand.llm.words import split_words
 from tests.llm.corpus import ODD_TEXTS, prose, token_ids
 from tests.plain import frame
@@ -90,6 +91,22 @@ def test_a_file_appears_only_once_it_is_whole(tmp_path):
     assert mounted_path("hdfs://cluster/a") is None
 
 
+def test_a_folder_is_fetched_only_once(tmp_path):
+    for name in ("table", "cache"):
+        (tmp_path / name).mkdir()
+    for content in (b"first", b"second"):
+        (tmp_path / "table" / "shard").write_bytes(content)
+        copy = local_copy(f"file:{tmp_path}/table", f"{tmp_path}/cache")
+        assert Path(copy, "shard").read_bytes() == b"first"
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    rows = frame(spark, [(1, b"a\xffb")], "doc_id int, text binary")
+    texts = texts_of(rows.withColumn("text", rows.text.cast("string")))
+    assert texts.toArrow()["text"].to_pylist() == ["a\ufffdb"]
+
+
 def test_a_folder_with_files_is_refused(spark, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(FileExistsError):

@@ -23,7 +23,8 @@ class PlainModel:
         for n in range(order, 0, -1):
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
-            self.discounts[n] = [0, *(self.discount(Counter(counts.values()), k) for k in (1, 2, 3))]
+            having = Counter(counts.values())
+            self.discounts[n] = [0, *(self.discount(having, k) for k in (1, 2, 3))]
             counts = Counter(gram[1:] for gram in counts)
 
     @staticmethod

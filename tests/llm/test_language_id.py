@@ -56,7 +56,8 @@ def test_gradients_equal_finite_differences():
 
 
 def test_switches_are_found_where_they_are(spark, model):
-    parts = [(lang, prose(77, n, SYLLABLES[lang])) for lang, n in (("cc", 30), ("bb", 12), ("aa", 58))]
+    lengths = {"cc": 30, "bb": 12, "aa": 58}
+    parts = [(lang, prose(77, n, SYLLABLES[lang])) for lang, n in lengths.items()]
     text = " ".join(part for _, part in parts).upper()
     (row,) = identify_languages(numbered(spark, [text]), model).collect()
     assert (row.lang_pred, row.score) == ("aa", pytest.approx(0.58, abs=0.03))

@@ -32,7 +32,7 @@ def all_pairs(texts, width, percent):
 
 
 def families():
-    """Copies with few or many edits, a chain of copies of copies, and texts that share a passage."""
+    """Copies with few or many edits, a chain of copies of copies, and a shared passage."""
     chance = random.Random(0)
 
     def edited(text, edits):

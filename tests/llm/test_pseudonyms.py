@@ -1,5 +1,6 @@
 import itertools
 import re
+from collections import Counter
 from datetime import datetime
 from ipaddress import IPv4Address
 
@@ -91,7 +92,8 @@ def test_pseudonyms_are_other_valid_values_of_the_same_format(pseudonyms):
 def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert digits(pseudonyms["4111 1111 1111 1111"]) == pseudonyms["4111111111111111"]
     assert digits(pseudonyms["+1 212.555.0100"]) == "1" + digits(pseudonyms["(212) 555-0100"])
-    assert len({datetime.strptime(pseudonyms[v], layout) for v, layout in DATE_LAYOUTS.items()}) == 1
+    dates = {datetime.strptime(pseudonyms[text], layout) for text, layout in DATE_LAYOUTS.items()}
+    assert len(dates) == 1
     assert len({new.lower() for value, new in pseudonyms.items() if "@" in value}) == 1
 
 
@@ -109,7 +111,7 @@ def test_clean_texts_and_other_columns_are_left_alone(spark):
     rows = [*enumerate(ODD_TEXTS + LOOK_ALIKES), (None, "a"), (None, "a")]
     result = pseudonymize(documents(spark, rows).withColumn("a.b", F.lit(1)), KEY)
     found = result.select("doc_id", "text", "n_replaced", "ids", "`a.b`").collect()
-    assert sorted(map(tuple, found), key=str) == sorted([(*r, 0, "clash", 1) for r in rows], key=str)
+    assert Counter(map(tuple, found)) == Counter((*row, 0, "clash", 1) for row in rows)
     assert pseudonymize(numbered(spark, []), KEY, ["ip"]).count() == 0
 
 

@@ -32,7 +32,8 @@ def test_a_round_trip_through_several_shards(spark, tmp_path):
         write_shards(documents(spark, rows), str(tmp_path), word_bpe_path(), end_id=1)
     found = sorted(read_shards(spark, str(tmp_path)).collect(), key=lambda row: row.start)
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
-    assert [(row.doc_id, ids_of(row)) for row in found] == [(n, [*token_ids(t), 1]) for n, t in rows]
+    wanted = [(doc_id, [*token_ids(text), 1]) for doc_id, text in rows]
+    assert [(row.doc_id, ids_of(row)) for row in found] == wanted
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found[:-1]])]
 
     shards = sorted(tmp_path.glob("*.zst"))

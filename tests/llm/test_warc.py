@@ -72,7 +72,7 @@ def test_payloads_come_back_byte_for_byte(spark, tmp_path):
     rows += [(None, None, "nameless"), rows[-1]]
     pages = frame(spark, rows, PAGE).withColumns(dict.fromkeys(CLASHING, F.lit("clash")))
     write_archives(pages, str(tmp_path), datetime.fromtimestamp(86_400, timezone.utc))
-    assert all(gzip.decompress(one.read_bytes())[:8] == b"WARC/1.1" for one in tmp_path.glob("*.gz"))
+    assert {gzip.decompress(one.read_bytes())[:8] for one in tmp_path.glob("*.gz")} == {b"WARC/1.1"}
     captures = assemble_captures(read_records(spark, str(tmp_path)))
     captures = captures.withColumn("date", F.unix_seconds("date")).collect()
     assert len(captures) == len(rows) - 1
