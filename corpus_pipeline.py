@@ -26,7 +26,7 @@ END_ID = 2
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language has half the words.
+    """Drop texts that are null, have no letter, or in which no language has half the words.
 
     The model learns from the rows that have a `lang`, and judges every row by its text alone. If
     no row has one, only the texts without a letter go.
@@ -56,7 +56,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     copies = components.where(F.col("component_id") != F.col("doc_id"))
     copies = Lookup(copies.select("doc_id", "component_id"), "doc_id")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
-    return copies.join(rows, "left").where(F.isnull("component_id")).select("row.*")
+    return copies.join(rows, "left", stored=True).where(F.isnull("component_id")).select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
