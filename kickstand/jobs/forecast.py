@@ -176,7 +176,7 @@ def run_next_hour_forecast(hourly_examples: DataFrame, output: str) -> DataFrame
 def forecast_coming_hour(
     status: DataFrame, info: DataFrame, weather: DataFrame, saved_model: str, output: str
 ) -> DataFrame:
-    """Replace the snapshot <output>/coming_hour with each station's forecast. Nothing is trained."""
+    """Replace the snapshot <output>/coming_hour with a saved model's forecasts."""
     spark = status.sparkSession
     with freed_afterwards(spark):
         rows = examples.coming_hour_features(status, info, weather)

@@ -102,7 +102,7 @@ class StatusHistory:
         self.files.commit(self.files.write(days, about), dropped=expired)
 
     def station_days(self) -> DataFrame:
-        """Figures for all readings ever stored per station and date, and how many are `kept_rows`."""
+        """Per station and date, figures for all readings ever stored and the `kept_rows`."""
         kept = _summarize(self.read()).withColumn("kept_rows", F.col("readings"))
         summaries = self.files.read(self.files.entries().where("is_summary"), _DAY)
         expired = summaries.drop("file").withColumn("kept_rows", F.lit(0))

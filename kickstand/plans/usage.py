@@ -57,7 +57,7 @@ def responses_to_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_result_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored result of a user's SQL statement: each station's daily supply of electric bikes."""
+    """The stored result of a SQL statement: each station's daily supply of electric bikes."""
     topics, output = Dataset(spark, data_dir).topics, new_folder(spark, "sql")
     with own_schema(spark) as schema:
         return job.export_sql(spark, topics, EBIKE_SUPPLY, output, "ebike_supply", schema)

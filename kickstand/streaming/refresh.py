@@ -118,7 +118,8 @@ class Closings:
 
     def outcomes(self, after: date | None, through: date) -> DataFrame:
         """The closings of the dates in that span as labels, with the features of the day before."""
-        pairs = with_next(self.read(after, through), "status_date", "status_date", "utilization_rate")
+        days = self.read(after, through)
+        pairs = with_next(days, "status_date", "status_date", "utilization_rate")
         pairs = pairs.where(F.col("next.status_date") == F.date_add("status_date", 1)).select(
             "station_id",
             *DAILY_FEATURES,

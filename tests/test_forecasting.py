@@ -138,7 +138,8 @@ def test_a_constant_feature_has_no_importance(spark):
 def test_a_forest_depends_on_neither_its_examples_layout_nor_the_cores(spark, monkeypatch):
     rows = spark.range(60_000).withColumns({"x": F.col("id") % 97, "y": F.sin("id")})
     predictions = []
-    for cores, layout in ((1, rows.coalesce(1)), (64, rows.repartition(5).sortWithinPartitions("x"))):
+    layouts = {1: rows.coalesce(1), 64: rows.repartition(5).sortWithinPartitions("x")}
+    for cores, layout in layouts.items():
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         with training_set(layout, ["x"], "y") as training:
             tasks = training.rows.groupBy(F.spark_partition_id()).count().collect()

@@ -95,7 +95,7 @@ def test_offsets_count_on_whatever_the_poll_ids_and_across_restarts(spark, tmp_p
     for step, sizes in enumerate([(3, 1, 40), (0,), (2, 5)]):
         polls = {2**62 + 10 * step + n: size for n, size in enumerate(sizes)}
         bodies = {poll: json.dumps({"data": {"stations": [{}] * n}}) for poll, n in polls.items()}
-        rows = [{"poll_id": poll, "http_status": 200, "body": body} for poll, body in bodies.items()]
+        rows = [{"poll_id": poll, "http_status": 200, "body": bodies[poll]} for poll in polls]
         feeder.add("status_responses", rows[::-1])
         sent += [(poll, place) for poll, size in polls.items() for place in range(size)]
         with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -138,7 +138,8 @@ def test_scoring_resumes_without_losing_or_repeating_rows(spark, feeder, fixed,
     train_next_day_model(next_day_examples(*Dataset(spark, awkward_data).archives), feeder.output)
 
     def start():
-        return scoring.start_scoring(feeder.stream(), *fixed, model_path(feeder.output), feeder.output)
+        model = model_path(feeder.output)
+        return scoring.start_scoring(feeder.stream(), *fixed, model, feeder.output)
 
     rows = feeder.run_in_steps(start).toArrow().to_pandas()
     usable = expected("stream_ingest_status", awkward_data)["msg_offset"].to_pylist()
@@ -239,10 +240,11 @@ def town(feeder, days, stations):
 
 
 @pytest.mark.parametrize("batches", [1, 3, 10])
-def test_every_date_is_stored_measured_and_corrected_however_batches_are_cut(spark, feeder, batches):
+def test_every_date_is_stored_measured_and_corrected_in_any_batches(spark, feeder, batches):
     at_noon = town(feeder, 41, ["1"])
     full = {"num_bikes_available": 100, "num_docks_available": 0}
-    late = message(10_000, START + 40 * 86_400, station_id="1", last_reported=START + 50_000, **full)
+    first_evening = {"station_id": "1", "last_reported": START + 70_000}
+    late = message(10_000, START + 40 * 86_400, **first_evening, **full)
     messages = [*(at_noon(day, "1", 25) for day in range(41)), late]
     for batch in range(batches):
         feeder.add("status_topic", messages[42 * batch // batches : 42 * (batch + 1) // batches])
@@ -254,7 +256,8 @@ def test_every_date_is_stored_measured_and_corrected_however_batches_are_cut(spa
     assert [row.utilization_rate for row in closings] == [1.0] + [0.25] * 40
     assert (len(checks), sum(row.outcomes for row in checks)) == (batches, 39)
     forecasts = spark.read.parquet(f"{feeder.output}/forecasts").where("prediction IS NOT NULL")
-    assert sorted(row.msg_offset for row in forecasts.collect()) == [m["msg_offset"] for m in messages]
+    sent = [one["msg_offset"] for one in messages]
+    assert sorted(row.msg_offset for row in forecasts.collect()) == sent
     days = closings[5].status_date, closings[7].status_date
     assert len(refresh.Closings(spark, feeder.output).outcomes(*days).inputFiles()) == 3
 
