@@ -51,7 +51,7 @@ class PrefixJoin:
         sets = self._described.groupBy("set_key").agg(
             F.min("doc_id").alias("node"),
             F.min("batch").alias("batch"),
-            *_any("group_key", *_SHAPE),
+            *_any("group_key", "typicality", *_SHAPE),
         )
         self._sets = materialize(sets, "sets")
 
@@ -95,10 +95,10 @@ class PrefixJoin:
     def _anchored(self) -> DataFrame:
         """The sets with their `anchor`, or null if they do not link with it.
 
-        It is the set with the fewest shingles of its own, as a share, among all whose prefix meets
-        theirs. That tends to be the text from which a family was copied.
+        It is the most typical of all sets whose prefix meets theirs, which tends to be the text
+        from which a family was copied.
         """
-        merit = F.struct((-F.col("n_shared") / F.col("size")).alias("rank"), "set_key")
+        merit = F.struct((-F.col("typicality")).alias("rank"), "set_key")
         postings = self._sets.select(
             "set_key", "batch", "node", merit.alias("merit"), F.explode("prefix").alias("shingle")
         )

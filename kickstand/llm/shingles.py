@@ -37,6 +37,7 @@ _PROFILE = pa.schema(
         "batch": pa.int64(),
         "group_key": pa.binary(),
         "n_shared": pa.int64(),
+        "typicality": pa.int64(),
         "prefix": pa.list_(pa.int64()),
         "shared": pa.binary(),
     }
@@ -74,8 +75,9 @@ def profile_documents(
     A set with too many shingles that no other document has can link with nothing; all else is null
     for it, as for a row without an id. The other sets have a `set_key`, equal for equal sets. The
     first row of such a set in each `batch` also has the `n_shared` shingles that occur elsewhere,
-    packed as `shared`; their rarest as `prefix`, of which any partner's prefix must hold one; and
-    a `group_key`, equal for sets of equal size and prefix.
+    packed as `shared`; their rarest as `prefix`, of which any partner's prefix must hold one; a
+    `group_key`, equal for sets of equal size and prefix; and a `typicality`, which in a family of
+    near copies is highest for the set with most of the family's shingles and fewest others.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -159,9 +161,11 @@ def _describe(shingles: np.ndarray, steps: np.ndarray, least_overlap: int) -> di
     shared = shingles[steps > 0]
     rarest_first = np.argsort(steps[steps > 0], kind="stable")
     prefix = shared[rarest_first[: len(shared) - least_overlap + 1]]
+    is_typical = steps > np.median(steps) - _STEPS_PER_DOUBLING
     return {
         "group_key": xxhash.xxh3_128_digest(np.append(prefix, len(shingles))),
         "n_shared": len(shared),
+        "typicality": 2 * int(is_typical.sum()) - len(shingles),
         "prefix": prefix,
         "shared": shared.tobytes(),
     }
