@@ -101,7 +101,7 @@ def train_language_model(
     model depends on neither the order nor the partitioning of the rows. Without any such row it
     knows only the language "und".
     """
-    usable = documents.select("lang", F.make_valid_utf8("text").alias("text"))
+    usable = documents.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     sizes = dict(usable.groupBy("lang").count().orderBy("lang").take(_MOST_LANGUAGES + 1))
     if len(sizes) > _MOST_LANGUAGES:

@@ -50,7 +50,7 @@ def texts_of(documents: DataFrame) -> DataFrame:
 
     A null text becomes empty, and bytes that are not UTF-8 become U+FFFD.
     """
-    text = F.make_valid_utf8(F.ifnull("text", F.lit("")))
+    text = F.make_valid_utf8(F.ifnull(F.col("text").cast("string"), F.lit("")))
     return documents.select(F.col("doc_id").cast("bigint"), text.alias("text"))
 
 

@@ -47,10 +47,10 @@ def write_archives(
     spark = pages.sparkSession
     ship_package(spark)
     folder = claim_folder(spark, path)
-    payload = F.ifnull("html", F.lit("")).cast("binary")
+    payload = F.ifnull(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("bigint"),
-        F.ifnull("url", F.lit("about:blank")).alias("url"),
+        F.ifnull(F.col("url").cast("string"), F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
