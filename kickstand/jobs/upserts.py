@@ -88,7 +88,11 @@ class ReportTable(UpsertedTable):
         self.table.upsert(self._reports(decoded, "inserted"), self._merge)
 
     def read(self) -> DataFrame:
-        return self._merge(self.table.read(), self._recent_reports()).drop("status_date")
+        # The calendar bounds the dates. Those that no recent batch touches are not shuffled.
+        dates = self.recent.read().select("status_date").distinct()
+        untouched = self.table.read().join(F.broadcast(dates), "status_date", "left_anti")
+        merged = self._merge(self.table.read(touched_by=dates), self._recent_reports())
+        return merged.unionByName(untouched).drop("status_date")
 
     def _take(self, messages: DataFrame, batch_id: int) -> None:
         reports = self._reports(self.decode(messages), "inserted")
