@@ -66,9 +66,9 @@ def text_field(parsed: Column, name: str, text: Column) -> Column:
     value = parsed[name]
     written = F.regexp_extract_all(text, F.lit(rf'"{name}"{_SPACE}:{_SPACE}({_NUMBER})'), 1)
     rounded = F.btrim(value, F.lit('"')).try_cast("double")
-    same = F.filter(written, lambda number: number.cast("double") == rounded)
-    may_be_rewritten = value.contains(".") | value.endswith('Infinity"')
-    return F.ifnull(F.when(may_be_rewritten, F.try_element_at(same, F.lit(-1))), value)
+    last, first = (F.try_element_at(written, F.lit(place)) for place in (-1, 1))
+    same = F.coalesce(*(F.when(one.cast("double") == rounded, one) for one in (last, first)), value)
+    return F.when(value.contains(".") | value.endswith('Infinity"'), same).otherwise(value)
 
 
 def shield_numbers(text: Column) -> Column:
