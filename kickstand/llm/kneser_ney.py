@@ -29,15 +29,23 @@ from pyspark.sql import functions as F
 
 from kickstand.llm.arrays import chain, narrowed, row_sums
 from kickstand.llm.hash_arrays import MappedTable, Shard, shard_path, write_shard
-from kickstand.llm.storage import claim_folder, mounted_path, open_file
+from kickstand.llm.storage import claim_folder, local_copy, mounted_path, open_file
 from kickstand.llm.tallies import BLOCKS, Tally, deal, sum_shards
-from kickstand.llm.tasks import map_portions, parts_needed, portions, ship_package, texts_of
+from kickstand.llm.tasks import (
+    map_portions,
+    parts_needed,
+    portions,
+    ship_package,
+    shuffles_freed,
+    texts_of,
+)
 from kickstand.llm.words import split_words
 from kickstand.sources import files
 
-# The hash of the end token, and the ids below those of the vocabulary.
-_END = 0
-_UNKNOWN, _BEGIN, _FIRST_ID = range(3)
+_END_HASH = 0
+
+# Word id 0 is that of all unknown words, as a table gives zeros for them.
+_BEGIN, _FIRST_ID = 1, 2
 
 _TOKENS_PER_TALLY = 1_500_000
 _UNIGRAM_SMOOTHING = 0.1
@@ -152,14 +160,15 @@ def train_kneser_ney(
     names = [f"vocabulary-{run}", *(f"order-{n + 1}-{run}" for n in range(order))]
     tables = [_Table(claim_folder(spark, f"{folder}/{name}"), shards) for name in names]
 
-    words = texts.mapInArrow(partial(_deal_words, shards), BLOCKS)
-    sum_shards(words, shards, (1, 1), partial(_store_words, tables[0])).count()
+    with shuffles_freed(spark):
+        words = texts.mapInArrow(partial(_deal_words, shards), BLOCKS)
+        sum_shards(words, shards, (1, 1), partial(_store_words, tables[0])).count()
 
-    blocks = texts.mapInArrow(partial(_deal_ngrams, tables[0], order), BLOCKS)
-    for n in range(order, 0, -1):
-        shape = (n, 1 if n == order else 5)
-        blocks = sum_shards(blocks, shards, shape, partial(_store_ngrams, tables[n]))
-    blocks.count()
+        blocks = texts.mapInArrow(partial(_deal_ngrams, tables[0], order), BLOCKS)
+        for n in range(order, 0, -1):
+            shape = (n, 1 if n == order else 5)
+            blocks = sum_shards(blocks, shards, shape, partial(_store_ngrams, tables[n]))
+        blocks.count()
 
     _summary(spark, tables).write.parquet(f"{folder}/summary")
     return KneserNeyModel(spark, folder)
@@ -167,7 +176,7 @@ def train_kneser_ney(
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
-    hashes = np.insert(words.hashes(), words.bounds[1:], _END)
+    hashes = np.insert(words.hashes(), words.bounds[1:], _END_HASH)
     return hashes, words.bounds + np.arange(len(words.bounds))
 
 

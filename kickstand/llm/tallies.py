@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kickstand.llm.arrays import bounds_of, chain, narrowed, run_bounds
 from kickstand.llm.hash_arrays import by_shard
+from kickstand.llm.tasks import task_per_part
 
 BLOCKS = "shard long, block binary"
 
@@ -86,7 +87,7 @@ def sum_shards(
             yield deal(tally, shards)
 
     every_shard = blocks.sparkSession.range(shards).select("id", F.lit(None).cast("binary"))
-    return blocks.union(every_shard).groupBy("shard").applyInArrow(one_shard, BLOCKS)
+    return task_per_part(blocks.union(every_shard), "shard", shards).applyInArrow(one_shard, BLOCKS)
 
 
 def _pack(columns: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:

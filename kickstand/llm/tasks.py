@@ -4,12 +4,13 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.llm.arrays import bounds_of, run_bounds
@@ -20,6 +21,7 @@ from kickstand.sources.scratch import new_folder
 PORTION_BYTES = 2 * 2**20
 
 _ROW_BYTES = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
 
@@ -60,6 +62,23 @@ def parts_needed(texts: DataFrame, part_bytes: int) -> int:
     return size // part_bytes + 1
 
 
+def task_per_part(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group by a number below `parts`. Hashing it would give some tasks several groups."""
+    numbered = rows.withColumn(part, F.col(part).cast("int"))
+    return numbered.repartitionById(parts, part).groupBy(part)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each job's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def portions(
     batches: Iterable[pa.RecordBatch], by: str = "text", size: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,11 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kickstand.llm import queries
+from kickstand.llm import kneser_ney, queries
 from kickstand.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, run_sql, words_of
 from tests.plain import assert_same
@@ -84,6 +85,13 @@ def test_empty_tables_and_odd_ids(spark, tmp_path):
     assert Counter(row[:5] for row in rows) == {(None, 2, 0, 0, 0): 1, (1, 2, 0, 0, 0): 2}
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_mapped_from_a_copy(spark, tmp_path, monkeypatch):
+    model = train_kneser_ney(numbered(spark, UNSEEN), str(tmp_path), order=2)
+    monkeypatch.setattr(kneser_ney, "mounted_path", lambda _: None)
+    scored = model._score(pa.record_batch({"doc_id": [0], "text": ["never one"]}))
+    assert scored["score"].to_pylist() == pytest.approx([PlainModel(UNSEEN, 2).score("never one")])
+
+
 def test_the_query_matches_its_sql_and_knows_its_training_texts(spark, small_data):
     scores = queries.language_model_scores(spark, small_data)
     assert_same(scores.drop("score", "perplexity"), run_sql(queries.UNIGRAM_SCORES_SQL, small_data))
