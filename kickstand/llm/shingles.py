@@ -26,7 +26,7 @@ from kickstand.llm.arrays import (
     run_bounds,
     to_binary,
 )
-from kickstand.llm.tasks import parts_needed, portions, ship_package, texts_of
+from kickstand.llm.tasks import parts_needed, portions, ship_package, task_per_part, texts_of
 from kickstand.llm.words import split_words
 
 _PROFILE = pa.schema(
@@ -84,7 +84,7 @@ def profile_documents(
     texts = texts_of(documents)
     parts = max(parts_needed(texts, batch_bytes), spark.sparkContext.defaultParallelism)
     batch = F.pmod(F.xxhash64("doc_id", "text"), parts)
-    batches = texts.withColumn("batch", batch).groupBy("batch")
+    batches = task_per_part(texts.withColumn("batch", batch), "batch", parts)
 
     def ask(rows: pa.Table) -> pa.Table:
         return _questions(rows, width, parts)
@@ -92,10 +92,10 @@ def profile_documents(
     def profile(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([*_profiles(rows, answers, width, parts, percent)], _PROFILE)
 
-    questions = batches.applyInArrow(ask, "batch long, shard long, keys binary, counts binary")
-    shards = questions.groupBy("shard")
-    answers = shards.applyInArrow(_answers, "batch long, shard long, steps binary")
-    return batches.cogroup(answers.groupBy("batch")).applyInArrow(
+    questions = batches.applyInArrow(ask, "batch int, shard long, keys binary, counts binary")
+    shards = task_per_part(questions, "shard", parts)
+    answers = shards.applyInArrow(_answers, "batch int, shard int, steps binary")
+    return batches.cogroup(task_per_part(answers, "batch", parts)).applyInArrow(
         profile, from_arrow_schema(_PROFILE)
     )
 
