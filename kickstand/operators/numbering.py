@@ -1,21 +1,33 @@
 """Consecutive numbers in a global order, without sorting everything in one task."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.sources.scratch import materialize
+from kickstand.sources.frames import cached
+
+_ROWS_PER_RANGE = 500_000
+
+# `monotonically_increasing_id` counts a partition's rows in this many bits, below its number.
+_ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, name: str, *order: str) -> DataFrame:
-    """Add how many rows come before each in that order.
+@contextmanager
+def numbered(
+    rows: DataFrame, name: str, order: Sequence[str], first: int
+) -> Iterator[tuple[DataFrame, int]]:
+    """The rows, numbered from `first` in that order, and the number that comes next.
 
-    The rows are cut into ranges and stored, as cutting them again could give other ranges. Only
-    the ranges' sizes, one per shuffle partition, meet in one task and are broadcast.
+    They are cut into ranges, of which only the sizes are fetched.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    stored = materialize(ranged.withColumns(places), "ranges")
-    sizes = stored.groupBy("_range").agg(F.count("*").alias("size"), F.min("_id").alias("first"))
-    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("size") - F.col("first")
-    shifted = stored.join(F.broadcast(sizes.select("_range", shift.alias("_shift"))), "_range")
-    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    with cached(rows):
+        ranges = rows.count() // _ROWS_PER_RANGE + 1
+        ranged = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+        with cached(ranged.withColumn(name, F.monotonically_increasing_id())) as placed:
+            own_range, place = F.shiftright(name, _ROW_BITS), F.col(name) % 2**_ROW_BITS
+            sizes = dict(placed.groupBy(own_range).count().collect())
+            starts = [*accumulate((sizes.get(n, 0) for n in range(ranges)), initial=first)]
+            yield placed.withColumn(name, F.lit(starts)[own_range] + place), starts[-1]

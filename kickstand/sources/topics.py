@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from kickstand.operators.numbering import with_position
+from kickstand.operators.numbering import numbered
 from kickstand.session import shuffle_partitions
 from kickstand.sources import files
 from kickstand.sources.frames import extended
 from kickstand.sources.schemas import MESSAGE
-from kickstand.sources.scratch import freed_afterwards
 
 KAFKA_SCHEME = "kafka://"
 
@@ -87,10 +86,9 @@ class FolderTopic:
         markers = files.names_matching(spark, f"{before}/{_NEXT_OFFSET}*")
         first = max((int(name.removeprefix(_NEXT_OFFSET)) for name in markers), default=0)
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        with freed_afterwards(spark):
-            numbered = with_position(messages, "msg_offset", "poll_id", "list_index")
-            numbered.withColumn("msg_offset", F.col("msg_offset") + first).write.parquet(draft)
-            files.set_flag(spark, f"{draft}/{_NEXT_OFFSET}{first + numbered.count()}", False)
+        with numbered(messages, "msg_offset", ["poll_id", "list_index"], first) as (rows, after):
+            rows.write.parquet(draft)
+        files.set_flag(spark, f"{draft}/{_NEXT_OFFSET}{after}", False)
         files.rename(spark, draft, f"{folder}/{batch_id}")
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kickstand.jobs.publish import publish_and_report, start_publisher, topic_under
+from kickstand.operators import numbering
 from kickstand.plans import feeds
 from kickstand.sources.dataset import Landings
 from kickstand.sources.schemas import STATUS
@@ -15,7 +16,6 @@ from kickstand.streaming.runner import wait_for
 from tests import made_up
 from tests.feeder import Feeder
 from tests.plain import assert_same, dig, expected
-from tests.settings import overridden
 
 
 def answers(data_dir, table):
@@ -89,7 +89,8 @@ def test_a_restarted_chain_publishes_no_response_twice(spark, awkward_data, tmp_
     assert offsets == sorted(set(offsets))
 
 
-def test_offsets_count_on_whatever_the_poll_ids_and_across_restarts(spark, tmp_path):
+def test_offsets_count_on_whatever_the_poll_ids_and_across_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering, "_ROWS_PER_RANGE", 5)
     feeder, sent = Feeder(spark, tmp_path), []
     topic = topic_under(feeder.output, STATUS)
     for step, sizes in enumerate([(3, 1, 40), (0,), (2, 5)]):
@@ -98,9 +99,8 @@ def test_offsets_count_on_whatever_the_poll_ids_and_across_restarts(spark, tmp_p
         rows = [{"poll_id": poll, "http_status": 200, "body": bodies[poll]} for poll in polls]
         feeder.add("status_responses", rows[::-1])
         sent += [(poll, place) for poll, size in polls.items() for place in range(size)]
-        with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-            landing = feeder.live.landings.status
-            wait_for([start_publisher(spark, STATUS, landing, topic, feeder.output)])
+        landing = feeder.live.landings.status
+        wait_for([start_publisher(spark, STATUS, landing, topic, feeder.output)])
         feeder.forget_last_commit()
     published = topic.read_published(spark).select("msg_offset", "poll_id", "list_index")
     assert sorted(published.collect()) == [(offset, *place) for offset, place in enumerate(sent)]
