@@ -153,7 +153,8 @@ def train_next_day_model(daily_examples: DataFrame, output: str) -> None:
 
 def run_tuning(daily_examples: DataFrame, output: str) -> DataFrame:
     """Cross-validate forest sizes, save the best one as <output>/model and return the errors."""
-    errors, best = tuning.tune_forest(daily_examples)
+    with freed_afterwards(daily_examples.sparkSession):
+        errors, best = tuning.tune_forest(daily_examples)
     best.save(model_path(output))
     return errors
 

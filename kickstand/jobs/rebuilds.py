@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from kickstand.analytics import estimates, series, stations
+from kickstand.sources.scratch import freed_afterwards
 from kickstand.sources.table import Table
 
 
@@ -10,8 +11,9 @@ def rebuild_station_days(
     status: DataFrame, info: DataFrame, weather: DataFrame, output: str
 ) -> DataFrame:
     """Replace the daily fact table, partitioned by date."""
-    facts = stations.station_day_facts(status, info, weather)
-    return _replace(facts, f"{output}/station_days", "status_date")
+    with freed_afterwards(status.sparkSession):
+        facts = stations.station_day_facts(status, info, weather)
+        return _replace(facts, f"{output}/station_days", "status_date")
 
 
 def rebuild_compact_history(status: DataFrame, output: str) -> DataFrame:
