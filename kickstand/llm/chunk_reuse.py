@@ -23,22 +23,59 @@ from kickstand.llm.tasks import map_portions, texts_of
 from kickstand.llm.tokenizer import SharedTokenizer
 from kickstand.sources.scratch import materialize
 
+MEAN_CHUNK = 1024
+
 _CHUNKS = "key binary, digest binary, start int, end int"
 _PACKED = "key binary not null, doc_id long, packed binary, size long"
 _ENCODED = "doc_id long, ids array<int>, n_reused long"
+_DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, n_reused long"
 
 # The margins that are encoded anew would leave little of a shorter chunk.
 _SHORTEST_REUSED = 128
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer: SharedTokenizer, mean_chunk: int = 1024
+    documents: DataFrame, tokenizer: SharedTokenizer, mean_chunk: int = MEAN_CHUNK
 ) -> DataFrame:
     """Each row's `doc_id`, the `ids` of its whole text, and `n_reused` of them from shared chunks.
 
     The ids are exactly those of encoding the text alone, without added special tokens. A null or
     empty text has none. Every row gives one row, also if its id is null or repeated.
     """
+    supplied = _with_shared_chunks(documents, tokenizer, mean_chunk)
+    return map_portions(supplied, partial(_encode_texts, tokenizer), _ENCODED, by="size")
+
+
+def round_trip_digests(
+    documents: DataFrame, tokenizer: SharedTokenizer, mean_chunk: int = MEAN_CHUNK
+) -> DataFrame:
+    """Like `encode_documents`, but decode at once and give digests that other tools can check.
+
+    `ids_sha256` is that of the decimal ids joined by spaces, `decoded_sha256` that of the decoded
+    text in UTF-8.
+    """
+
+    def there_and_back(portion: pa.RecordBatch) -> pa.RecordBatch:
+        return _digests(tokenizer, _encode_texts(tokenizer, portion))
+
+    supplied = _with_shared_chunks(documents, tokenizer, mean_chunk)
+    return map_portions(supplied, there_and_back, _DIGESTS, by="size")
+
+
+def decode_ids(ids: Column, tokenizer: SharedTokenizer) -> Column:
+    """The text for which an array of ids stands, special tokens included. Null counts as empty."""
+
+    @F.arrow_udf("string")
+    def decoded(rows: pa.Array) -> pa.Array:
+        return tokenizer.encoder().decode(*from_lists(rows))
+
+    return decoded(ids)
+
+
+def _with_shared_chunks(
+    documents: DataFrame, tokenizer: SharedTokenizer, mean_chunk: int
+) -> DataFrame:
+    """Each packed text with the `chunks` that it shares with others, already encoded."""
     texts = texts_of(documents)
     chunks = materialize(map_portions(texts, partial(_list_chunks, mean_chunk), _CHUNKS), "chunks")
     packed = map_portions(texts, _pack, _PACKED).repartition("key")
@@ -57,42 +94,21 @@ def encode_documents(
 
     uses = salted_join(chunks, encoded, "digest")
     offers = uses.groupBy("key").agg(F.collect_list(F.struct(*Chunk._fields)).alias("chunks"))
-    supplied = packed.join(offers, "key", "left")
-    return map_portions(supplied, partial(_encode_texts, tokenizer), _ENCODED, by="size")
-
-
-def decode_ids(ids: Column, tokenizer: SharedTokenizer) -> Column:
-    """The text for which an array of ids stands, special tokens included. Null counts as empty."""
-
-    @F.arrow_udf("string")
-    def decoded(rows: pa.Array) -> pa.Array:
-        return tokenizer.encoder().decode(*from_lists(rows))
+    return packed.join(offers, "key", "left")
 
-    return decoded(ids)
-
-
-def round_trip_digests(encoded: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
-    """Decode the rows of `encode_documents`, and reduce them to digests that other tools can check.
 
-    `ids_sha256` is that of the decimal ids joined by spaces, `decoded_sha256` that of the decoded
-    text in UTF-8.
-    """
-
-    def digests(portion: pa.RecordBatch) -> pa.RecordBatch:
-        ids, bounds = from_lists(portion["ids"])
-        decimal = pc.binary_join(to_lists(pa.array(ids).cast(pa.string()), bounds), " ")
-        return pa.record_batch(
-            {
-                "doc_id": portion["doc_id"],
-                "n_tokens": np.diff(bounds),
-                "ids_sha256": _sha256(decimal),
-                "decoded_sha256": _sha256(tokenizer.encoder().decode(ids, bounds)),
-                "n_reused": portion["n_reused"],
-            }
-        )
-
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, n_reused long"
-    return map_portions(encoded.withColumn("size", 4 * F.size("ids")), digests, schema, by="size")
+def _digests(tokenizer: SharedTokenizer, encoded: pa.RecordBatch) -> pa.RecordBatch:
+    ids, bounds = from_lists(encoded["ids"])
+    decimal = pc.binary_join(to_lists(pa.array(ids).cast(pa.string()), bounds), " ")
+    return pa.record_batch(
+        {
+            "doc_id": encoded["doc_id"],
+            "n_tokens": np.diff(bounds),
+            "ids_sha256": _sha256(decimal),
+            "decoded_sha256": _sha256(tokenizer.encoder().decode(ids, bounds)),
+            "n_reused": encoded["n_reused"],
+        }
+    )
 
 
 def _sha256(texts: pa.Array) -> list[str]:

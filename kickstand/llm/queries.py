@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.llm.captures import assemble_captures, read_records
-from kickstand.llm.chunk_reuse import encode_documents, round_trip_digests
+from kickstand.llm.chunk_reuse import round_trip_digests
 from kickstand.llm.digest_index import DigestIndex, digest_documents
 from kickstand.llm.joins import salted_join
 from kickstand.llm.kneser_ney import train_kneser_ney
@@ -102,8 +102,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text, reusing shared chunks, decode it again and give digests of both."""
     tokenizer = SharedTokenizer(spark, word_bpe_path())
-    encoded = encode_documents(read_documents(spark, data_dir), tokenizer)
-    return round_trip_digests(encoded, tokenizer)
+    return round_trip_digests(read_documents(spark, data_dir), tokenizer)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
