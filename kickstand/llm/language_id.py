@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +113,8 @@ def train_language_model(
     start = F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     excerpt = F.substr(F.col("text"), start.cast("int"), F.lit(excerpt_chars))
     sample = labelled.select(priority.alias("priority"), "label", excerpt.alias("text"))
+    # A language has about one row per unit of priority, so only a few thousand meet in one task.
+    sample = sample.where(F.col("priority") < 2 * sample_rows).distinct()
     sample = sample.orderBy(*sample.columns).limit(sample_rows).toArrow()
 
     model = LanguageModel(
