@@ -147,6 +147,7 @@ def training_set(
     tasks = max(1, min(_ENOUGH_TASKS, worthwhile), needed)
     placed = complete.select(
         *features,
+        label,
         target.alias("_target"),
         (F.lit(1.0) if weight is None else weight).alias("_weight"),
         F.xxhash64(*examples.columns).alias("_position"),
