@@ -40,7 +40,8 @@ def encode_documents(
     """Each row's `doc_id`, the `ids` of its whole text, and `n_reused` of them from shared chunks.
 
     The ids are exactly those of encoding the text alone, without added special tokens. A null or
-    empty text has none. Every row gives one row, also if its id is null or repeated.
+    empty text has none. Every row gives one row, also if its id is null or repeated. Other
+    columns are ignored, and no rows give none.
     """
     supplied = _with_shared_chunks(documents, tokenizer, mean_chunk)
     return map_portions(supplied, partial(_encode_texts, tokenizer), _ENCODED, by="size")

@@ -61,7 +61,10 @@ def likeness(one: Column, other: Column, size: int = SIGNATURE_SIZE) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
-    """Each row's `doc_id`, null or repeated as it may be, and `fingerprint`, without a shuffle."""
+    """Each row's `doc_id`, null or repeated as it may be, and `fingerprint`, without a shuffle.
+
+    Equal texts have equal fingerprints. Other columns are ignored, and no rows give none.
+    """
     signature = fingerprint(F.col("text"), size)
     return texts_of(documents).select("doc_id", signature.alias("fingerprint"))
 

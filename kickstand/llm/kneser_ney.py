@@ -106,7 +106,7 @@ class KneserNeyModel:
         Gives `doc_id`, `n_tokens`, `n_known` of them from training, the log10 probability of the
         text as `score` and its `perplexity` per token. `base_score` is the yardstick: the same
         under word counts alone, each raised by 0.1. A null or empty text is just the end token.
-        Null and repeated ids are passed on.
+        Null and repeated ids are passed on, other columns are ignored, and no rows give none.
         """
         scores = map_portions(texts_of(documents), self._score, _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

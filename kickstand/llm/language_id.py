@@ -128,7 +128,10 @@ def train_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each row's `doc_id`, null or repeated as it may be, and prediction, without a shuffle."""
+    """Each row's `doc_id`, null or repeated as it may be, and prediction, without a shuffle.
+
+    See `LanguageModel.predict`. Other columns are ignored, and no rows give none.
+    """
     found = model.predict(F.col("text")).alias("found")
     return texts_of(documents).select("doc_id", found).select("doc_id", "found.*")
 

@@ -52,6 +52,7 @@ def pack_documents(
 
     A null or empty text is just the end id; a long one runs through many sequences. Documents with
     equal keys go by doc_id, null first. Repeated rows are all packed, and no rows give no pieces.
+    Other columns are ignored.
     """
     if sequence_length < 1 or not 1 <= dimensions <= 31:
         raise ValueError("A sequence needs a length, and the curve 1 to 31 dimensions.")

@@ -35,8 +35,8 @@ class PrefixJoin:
     Documents with equal sets form a class, which goes by its lowest doc_id. A text that is null or
     has no words has an empty set and links with nothing, not even its copies; nor does a row
     without an id. Rows that share an id each give a result row and count as linked with each
-    other if both can have partners. No rows give none. `batch_bytes` of text go to one task at a
-    time, which needs some fifteen times that in memory.
+    other if both can have partners. Other columns are ignored, and no rows give none. Texts are
+    taken whole, `batch_bytes` to a task, which needs some fifteen times that in memory.
     """
 
     def __init__(

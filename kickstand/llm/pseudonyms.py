@@ -196,7 +196,7 @@ def pseudonymize(documents: DataFrame, key: str, kinds: Sequence[str] = (*KINDS,
 
     Each row is handled alone and whole, without a shuffle. Other columns are passed on, except
     that those with the two new names are replaced. A null text stays null with nothing replaced,
-    and look-alikes that fail their check stay as they are.
+    and look-alikes that fail their check stay as they are. No rows give none.
 
     Whoever has `key` can undo this with `restore`. The key is part of the query plan, so guard
     event logs as you guard the key, or mask it with spark.sql.redaction.string.regex.

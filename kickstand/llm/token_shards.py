@@ -41,7 +41,7 @@ def write_shards(
 
     Each shuffle partition becomes a shard. A null or empty text is just the end id. Rows without
     a doc_id come first; rows that share one are all stored, in an order fixed by their texts. No
-    documents give a corpus without shards.
+    documents give a corpus without shards. Other columns are ignored.
     """
     spark = documents.sparkSession
     ship_package(spark)

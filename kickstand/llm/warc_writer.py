@@ -42,7 +42,7 @@ def write_archives(
 
     A null html is an empty payload, a null url is about:blank, and a page without an id counts as
     the last. Record ids derive from a row's content: a repeated row repeats its records, and
-    readers take them for one capture.
+    readers take them for one capture. Other columns are ignored, and no pages give no archive.
     """
     spark = pages.sparkSession
     ship_package(spark)

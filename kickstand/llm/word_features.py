@@ -52,7 +52,7 @@ class Lexicon:
 def count_lexicon(labelled: DataFrame, size: int) -> Lexicon:
     """Count the words of all texts by `label`, and list those that make up 1/size of a language.
 
-    No language can have more than `size` such words, which bounds what reaches the driver.
+    No language can have more than `size` such words, which bounds what is fetched.
     """
     ship_package(labelled.sparkSession)
     partial = labelled.select("label", "text").mapInArrow(_count, "label long, word long, n long")
