@@ -12,7 +12,7 @@ from kickstand.llm.joins import salted_join
 from kickstand.llm.tasks import texts_of
 from kickstand.session import shuffle_partitions
 from kickstand.sources import files
-from kickstand.sources.scratch import materialize
+from kickstand.sources.scratch import freed_afterwards, materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -63,12 +63,14 @@ class DigestIndex:
         """
         rank = F.struct(F.isnull("doc_id"), -F.col("n_chars"), "doc_id")
         best = digests.groupBy("digest").agg(F.min(rank)["doc_id"].alias("keep_id"))
-        return self._merge_join(best, "left_anti")
+        # Unless this is stored, Catalyst may join before grouping, and all copies of a text would
+        # meet in one task.
+        return materialize(best, "best").join(self.read().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append a load's new texts. Earlier loads win, and adding a load twice changes nothing."""
-        writer = self.unseen(digests).write.format("parquet").mode("append")
-        with self._as_table() as name:
+        with freed_afterwards(self.spark), self._as_table() as name:
+            writer = self.unseen(digests).write.format("parquet").mode("append")
             writer.bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(name)
 
     def decide(self, digests: DataFrame) -> DataFrame:
@@ -77,7 +79,8 @@ class DigestIndex:
         The document named by `keep_id` may belong to an earlier load.
         """
         groups = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-        groups = self._merge_join(groups, "inner")
+        in_buckets = groups.repartition(self.buckets, "digest")
+        groups = in_buckets.join(self.read().hint("merge"), "digest")
         return salted_join(digests, groups, "digest").select(
             "doc_id",
             "keep_id",
@@ -86,10 +89,6 @@ class DigestIndex:
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
-    def _merge_join(self, rows: DataFrame, how: str) -> DataFrame:
-        in_buckets = rows.repartition(self.buckets, "digest")
-        return in_buckets.join(self.read().hint("merge"), "digest", how)
-
     @contextmanager
     def _as_table(self) -> Iterator[str]:
         """Spark learns of buckets only from a catalog, so the folder gets a name for a moment."""

@@ -40,6 +40,7 @@ def test_the_index_is_sorted_and_merged_without_being_shuffled(spark, tmp_path):
     assert len(stored) == 3 and all(bucket == sorted(bucket) for bucket in stored)
     plan = plan_of(index.unseen(digests))
     assert re.search("SortMergeJoin .*LeftAnti", plan) and not re.search("Python|Arrow", plan)
+    assert "Aggregate" not in plan
     index_side = plan.rpartition("+- Sort [digest")[2]
     assert "Bucketed: true" in index_side and "Exchange" not in index_side
 
