@@ -108,7 +108,8 @@ class DigestIndex:
 def deduplicate(documents: DataFrame, index: DigestIndex) -> DataFrame:
     """Add one load of documents to the index and say which of them stay; see `decide`.
 
-    No documents give no rows and leave the index as it is.
+    Whole texts are compared, a null one as empty. A repeated row is one document, ties go to the
+    lowest id, and other columns are ignored. No documents give no rows and add nothing.
     """
     digests = digest_documents(documents)
     index.add(digests)
