@@ -8,18 +8,21 @@ import pyarrow as pa
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+_VALUES_IN_CACHE = 2**14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one, with the finalizer of SplitMix64."""
-    bits = values.astype(np.uint64)
-    bits += _GOLDEN_RATIO
-    bits ^= bits >> 30
-    bits *= np.uint64(0xBF58476D1CE4E5B9)
-    bits ^= bits >> 27
-    bits *= np.uint64(0x94D049BB133111EB)
-    bits ^= bits >> 31
-    return bits
+    mixed = values.astype(np.uint64)
+    for start in range(0, len(mixed), _VALUES_IN_CACHE):
+        bits = mixed[start : start + _VALUES_IN_CACHE]
+        bits += _GOLDEN_RATIO
+        bits ^= bits >> 30
+        bits *= np.uint64(0xBF58476D1CE4E5B9)
+        bits ^= bits >> 27
+        bits *= np.uint64(0x94D049BB133111EB)
+        bits ^= bits >> 31
+    return mixed
 
 
 def chain(hashes: np.ndarray, values: np.ndarray | int) -> np.ndarray:
@@ -56,10 +59,34 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def rough_order(values: np.ndarray) -> np.ndarray:
+    """An order that sorts integers from 0 upwards by at least their 32 leading bits.
+
+    Sorting numbers whose last bits hold their place is several times as fast as `np.argsort`.
+    """
+    places = np.uint64(2 ** len(values).bit_length() - 1)
+    packed = values.astype(np.uint64)
+    packed <<= 64 - int(values.max(initial=1)).bit_length()
+    packed &= ~places
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= places
+    return packed.view(np.int64)
+
+
+def sorted_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts integers from 0 upwards, and the bounds of equal ones in that order."""
+    order = rough_order(values)
+    ordered = values.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        corrections = np.argsort(ordered, kind="stable")
+        order, ordered = order[corrections], ordered[corrections]
+    return order, run_bounds(ordered)
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct value, in ascending order, and each value's rank among them."""
-    order = np.argsort(values)
-    runs = run_bounds(values[order])
+    order, runs = sorted_runs(values)
     ranks = np.empty(len(values), np.int64)
     ranks[order] = row_numbers(runs)
     return order[runs[:-1]], ranks

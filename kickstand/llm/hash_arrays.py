@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from kickstand.llm.arrays import chain, distinct, narrowed, to_lists
+from kickstand.llm.arrays import bounds_of, chain, distinct, narrowed, rough_order, to_lists
 from kickstand.llm.storage import new_file
 
 # With 32 stored bits, an absent hash is taken for a present one in this many of 2^32 lookups.
@@ -21,9 +21,8 @@ _KEYS_PER_BUCKET = 16
 
 def by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that groups keys by their shard and is stable otherwise, and the shards' bounds."""
-    shard = narrowed(keys % np.uint64(shards))
-    order = np.argsort(shard, kind="stable")
-    return order, np.searchsorted(shard[order], np.arange(shards + 1))
+    shard = keys % np.uint64(shards)
+    return rough_order(shard), bounds_of(np.bincount(shard.view(np.int64), minlength=shards))
 
 
 def shard_path(folder: str, shard: int) -> str:

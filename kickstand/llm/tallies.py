@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.llm.arrays import bounds_of, chain, narrowed, run_bounds
+from kickstand.llm.arrays import bounds_of, chain, narrowed, rough_order, sorted_runs
 from kickstand.llm.hash_arrays import by_shard
 from kickstand.llm.tasks import task_per_part
 
@@ -38,26 +38,32 @@ class Tally(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Tally":
         """Some of the rows."""
-        return Tally(*([column[rows] for column in part] for part in self))
+        return Tally(*([column.take(rows) for column in part] for part in self))
 
     def summed(self) -> "Tally":
         """One row for each n-gram, in ascending order of its hash."""
-        keys = self.keys()
-        order = np.argsort(keys)
-        runs = run_bounds(keys[order])
-        sums = [narrowed(np.diff(bounds_of(column[order])[runs])) for column in self.counts]
-        chosen = order[runs[:-1]]
-        return Tally([column[chosen] for column in self.grams], sums)
+        order, runs = sorted_runs(self.keys())
+        chosen = order.take(runs[:-1])
+
+        def sums(column: np.ndarray) -> np.ndarray:
+            if not column.any():
+                return np.zeros(len(chosen), np.uint8)
+            return narrowed(np.diff(bounds_of(column.take(order)).take(runs)))
+
+        return Tally([column.take(chosen) for column in self.grams], [*map(sums, self.counts)])
 
 
 def deal(tally: Tally, shards: int) -> pa.RecordBatch:
     """A tally, summed, as rows of `BLOCKS`."""
     tally = tally.summed()
     # Sorted by their first words, neighbours differ little.
-    leading = reduce(lambda high, low: high << 32 | low, tally.grams[:2], np.zeros(1, np.uint64))
-    tally = tally.take(np.argsort(leading))
-    order, bounds = by_shard(tally.keys(), shards)
-    columns = [column[order] for column in (*tally.grams, *tally.counts)]
+    leading = tally.grams[0].astype(np.uint64)
+    for second in tally.grams[1:2]:
+        leading = leading << int(second.max(initial=0)).bit_length() | second
+    by_words = rough_order(leading)
+    order, bounds = by_shard(tally.keys().take(by_words), shards)
+    grams, counts = tally.take(by_words.take(order))
+    columns = [*grams, *counts]
     compressor = zstandard.ZstdCompressor(compression_params=_ENTROPY_CODING)
     filled = np.flatnonzero(np.diff(bounds))
     blocks = [_pack([c[bounds[n] : bounds[n + 1]] for c in columns], compressor) for n in filled]
@@ -92,7 +98,7 @@ def sum_shards(
 
 def _pack(columns: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> bytes:
     """The columns' widths, then each byte of each column as a run with its own code."""
-    steps = np.diff(columns[0], prepend=columns[0].dtype.type(0))
+    steps = np.diff(columns[0].astype(np.uint64), prepend=np.uint64(0))
     columns = [narrowed(column) for column in (steps, *columns[1:])]
     stream = compressor.compressobj()
     parts = [bytes([len(columns), *(column.itemsize for column in columns)])]

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kickstand.llm import tokenizer
+from kickstand.llm.arrays import distinct
 from kickstand.llm.components import connected_components
 from kickstand.llm.hash_arrays import MappedTable, shard_path, write_shard
 from kickstand.llm.storage import claim_folder, local_copy, mounted_path, new_file
@@ -48,6 +49,15 @@ def test_remembered_words_give_the_tokenizer_s_ids(encoder, texts):
     ]
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+@settings(deadline=None, database=None)
+def test_values_that_differ_only_in_their_last_bits_are_still_sorted(values):
+    values = np.array(values, np.uint64)
+    chosen, ranks = distinct(values)
+    assert values[chosen].tolist() == sorted(set(values.tolist()))
+    assert values[chosen][ranks].tolist() == values.tolist()
+
+
 def test_a_tiny_memory_of_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizer, "_SLOT_BITS", 3)
     monkeypatch.setattr(tokenizer, "_REMEMBERED_IDS", 500)
