@@ -36,10 +36,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The names of the files and folders that match a glob pattern."""
+def names_matching(spark: SparkSession, pattern: str, levels: int = 1) -> list[str]:
+    """The last `levels` parts of the paths of the files and folders that match a glob pattern."""
     system, location = locate(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(location) or []]
+    paths = (status.getPath().toString() for status in system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-levels:]) for path in paths]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -46,7 +46,7 @@ def start_empty_alerts(status: DataFrame, output: str, every: str | None = None)
     counted = grains.usable(decode_status(status, [*grains.REPORT_KEY, BIKES])).dropna(subset=BIKES)
     is_empty = (F.col(BIKES) == 0).alias("is_empty")
     messages = counted.select("msg_offset", *grains.REPORT_KEY, is_empty)
-    return StreamJob(alerts, [start_batches(messages, process, output, "alerts", every)])
+    return StreamJob(alerts, [start_batches(messages, process, output, "alerts", every, [alerts])])
 
 
 def _accepted(reports: DataFrame) -> DataFrame:

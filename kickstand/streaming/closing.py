@@ -37,6 +37,7 @@ def start_closed_hours(
     """
     spark = status.sparkSession
     closed = Table(spark, f"{output}/closed_hours", _CLOSED)
+    late = late_messages(spark, output)
     recent = Snapshot(spark, f"{output}/recent_hours", f"{_CLOSED}, last_arrival bigint")
     deadline = F.unix_seconds("hour_start") + clock.HOUR + grace_seconds
 
@@ -46,7 +47,7 @@ def start_closed_hours(
         is_late = deadline <= F.greatest(F.unix_seconds("received_at"), before)
         still_open = carried.where(deadline.isNull() | (deadline > before))
         with cached(batch.withColumn("value", F.when(is_late, F.col("value")))) as messages:
-            late_messages(spark, output).append_batch(messages.where(is_late), batch_id)
+            late.append_batch(messages.where(is_late), batch_id)
             counted = messages.withColumn("hour_start", F.when(~is_late, F.col("hour_start")))
             recent.replace_in_batch(_add_up(still_open, counted), batch_id)
         hours = recent.read()
@@ -55,7 +56,8 @@ def start_closed_hours(
     hour = F.when(F.col("station_id").isNotNull(), clock.hour_start("last_reported"))
     decoded = decode_status(status, READING)
     rows = decoded.select(*MESSAGE.names, hour.alias("hour_start"), BIKES, DOCKS)
-    return StreamJob(closed, [start_batches(rows, process, output, "closed_hours", every)])
+    query = start_batches(rows, process, output, "closed_hours", every, [closed, late])
+    return StreamJob(closed, [query])
 
 
 def _add_up(hours: DataFrame, messages: DataFrame) -> DataFrame:

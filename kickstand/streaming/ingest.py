@@ -57,13 +57,15 @@ def start_ingest(status: DataFrame, output: str, every: str | None = None) -> St
     )
     schema = decoded.drop("fault", "value").schema
     readings = Table(spark, f"{output}/readings", schema, "status_date")
+    aside = unusable_messages(spark, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             readings.append_batch(batch.where(~unusable), batch_id)
-            unusable_messages(spark, output).append_batch(rejected(batch.where(unusable)), batch_id)
+            aside.append_batch(rejected(batch.where(unusable)), batch_id)
 
-    return StreamJob(readings, [start_batches(decoded, store, output, "readings", every)])
+    query = start_batches(decoded, store, output, "readings", every, [readings, aside])
+    return StreamJob(readings, [query])
 
 
 def start_first_arrivals(status: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -79,4 +81,5 @@ def start_first_arrivals(status: DataFrame, output: str, every: str | None = Non
         with cached(reports), cached(seen.unseen(reports, batch_id)) as new:
             seen.append(new, batch_id)
 
-    return StreamJob(seen.table, [start_batches(messages, store, output, "first_arrivals", every)])
+    query = start_batches(messages, store, output, "first_arrivals", every, [seen.table])
+    return StreamJob(seen.table, [query])

@@ -44,7 +44,8 @@ def start_enrichment(
     readings = grains.usable(decode_status(status, READING)).select(
         "msg_offset", *grains.REPORT_KEY, "status_date", utilization().alias("utilization_rate")
     )
-    return StreamJob(table, [start_batches(readings, enrich, output, "enriched_status", every)])
+    query = start_batches(readings, enrich, output, "enriched_status", every, [table])
+    return StreamJob(table, [query])
 
 
 def start_weather_join(
@@ -57,7 +58,9 @@ def start_weather_join(
         polls.select("msg_offset", "observed", *grains.CONDITIONS), allowMissingColumns=True
     )
     join = _WeatherJoin(status.sparkSession, output)
-    return StreamJob(join.pairs, [start_batches(both, join.add, output, "status_weather", every)])
+    growing = [join.pairs, join.readings]
+    query = start_batches(both, join.add, output, "status_weather", every, growing)
+    return StreamJob(join.pairs, [query])
 
 
 class _WeatherJoin:
@@ -74,7 +77,7 @@ class _WeatherJoin:
             f"{output}/status_weather",
             f"msg_offset bigint, weather_time timestamp, {_READING}, {_OBSERVED}",
         )
-        self._readings = Table(
+        self.readings = Table(
             spark,
             f"{output}/join_readings",
             f"msg_offset bigint, {_READING}, status_date date",
@@ -91,11 +94,11 @@ class _WeatherJoin:
             observations = self._observe(batch.where(is_poll), batch_id)
             arrived = batch.where(~is_poll).drop("observed", *grains.CONDITIONS)
             dates = clock.utc_date("quarter").alias("status_date")
-            waiting = self._readings.read_batches(observations.rows.where(is_new).select(dates))
+            waiting = self.readings.read_batches(observations.rows.where(is_new).select(dates))
             waiting = waiting.where(F.col(BATCH) < batch_id).drop(BATCH)
             completed = _pair(waiting, observations).where(is_new)
             self.pairs.append_batch(_pair(arrived, observations).unionByName(completed), batch_id)
-            self._readings.append_batch(arrived, batch_id)
+            self.readings.append_batch(arrived, batch_id)
 
     def _observe(self, polls: DataFrame, batch_id: int) -> Lookup:
         """Keep the first poll of each time, and offer it to the quarter hours that it reaches."""

@@ -94,7 +94,8 @@ def start_refreshing_scoring(
     keeper = ModelKeeper(status.sparkSession, DailyFeatures(info, weather), output, policy)
     readings = grains.usable(decode_status(status, READING))
     readings = readings.select("msg_offset", "received_at", *READING)
-    query = start_batches(readings, keeper.process, output, "forecasts", every)
+    growing = [keeper.forecasts, keeper.closings.table, keeper.waiting]
+    query = start_batches(readings, keeper.process, output, "forecasts", every, growing)
     return StreamJob(keeper.checks, [query])
 
 
@@ -102,19 +103,19 @@ class Closings:
     """Each station's last reading of each date. A batch appends its own; reading picks the last."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._table = Table(spark, f"{output}/forecast_closings", _READING, "status_date")
+        self.table = Table(spark, f"{output}/forecast_closings", _READING, "status_date")
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Take in a batch of readings with their features."""
-        self._table.append_batch(self._last_of_each_day(readings), batch_id)
+        self.table.append_batch(self._last_of_each_day(readings), batch_id)
 
     def read(self, first: date | None = None, last: date = date.max) -> DataFrame:
         """The closings of those dates. Given the first, no other date's folder is listed."""
         dates = None
         if first:
             days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("status_date")
-            dates = self._table.spark.range(1).select(days)
-        return self._last_of_each_day(self._table.read(dates).where(F.col("status_date") <= last))
+            dates = self.table.spark.range(1).select(days)
+        return self._last_of_each_day(self.table.read(dates).where(F.col("status_date") <= last))
 
     def outcomes(self, after: date | None, through: date) -> DataFrame:
         """The closings of the dates in that span as labels, with the features of the day before."""
@@ -149,7 +150,7 @@ class ModelKeeper:
         self.policy = policy
         self.forecasts = Table(spark, f"{output}/forecasts", _FORECAST, "status_date")
         self.closings = Closings(spark, output)
-        self._waiting = Table(spark, f"{output}/forecast_waiting", _READING)
+        self.waiting = Table(spark, f"{output}/forecast_waiting", _READING)
         self.checks = model_checks(spark, output)
         self._loaded = (None, Forecaster.untrained(DAILY_FEATURES))
 
@@ -163,7 +164,7 @@ class ModelKeeper:
             readings = self.features.add_to(batch)
             self.closings.add(readings, batch_id)
             if serving is None:
-                self._waiting.append_batch(readings, batch_id)
+                self.waiting.append_batch(readings, batch_id)
             else:
                 self._score(readings, serving, batch_id)
             today = clock.utc_date(F.unix_seconds(F.max("received_at")))
@@ -173,7 +174,7 @@ class ModelKeeper:
                 check = self._assess(replace(check, checked_through=closed), fresh, batch_id)
             log.info("Batch %d: %s", batch_id, check)
         if serving is None and check.model_version is not None:
-            self._score(self._waiting.read(), check.model_version, batch_id)
+            self._score(self.waiting.read(), check.model_version, batch_id)
         row = literal_rows(self.spark, [astuple(check)], ModelCheck.SCHEMA)
         self.checks.append_batch(row, batch_id)
 

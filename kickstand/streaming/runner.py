@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kickstand.operators.latest import latest
 from kickstand.sources.scratch import freed_afterwards
 from kickstand.sources.table import Snapshot, Table
+from kickstand.streaming.merging import BatchMerger
 
 _WATCH_SECONDS = 5
 
@@ -62,10 +63,17 @@ def start_batches(
     output: str,
     name: str,
     every: str | None,
+    growing: Sequence[Table] = (),
 ) -> StreamingQuery:
-    """Hand each batch and its number to `process`; after a stop, the last may come again."""
+    """Hand each batch and its number to `process`; after a stop, the last may come again.
+
+    The batches that it appends to the `growing` tables are merged from time to time.
+    """
+    mergers = [BatchMerger(table) for table in growing]
 
     def process_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        for merger in mergers:
+            merger.before_batch(batch_id)
         with freed_afterwards(batch.sparkSession):
             process(batch, batch_id)
 

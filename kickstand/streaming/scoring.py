@@ -31,4 +31,5 @@ def start_scoring(
 
     readings = grains.usable(decode_status(status, grains.REPORT_KEY))
     readings = readings.select("msg_offset", *grains.REPORT_KEY)
-    return StreamJob(table, [start_batches(readings, score, output, "scored_status", every)])
+    query = start_batches(readings, score, output, "scored_status", every, [table])
+    return StreamJob(table, [query])

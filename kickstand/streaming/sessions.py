@@ -25,7 +25,8 @@ def start_sessions(
     """Keep `ReportingSessions` current from a stream of decoded status rows."""
     sessions = ReportingSessions(readings.sparkSession, output, gap_seconds)
     times = grains.usable(readings).select(*grains.REPORT_KEY)
-    return StreamJob(sessions, [start_batches(times, sessions.add, output, "sessions", every)])
+    query = start_batches(times, sessions.add, output, "sessions", every, [sessions.earlier])
+    return StreamJob(sessions, [query])
 
 
 class ReportingSessions:
@@ -33,7 +34,7 @@ class ReportingSessions:
 
     def __init__(self, spark: SparkSession, output: str, gap_seconds: int = GAP_SECONDS):
         self._gap_seconds = gap_seconds
-        self._earlier = Table(spark, f"{output}/earlier_sessions", _PIECE)
+        self.earlier = Table(spark, f"{output}/earlier_sessions", _PIECE)
         self._last = Snapshot(spark, f"{output}/last_sessions", extended(_PIECE, f"{BATCH} bigint"))
 
     def add(self, times: DataFrame, batch_id: int) -> None:
@@ -51,14 +52,14 @@ class ReportingSessions:
         with cached(joined.withColumns(added)) as sessions:
             # Without rebalancing, every batch would leave one file per shuffle partition.
             earlier, last = sessions.where(~F.col("is_last")), sessions.where("is_last")
-            self._earlier.append_batch(earlier.hint("rebalance"), batch_id)
+            self.earlier.append_batch(earlier.hint("rebalance"), batch_id)
             self._last.replace_in_batch(last.hint("rebalance"), batch_id)
 
     def read(self) -> DataFrame:
         """One row per session, as of the last batch that was stored whole."""
         last = self._last.read()
         (stored_through,) = last.agg(F.max(BATCH)).first()
-        earlier = self._earlier.read_batches().where(F.col(BATCH) <= stored_through)
+        earlier = self.earlier.read_batches().where(F.col(BATCH) <= stored_through)
         return self._joined(earlier.unionByName(last)).select(
             "station_id",
             F.timestamp_seconds("started").alias("started_at"),

@@ -78,7 +78,8 @@ def start_hourly_usage(
         summary.replace_in_batch(totals.read().join(daily, "status_date"), batch_id)
 
     timed = decode_status(status, READING).select(*READING).dropna(subset="last_reported")
-    return StreamJob(summary, [start_batches(timed, update, output, "hourly_usage", every)])
+    query = start_batches(timed, update, output, "hourly_usage", every, [seen.table])
+    return StreamJob(summary, [query])
 
 
 def _add_to_hours(totals: DataFrame, sums: DataFrame, newcomers: DataFrame) -> DataFrame:
