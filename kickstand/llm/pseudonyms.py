@@ -19,11 +19,30 @@ from kickstand.llm.feistel import let, permute
 # Takes digits and their radices, and returns the permuted digits.
 Cipher = Callable[[Column, Column], Column]
 
-# The first digits and lengths of the large card networks' numbers.
-_CARD_NETWORKS = (
-    r"^(4\d{12}(\d{3}){0,2}|(5[1-5]|2[2-7])\d{14}|3[47]\d{13}|3[068]\d{12}"
-    r"|(35|6[245])\d{14,17}|6011\d{12})$"
-)
+# The first digits of the card networks' numbers, and how many digits follow them.
+_CARD_NETWORKS = {
+    "Visa": (r"4", r"\d{12}(?:\d{3}){0,2}"),
+    "Mastercard, Mir": (r"5[1-5]|2[2-7]", r"\d{14}"),
+    "American Express": (r"3[47]", r"\d{13}"),
+    "Diners Club": (r"3[068]", r"\d{12}(?:\d\d)?"),
+    "JCB, UnionPay, Discover": (r"35|6[245]", r"\d{14,17}"),
+    "Maestro, Elo, Verve": (r"5[06-8]|6[37]", r"\d{14,17}"),
+    "Discover, RuPay": (r"60\d\d", r"\d{12}"),
+    "RuPay": (r"8[12]", r"\d{14}"),
+    "Uzcard, Napas, Troy, Humo": (r"8600|9704|9792|9860", r"\d{12}"),
+}
+_NETWORK_DIGITS = "|".join(f"^(?:{first})(?={rest}$)" for first, rest in _CARD_NETWORKS.values())
+
+# How dates are written, and the pattern that finds each layout.
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_DATE_LAYOUTS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
+    "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
+}
 
 # The two centuries from this date have 17 * 4297 days, which two digits can count.
 _FIRST_DATE = date(1900, 1, 1)
@@ -76,8 +95,8 @@ def _luhn_remainder(digits: Column) -> Column:
 def _card(value: Column, cipher: Cipher) -> Column:
     """The digits that name the network stay, and the check digit is computed anew."""
     digits = _numbers(value)
-    is_valid = F.array_join(digits, "").rlike(_CARD_NETWORKS) & (_luhn_remainder(digits) == 0)
-    network = F.when(value.startswith("4"), 1).when(value.startswith("6011"), 4).otherwise(2)
+    network = F.length(F.regexp_extract(F.array_join(digits, ""), _NETWORK_DIGITS, 0))
+    is_valid = (network > 0) & (_luhn_remainder(digits) == 0)
     body = _permute_decimals(F.slice(digits, 1, F.size(digits) - 1), cipher, network)
 
     def with_check_digit(new: Column) -> Column:
@@ -135,21 +154,23 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
 
 
 def _date(value: Column, cipher: Cipher) -> Column:
-    """The separator tells the order: year-month-day, day.month.year or month/day/year."""
+    """The layout stays, except that a day beside a month's name loses a leading zero."""
     high, low = _DATE_RADICES
 
-    def in_layout(layout: str) -> Column:
-        days = F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DATE))
+    def in_its_layout(use: Callable[[str], Column]) -> Column:
+        layouts = _DATE_LAYOUTS.items()
+        return F.coalesce(*(F.when(value.rlike(f"^{form}$"), use(name)) for name, form in layouts))
+
+    def written(new: Column) -> Column:
+        day = F.date_add(F.lit(_FIRST_DATE), (new[0] * low + new[1]).cast("int"))
+        return in_its_layout(lambda layout: F.date_format(day, layout))
+
+    def moved(days: Column) -> Column:
         digits = cipher(F.array(F.floor(days / low), days % low), F.lit([high, low]))
-        moved = let(digits, lambda new: (new[0] * low + new[1]).cast("int"))
-        written = F.date_format(F.date_add(F.lit(_FIRST_DATE), moved), layout)
-        return F.when(days.between(0, high * low - 1), written)
-
-    return (
-        F.when(value.contains("-"), in_layout("yyyy-MM-dd"))
-        .when(value.contains("."), in_layout("dd.MM.yyyy"))
-        .otherwise(in_layout("MM/dd/yyyy"))
-    )
+        return F.when(days.between(0, high * low - 1), let(digits, written))
+
+    day = in_its_layout(lambda layout: F.try_to_date(value, layout))
+    return let(F.datediff(day, F.lit(_FIRST_DATE)), moved)
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
@@ -184,7 +205,7 @@ KINDS = {
         _phone,
     ),
     "ip": _Kind(r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    "date": _Kind(r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    "date": _Kind("|".join(_DATE_LAYOUTS.values()), _date),
 }
 
 # A value is no part of a longer word or dotted number. A time of day may follow a date.

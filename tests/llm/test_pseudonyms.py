@@ -37,6 +37,7 @@ VALUES = {
     "2099-12-31": "date",
     "Jo.Doe+42@mail1.example.com": "email",
     "jo.doe+42@mail1.example.com": "email",
+    "1984/02/29": "date",
 }
 LOOK_ALIKES = [
     "4111111111111112 9111111111111110 x4111111111111111 0.4111111111111111",
@@ -97,6 +98,30 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert len({new.lower() for value, new in pseudonyms.items() if "@" in value}) == 1
 
 
+def test_cards_of_smaller_networks_stay_in_their_network(spark):
+    def with_check_digit(body):
+        terms = (int(digit) * (2 - n % 2) for n, digit in enumerate(body[::-1]))
+        return f"{body}{-sum(sum(divmod(term, 10)) for term in terms) % 10}"
+
+    networks = ["30", "50", "58", "63", "67", "6011", "6071", "81", "8600", "9792"]
+    cards = [with_check_digit(network.ljust(15, "7")) for network in networks]
+    hidden = pseudonymize(numbered(spark, [" ".join(cards)]), KEY).first().text
+    for network, card, new in zip(networks, cards, hidden.split(), strict=True):
+        assert new != card and new.startswith(network) and new == with_check_digit(new[:15])
+    assert restore(numbered(spark, [hidden]), KEY).first().text.split() == cards
+
+
+def test_dates_with_month_names_stay_linked_with_those_in_digits(spark, pseudonyms):
+    def text(day):
+        forms = f"{day.day} {day:%B %Y} or {day:%B} {day.day}, {day:%Y} or {day:%Y/%m/%d}"
+        return f"{forms}, not 30 February 1984, May 0, 1984, 1 May 1884 or May 1984"
+
+    original = text(datetime(1984, 2, 29))
+    (row,) = pseudonymize(numbered(spark, [original]), KEY).collect()
+    assert row.text == text(datetime.fromisoformat(pseudonyms["1984-02-29"]))
+    assert restore(numbered(spark, [row.text]), KEY).first().text == original
+
+
 def test_neighbours_at_the_end_of_a_long_text_are_replaced_and_restored(spark, pseudonyms):
     def text(values):
         return f"{'word 7 ' * 50_000}{' '.join(values)} at {values[13]}T10:00"
