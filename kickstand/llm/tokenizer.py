@@ -15,7 +15,7 @@ from kickstand.llm.arrays import bounds_of, ranges, to_lists
 from kickstand.llm.tasks import ship_package
 from kickstand.llm.words import split_words
 
-# A worker's memory of words takes 16 bytes a slot and 2 or 4 bytes an id.
+# A worker's memory of words takes 4 bytes a slot, 12 bytes a word and 2 or 4 bytes an id.
 _SLOT_BITS = 22
 _REMEMBERED_IDS = 2**24
 
@@ -32,7 +32,7 @@ class Encoder:
 
     A tokenizer that drops white space encodes each word regardless of its neighbours, and a corpus
     repeats its words endlessly. For such a tokenizer, ids are remembered under the 64-bit hashes
-    of their words in a table of fixed size. Any other tokenizer is handed whole texts.
+    of their words in a table of bounded size. Any other tokenizer is handed whole texts.
     """
 
     def __init__(self, definition: str):
@@ -72,39 +72,51 @@ class Encoder:
         return np.fromiter(chain(*rows), self.dtype), bounds_of([len(row) for row in rows])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._used > _REMEMBERED_IDS:
+        if self._known > len(self._slots) or self._bounds[self._known] > _REMEMBERED_IDS:
             self._forget()
         words = split_words(texts)
         hashes = words.hashes()
-        entries = self._slots.take(_slot(hashes), axis=0)
-        missing = np.flatnonzero(entries[:, 0] != hashes)
+        entries = self._slots.take(_slot(hashes)).astype(np.int64)
+        missing = np.flatnonzero(self._hashes.take(entries) != hashes)
         new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        learned = np.column_stack([new, self._learn(words.spelled(missing[first]))])
+        learned = self._learn(words.spelled(missing[first]), new)
         self._slots[_slot(new)] = learned
         entries[missing] = learned[which]
-        places = entries[:, 1].astype(np.int64)
-        starts, lengths = places >> 32, places & 0xFFFFFFFF
+        starts = self._bounds.take(entries).astype(np.int64)
+        lengths = self._bounds.take(entries + 1) - starts
         return self._ids[ranges(starts, lengths)], bounds_of(lengths)[words.bounds]
 
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """Store the words' ids. Returns for each word where they start << 32 | their number."""
+    def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
+        """Store the words' hashes and ids, and return the numbers of their entries."""
         ids, lengths = [], []
         for at in range(0, len(words), _WORDS_PER_CALL):
             some = words[at : at + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoded.ids
             lengths += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
-        bounds = self._used + bounds_of(lengths)
-        if bounds[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, bounds[-1] * 5 // 4)
-        self._ids[self._used : bounds[-1]] = ids
-        self._used = bounds[-1]
-        return (bounds[:-1] << 32 | np.diff(bounds)).astype(np.uint64)
+        first, used = self._known, int(self._bounds[self._known])
+        self._hashes = _continued(self._hashes, first, hashes)
+        self._bounds = _continued(self._bounds, first, used + bounds_of(lengths))
+        self._ids = _continued(self._ids, used, ids)
+        self._known += len(words)
+        return np.arange(first, self._known)
 
     def _forget(self) -> None:
-        self._slots = np.zeros((2**_SLOT_BITS, 2), np.uint64)
+        """Start over with only entry 0, which has no ids and to which all free slots point."""
+        self._slots = np.zeros(2**_SLOT_BITS, np.uint32)
+        self._hashes, self._bounds = np.zeros(1, np.uint64), np.zeros(2, np.uint32)
         self._ids = np.zeros(0, self.dtype)
-        self._used = 0
+        self._known = 1
+
+
+def _continued(store: np.ndarray, used: int, values: np.ndarray | list[int]) -> np.ndarray:
+    """Put values behind the used part of an array, or of a larger copy if they do not fit."""
+    end = used + len(values)
+    if end > len(store):
+        old, store = store, np.empty(2 * end, store.dtype)
+        store[:used] = old[:used]
+    store[used:end] = values
+    return store
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
