@@ -16,6 +16,7 @@ from kickstand.llm.prefix_join import PrefixJoin
 from kickstand.llm.pseudonyms import pseudonymize
 from kickstand.llm.settings import pseudonym_key
 from kickstand.llm.tables import read_documents
+from kickstand.llm.tasks import prefer_small_batches
 from kickstand.llm.tokenizer import word_bpe_path
 from kickstand.operators.lookup import Lookup
 from kickstand.sources import files
@@ -31,6 +32,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     The model learns from the rows that have a `lang`, and judges every row by its text alone. If
     no row has one, only the texts without a letter go.
     """
+    prefer_small_batches(spark)
     prediction = train_language_model(docs).predict(F.col("text"))
     return docs.where(prediction["score"] >= LEAST_LANGUAGE_SHARE)
 
@@ -52,6 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows without words or without an id link with nothing and stay. Rows that share an id stay or
     go together.
     """
+    prefer_small_batches(spark)
     components = PrefixJoin(docs, width=5, percent=80).components()
     copies = components.where(F.col("component_id") != F.col("doc_id"))
     copies = Lookup(copies.select("doc_id", "component_id"), "doc_id")
@@ -69,6 +72,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row's tokens into the pieces of sequences of 4,096; see `pack_documents`."""
+    prefer_small_batches(spark)
     return pack_documents(docs, word_bpe_path(), END_ID)
 
 

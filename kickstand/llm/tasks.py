@@ -21,6 +21,7 @@ from kickstand.sources.scratch import new_folder
 PORTION_BYTES = 2 * 2**20
 
 _ROW_BYTES = 16
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
@@ -79,6 +80,15 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python 1 MB at a time, unless it has a limit of its own.
+
+    Each batch is held outside the JVM's heap and again in the worker. Results do not depend on it.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(2**20))
+
+
 def portions(
     batches: Iterable[pa.RecordBatch], by: str = "text", size: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
