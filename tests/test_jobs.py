@@ -13,9 +13,9 @@ from kickstand.feeds.decode import decode_topics
 from kickstand.jobs.upserts import DailyUtilization, ReportTable, StationDirectory
 from kickstand.jobs.usage import register_feeds
 from kickstand.plans.feeds import csv_table_replace
+from kickstand.sources import scratch
 from kickstand.sources.dataset import Dataset
 from kickstand.sources.handover import read_csv, replace_named_table
-from kickstand.sources.scratch import shared_root
 from tests import made_up
 from tests.plain import assert_same, csv_rows, expected
 
@@ -175,11 +175,11 @@ def test_local_weather_times_meet_the_right_readings_across_a_clock_change(spark
 
 
 @pytest.mark.parametrize("command", ["usage", "validate"])
-def test_a_job_frees_its_scratch_tables(spark, one_day, tmp_path, command):
-    scratch = shared_root(spark).removeprefix("file:")
-    before = set(os.listdir(scratch))
+def test_a_job_frees_its_scratch_tables(spark, one_day, tmp_path, monkeypatch, command):
+    # Other applications may be writing to the session's checkpoint folder.
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path / "scratch"))
     main([command, *topic_options(one_day), f"--output={tmp_path}"], spark)
-    assert set(os.listdir(scratch)) == before
+    assert os.listdir(tmp_path / "scratch") == []
 
 
 def test_a_named_query_leaves_the_catalog_as_it_was(spark, one_day, tmp_path):
