@@ -11,7 +11,8 @@ from kickstand.functions.measures import BIKES, DOCKS
 from kickstand.operators import quantiles
 from kickstand.operators.asof import join_known
 from kickstand.operators.latest import earliest, latest
-from kickstand.operators.timeline import Timeline, with_even_slices
+from kickstand.operators.spreading import spread
+from kickstand.operators.timeline import Timeline
 from kickstand.sources.schemas import FEEDS
 from kickstand.sources.scratch import materialize
 
@@ -186,51 +187,39 @@ def outages(
 def feed_lag(status: DataFrame) -> DataFrame:
     """Per hour of arrival: how late readings come, and how many repeat or were overtaken.
 
-    One pass cuts the offsets into slices. A second counts the messages both by lag and by report,
-    and all else follows from those counts.
+    The messages are shuffled once, by station and six hours of report time, and walked from the
+    newest report back. One was overtaken if a smaller offset has come up by then, in its own slice
+    or in a later one. All figures follow from the counts by hour and lag.
     """
-    rows = grains.usable(status).select(*grains.REPORT_KEY, "msg_offset", "received_at")
-    arrival, time = F.unix_seconds("received_at"), F.col("last_reported")
-    group = ["station_id", "slice"]
-    once = with_even_slices(rows, "msg_offset").repartition(*group).distinct()
-    newest = F.max(time).over(Window.partitionBy(*group).orderBy("msg_offset"))
-    once = once.withColumns(
-        {"hour_start": clock.hour_start(arrival), "lag": arrival - time, "behind": newest > time}
-    )
-    by_lag, by_report = ["hour_start", "lag"], ["hour_start", *group, "last_reported"]
-    counts = once.groupingSets([by_lag, by_report], "lag", *by_report).agg(
-        F.count("*").alias("readings"),
-        F.count_if("behind").alias("behind"),
-        F.min("msg_offset").alias("msg_offset"),
-    )
-    counts = materialize(counts, "arrivals")
-    lags, reports = counts.where(F.isnotnull("lag")), counts.where(F.isnull("lag"))
-
-    hours = quantiles.ranked(lags.withColumnRenamed("readings", "frequency"), ["hour_start"], "lag")
-    hours = hours.groupBy("hour_start").agg(
+    time, offset, group = F.col("last_reported"), F.col("msg_offset"), ["station_id", "slice"]
+    lag = (F.unix_seconds("received_at") - time).alias("lag")
+    time_slice = clock.floor_to(time, 6 * clock.HOUR).alias("slice")
+    rows = grains.usable(status).select(*grains.REPORT_KEY, offset, lag, time_slice)
+    once = spread(rows, *group).distinct()
+    backwards = Window.partitionBy(*group).orderBy(time.desc(), offset.desc())
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = once.withColumns(
+        {"repeats": F.lead(time).over(backwards) == time, "least": F.min(offset).over(so_far)}
+    )
+    firsts = earliest(once, group, ["msg_offset"], ["msg_offset"])
+    walked = Timeline("station_id", "last_reported", "slice").with_earlier_slices(
+        walked, "least_later", "min", "msg_offset", firsts, backwards=True
+    )
+    counts = walked.groupBy(clock.hour_start(time + F.col("lag")).alias("hour_start"), "lag").agg(
+        F.count("*").alias("frequency"),
+        F.count_if("repeats").alias("repeated"),
+        F.count_if(F.least("least", "least_later") < offset).alias("out_of_order"),
+    )
+    counts = materialize(counts, "arrivals").dropna(subset="hour_start")
+    hours = quantiles.ranked(counts, ["hour_start"], "lag").groupBy("hour_start")
+    return hours.agg(
         F.sum("frequency").alias("readings"),
+        F.sum("repeated").alias("repeated"),
+        F.sum("out_of_order").alias("out_of_order"),
         quantiles.percentile("lag", 50).alias("median_lag"),
         quantiles.percentile("lag", 95).alias("p95_lag"),
         F.max("lag").alias("max_lag"),
     )
-    # A newer report in an earlier slice has overtaken all of a report's messages in this one.
-    by_offset = Timeline("station_id", "msg_offset", "slice")
-    overtaken = F.when(F.col("earlier") > time, F.col("readings")).otherwise(F.col("behind"))
-    disorder = by_offset.with_earlier_slices(reports, "earlier", "max", "last_reported")
-    disorder = disorder.groupBy("hour_start").agg(F.sum(overtaken).alias("out_of_order"))
-    # Whatever is not the first arrival of a report repeats one.
-    firsts = earliest(reports, grains.REPORT_KEY, ["msg_offset"], ["hour_start"])
-    firsts = firsts.groupBy("hour_start").count()
-    figures = hours.join(disorder, "hour_start").join(firsts, "hour_start", "left")
-    return figures.select(
-        "hour_start",
-        "readings",
-        (F.col("readings") - F.ifnull("count", F.lit(0))).alias("repeated"),
-        "out_of_order",
-        "median_lag",
-        "p95_lag",
-        "max_lag",
-    )
 
 
 def station_health(status: DataFrame, patience_seconds: int = clock.DAY) -> DataFrame:

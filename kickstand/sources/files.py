@@ -30,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in a folder."""
     system, location = locate(spark, folder)
