@@ -10,6 +10,7 @@ from kickstand.operators import quantiles
 from kickstand.operators.lookup import Lookup
 from kickstand.operators.rolling import trailing_stats
 from kickstand.operators.smoothing import with_smoothed
+from kickstand.operators.spreading import spread, spread_for_grouping
 from kickstand.sources.scratch import materialize
 
 
@@ -49,6 +50,7 @@ def hourly_grid(status: DataFrame, carry_hours: int = 3) -> DataFrame:
     """Each station's counts at every full hour, from a report less than `carry_hours` old."""
     first_hour = clock.floor_to(F.col("last_reported") + (clock.HOUR - 1), clock.HOUR)
     rows = grains.usable(status).withColumn("first_hour", first_hour)
+    rows = spread_for_grouping(rows, "station_id", "first_hour")
     second = F.col("last_reported") - F.col("first_hour") + clock.HOUR
     sources = grains.last_in_span(rows, "first_hour", second, "last_reported", BIKES, DOCKS)
     superseded = F.lead("first_hour").over(Window.partitionBy("station_id").orderBy("first_hour"))
@@ -113,6 +115,7 @@ def rolling_utilization(status: DataFrame) -> DataFrame:
 def smoothed_utilization(status: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Hourly utilization smoothed exponentially; the level before is the hour's forecast."""
     hours = grains.station_hours(status).where(F.col("utilization_rate").isNotNull())
+    hours = spread(hours.select("station_id", "hour", "utilization_rate"), "station_id")
     previous = F.lag("smoothed").over(Window.partitionBy("station_id").orderBy("hour"))
     return with_smoothed(hours, "station_id", "hour", "utilization_rate", alpha).select(
         "station_id",

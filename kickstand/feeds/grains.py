@@ -1,8 +1,8 @@
 """The feeds reduced to one row per report, hour, date or station.
 
 Every poll sends the same facts again, so nearly every job starts here. The reductions combine
-rows before the shuffle, and they bound what a station can weigh afterwards: however much it
-sends, it has at most one report a second, 24 station-hours a date and one station-day a date.
+the rows of hot keys before the shuffle, and they bound what a station can weigh afterwards: however
+much it sends, it has at most one report a second, 24 station-hours and one station-day a date.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kickstand.functions import clock, geo
 from kickstand.functions.measures import BIKES, DOCKS, utilization
 from kickstand.operators.latest import latest
+from kickstand.operators.spreading import spread_for_grouping
 from kickstand.operators.timeline import Timeline
 
 REPORT_KEY = ["station_id", "last_reported"]
@@ -62,6 +63,7 @@ def last_in_span(status: DataFrame, span: str, second: Column, *columns: str) ->
 def station_hours(status: DataFrame) -> DataFrame:
     """Each station's last counts and utilization_rate per clock `hour`, in epoch seconds."""
     rows = usable(status).withColumn("hour", clock.floor_to("last_reported", clock.HOUR))
+    rows = spread_for_grouping(rows, "station_id", "hour")
     last = last_in_span(rows, "hour", _second_of_day(), BIKES, DOCKS)
     return last.withColumn("utilization_rate", utilization())
 

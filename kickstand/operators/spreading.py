@@ -8,7 +8,9 @@ import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kickstand.functions.draws import SEED
 from kickstand.sources import files
 
 # The session setting for the bytes of input files that one task works on, and its default.
@@ -18,6 +20,11 @@ _DEFAULT_TASK_INPUT = 8 * 2**20
 _FILES_MEASURED = 64
 _MOST_TASKS = 100_000
 
+# A key is hot if it has this many tasks' share of a sample, and too many rows there for chance.
+_SAMPLED_SHARE = 0.001
+_HOT_TASKS = 3
+_HOT_SAMPLED_ROWS = 20
+
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Shuffle by a key. Groups, windows and joins that include it need no further shuffle."""
@@ -25,6 +32,22 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
 
+def spread_for_grouping(rows: DataFrame, *key: str) -> DataFrame:
+    """Prepare a large input for an aggregation that has nearly as many groups as rows.
+
+    Combining such rows before the shuffle saves little and fills the memory of the tasks that read
+    the files. It pays only where one key has many rows, so such an input is left as it is.
+    """
+    tasks = _tasks(rows)
+    return rows.repartition(tasks, *key) if tasks and not _has_hot_key(rows, key, tasks) else rows
+
+
+def _has_hot_key(rows: DataFrame, key: tuple[str, ...], tasks: int) -> bool:
+    counts = rows.select(*key).sample(_SAMPLED_SHARE, SEED).groupBy(*key).count()
+    most, total = counts.agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and most > max(_HOT_TASKS * total / tasks, _HOT_SAMPLED_ROWS)
+
+
 def _tasks(rows: DataFrame) -> int | None:
     """The tasks that the files behind the rows call for; None if one would do or there are none.
 

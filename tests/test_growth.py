@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from kickstand.operators.spreading import TASK_INPUT, spread
+from kickstand.operators.spreading import TASK_INPUT, spread, spread_for_grouping
 from kickstand.plans import catalog
 from kickstand.sources.dataset import Dataset
 from tests.plain import assert_same, expected
@@ -42,6 +42,10 @@ def shuffles(plan):
     return re.findall(r"\bExchange (.*)", plan)
 
 
+def step_after_the_scan(plan):
+    return re.findall("HashAggregate|Sort|Exchange|FileScan", plan)[-2]
+
+
 def test_tasks_follow_the_size_of_the_files(spark, awkward_data, tmp_path):
     folder, tasks = str(tmp_path / "two words"), []
     with overridden(spark, {TASK_INPUT: "1000"}):
@@ -55,3 +59,23 @@ def test_the_lag_audit_neither_shuffles_nor_stores_a_row_per_report(plans_of):
     counting, result = plans_of("feed_lag_hourly")
     assert not any("last_reported" in shuffle for shuffle in shuffles(counting))
     assert "station_id" not in result
+
+
+def test_smoothing_groups_and_sorts_in_tasks_sized_by_the_input(plans_of):
+    (plan,) = plans_of("smoothed_utilization")
+    assert step_after_the_scan(plan) == "Exchange"
+    assert ["REPARTITION_BY_NUM" in shuffle for shuffle in shuffles(plan)] == [True, True]
+
+
+@pytest.mark.parametrize("name", ["hourly_station_grid", "hourly_fleet_snapshot"])
+def test_the_hours_of_a_large_history_are_not_held_by_the_reading_tasks(plans_of, name):
+    steps = re.findall(r"HashAggregate|Exchange|FileScan.*last_reported", plans_of(name)[-1])
+    assert {step for step, below in zip(steps, steps[1:]) if "FileScan" in below} == {"Exchange"}
+
+
+def test_the_rows_of_a_hot_key_are_still_combined_before_the_shuffle(spark, tmp_path):
+    spark.range(200_000).selectExpr("id", "id % 2 * id AS key").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    with overridden(spark, {TASK_INPUT: "50000"}):
+        assert spread_for_grouping(rows, "key") is rows
+        assert spread_for_grouping(rows, "id") is not rows
