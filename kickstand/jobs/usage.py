@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, StructField
 from kickstand.analytics import usage
 from kickstand.feeds.decode import decode_topics
 from kickstand.parallel import in_parallel
-from kickstand.sources.handover import Database, replace_named_table, write_csv
+from kickstand.sources.handover import Database, copy_to_csv, replace_named_table
 from kickstand.sources.schemas import MESSAGE
 from kickstand.sources.scratch import freed_afterwards, materialize
 from kickstand.sources.topics import Topics
@@ -55,12 +55,12 @@ def run_usage_report(
 ) -> dict[str, DataFrame]:
     """Replace the three named tables, by default in the current catalog schema, and return them.
 
-    Each is copied to <output>/csv and, if one is given, to the database.
+    Each is copied to <output>/csv, gzipped if it is large, and, if one is given, to the database.
     """
 
     def store(name: str) -> DataFrame:
         table = replace_named_table(builders[name](), name, output, schema)
-        write_csv(in_reading_order(name, table), f"{output}/csv/{name}")
+        copy_to_csv(in_reading_order(name, table), f"{output}/csv/{name}")
         if database:
             database.replace_table(table, name)
         log.info("Replaced the table %s and its copies.", name)
@@ -95,7 +95,7 @@ def export_sql(
 
     register_feeds(spark, topics)
     stored = replace_named_table(spark.sql(statement), table, output, schema)
-    write_csv(stored.select(*map(as_cell, stored.schema)), f"{output}/csv/{table}")
+    copy_to_csv(stored.select(*map(as_cell, stored.schema)), f"{output}/csv/{table}")
     return stored
 
 

@@ -21,13 +21,26 @@ _CSV_DIALECT = {
 # CSV with line breaks inside values cannot be split for reading, so no file may grow huge.
 _CSV_ROWS_PER_FILE = 2_000_000
 
+# The session setting for the most rows of a table's uncompressed CSV copy, and its default: what
+# a spreadsheet can open.
+PLAIN_CSV_LIMIT = "spark.kickstand.plainCsvRows"
+_DEFAULT_PLAIN_CSV_LIMIT = 2**20
 
-def write_csv(rows: DataFrame, path: str) -> None:
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
+
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
     """Replace a CSV folder. Sorted rows stay sorted across its files in name order."""
-    writer = rows.write.mode("overwrite").options(**_CSV_DIALECT)
+    writer = rows.write.mode("overwrite").options(**_CSV_DIALECT, **(_GZIP if compressed else {}))
     writer.option("maxRecordsPerFile", _CSV_ROWS_PER_FILE).csv(path)
 
 
+def copy_to_csv(table: DataFrame, path: str) -> None:
+    """Like `write_csv`, for a stored table. Beyond `PLAIN_CSV_LIMIT` rows, files are .csv.gz."""
+    limit = table.sparkSession.conf.get(PLAIN_CSV_LIMIT, str(_DEFAULT_PLAIN_CSV_LIMIT))
+    write_csv(table, path, compressed=table.count() > int(limit))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote, failing rather than changing a value."""
     # Spark reads "" as null unless null is said to be some other text, which no value may equal.

@@ -1,13 +1,17 @@
 """What keeps shuffles, tasks and files small as the history grows. All rows are made up."""
 
+import gzip
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kickstand.jobs.usage import JOINED_DATA, run_usage_report
 from kickstand.operators.spreading import TASK_INPUT, spread, spread_for_grouping
 from kickstand.plans import catalog
 from kickstand.sources.dataset import Dataset
+from kickstand.sources.handover import PLAIN_CSV_LIMIT, read_csv
+from kickstand.sources.scratch import own_schema
 from tests.plain import assert_same, expected
 from tests.settings import overridden
 
@@ -79,3 +83,20 @@ def test_the_rows_of_a_hot_key_are_still_combined_before_the_shuffle(spark, tmp_
     with overridden(spark, {TASK_INPUT: "50000"}):
         assert spread_for_grouping(rows, "key") is rows
         assert spread_for_grouping(rows, "id") is not rows
+
+
+def assert_gzipped_copy(table, folder):
+    parts = list(folder.glob("part-*"))
+    assert parts and all(part.name.endswith(".csv.gz") for part in parts)
+    headers = {gzip.decompress(part.read_bytes()).decode().partition("\n")[0] for part in parts}
+    assert headers == {",".join(table.columns)}
+    copy = read_csv(table.sparkSession, str(folder), table.schema)
+    assert sorted(map(repr, copy.collect())) == sorted(map(repr, table.collect()))
+
+
+def test_only_a_large_usage_table_is_copied_as_gzipped_csv(spark, awkward_data, tmp_path):
+    topics = Dataset(spark, awkward_data).topics
+    with overridden(spark, {PLAIN_CSV_LIMIT: "1"}), own_schema(spark) as schema:
+        tables = run_usage_report(spark, topics, str(tmp_path), schema=schema)
+    assert_gzipped_copy(tables[JOINED_DATA], tmp_path / "csv" / JOINED_DATA)
+    assert any((tmp_path / "csv" / "system_utilization").glob("*.csv"))
