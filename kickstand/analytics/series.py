@@ -7,11 +7,9 @@ from kickstand.feeds import grains
 from kickstand.functions import clock
 from kickstand.functions.measures import BIKES, DOCKS, utilization, weighted_mean
 from kickstand.operators import quantiles
-from kickstand.operators.lookup import Lookup
 from kickstand.operators.rolling import trailing_stats
 from kickstand.operators.smoothing import with_smoothed
 from kickstand.operators.spreading import spread, spread_for_grouping
-from kickstand.sources.scratch import materialize
 
 
 def state_changes(status: DataFrame) -> DataFrame:
@@ -129,23 +127,20 @@ def smoothed_utilization(status: DataFrame, alpha: float = 0.3) -> DataFrame:
 def unusual_readings(status: DataFrame, fence: float = 1.5) -> DataFrame:
     """Reports whose bike count lies beyond Tukey's fences for their station and hour of day.
 
-    Only the groups whose extremes lie beyond the fences are joined back to the reports.
+    The reports are ranked and judged in one sort. A group has at most 3,600 of them a date,
+    however much its station sends.
     """
-    group = ["station_id", "hour_of_day"]
-    counted = materialize(grains.reports(status, BIKES).dropna(subset=BIKES), "reports")
-    counted = counted.withColumn("hour_of_day", clock.utc_hour("last_reported"))
-    margin = fence * (F.col("q3").cast("double") - F.col("q1"))
-
-    def beyond(low: str, high: str) -> Column:
-        return (F.col(low) < F.col("q1") - margin) | (F.col(high) > F.col("q3") + margin)
-
-    counts = quantiles.histogram(counted, group, BIKES)
-    quartiles = counts.groupBy(*group).agg(
-        quantiles.percentile(BIKES, 25).alias("q1"),
-        quantiles.percentile(BIKES, 75).alias("q3"),
-        F.min(BIKES).alias("fewest"),
-        F.max(BIKES).alias("most"),
+    group, bikes = ["station_id", "hour_of_day"], F.col(BIKES)
+    counted = grains.reports(status, BIKES).dropna(subset=BIKES)
+    counted = spread(counted.withColumn("hour_of_day", clock.utc_hour("last_reported")), *group)
+    ranked = quantiles.ranked(counted.withColumn("frequency", F.lit(1)), group, BIKES)
+    in_group = Window.partitionBy(*group)
+    judged = ranked.withColumns(
+        {
+            "q1": quantiles.percentile(BIKES, 25).over(in_group),
+            "q3": quantiles.percentile(BIKES, 75).over(in_group),
+        }
     )
-    suspects = quartiles.where(beyond("fewest", "most")).select(*group, "q1", "q3")
-    flagged = Lookup(suspects, *group).join(counted, where=beyond(BIKES, BIKES))
+    margin = fence * (F.col("q3").cast("double") - F.col("q1"))
+    flagged = judged.where((bikes < F.col("q1") - margin) | (bikes > F.col("q3") + margin))
     return flagged.select(*grains.REPORT_KEY, "hour_of_day", BIKES, "q1", "q3")

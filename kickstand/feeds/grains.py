@@ -45,7 +45,8 @@ def dated(status: DataFrame) -> DataFrame:
 
 def reports(status: DataFrame, *columns: str) -> DataFrame:
     """One row per station and report time. A later message corrects an earlier one."""
-    return latest(usable(status), REPORT_KEY, ["msg_offset"], columns)
+    rows = spread_for_grouping(usable(status), *REPORT_KEY)
+    return latest(rows, REPORT_KEY, ["msg_offset"], columns)
 
 
 def rated_reports(status: DataFrame) -> DataFrame:

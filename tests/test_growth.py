@@ -100,3 +100,8 @@ def test_only_a_large_usage_table_is_copied_as_gzipped_csv(spark, awkward_data,
         tables = run_usage_report(spark, topics, str(tmp_path), schema=schema)
     assert_gzipped_copy(tables[JOINED_DATA], tmp_path / "csv" / JOINED_DATA)
     assert any((tmp_path / "csv" / "system_utilization").glob("*.csv"))
+
+
+def test_unusual_readings_take_two_shuffles_and_no_scratch_table(plans_of):
+    (plan,) = plans_of("unusual_readings")
+    assert len(shuffles(plan)) == 2 and step_after_the_scan(plan) == "Exchange"
