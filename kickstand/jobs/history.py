@@ -8,6 +8,7 @@ from kickstand.feeds import grains
 from kickstand.feeds.decode import UNREADABLE, decode_status
 from kickstand.functions import clock
 from kickstand.functions.measures import BIKES
+from kickstand.operators.spreading import spread_in_order
 from kickstand.sources.frames import extended
 from kickstand.sources.listed import PART, ListedFiles
 from kickstand.sources.schemas import STATUS, struct
@@ -43,17 +44,19 @@ class StatusHistory:
         return self._readings(self._entries(F.lit(True) if dates is None else dates))
 
     def seed(self, archive: DataFrame) -> None:
-        """Start the history from the archive, with copies of a row stored once."""
+        """Start the history from the archive, with copies of a row stored once.
+
+        One shuffle both brings copies together and gathers each date into few files.
+        """
         timed = archive.withColumn("last_reported", clock.time_or_null("last_reported"))
         if self.files.entries().isEmpty():
-            self.append(timed.distinct(), _ARCHIVE_LOAD)
+            rows = spread_in_order(grains.dated(timed), "status_date", "msg_offset").distinct()
+            self._store(_as_stored(rows, _ARCHIVE_LOAD), _ARCHIVE_LOAD)
 
     def append(self, readings: DataFrame, load: int) -> None:
         """Store decoded rows under a number, unless that load or a later one is stored already."""
         if self.files.entries().where(F.col("last_load") >= load).isEmpty():
-            rows = grains.dated(readings).withColumn("from_topic", F.lit(load != _ARCHIVE_LOAD))
-            rows = rows.select(*_READING.names, _day().alias(PART)).hint("rebalance", PART)
-            self.files.commit(self.files.write(rows, _about_readings(load)))
+            self._store(_as_stored(grains.dated(readings), load).hint("rebalance", PART), load)
 
     def start_load(self, messages: DataFrame, every: str | None = None) -> StreamJob:
         """Append each readable message once, continuing where the last load stopped.
@@ -138,6 +141,9 @@ class StatusHistory:
         stored = stored.where(F.col("msg_offset").between(first, last))
         self.append(rows.join(stored, "msg_offset", "left_anti"), batch_id)
 
+    def _store(self, rows: DataFrame, load: int) -> None:
+        self.files.commit(self.files.write(rows, _about_readings(load)))
+
     def _entries(self, condition: Column) -> DataFrame:
         return self.files.entries().where(~F.col("is_summary") & condition)
 
@@ -149,6 +155,11 @@ def _day() -> Column:
     return F.ifnull(F.col("status_date").cast("string"), F.lit("unknown"))
 
 
+def _as_stored(dated: DataFrame, load: int) -> DataFrame:
+    rows = dated.withColumn("from_topic", F.lit(load != _ARCHIVE_LOAD))
+    return rows.select(*_READING.names, _day().alias(PART))
+
+
 def _about_readings(load: int) -> list[Column]:
     return [
         F.lit(False).alias("is_summary"),

@@ -32,6 +32,12 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
 
+def spread_in_order(rows: DataFrame, *key: str) -> DataFrame:
+    """Like `spread`, in even ranges of the key. The rows are read once more to find the cuts."""
+    tasks = _tasks(rows)
+    return rows.repartitionByRange(tasks, *key) if tasks else rows.repartitionByRange(*key)
+
+
 def spread_for_grouping(rows: DataFrame, *key: str) -> DataFrame:
     """Prepare a large input for an aggregation that has nearly as many groups as rows.
 

@@ -105,3 +105,8 @@ def test_only_a_large_usage_table_is_copied_as_gzipped_csv(spark, awkward_data,
 def test_unusual_readings_take_two_shuffles_and_no_scratch_table(plans_of):
     (plan,) = plans_of("unusual_readings")
     assert len(shuffles(plan)) == 2 and step_after_the_scan(plan) == "Exchange"
+
+
+def test_a_history_is_started_with_one_shuffle(plans_of):
+    seeding = plans_of("expire_status_history")[0]
+    assert len(shuffles(seeding)) == 1 and step_after_the_scan(seeding) == "Exchange"
