@@ -44,7 +44,7 @@ class ListedFiles:
         """Write rows to new files, apart by `PART`, and return entries with those aggregates."""
         self._own_folders.append(uuid.uuid4().hex)
         folder = f"{self._data}/{self._own_folders[-1]}"
-        rows.write.partitionBy(PART).parquet(folder)
+        rows.write.partitionBy(PART).parquet(folder, compression="zstd")
         written = self.spark.read.schema(rows.schema).parquet(folder)
         size = F.col("_metadata.file_size").alias("bytes")
         return written.groupBy(_file_name("_metadata.file_path"), size).agg(*about)

@@ -3,9 +3,11 @@
 import gzip
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kickstand.jobs.history import StatusHistory
 from kickstand.jobs.usage import JOINED_DATA, run_usage_report
 from kickstand.operators.spreading import TASK_INPUT, spread, spread_for_grouping
 from kickstand.plans import catalog
@@ -110,3 +112,14 @@ def test_unusual_readings_take_two_shuffles_and_no_scratch_table(plans_of):
 def test_a_history_is_started_with_one_shuffle(plans_of):
     seeding = plans_of("expire_status_history")[0]
     assert len(shuffles(seeding)) == 1 and step_after_the_scan(seeding) == "Exchange"
+
+
+def test_archived_and_loaded_readings_are_stored_with_zstd(spark, awkward_data, tmp_path):
+    data, history = Dataset(spark, awkward_data), StatusHistory(spark, str(tmp_path))
+    with overridden(spark, AS_ON_LARGE_DATA):
+        history.seed(data.status_archive)
+        history.start_load(data.topics.status.stream(spark)).wait()
+    days = history.inventory().drop("status_date", "first_offset", "data_files")
+    assert_same(days.toArrow(), expected("archive_status_increment", awkward_data))
+    stored = map(pq.read_metadata, (tmp_path / "status_history" / "data").rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
