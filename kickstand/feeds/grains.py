@@ -43,9 +43,12 @@ def dated(status: DataFrame) -> DataFrame:
     return status.withColumn("status_date", clock.utc_date("last_reported"))
 
 
-def reports(status: DataFrame, *columns: str) -> DataFrame:
-    """One row per station and report time. A later message corrects an earlier one."""
-    rows = spread_for_grouping(usable(status), *REPORT_KEY)
+def reports(status: DataFrame, *columns: str, placed: bool = False) -> DataFrame:
+    """One row per station and report time. A later message corrects an earlier one.
+
+    `placed` says that the caller has decided how the rows are spread over tasks.
+    """
+    rows = usable(status) if placed else spread_for_grouping(usable(status), *REPORT_KEY)
     return latest(rows, REPORT_KEY, ["msg_offset"], columns)
 
 

@@ -13,6 +13,8 @@ from kickstand.feeds import grains
 from kickstand.feeds.decode import READING, decode_info, decode_status
 from kickstand.functions.measures import BIKES, DOCKS
 from kickstand.operators.latest import latest
+from kickstand.operators.lookup import Lookup
+from kickstand.operators.spreading import is_better_shuffled_first, spread_in_order
 from kickstand.sources.files import run_once
 from kickstand.sources.scratch import temporarily
 from kickstand.sources.table import Snapshot, Table
@@ -91,8 +93,24 @@ class ReportTable(UpsertedTable):
         # The calendar bounds the dates. Those that no recent batch touches are not shuffled.
         dates = self.recent.read().select("status_date").distinct()
         untouched = self.table.read().join(F.broadcast(dates), "status_date", "left_anti")
-        merged = self._merge(self.table.read(touched_by=dates), self._recent_reports())
-        return merged.unionByName(untouched).drop("status_date")
+        contested, others = self._split_by_recent(self.table.read(touched_by=dates))
+        merged = self._merge(contested, self._recent_reports())
+        return merged.unionByName(others).unionByName(untouched).drop("status_date")
+
+    def _split_by_recent(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that a recent report may replace, and those that none does.
+
+        A few late reports touch nearly every date. While the hashes of their keys can be broadcast,
+        the other rows of those dates stay out of the merge.
+        """
+        key_hash = F.xxhash64(*grains.REPORT_KEY)
+        dates = F.broadcast(stored.select("status_date").distinct())
+        late = self.recent.read().join(dates, "status_date", "left_semi")
+        hashes = Lookup(late.select(key_hash.alias("key_hash")).distinct(), "key_hash", stored=True)
+        if not hashes.is_broadcast:
+            return stored, stored.limit(0)
+        known, matches = F.broadcast(hashes.rows), key_hash == F.col("key_hash")
+        return stored.join(known, matches, "left_semi"), stored.join(known, matches, "left_anti")
 
     def _take(self, messages: DataFrame, batch_id: int) -> None:
         reports = self._reports(self.decode(messages), "inserted")
@@ -104,10 +122,15 @@ class ReportTable(UpsertedTable):
         return self._reports(self.recent.read(), "inserted")
 
     def _fill(self, archive: DataFrame) -> None:
-        self.table.replace(self._reports(archive, "kept"))
-
-    def _reports(self, status: DataFrame, outcome: str) -> DataFrame:
-        reports = grains.dated(grains.reports(status, *self._VALUES))
+        rows = grains.usable(archive).select(*grains.REPORT_KEY, *self._VALUES)
+        in_order = is_better_shuffled_first(rows, *grains.REPORT_KEY)
+        if in_order:
+            # Ranges of time bring together both a report's messages and a date's reports.
+            rows = spread_in_order(rows, "last_reported", "station_id")
+        self.table.replace(self._reports(rows, "kept", placed=True), gathered=in_order)
+
+    def _reports(self, status: DataFrame, outcome: str, placed: bool = False) -> DataFrame:
+        reports = grains.dated(grains.reports(status, *self._VALUES, placed=placed))
         return reports.withColumn("outcome", F.lit(outcome))
 
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -39,13 +39,18 @@ def spread_in_order(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def spread_for_grouping(rows: DataFrame, *key: str) -> DataFrame:
-    """Prepare a large input for an aggregation that has nearly as many groups as rows.
+    """Prepare the rows for an aggregation that has nearly as many groups as rows."""
+    return spread(rows, *key) if is_better_shuffled_first(rows, *key) else rows
+
+
+def is_better_shuffled_first(rows: DataFrame, *key: str) -> bool:
+    """Whether an input that is to be grouped finely is large and has no hot key.
 
     Combining such rows before the shuffle saves little and fills the memory of the tasks that read
-    the files. It pays only where one key has many rows, so such an input is left as it is.
+    the files. It pays only where one key has many rows.
     """
     tasks = _tasks(rows)
-    return rows.repartition(tasks, *key) if tasks and not _has_hot_key(rows, key, tasks) else rows
+    return tasks is not None and not _has_hot_key(rows, key, tasks)
 
 
 def _has_hot_key(rows: DataFrame, key: tuple[str, ...], tasks: int) -> bool:

@@ -47,9 +47,10 @@ class Table:
         """One batch of a table without a partition column, found without listing the others."""
         return self._batch(batch_id).read()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write(self._gathered(rows), "static")
+    def replace(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Replace the whole table. `gathered` says that each task holds few partitions already."""
+        rows = rows.select(*as_schema(self.schema).names) if gathered else self._gathered(rows)
+        self._write(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows fall and leave the others alone."""

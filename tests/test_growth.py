@@ -123,3 +123,9 @@ def test_archived_and_loaded_readings_are_stored_with_zstd(spark, awkward_data,
     assert_same(days.toArrow(), expected("archive_status_increment", awkward_data))
     stored = map(pq.read_metadata, (tmp_path / "status_history" / "data").rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+def test_archived_reports_are_shuffled_once_and_merged_only_if_contested(plans_of):
+    filling, *_, result = plans_of("merge_status_reports")
+    assert len(shuffles(filling)) == 1 and step_after_the_scan(filling) == "Exchange"
+    assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftAnti", result)
