@@ -41,7 +41,10 @@ def publish_and_report(
     topics: Topics | None = None,
     schema: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Publish what has landed for all three feeds, then run the usage job on the topics."""
+    """Publish what has landed for all three feeds, then run the usage job on the topics.
+
+    As in `run_usage_report`, the CSV copies of large tables are gzipped.
+    """
     topics = topics or Topics(*(topic_under(output, feed) for feed in FEEDS))
     wait_for([start_publisher(spark, *route, output) for route in zip(FEEDS, landings, topics)])
     return run_usage_report(spark, topics, output, schema=schema)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from kickstand.jobs.history import StatusHistory
+from kickstand.jobs.publish import publish_and_report
 from kickstand.jobs.usage import JOINED_DATA, run_usage_report
 from kickstand.operators.spreading import TASK_INPUT, spread, spread_for_grouping
 from kickstand.plans import catalog
@@ -129,3 +130,10 @@ def test_archived_reports_are_shuffled_once_and_merged_only_if_contested(plans_o
     filling, *_, result = plans_of("merge_status_reports")
     assert len(shuffles(filling)) == 1 and step_after_the_scan(filling) == "Exchange"
     assert re.search(r"BroadcastHashJoin \[xxhash64.*LeftAnti", result)
+
+
+def test_a_large_report_on_published_responses_is_gzipped_too(spark, awkward_data, tmp_path):
+    landings = Dataset(spark, awkward_data).landings
+    with overridden(spark, {PLAIN_CSV_LIMIT: "1"}), own_schema(spark) as schema:
+        tables = publish_and_report(spark, landings, str(tmp_path), schema=schema)
+    assert_gzipped_copy(tables[JOINED_DATA], tmp_path / "csv" / JOINED_DATA)
