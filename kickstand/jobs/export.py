@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.feeds.decode import message_text, tag_and_combine
-from kickstand.sources.handover import read_csv, replace_named_table, write_csv
+from kickstand.sources.handover import read_csv, replace_named_table, write_sized_csv
 from kickstand.sources.schemas import INFO
 from kickstand.sources.topics import Topics
 
@@ -14,7 +14,7 @@ def export_raw_feeds(spark: SparkSession, topics: Topics, output: str) -> DataFr
     messages = tag_and_combine(*(topic.read(spark) for topic in topics))
     rows = messages.select(F.nullif(message_text(), F.lit("")).alias("message"), "source")
     path = f"{output}/raw_messages"
-    write_csv(rows, path)
+    write_sized_csv(rows, path)
     return read_csv(spark, path, rows.schema)
 
 
@@ -24,6 +24,6 @@ def hand_over_stations(
     """Write the station records as CSV, and replace the named table with what that CSV holds."""
     records = info.select("msg_offset", *INFO.record.names)
     path = f"{output}/csv/station_records"
-    write_csv(records, path)
+    write_sized_csv(records, path)
     read_back = read_csv(info.sparkSession, path, records.schema)
     return replace_named_table(read_back, table, output, schema)

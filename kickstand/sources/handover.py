@@ -4,6 +4,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kickstand.sources import files
@@ -21,6 +22,10 @@ _CSV_DIALECT = {
 # CSV with line breaks inside values cannot be split for reading, so no file may grow huge.
 _CSV_ROWS_PER_FILE = 2_000_000
 
+# The session setting for the size that `write_sized_csv` aims at for a file, and its default.
+CSV_FILE_SIZE = "spark.kickstand.csvFileBytes"
+_DEFAULT_CSV_FILE_SIZE = 32 * 2**20
+
 # The session setting for the most rows of a table's uncompressed CSV copy, and its default: what
 # a spreadsheet can open.
 PLAIN_CSV_LIMIT = "spark.kickstand.plainCsvRows"
@@ -29,10 +34,20 @@ _DEFAULT_PLAIN_CSV_LIMIT = 2**20
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+def write_csv(
+    rows: DataFrame, path: str, compressed: bool = False, rows_per_file: int = _CSV_ROWS_PER_FILE
+) -> None:
     """Replace a CSV folder. Sorted rows stay sorted across its files in name order."""
     writer = rows.write.mode("overwrite").options(**_CSV_DIALECT, **(_GZIP if compressed else {}))
-    writer.option("maxRecordsPerFile", _CSV_ROWS_PER_FILE).csv(path)
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
+
+
+def write_sized_csv(rows: DataFrame, path: str) -> None:
+    """Like `write_csv`, for rows of any width: a first pass finds their mean, to size the files."""
+    size = int(rows.sparkSession.conf.get(CSV_FILE_SIZE, str(_DEFAULT_CSV_FILE_SIZE)))
+    line = F.concat_ws(",", *(F.col(name).cast("string") for name in rows.columns))
+    width = rows.agg(F.avg(F.octet_length(line) + 1)).first()[0] or 1
+    write_csv(rows, path, rows_per_file=max(1, min(int(size / width), _CSV_ROWS_PER_FILE)))
 
 
 def copy_to_csv(table: DataFrame, path: str) -> None:

@@ -7,14 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kickstand.jobs.export import export_raw_feeds
 from kickstand.jobs.history import StatusHistory
 from kickstand.jobs.publish import publish_and_report
 from kickstand.jobs.usage import JOINED_DATA, run_usage_report
 from kickstand.operators.spreading import TASK_INPUT, spread, spread_for_grouping
 from kickstand.plans import catalog
 from kickstand.sources.dataset import Dataset
-from kickstand.sources.handover import PLAIN_CSV_LIMIT, read_csv
+from kickstand.sources.handover import CSV_FILE_SIZE, PLAIN_CSV_LIMIT, read_csv
 from kickstand.sources.scratch import own_schema
+from tests import made_up
 from tests.plain import assert_same, expected
 from tests.settings import overridden
 
@@ -137,3 +139,12 @@ def test_a_large_report_on_published_responses_is_gzipped_too(spark, awkward_dat
     with overridden(spark, {PLAIN_CSV_LIMIT: "1"}), own_schema(spark) as schema:
         tables = publish_and_report(spark, landings, str(tmp_path), schema=schema)
     assert_gzipped_copy(tables[JOINED_DATA], tmp_path / "csv" / JOINED_DATA)
+
+
+def test_wide_messages_are_exported_in_files_of_bounded_size(spark, tmp_path):
+    sent = [made_up.message(n, made_up.START, station_id=f"{n:02000}") for n in range(100)]
+    data = Dataset(spark, made_up.write_dataset(tmp_path / "in", {"status_topic": sent}))
+    with overridden(spark, {CSV_FILE_SIZE: "20000"}):
+        exported = export_raw_feeds(spark, data.topics, str(tmp_path)).collect()
+    assert sorted(row.message.encode() for row in exported) == [one["value"] for one in sent]
+    assert max(part.stat().st_size for part in tmp_path.glob("raw_messages/*.csv")) <= 20_000
