@@ -11,7 +11,7 @@ from kickstand.forecasting.examples import HOURLY_FEATURES, with_next
 from kickstand.forecasting.model import forest, is_complete, training_set
 from kickstand.functions import clock
 from kickstand.functions.measures import mean_absolute, root_mean_square
-from kickstand.parallel import in_parallel
+from kickstand.parallel import AT_ONCE, in_parallel
 from kickstand.sources.frames import literal_rows
 from kickstand.sources.scratch import materialize
 
@@ -21,6 +21,10 @@ _BACKTEST = (
     "mean_rmse double, rmse double, mae double"
 )
 
+# Each fit keeps its own bagged copy of the examples. Copies that together outgrow the memory are
+# read back from disk at every level of the trees, so only small ones are kept at the same time.
+_EXAMPLES_SIDE_BY_SIDE = 1_500_000
+
 
 def persistence_error(status: DataFrame) -> DataFrame:
     """One row: the errors of forecasting that a station ends its next day as it ended this one."""
@@ -43,7 +47,8 @@ def backtest(hourly_examples: DataFrame, days: int = 3) -> DataFrame:
     # The earliest of these dates is either one too many or has nothing to train on.
     latest_dates = examples.select("label_date").distinct().orderBy(F.desc("label_date"))
     test_dates = sorted(row.label_date for row in latest_dates.take(days + 1))[1:]
-    rows = in_parallel(spark, (partial(_replay, examples, day) for day in test_dates))
+    at_once = max(1, min(AT_ONCE, _EXAMPLES_SIDE_BY_SIDE // (examples.count() or 1)))
+    rows = in_parallel(spark, (partial(_replay, examples, day) for day in test_dates), at_once)
     return literal_rows(spark, rows, _BACKTEST)
 
 

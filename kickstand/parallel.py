@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+AT_ONCE = 6
+
 
 def in_parallel(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 6
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = AT_ONCE
 ) -> list[Result]:
     """Run the actions under the caller's job group and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

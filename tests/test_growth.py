@@ -2,11 +2,13 @@
 
 import gzip
 import re
+import threading
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kickstand.forecasting import evaluation
 from kickstand.jobs.export import export_raw_feeds
 from kickstand.jobs.history import StatusHistory
 from kickstand.jobs.publish import publish_and_report
@@ -148,3 +150,19 @@ def test_wide_messages_are_exported_in_files_of_bounded_size(spark, tmp_path):
         exported = export_raw_feeds(spark, data.topics, str(tmp_path)).collect()
     assert sorted(row.message.encode() for row in exported) == [one["value"] for one in sent]
     assert max(part.stat().st_size for part in tmp_path.glob("raw_messages/*.csv")) <= 20_000
+
+
+def test_large_backtests_fit_one_forest_at_a_time(spark, awkward_data, monkeypatch):
+    backtest, threads = catalog()["forecast_backtest"], []
+    side_by_side = backtest(spark, awkward_data).collect()
+
+    def noting(examples, test_date, replay=evaluation._replay):
+        threads.append(threading.get_ident())
+        return replay(examples, test_date)
+
+    monkeypatch.setattr(evaluation, "_replay", noting)
+    monkeypatch.setattr(evaluation, "_EXAMPLES_SIDE_BY_SIDE", 1)
+    in_turn = backtest(spark, awkward_data).collect()
+    assert [row[:3] for row in in_turn] == [row[:3] for row in side_by_side]
+    assert [row[3:] for row in in_turn] == [pytest.approx(row[3:]) for row in side_by_side]
+    assert len(threads) == 3 and len(set(threads)) == 1
